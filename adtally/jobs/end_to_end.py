@@ -1,6 +1,7 @@
 """The whole flow in one run: requests to topic, topic to facts and rollup, rollup to report."""
 
-from dataclasses import dataclass
+import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +13,10 @@ from adtally.sources.topic import Topic
 from adtally.sources.warehouse import Warehouse
 from adtally.streaming.workers import landing_worker
 
+log = logging.getLogger(__name__)
 
-@dataclass(frozen=True)
-class Outcome:
+
+class Outcome(NamedTuple):
     """The campaign report, and how many events the warehouse has seen at each stage over all runs.
 
     ``produced`` equals ``landed`` plus ``dropped`` as long as nothing else feeds the topic.
@@ -32,5 +34,6 @@ def run(requests: DataFrame, topic: Topic, warehouse: Warehouse, load: Load) ->
     landing_worker(topic.stream(), warehouse, warehouse.progress_dir(f"worker-{topic.name}")).drain()
     (produced,) = warehouse.receipts.read().agg(F.sum("produced")).na.fill(0).first()
     read, landed = warehouse.load_metrics.read().agg(F.sum("records_read"), F.sum("written")).na.fill(0).first()
+    log.info("so far %d events produced, %d landed and %d dropped", produced, landed, read - landed)
     report = with_kpis(total_rollup(warehouse.rollup.read(), "campaign_id")).orderBy("campaign_id")
     return Outcome(report, produced, landed, read - landed)

@@ -3,6 +3,7 @@
 None of them touches the rollup; rebuild it afterwards where totals should follow the facts.
 """
 
+import logging
 import math
 from datetime import date
 
@@ -16,18 +17,22 @@ from adtally.sources.commits import Load
 from adtally.sources.table import Change, Staged, Table
 from adtally.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 # About 150 MB of Parquet.
 ROWS_PER_FILE = 5_000_000
 
 
-def deduplicate(facts: Table) -> Change:
-    """Keep one row per event id, the one that happened last, across all days and campaigns."""
+def deduplicate(facts: Table) -> int:
+    """Keep one row per event id, the one that happened last. Returns the number of rows removed."""
     pieces = facts.pieces()
     # Hashes are enough to find the days involved; a collision only has a clean day rewritten.
     per_day = facts.read(pieces).where(has_id()).groupBy(F.xxhash64("event_id").alias("id"), "event_date").count()
     copies = F.sum("count").over(Window.partitionBy("id"))
     old = facts.pieces_holding(per_day.withColumn("copies", copies).where("copies > 1"), among=pieces)
-    return facts.replace(old, latest_versions(facts.read(old), "event_time")) if old else Change()
+    kept, rewritten = facts.replace(old, latest_versions(facts.read(old), "event_time")) if old else Change()
+    log.info("removed %d repeated events", rewritten - kept)
+    return rewritten - kept
 
 
 def upsert_events(events: DataFrame, warehouse: Warehouse, load: Load) -> Change:
@@ -60,15 +65,15 @@ def upsert_by_id(incoming: DataFrame, facts: Table, load: Load) -> Change:
     return facts.replace(old, ids.join(stored, "left_anti").unionByName(winners, allowMissingColumns=True), load)
 
 
-def expire(facts: Table, cutoff: date) -> Change:
-    """Remove the days before ``cutoff`` from the table, without rewriting anything.
+def expire(facts: Table, cutoff: date) -> int:
+    """Remove the days before ``cutoff`` without rewriting anything. Returns the number of rows removed.
 
     Files that this run wrote are deleted at once; older ones are listed by ``unused_folders``.
     """
     expired = [piece for piece in facts.pieces() if piece.partition < str(cutoff)]
     change = facts.commit(Staged(old=expired))
     facts.discard(expired)
-    return change
+    return change.removed
 
 
 def files_per_day(stored: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +20,7 @@ from adtally.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class Landed:
+class Landed(NamedTuple):
     """The outcome of one load: facts written, and records dropped by reason."""
 
     written: int

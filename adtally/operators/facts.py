@@ -26,6 +26,16 @@ def with_event_time(events: DataFrame) -> DataFrame:
     return events.withColumn("event_time", event_time).withColumn("event_date", event_date)
 
 
+def is_known_type(event_type: Column) -> Column:
+    """Whether a type is exactly one of the six; never null."""
+    return event_type.isin(*EVENT_TYPES).eqNullSafe(True)
+
+
+def has_campaign() -> Column:
+    """Whether an event names a campaign; never null. White space counts as a name."""
+    return F.coalesce("campaign_id", F.lit("")) != ""
+
+
 def judge_events(events: DataFrame) -> DataFrame:
     """Add the event's time and day, and ``reason``: why it cannot become a fact, or null if it can."""
     return evaluated_once(with_event_time(events).withColumn("reason", _reject_reason()))
@@ -87,8 +97,8 @@ def _reject_reason() -> Column:
     not_finite = reduce(or_, (~is_finite(F.col(amount)) for amount in AMOUNTS))
     too_dear = (kind == "win") & (F.abs("clearing_price_cpm") >= PRICE_LIMIT_CPM)
     return (
-        F.when(kind.isNull() | ~kind.isin(*EVENT_TYPES), "unknown_event_type")
-        .when(F.coalesce("campaign_id", F.lit("")) == "", "missing_campaign")
+        F.when(~is_known_type(kind), "unknown_event_type")
+        .when(~has_campaign(), "missing_campaign")
         .when(F.isnull("event_time"), "bad_timestamp")
         .when(not_finite | too_dear, "bad_number")
     )

@@ -12,17 +12,28 @@ from pyspark.sql import functions as F
 
 from adtally.functions.json_values import finite_number, is_string, json_type, with_strict_json
 from adtally.functions.times import canonical_text, epoch_instant, parse_instant, utc_text
+from adtally.operators.facts import is_known_type
 from adtally.operators.projection import evaluated_once
-from adtally.schemas import AMOUNTS, EVENT_TYPES, INGEST_REQUESTS, OPTIONAL_TEXTS, WIRE_FIELDS
+from adtally.schemas import AMOUNTS, INGEST_REQUESTS, OPTIONAL_TEXTS, WIRE_FIELDS
 
 # A caller's own event id is not read: the gateway gives every event a new one.
 _ELEMENTS = "array<struct<{}>>".format(",".join(f"{name}:variant" for name in WIRE_FIELDS if name != "event_id"))
 
 
+def unpack(requests: DataFrame) -> DataFrame:
+    """One row per element of each body that is a JSON array, unchecked, as compact JSON with sorted keys."""
+    elements = F.try_variant_get("body", "$", "array<variant>")
+    return (
+        with_strict_json(requests, "request_body", "body")
+        .select("request_id", F.posexplode(elements).alias("pos", "element"))
+        .withColumn("element", F.to_json("element"))
+    )
+
+
 def check_requests(requests: DataFrame) -> DataFrame:
     """Add each request's ``elements``, their ``reasons`` and the verdict ``accepted``.
 
-    Both arrays are null if the body is not a JSON array. The other functions here take this result.
+    Both arrays are null if the body is not a JSON array. The functions below take this result.
     """
     checked = (
         with_strict_json(requests, "request_body", "elements")
@@ -85,14 +96,13 @@ def _reasons() -> Column:
 
 
 def _element_reason(event: Column) -> Column:
-    kind = _as_text(event["event_type"])
     bad_amounts = (_is_given(event[name]) & _as_amount(event[name]).isNull() for name in AMOUNTS)
     bad_texts = (event[name].isNotNull() & ~is_string(event[name]) for name in OPTIONAL_TEXTS)
     time = event["timestamp"]
     instant = F.when(is_string(time), parse_instant(_as_text(time))).otherwise(_as_epoch(time))
     return (
         F.when(event.isNull(), "not_object")
-        .when(~kind.isin(*EVENT_TYPES).eqNullSafe(True), "unknown_event_type")
+        .when(~is_known_type(_as_text(event["event_type"])), "unknown_event_type")
         .when(~is_string(event["campaign_id"]), "missing_campaign")
         .when(_is_given(time) & instant.isNull(), "bad_timestamp")
         .when(reduce(or_, bad_amounts), "bad_number")

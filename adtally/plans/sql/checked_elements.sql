@@ -12,7 +12,7 @@ WITH elements AS (
     FROM elements
 ), checked AS (
     SELECT request_id, pos, event ->> 'event_type' AS event_type, event ->> 'campaign_id' AS campaign_id,
-           clearing_price_cpm, time_type = 'NULL' AS time_defaulted,
+           clearing_price_cpm, received_at,
            CASE WHEN time_type = 'NULL' THEN received_at
                 WHEN epoch_micros BETWEEN -62135596800000000 AND 253402300799999999
                 THEN make_timestamptz(epoch_micros::BIGINT) ELSE parsed_time END AS event_time,

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from adtally.analytics.sketches import audience_table
 from adtally.functions.numbers import money_sum
-from adtally.functions.times import parse_instant, utc_date
+from adtally.functions.times import parse_instant
 from adtally.jobs import rollup_upkeep
-from adtally.operators.offsets import latest_commits
 from adtally.operators.rollup import DAILY_KEY, collapse, in_dollars
 from adtally.operators.wire import decode
 from adtally.plans.scratch import new_topic, new_warehouse
@@ -116,11 +115,12 @@ def stream_from_commits(
 ) -> DataFrame:
     """Take over from a consumer group; per partition, where it began, what it landed and where it ended."""
     data, queue, warehouse = Dataset(spark, data_dir), new_topic(spark, topic), new_warehouse(spark)
-    inherited = latest_commits(data.consumer_commits()).withColumn("commit_date", utc_date("committed_at"))
-    commits = warehouse.consumer_commits
     side_by_side(
-        spark, lambda: queue.mirror(data.topic_records(topic)), lambda: commits.append(inherited.to(commits.schema))
+        spark,
+        lambda: queue.mirror(data.topic_records(topic)),
+        lambda: workers.inherit_commits(data.consumer_commits(), warehouse),
     )
+    commits = warehouse.consumer_commits
     own = (F.col("consumer_group") == group) & (F.col("topic") == topic)
     starts = commits.read().where(own).select("partition_id", F.col("next_offset").alias("start_offset"))
     workers.takeover_worker(queue, group, warehouse, scratch_dir(spark)).drain()

@@ -52,7 +52,7 @@ def scan_events(
     """Store the facts by day, and read one campaign's events from just the days of a range."""
     facts = new_warehouse(spark).facts
     facts.append(Dataset(spark, data_dir).facts())
-    return matching(facts.read(facts.pieces_between(date_from, date_to)), campaign, date_from, date_to)
+    return matching(facts.read_between(date_from, date_to), campaign, date_from, date_to)
 
 
 def campaign_daily(spark: SparkSession, data_dir: str) -> DataFrame:

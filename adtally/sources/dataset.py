@@ -1,4 +1,4 @@
-"""Plain Parquet input, read with declared schemas."""
+"""Input files, read with declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from adtally import schemas
 from adtally.session import configure
+from adtally.sources.warehouse import fact_table, rollup_table
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -13,6 +14,15 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).parquet(path).to(schema)
 
 
+def read_request_files(spark: SparkSession, path: str) -> DataFrame:
+    """Requests kept as one file per body. A file's path is its id, and its modification time its arrival."""
+    return spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("request_id"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.col("value").alias("request_body"),
+    )
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Spread an input of a few splits over all cores ahead of costly parsing. Larger inputs stay put."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -20,7 +30,10 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
 
 
 class Dataset:
-    """A folder with one ``<table>.parquet`` for each stage of the flow."""
+    """A folder with one ``<table>.parquet`` for each stage of the flow.
+
+    A warehouse's folder does as well for whatever needs only facts and the rollup.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = configure(spark)
@@ -41,13 +54,17 @@ class Dataset:
         return self._read("decoded_events", schemas.TYPED_EVENTS)
 
     def facts(self) -> DataFrame:
-        return self._read("ad_events", schemas.FACTS)
+        stored = fact_table(self.spark, self.path)
+        return stored.read() if stored.exists() else self._read("ad_events", schemas.FACTS)
 
     def daily_deltas(self) -> DataFrame:
         return self._read("daily_deltas", schemas.DAILY_DELTAS)
 
     def rollup(self) -> DataFrame:
-        """The daily deltas with spend as an exact decimal, the way the warehouse stores it."""
+        """The rollup's rows, compacted or not, with spend as an exact decimal."""
+        stored = rollup_table(self.spark, self.path)
+        if stored.exists():
+            return stored.read()
         return self.daily_deltas().withColumn("spend_usd", F.col("spend_usd").cast(schemas.MONEY))
 
     def report_requests(self) -> DataFrame:

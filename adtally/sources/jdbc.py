@@ -16,6 +16,13 @@ from adtally.session import is_local
 EXPORT_SETTINGS = "spark.adtally.export."
 
 
+def configured_options(spark: SparkSession) -> dict[str, str]:
+    """The JDBC options among the session's settings, where credentials stay off the command line."""
+    settings = spark.conf.getAll
+    names = {key.removeprefix(EXPORT_SETTINGS) for key in settings if key.startswith(EXPORT_SETTINGS)}
+    return {name: settings[EXPORT_SETTINGS + name] for name in names - {"url", "table"}}
+
+
 @dataclass(frozen=True)
 class JdbcTable:
     """A table and how to reach it. ``options`` are Spark's JDBC options, such as user and password."""
@@ -29,14 +36,9 @@ class JdbcTable:
     @classmethod
     def from_settings(cls, spark: SparkSession) -> "JdbcTable | None":
         """The table that the session's ``spark.adtally.export.*`` settings name, if they name one."""
-        options = {
-            key.removeprefix(EXPORT_SETTINGS): value
-            for key, value in spark.conf.getAll.items()
-            if key.startswith(EXPORT_SETTINGS)
-        }
-        if "url" not in options:
-            return None
-        return cls(options.pop("url"), options.pop("table", cls.table), options)
+        url = spark.conf.get(f"{EXPORT_SETTINGS}url", None)
+        table = spark.conf.get(f"{EXPORT_SETTINGS}table", cls.table)
+        return cls(url, table, configured_options(spark)) if url else None
 
     @classmethod
     def embedded(cls, spark: SparkSession, folder: str) -> "JdbcTable":

@@ -64,11 +64,24 @@ class Table:
         self._commits = Commits(Location(spark, f"{path}/_commits"))
         self._own_writes: dict[str, OwnFolder] = {}
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "Table":
+        """An existing table, with the layout that it was written in."""
+        _, state = Commits(Location(spark, f"{path}/_commits")).latest()
+        if not state:
+            raise FileNotFoundError(f"there is no table at {path}")
+        layout = state["layout"]
+        return cls(spark, path, StructType.fromJson(layout["schema"]), layout["partition_by"], layout["sort_by"])
+
     @property
     def schema(self) -> StructType:
         """The declared columns and those added by :meth:`widen`."""
         return StructType([*self._declared, *map(StructField.fromJson, self._state()["added_columns"])])
 
+    def exists(self) -> bool:
+        """Whether anything has ever been committed."""
+        return self._commits.latest()[0] > 0
+
     def row_count(self) -> int:
         """The table's size, without reading it."""
         return self._state()["rows"]
@@ -103,6 +116,10 @@ class Table:
         rows = self.spark.read.schema(schema).option("basePath", self._data.path).parquet(*paths)
         return rows.to(schema)
 
+    def read_between(self, date_from: date | None, date_to: date | None) -> DataFrame:
+        """The rows of an inclusive range of days. The other days are not even listed."""
+        return self.read(self.pieces_between(date_from, date_to))
+
     def append(self, rows: DataFrame, load: Load | None = None) -> Change:
         """Add rows, unless ``load`` has been committed already."""
         return self.replace([], rows, load)
@@ -202,9 +219,10 @@ class Table:
 
     def _update(self, changes_to: Callable[[dict[str, Any]], dict[str, Any] | None]) -> bool:
         """Commit changes to the newest state, starting over whenever another writer gets in first."""
+        layout = {"schema": self._declared.jsonValue(), "partition_by": self.partition_by, "sort_by": self.sort_by}
         while True:
             version, stored = self._commits.latest()
-            state = _EMPTY_STATE | stored
+            state = _EMPTY_STATE | {"layout": layout} | stored
             changes = changes_to(state)
             if changes is None:
                 return False

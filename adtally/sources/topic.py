@@ -16,6 +16,7 @@ from adtally.sources.commits import Commits, Load, WriteConflict
 from adtally.sources.location import Location
 
 RECORDS = struct(TOPIC_RECORDS, RECORD_HEADERS)
+DEFAULT_PARTITIONS = 12
 RECORDS_PER_FILE = 250_000
 
 # How Kafka spells "the earliest record" among starting offsets.
@@ -52,7 +53,7 @@ class FolderTopic:
         spark: SparkSession,
         path: str,
         name: str = DEFAULT_TOPIC,
-        partitions: int = 12,
+        partitions: int = DEFAULT_PARTITIONS,
         records_per_file: int = RECORDS_PER_FILE,
     ):
         self.spark = spark
@@ -135,7 +136,7 @@ class KafkaTopic:
     copies share an event id, by which deduplication removes them.
     """
 
-    def __init__(self, spark: SparkSession, servers: str, name: str = DEFAULT_TOPIC, partitions: int = 12):
+    def __init__(self, spark: SparkSession, servers: str, name: str = DEFAULT_TOPIC, partitions: int = DEFAULT_PARTITIONS):
         self.spark = spark
         self.servers = servers
         self.name = name

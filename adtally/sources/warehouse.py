@@ -24,14 +24,24 @@ LOAD_METRICS = struct(
 )
 
 
+def fact_table(spark: SparkSession, warehouse_dir: str, schema: StructType = schemas.FACTS) -> Table:
+    """The landed events, laid out for reading one campaign over a range of days."""
+    return Table(spark, f"{warehouse_dir}/ad_events", schema, sort_by=["campaign_id", "event_type"])
+
+
+def rollup_table(spark: SparkSession, warehouse_dir: str) -> Table:
+    """Totals per day and campaign. Until it is compacted a key can have several rows, which add up."""
+    return Table(spark, f"{warehouse_dir}/campaign_daily", schemas.ROLLUP, sort_by=["campaign_id"])
+
+
 class Warehouse:
     """Facts, their daily rollup, and the record of what was rejected and loaded."""
 
     def __init__(self, spark: SparkSession, path: str, fact_schema: StructType = schemas.FACTS):
         self.spark = spark
         self.path = path
-        self.facts = Table(spark, f"{path}/ad_events", fact_schema, sort_by=["campaign_id", "event_type"])
-        self.rollup = Table(spark, f"{path}/campaign_daily", schemas.ROLLUP, sort_by=["campaign_id"])
+        self.facts = fact_table(spark, path, fact_schema)
+        self.rollup = rollup_table(spark, path)
         self.quarantine = Table(spark, f"{path}/quarantine", QUARANTINE, "arrival_date")
         self.rejected_events = Table(spark, f"{path}/rejected_events", REJECTED_EVENTS, "arrival_date")
         self.rejected_requests = Table(spark, f"{path}/rejected_requests", REJECTED_REQUESTS, "arrival_date")
