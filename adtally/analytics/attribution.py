@@ -29,9 +29,7 @@ def last_touch(
     """Each conversion with the user's last click on the campaign in its window, or else their last impression."""
     kind = F.col("event_type")
     converts = kind == "conversion"
-    timeline = with_user(facts, "impression", "click", "conversion").withColumns(
-        {"event_id": F.when(converts, F.col("event_id"))}
-    )
+    timeline = _journeys_of_converters(facts, "event_id", "event_type", "creative_id")
     # The smallest such struct is the latest touch, with ties going to the smallest publisher and creative.
     touch = F.struct((-moment()).alias("recency"), "publisher_domain", "creative_id", "event_type")
     swept = running(
@@ -65,11 +63,7 @@ def last_touch(
 
 def linear_credit(facts: DataFrame, window: timedelta = CLICK_WINDOW) -> DataFrame:
     """Split each conversion evenly over the impressions and clicks in its window, and total that per publisher."""
-    converters = Lookup(with_user(facts, "conversion").select(*VIEWER).distinct(), VIEWER)
-    candidates = with_user(facts, "impression", "click", "conversion").select(
-        *VIEWER, "event_time", "publisher_domain", "conversion_value_usd", "is_conversion"
-    )
-    events = materialize(converters.join(candidates, "left_semi"))
+    events = _journeys_of_converters(facts)
     hot = HotKeys.find(events, VIEWER)
     touches, conversions = events.where("is_conversion = 0"), events.where("is_conversion = 1")
     sign = F.col("sign")
@@ -104,3 +98,12 @@ def linear_credit(facts: DataFrame, window: timedelta = CLICK_WINDOW) -> DataFra
         F.sum(F.col("credit").cast("double")).alias("credited_conversions"),
         F.sum(F.col("value").cast("double")).alias("credited_value_usd"),
     )
+
+
+def _journeys_of_converters(facts: DataFrame, *more_columns: str) -> DataFrame:
+    """The touches and conversions of the few users who converted on a campaign; the rest need no sorting."""
+    converters = Lookup(with_user(facts, "conversion").select(*VIEWER).distinct(), VIEWER)
+    events = with_user(facts, "impression", "click", "conversion").select(
+        *VIEWER, "event_time", "publisher_domain", "conversion_value_usd", "is_conversion", *more_columns
+    )
+    return materialize(converters.join(events, "left_semi"))

@@ -18,6 +18,8 @@ HLL_PRECISION = 14
 AUDIENCES = struct(campaign_id=TEXT, event_date=DATE, impressions=LONG, audience=BinaryType(), reach_estimate=LONG)
 
 HEAVY_HITTER_COLUMNS = ("user_id", "publisher_domain", "creative_id")
+# The tasks' sketches are first merged in this many lanes, so that no task has to merge them all.
+_MERGE_LANES = 512
 
 
 def audience_table(spark: SparkSession, path: str) -> Table:
@@ -63,18 +65,18 @@ def heavy_hitters(
     counts are off by less than a fifth of ``share``, so cutting at three quarters keeps both promises.
     """
     most, counters = math.ceil(2 / share), math.ceil(20 / share)
-    summaries = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.expr(f"approx_top_k({name}, {most}, {counters}) FILTER (WHERE {name} != '')").alias("top"),
-            F.count_if(F.col(name) != "").alias("total_rows"),
-        )
-        for name in columns
-    ]
+    lanes = (
+        facts.withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
+        .unpivot("lane", list(columns), "column_name", "item")
+        .where("item != ''")
+        .groupBy("column_name", "lane")
+        .agg(F.expr(f"approx_top_k_accumulate(item, {counters})").alias("sketch"), F.count("*").alias("rows"))
+    )
+    top = F.expr(f"approx_top_k_estimate(sketch, {most})")
     return (
-        facts.agg(F.array(*summaries).alias("summaries"))
-        .select(F.inline("summaries"))
-        .select("column_name", F.inline("top").alias("item", "rows_estimate"), "total_rows")
+        lanes.groupBy("column_name")
+        .agg(F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"), F.sum("rows").alias("total_rows"))
+        .select("column_name", F.inline(top).alias("item", "rows_estimate"), "total_rows")
         .where(F.col("rows_estimate") >= 0.75 * share * F.col("total_rows"))
     )
 

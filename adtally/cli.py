@@ -17,7 +17,8 @@ from adtally.plans import index
 from adtally.schemas import DEFAULT_TOPIC
 from adtally.session import build_session
 from adtally.sources.commits import Load
-from adtally.sources.topic import DEFAULT_PARTITIONS, FolderTopic, KafkaTopic, Topic
+from adtally.sources.kafka import KafkaTopic
+from adtally.sources.topic import DEFAULT_PARTITIONS, FolderTopic, Topic
 from adtally.sources.warehouse import Warehouse
 
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, Warehouse: str}

@@ -1,6 +1,7 @@
 """Strict JSON parsing, and the JSON type and numeric value of what was parsed."""
 
 import json
+from collections.abc import Iterable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -20,8 +21,8 @@ def json_literal(value: Any, spark_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), spark_type)
 
 
-def with_strict_json(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Add column ``name``: ``text`` as a variant if it is exactly one JSON value, else null.
+def with_strict_json(rows: DataFrame, text: str, name: str, spark_type: str) -> DataFrame:
+    """Add column ``name``: ``text`` as ``spark_type`` if it is exactly one JSON value of that shape, else null.
 
     ``try_parse_json`` refuses bare NaN, single quotes and repeated keys, but ignores whatever
     follows the first value. So the text is parsed as the first item of an array whose second is
@@ -31,10 +32,15 @@ def with_strict_json(rows: DataFrame, text: str, name: str) -> DataFrame:
     sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
     intact = F.try_variant_get(name, "$[1]", "long") == seal
     return rows.withColumn(name, F.try_parse_json(sealed)).withColumn(
-        name, F.when(intact, F.try_variant_get(name, "$[0]", "variant"))
+        name, F.when(intact, F.try_variant_get(name, "$[0]", spark_type))
     )
 
 
+def object_type(keys: Iterable[str]) -> str:
+    """The Spark type that takes these keys of a JSON object, each with its JSON type kept."""
+    return "struct<{}>".format(",".join(f"{key}:variant" for key in keys))
+
+
 def json_type(value: Column | str) -> Column:
     """'string', 'number', 'boolean', 'null', 'array' or 'object'. An absent value counts as 'null'."""
     names = json_literal(_JSON_TYPES, "map<string,string>")

@@ -1,4 +1,4 @@
-"""Jobs that change the stored fact table. Each rewrites only the days it has to.
+"""Jobs that change the stored fact table. Each rewrites only the pieces it has to.
 
 None of them touches the rollup; rebuild it afterwards where totals should follow the facts.
 """
@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.jobs.landing import valid_facts
-from adtally.operators.facts import has_id, latest_versions
 from adtally.operators.skew import Lookup
+from adtally.operators.versions import has_id, latest_versions, repeated_ids
 from adtally.sources.commits import Load
-from adtally.sources.table import Change, Staged, Table
+from adtally.sources.table import Change, Table
 from adtally.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -26,13 +26,19 @@ ROWS_PER_FILE = 5_000_000
 def deduplicate(facts: Table) -> int:
     """Keep one row per event id, the one that happened last. Returns the number of rows removed."""
     pieces = facts.pieces()
-    # Hashes are enough to find the days involved; a collision only has a clean day rewritten.
-    per_day = facts.read(pieces).where(has_id()).groupBy(F.xxhash64("event_id").alias("id"), "event_date").count()
-    copies = F.sum("count").over(Window.partitionBy("id"))
-    old = facts.pieces_holding(per_day.withColumn("copies", copies).where("copies > 1"), among=pieces)
-    kept, rewritten = facts.replace(old, latest_versions(facts.read(old), "event_time")) if old else Change()
-    log.info("removed %d repeated events", rewritten - kept)
-    return rewritten - kept
+    repeated = repeated_ids(facts.read(pieces))
+    if old := facts.pieces_with(repeated, among=pieces):
+        facts.replace(old, latest_versions(facts.read(old), "event_time", repeated))
+    log.info("removed %d repeated events", repeated.measures["surplus"])
+    return repeated.measures["surplus"]
+
+
+def store_deduplicated(rows: DataFrame, facts: Table, load: Load | None = None) -> int:
+    """Append facts from elsewhere as :func:`deduplicate` would leave them. Returns the number left out."""
+    repeated = repeated_ids(rows)
+    facts.append(latest_versions(rows, "event_time", repeated), load)
+    log.info("left out %d repeated events", repeated.measures["surplus"])
+    return repeated.measures["surplus"]
 
 
 def upsert_events(events: DataFrame, warehouse: Warehouse, load: Load) -> Change:
@@ -53,14 +59,10 @@ def upsert_by_id(incoming: DataFrame, facts: Table, load: Load) -> Change:
     applied in any order. Otherwise the incoming version always wins.
     """
     ids = Lookup(incoming.where(has_id()).select("event_id").distinct(), ["event_id"])
-    pieces = facts.pieces()
-    matches = ids.join(facts.read(pieces).where(has_id()).select("event_id", "event_date"), "left_semi")
-    old = facts.pieces_holding(matches, among=pieces)
-    if not old:
-        return facts.append(latest_versions(incoming, "received_at"), load)
+    old = facts.pieces_with(ids)
     stored = facts.read(old)
     if "received_at" in stored.columns:
-        incoming = incoming.unionByName(ids.join(stored, "left_semi"))
+        return facts.replace(old, latest_versions(stored.unionByName(incoming), "received_at", ids), load)
     winners = latest_versions(incoming, "received_at")
     return facts.replace(old, ids.join(stored, "left_anti").unionByName(winners, allowMissingColumns=True), load)
 
@@ -70,10 +72,7 @@ def expire(facts: Table, cutoff: date) -> int:
 
     Files that this run wrote are deleted at once; older ones are listed by ``unused_folders``.
     """
-    expired = [piece for piece in facts.pieces() if piece.partition < str(cutoff)]
-    change = facts.commit(Staged(old=expired))
-    facts.discard(expired)
-    return change.removed
+    return facts.remove([piece for piece in facts.pieces() if piece.partition < str(cutoff)]).removed
 
 
 def files_per_day(stored: DataFrame) -> DataFrame:

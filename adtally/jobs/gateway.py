@@ -3,6 +3,7 @@
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from adtally.functions.times import utc_date
 from adtally.operators import intake
@@ -25,20 +26,22 @@ class Intake(NamedTuple):
 def ingest(requests: DataFrame, topic: Topic, warehouse: Warehouse, load: Load | None = None) -> Intake:
     """Publish the events of the valid requests, keep the refused ones, and write a receipt for each.
 
-    Receipts come after publishing, so none is ever given for events that did not reach the topic.
+    Receipts are committed after publishing, so none is given for events that did not reach the topic.
     """
     if warehouse.receipts.has(load):
         return Intake(0, 0, 0)
     arrival = {"arrival_date": utc_date("received_at")}
-    with cached(intake.check_requests(requests)) as checked:
-        records = encode(intake.stamped_events(checked))
-        refusals = intake.refused_requests(checked).withColumns(arrival)
-        produced, refused = side_by_side(
+    # Only a refused request needs its body again.
+    body = F.when(~F.col("accepted"), F.col("request_body"))
+    with cached(intake.check_requests(requests).withColumn("request_body", body)) as checked:
+        produced, refusals, receipts = side_by_side(
             requests.sparkSession,
-            lambda: topic.publish(records, ["appended_at", "request_id", "pos"], load),
-            lambda: warehouse.rejected_requests.append(refusals, load),
+            lambda: topic.publish(encode(intake.stamped_events(checked)), ["appended_at", "request_id", "pos"], load),
+            lambda: warehouse.rejected_requests.stage(intake.refused_requests(checked).withColumns(arrival)),
+            lambda: warehouse.receipts.stage(intake.receipts(checked, topic.name).withColumns(arrival)),
         )
-        answered = warehouse.receipts.append(intake.receipts(checked, topic.name).withColumns(arrival), load)
+    refused = warehouse.rejected_requests.commit(refusals, load)
+    answered = warehouse.receipts.commit(receipts, load)
     return Intake(answered.added, refused.added, produced)
 
 

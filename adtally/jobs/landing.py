@@ -13,8 +13,9 @@ from adtally.operators.facts import judge_events, rejected, to_facts
 from adtally.operators.rollup import daily_rollup
 from adtally.operators.wire import judge_records
 from adtally.schemas import FACTS, REJECT_REASONS
-from adtally.session import cached, side_by_side
+from adtally.session import cached
 from adtally.sources.commits import Load
+from adtally.sources.table import append_in_order
 from adtally.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -52,16 +53,15 @@ def land_judged(judged: DataFrame, warehouse: Warehouse, load: Load | None = Non
         landed = Landed(outcomes.get(None, 0), {reason: outcomes.get(reason, 0) for reason in REJECT_REASONS})
         if not landed.records_read:
             return landed
-        facts = to_facts(slim, keep=added_columns)
-        rejects = rejected(slim).withColumn("arrival_date", utc_date("appended_at"))
-        writes = []
+        additions = {}
         if landed.written:
-            writes.append(lambda: warehouse.facts.append(facts, load))
-            writes.append(lambda: warehouse.rollup.append(daily_rollup(facts), load))
+            facts = to_facts(slim, keep=added_columns)
+            additions |= {warehouse.facts: facts, warehouse.rollup: daily_rollup(facts)}
         if landed.written < landed.records_read:
-            writes.append(lambda: warehouse.quarantine.append(rejects, load))
-        side_by_side(judged.sparkSession, *writes)
-    _record_metrics(landed, warehouse, load)
+            additions[warehouse.quarantine] = rejected(slim).withColumn("arrival_date", utc_date("appended_at"))
+        # The metrics come last, so a load that has them is known to be complete.
+        append_in_order(additions | {warehouse.load_metrics: _metrics_row(landed, warehouse, load)}, load)
+    log.info("wrote %d facts, %d in all; dropped %s", landed.written, warehouse.facts.row_count(), landed.dropped)
     return landed
 
 
@@ -73,20 +73,18 @@ def valid_facts(events: DataFrame, warehouse: Warehouse, load: Load | None = Non
         yield to_facts(judged, keep=["received_at"])
 
 
-def _record_metrics(landed: Landed, warehouse: Warehouse, load: Load | None) -> None:
-    """Written last, so a load that has its metrics is known to be complete."""
+def _metrics_row(landed: Landed, warehouse: Warehouse, load: Load | None) -> DataFrame:
+    still_to_come = 0 if warehouse.facts.has(load) else landed.written
     figures = {
         "load_name": load and load.name,
         "batch_no": load and load.batch_no,
         "records_read": landed.records_read,
         "written": landed.written,
         **landed.dropped,
-        "table_total": warehouse.facts.row_count(),
+        "table_total": warehouse.facts.row_count() + still_to_come,
     }
-    row = warehouse.spark.range(0, 1, numPartitions=1).select(
+    return warehouse.spark.range(0, 1, numPartitions=1).select(
         *(F.lit(value).alias(name) for name, value in figures.items()),
         F.current_timestamp().alias("landed_at"),
         utc_date(F.current_timestamp()).alias("load_date"),
     )
-    warehouse.load_metrics.append(row, load)
-    log.info("landed %s", figures)

@@ -27,8 +27,8 @@ def prepare_compaction(rollup: Table, date_from: date | None = None, date_to: da
     scattered = [piece for piece in pieces if pieces_per_day[piece.partition] > 1]
     whole = [piece for piece in pieces if pieces_per_day[piece.partition] == 1]
     repeated = rollup.read(whole).groupBy(*DAILY_KEY).count().where("count > 1")
-    old = scattered + rollup.pieces_holding(repeated, among=whole)
-    return rollup.stage(collapse(rollup.read(old)), replacing=old) if old else Staged(old)
+    old = scattered + rollup.pieces_beside(repeated, among=whole)
+    return rollup.stage(collapse(rollup.read(old)), replacing=old) if old else Staged()
 
 
 def merge_events(events: DataFrame, warehouse: Warehouse, load: Load) -> Change:

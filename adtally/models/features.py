@@ -1,12 +1,14 @@
 """What the regression models share: text columns as features, and fitted models fit for scoring."""
 
+import math
 from collections.abc import Sequence
-from typing import TypeVar
+from typing import Any, NamedTuple, TypeVar
 
 from pyspark.ml.feature import FeatureHasher
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adtally.session import measured
 from adtally.sources.location import scratch_dir
 
 Fitted = TypeVar("Fitted")
@@ -14,18 +16,31 @@ Fitted = TypeVar("Fitted")
 # Hashing bounds a model's size however many values there are, and gives unseen values a place.
 _WIDTH_BITS = (10, 22)
 _SLOTS_PER_VALUE = 16
+# Every task returns a whole gradient in every iteration, which fewer rows than this do not repay.
+_LEAST_ROWS_PER_TASK = 50_000
 
 
-def count_values(columns: Sequence[str]) -> Column:
-    """Aggregate to about how many distinct values the columns have between them."""
-    return sum(F.approx_count_distinct(name) for name in columns)
+class TrainingSet(NamedTuple):
+    """Rows with the vector ``features``, the encoder that made it, and aggregates of the rows."""
 
+    rows: DataFrame
+    encoder: FeatureHasher
+    totals: dict[str, Any]
 
-def hasher(columns: Sequence[str], values: int) -> FeatureHasher:
-    """Encode columns into the vector ``features``, wide enough that ``values`` of them rarely collide."""
+
+def training_set(cells: DataFrame, columns: Sequence[str], **totals: Column) -> TrainingSet:
+    """Compute ``cells`` once and hash ``columns`` into a vector wide enough that their values rarely collide."""
+    values = sum(F.approx_count_distinct(name) for name in columns)
+    cells, measures = measured(cells, cells=F.count("*"), values=values, **totals)
     least, most = _WIDTH_BITS
-    bits = min(max((values * _SLOTS_PER_VALUE).bit_length(), least), most)
-    return FeatureHasher(inputCols=list(columns), outputCol="features", numFeatures=2**bits)
+    bits = min(max((measures["values"] * _SLOTS_PER_VALUE).bit_length(), least), most)
+    encoder = FeatureHasher(inputCols=list(columns), outputCol="features", numFeatures=2**bits)
+    return TrainingSet(encoder.transform(in_full_tasks(cells, measures["cells"])), encoder, measures)
+
+
+def in_full_tasks(rows: DataFrame, count: int) -> DataFrame:
+    """Merge partitions that are too small to be worth a task in each of a learner's iterations."""
+    return rows.coalesce(max(1, math.ceil(count / _LEAST_ROWS_PER_TASK)))
 
 
 def stored(spark: SparkSession, model: Fitted) -> Fitted:

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.analytics.pricing import priced_wins
-from adtally.models.features import count_values, hasher, stored
-from adtally.session import measured
+from adtally.models.features import stored, training_set
 
 INVENTORY = ("publisher_domain", "placement_type", "device_type", "geo_country")
 
@@ -33,14 +32,11 @@ def predict_prices(facts: DataFrame, first_day: date) -> DataFrame:
         return later.withColumn("predicted_cpm", F.lit(_PRICE_WITHOUT_HISTORY))
 
     clamped = F.least(F.greatest("log_price", F.lit(bounds[0])), F.lit(bounds[1]))
-    cells, totals = measured(
-        earlier.groupBy(*INVENTORY).agg(F.avg(clamped).alias("label"), F.count("*").alias("wins")),
-        wins=F.sum("wins"),
-        values=count_values(INVENTORY),
-    )
-    encoder = hasher(INVENTORY, totals["values"])
+    cells = earlier.groupBy(*INVENTORY).agg(F.avg(clamped).alias("label"), F.count("*").alias("wins"))
+    examples, encoder, totals = training_set(cells, INVENTORY, wins=F.sum("wins"))
+    penalty = _PRIOR_WINS / totals["wins"]
     learner = LinearRegression(
-        weightCol="wins", regParam=_PRIOR_WINS / totals["wins"], standardization=False, solver="l-bfgs", maxIter=60, tol=1e-5
+        weightCol="wins", regParam=penalty, standardization=False, solver="l-bfgs", maxIter=60, tol=1e-5
     )
-    model = stored(facts.sparkSession, learner.fit(encoder.transform(cells)))
-    return model.transform(encoder.transform(later)).select(*later.columns, F.exp("prediction").alias("predicted_cpm"))
+    scored = stored(facts.sparkSession, learner.fit(examples)).transform(encoder.transform(later))
+    return scored.select(*later.columns, F.exp("prediction").alias("predicted_cpm"))

@@ -9,8 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.models.features import count_values, hasher, stored
-from adtally.session import measured
+from adtally.models.features import stored, training_set
 
 _CERTAINTY_MARGIN = 1e-6
 
@@ -29,16 +28,13 @@ class RateModel:
         ``effect_sd`` is how far a feature is expected to move the log odds. As a prior it pulls
         thinly observed values toward the average and fades as their data grows.
         """
-        cells, totals = measured(
-            cells, trials=F.sum("trials"), successes=F.sum("successes"), values=count_values(features)
-        )
+        cells, encoder, totals = training_set(cells, features, trials=F.sum("trials"), successes=F.sum("successes"))
         trials, successes = totals["trials"] or 0, totals["successes"] or 0
         base_rate = (successes + 0.5) / (trials + 1)
         if not 0 < successes < trials:
             return cls(base_rate, None)
         outcomes = "stack(2, 1.0D, successes, 0.0D, trials - successes) AS (label, weight)"
-        encoder = hasher(features, totals["values"])
-        examples = encoder.transform(cells).selectExpr("features", outcomes).where("weight > 0")
+        examples = cells.selectExpr("features", outcomes).where("weight > 0")
         learner = LogisticRegression(
             weightCol="weight", regParam=1 / (effect_sd**2 * trials), standardization=False, maxIter=60, tol=1e-5
         )

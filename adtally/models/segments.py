@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adtally.models.features import in_full_tasks
 from adtally.operators.facts import with_user
 from adtally.session import materialize, measured
 
@@ -41,7 +42,7 @@ def segment_users(facts: DataFrame, segments: int = 6, seed: int = 1) -> DataFra
     if totals["points"] < 2:
         return users.withColumn("segment", F.lit(0))
     model = KMeans(weightCol="count", k=segments, seed=seed, tol=1e-2).fit(
-        points.withColumn("features", array_to_vector(F.col("point")))
+        in_full_tasks(points, totals["points"]).withColumn("features", array_to_vector(F.col("point")))
     )
     centres = _all_in_use(points, [centre.tolist() for centre in model.clusterCenters()], segments)
     return _assigned(users, sorted(centres, key=sum)).drop("distance")

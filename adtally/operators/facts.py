@@ -1,4 +1,4 @@
-"""From typed events to fact rows: validation, flattening and the choice among versions of an event."""
+"""From typed events to fact rows: validation and flattening."""
 
 from collections.abc import Sequence
 from functools import cache, reduce
@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from adtally.functions.numbers import is_finite, round_half_even
 from adtally.functions.times import parse_instant, utc_date, written_date
-from adtally.operators.ordering import top_per_group
 from adtally.operators.projection import evaluated_once
 from adtally.schemas import AMOUNTS, EVENT_TYPES, FACTS, FLAG_OF_TYPE, OPTIONAL_TEXTS
 
@@ -61,27 +60,12 @@ def flatten(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return to_facts(judge_events(events), keep)
 
 
-def has_id() -> Column:
-    """Whether a fact can be recognised again. Those without an id are never taken for copies."""
-    return F.col("event_id") != ""
-
-
 def with_user(facts: DataFrame, *event_types: str) -> DataFrame:
     """The facts whose user is known, of the given types or of all."""
     known = facts.where(F.col("user_id") != "")
     return known.where(F.col("event_type").isin(*event_types)) if event_types else known
 
 
-def latest_versions(facts: DataFrame, version: str) -> DataFrame:
-    """One row per event id, that with the greatest ``version``, and every row that has no id.
-
-    Ties go to the greatest row in column order, so the choice never depends on arrival order.
-    """
-    newest_first = [F.desc(name) for name in dict.fromkeys([version, *FACTS.names]) if name != "event_id"]
-    winners = top_per_group(facts.where(has_id()), ["event_id"], newest_first, 1).drop("rank")
-    return winners.unionByName(facts.where(~has_id()))
-
-
 @cache
 def _time_columns() -> tuple[Column, Column]:
     text = F.col("time_text")

@@ -10,22 +10,21 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtally.functions.json_values import finite_number, is_string, json_type, with_strict_json
+from adtally.functions.json_values import finite_number, is_string, json_type, object_type, with_strict_json
 from adtally.functions.times import canonical_text, epoch_instant, parse_instant, utc_text
 from adtally.operators.facts import is_known_type
 from adtally.operators.projection import evaluated_once
 from adtally.schemas import AMOUNTS, INGEST_REQUESTS, OPTIONAL_TEXTS, WIRE_FIELDS
 
 # A caller's own event id is not read: the gateway gives every event a new one.
-_ELEMENTS = "array<struct<{}>>".format(",".join(f"{name}:variant" for name in WIRE_FIELDS if name != "event_id"))
+_ELEMENT = object_type(name for name in WIRE_FIELDS if name != "event_id")
 
 
 def unpack(requests: DataFrame) -> DataFrame:
     """One row per element of each body that is a JSON array, unchecked, as compact JSON with sorted keys."""
-    elements = F.try_variant_get("body", "$", "array<variant>")
     return (
-        with_strict_json(requests, "request_body", "body")
-        .select("request_id", F.posexplode(elements).alias("pos", "element"))
+        with_strict_json(requests, "request_body", "elements", "array<variant>")
+        .select("request_id", F.posexplode("elements").alias("pos", "element"))
         .withColumn("element", F.to_json("element"))
     )
 
@@ -36,8 +35,7 @@ def check_requests(requests: DataFrame) -> DataFrame:
     Both arrays are null if the body is not a JSON array. The functions below take this result.
     """
     checked = (
-        with_strict_json(requests, "request_body", "elements")
-        .withColumn("elements", F.try_variant_get("elements", "$", _ELEMENTS))
+        with_strict_json(requests, "request_body", "elements", f"array<{_ELEMENT}>")
         .withColumn("reasons", _reasons())
         .withColumn("accepted", F.forall("reasons", lambda reason: reason.isNull()).eqNullSafe(True))
     )

@@ -5,13 +5,15 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtally.functions.json_values import finite_number, is_string, with_strict_json
+from adtally.functions.json_values import finite_number, is_string, object_type, with_strict_json
 from adtally.functions.times import utc_text
 from adtally.operators.facts import judge_events
 from adtally.operators.projection import evaluated_once
 from adtally.schemas import AMOUNTS, OPTIONAL_TEXTS, TEXT, WIRE_FIELDS, struct
 
 _FIELDS_AS_TEXT = struct(**dict.fromkeys(WIRE_FIELDS, TEXT))
+# The fields whose meaning depends on their JSON type, not only on their text.
+_TYPE_SENSITIVE = object_type(["timestamp", "campaign_id", *AMOUNTS])
 
 
 def encode(events: DataFrame) -> DataFrame:
@@ -47,15 +49,14 @@ def judge_records(records: DataFrame) -> DataFrame:
 
 def with_json_fields(records: DataFrame, name: str) -> DataFrame:
     """Add column ``name``: a map of all top-level keys to variants, or null if the payload is no JSON object."""
-    fields = F.try_variant_get(name, "$", "map<string,variant>")
-    return with_strict_json(records, "payload", name).withColumn(name, fields)
+    return with_strict_json(records, "payload", name, "map<string,variant>")
 
 
 def _parsed(records: DataFrame) -> DataFrame:
     # The variant is strict and knows each value's JSON type, but ``from_json`` hands out all
-    # fields in half the time, and leaves the keys of a nested value in their written order.
-    well_formed = F.isnotnull("_json") & F.col("payload").rlike(r"\A\s*\{")
-    return with_strict_json(records, "payload", "_json").withColumns(
+    # fields in less time, and leaves the keys of a nested value in their written order.
+    well_formed = F.isnotnull("_json")
+    return with_strict_json(records, "payload", "_json", _TYPE_SENSITIVE).withColumns(
         {"well_formed": well_formed, "_text": F.when(well_formed, F.from_json("payload", _FIELDS_AS_TEXT))}
     )
 
@@ -65,7 +66,7 @@ def _text(field: str) -> Column:
 
 
 def _value(field: str) -> Column:
-    return F.try_variant_get("_json", f"$.{field}", "variant")
+    return F.col(f"_json.{field}")
 
 
 def _string(field: str) -> Column:

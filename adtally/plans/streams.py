@@ -153,7 +153,8 @@ def stream_dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_schema_evolution(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Land a topic while its senders add fields, and show which of them became columns."""
-    replay, landing = Replay(Dataset(spark, data_dir).topic_records(topic)), EvolvingLanding(spark, scratch_dir(spark))
+    replay = Replay(Dataset(spark, data_dir).topic_records(topic).orderBy("appended_at", "record_offset"))
+    landing = EvolvingLanding(spark, scratch_dir(spark))
     replay.through_restart(landing.job(replay.stream, scratch_dir(spark)))
     return landing.field_report()
 

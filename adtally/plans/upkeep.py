@@ -2,7 +2,7 @@
 
 import uuid
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,10 +95,9 @@ def rebuild_daily(
 
 
 def dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove redelivered events from the stored facts, and read the table back."""
+    """Store the facts without their redelivered events, and read the table back."""
     facts = new_warehouse(spark).facts
-    facts.append(Dataset(spark, data_dir).facts())
-    fact_upkeep.deduplicate(facts)
+    fact_upkeep.store_deduplicated(Dataset(spark, data_dir).facts(), facts)
     return facts.read()
 
 
@@ -130,8 +129,7 @@ def compact_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the facts through several appends, compact the files, and describe each day before and after."""
     source, facts = Dataset(spark, data_dir).facts(), new_warehouse(spark).facts
     share = F.pmod(F.hash("event_id", "event_time"), _APPENDS)
-    for number in range(_APPENDS):
-        facts.append(source.where(share == number))
+    side_by_side(spark, *(partial(facts.append, source.where(share == number)) for number in range(_APPENDS)))
     before = fact_upkeep.files_per_day(facts.read()).select("event_date", F.col("files").alias("files_before"))
     fact_upkeep.compact_files(facts)
 

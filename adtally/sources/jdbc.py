@@ -1,9 +1,11 @@
 """Fact rows in an external SQL database."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from datetime import datetime, timedelta
+from itertools import pairwise
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,14 +69,21 @@ class JdbcTable:
         raise RuntimeError(f"{attempts} attempts to stage rows for {self.table} all stored a wrong number")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The table's rows, fetched over several connections that each take a range of times."""
-        time = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier("event_time")
-        bounds = self._load(spark, f"(SELECT min({time}) AS lo, max({time}) AS hi FROM {self.table}) bounds")
-        first, last = bounds.select(*(F.col(name).cast("string") for name in bounds.columns)).first()
-        if first is None:
+        """The table's rows, fetched over several connections that each take a range of times.
+
+        The ranges follow the rows per day. Spark's own are equally long, so a single event from a
+        wrong clock would leave all the others to one task.
+        """
+        quote = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier
+        time, day = quote("event_time"), quote("event_date")
+        per_day = f"SELECT min({time}) AS lo, max({time}) AS hi, count(*) AS n FROM {self.table} GROUP BY {day}"
+        days = self._load(spark, f"({per_day}) per_day").toDF("first", "last", "rows")
+        spans = days.select(F.unix_seconds("first"), F.unix_seconds("last"), F.col("rows").cast("long")).collect()
+        cuts = [f"'{cut.isoformat(' ')}'" for cut in _even_cuts(spans, self.connections)]
+        if not cuts:
             return self._load(spark, self.table)
-        ranges = {"lowerBound": first, "upperBound": last, "numPartitions": str(self.connections)}
-        return self._load(spark, self.table, partitionColumn="event_time", **ranges)
+        between = [f"{time} >= {low} AND {time} < {high}" for low, high in pairwise(cuts)]
+        return self._load(spark, self.table, [f"{time} < {cuts[0]}", *between, f"{time} >= {cuts[-1]}"])
 
     def _append_staged(self, facts: DataFrame, expected: int) -> bool:
         staging = f"{self.table}_{uuid.uuid4().hex[:12]}"
@@ -93,8 +102,9 @@ class JdbcTable:
     def _insert(self, rows: DataFrame, table: str) -> None:
         rows.write.jdbc(self.url, table, "append", self.options | {"batchsize": str(self.batch_size)})
 
-    def _load(self, spark: SparkSession, table: str, **options: str) -> DataFrame:
-        return spark.read.jdbc(self.url, table, properties=self.options | {"fetchsize": str(self.batch_size)} | options)
+    def _load(self, spark: SparkSession, table: str, ranges: list[str] | None = None) -> DataFrame:
+        options = self.options | {"fetchsize": str(self.batch_size)}
+        return spark.read.jdbc(self.url, table, predicates=ranges, properties=options)
 
     @contextmanager
     def _statement(self, spark: SparkSession) -> Iterator[Any]:
@@ -106,3 +116,15 @@ class JdbcTable:
             yield connection.createStatement()
         finally:
             connection.close()
+
+
+def _even_cuts(spans: Sequence[tuple[int, int, int]], parts: int) -> list[datetime]:
+    """The times that cut spans of ``(first second, last second, rows)`` into parts of about equal size."""
+    total = sum(rows for _, _, rows in spans)
+    marks = [total * part / parts for part in range(1, parts)]
+    seconds, before = set(), 0
+    for first, last, rows in sorted(spans):
+        shares = ((mark - before) / rows for mark in marks)
+        seconds.update(int(first + (last - first) * share) for share in shares if 0 <= share < 1)
+        before += rows
+    return [datetime(1970, 1, 1) + timedelta(seconds=second) for second in sorted(seconds)]

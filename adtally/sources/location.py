@@ -1,6 +1,8 @@
 """Paths on any file system that Spark can reach."""
 
 import json
+import re
+import time
 import uuid
 from typing import Any
 
@@ -21,6 +23,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -34,6 +40,14 @@ class Location:
         names = (status.getPath().getName() for status in self._system.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def part_files(self) -> list["Location"]:
+        """The files that one Spark write put into this folder, in the order of their rows."""
+
+        def task_and_number(name: str) -> list[int]:
+            return [int(digits) for digits in re.fullmatch(r"part-(\d+)-.*-c(\d+)\..*", name).groups()]
+
+        return [self / name for name in sorted(self.names(), key=task_and_number)]
+
     def read_json(self) -> Any:
         stream = self._system.open(self._path)
         try:
@@ -59,7 +73,7 @@ class Location:
         if not self._system.rename(self._path, target._path):
             raise OSError(f"cannot rename {self.path} to {target.path}")
         # Hadoop moves a folder into a target that has appeared meanwhile, instead of failing.
-        nested = target / self._path.getName()
+        nested = target / self.name
         if nested.exists():
             self._system.rename(nested._path, self._path)
             return False
@@ -80,6 +94,17 @@ class OwnFolder(Location):
         self._system.deleteOnExit(self._path)
 
 
+def line_up(files: list[Location], not_before: int = 0) -> int:
+    """Make a file stream, which goes by modification time, take files in this order.
+
+    Returns the time, in epoch milliseconds, from which files that are to follow them must start.
+    """
+    first = max(time.time_ns() // 1_000_000, not_before)
+    for position, file in enumerate(files):
+        file.set_modified(first + position)
+    return first + len(files)
+
+
 def scratch_dir(spark: SparkSession) -> str:
     """Make a fresh folder inside the cluster's shared one. It lasts as long as the application."""
     folder = Location(spark, shared_dir(spark)).new_child("adtally-")

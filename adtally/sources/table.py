@@ -8,15 +8,18 @@ a commit lists it::
     _commits/000000000007/_state.json
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from functools import partial
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from adtally.session import cached
+from adtally.operators.skew import Lookup
+from adtally.schemas import TEXT, struct
+from adtally.session import cached, side_by_side
 from adtally.sources.commits import Commits, Load, WriteConflict
 from adtally.sources.location import Location, OwnFolder
 
@@ -30,14 +33,6 @@ class Piece(NamedTuple):
     partition: str
 
 
-class Staged(NamedTuple):
-    """A change that is ready to commit: the pieces to retire, and new ones with their number of rows."""
-
-    old: Sequence[Piece]
-    new: Sequence[Piece] = ()
-    rows: int = 0
-
-
 class Change(NamedTuple):
     """How many rows a commit added and how many it took away."""
 
@@ -45,6 +40,14 @@ class Change(NamedTuple):
     removed: int = 0
 
 
+class Staged(NamedTuple):
+    """A change that is ready to commit: the pieces to retire and those that take their place."""
+
+    old: Sequence[Piece] = ()
+    new: Sequence[Piece] = ()
+    change: Change = Change()
+
+
 class Table:
     """A Parquet table partitioned by a date or integer column. It is empty until first written."""
 
@@ -99,7 +102,7 @@ class Table:
         first, last = str(date_from or date.min), str(date_to or date.max)
         return [piece for piece in self.pieces() if first <= piece.partition <= last]
 
-    def pieces_holding(self, rows: DataFrame, among: Sequence[Piece] | None = None) -> list[Piece]:
+    def pieces_beside(self, rows: DataFrame, among: Sequence[Piece] | None = None) -> list[Piece]:
         """The pieces, out of all or those given, of the partitions that ``rows`` fall into."""
         among = self.pieces() if among is None else among
         if not among:
@@ -107,14 +110,19 @@ class Table:
         wanted = {str(partition) for (partition,) in rows.select(self.partition_by).distinct().collect()}
         return [piece for piece in among if piece.partition in wanted]
 
+    def pieces_with(self, wanted: Lookup, among: Sequence[Piece] | None = None) -> list[Piece]:
+        """The pieces, out of all or those given, that hold any of the wanted keys. Only the keys are read."""
+        among = self.pieces() if among is None else among
+        if not among:
+            return []
+        place = ("write", self.partition_by)
+        keys = self._scan(among, struct(self.schema, write=TEXT)).select(*place, *wanted.keys)
+        found = wanted.join(keys, "left_semi").select(*place).distinct().collect()
+        return sorted(Piece(write, str(partition)) for write, partition in found)
+
     def read(self, pieces: Sequence[Piece] | None = None) -> DataFrame:
         """The rows of the given pieces, or of the whole table. Later commits do not change the result."""
-        schema = self.schema
-        paths = [self._path_of(piece) for piece in (self.pieces() if pieces is None else pieces)]
-        if not paths:
-            return self.spark.range(0).select().to(schema)
-        rows = self.spark.read.schema(schema).option("basePath", self._data.path).parquet(*paths)
-        return rows.to(schema)
+        return self._scan(self.pieces() if pieces is None else pieces, self.schema)
 
     def read_between(self, date_from: date | None, date_to: date | None) -> DataFrame:
         """The rows of an inclusive range of days. The other days are not even listed."""
@@ -142,6 +150,14 @@ class Table:
             rows, lambda stored, new: stored.join(new, list(key), "left_anti").unionByName(new), load
         )
 
+    def remove(self, old: Sequence[Piece]) -> Change:
+        """Take pieces out of the table. Only those that this very object wrote have their files deleted."""
+        change = self.commit(Staged(old, change=Change(removed=self._count(old))))
+        for piece in old:
+            if piece.write in self._own_writes:
+                self._own_writes[piece.write].delete(f"{self.partition_by}={piece.partition}")
+        return change
+
     def stage(self, rows: DataFrame, replacing: Sequence[Piece] = (), rebalance: bool = True) -> Staged:
         """Write rows where no reader sees them yet.
 
@@ -151,25 +167,18 @@ class Table:
         if missing:
             raise ValueError(f"rows for {self._data.path} lack the columns {sorted(missing)}")
         rows = rows.to(self.schema)
-        folder, written = self._data.new_child("write=w"), Observation()
-        (
-            (rows.hint("rebalance", self.partition_by) if rebalance else rows)
-            .observe(written, F.count("*").alias("rows"))
-            .sortWithinPartitions(self.partition_by, *self.sort_by)
-            .write.partitionBy(self.partition_by)
-            .parquet(folder.path)
+        (pieces, added), removed = side_by_side(
+            self.spark,
+            lambda: self._write(rows.hint("rebalance", self.partition_by) if rebalance else rows),
+            lambda: self._count(replacing),
         )
-        write = _value_in(folder.path)
-        self._own_writes[write] = folder
-        pieces = [Piece(write, _value_in(name)) for name in folder.names()]
-        return Staged(replacing, pieces, written.get["rows"] if pieces else 0)
+        return Staged(replacing, pieces, Change(added, removed))
 
     def commit(self, staged: Staged, load: Load | None = None) -> Change:
         """Make a staged change visible, in one step."""
-        old, new, added = staged
+        old, new, change = staged
         if not (old or new):
             return Change()
-        removed = self.read(old).count() if old else 0
 
         def swap(state: dict[str, Any]) -> dict[str, Any] | None:
             if load and load.is_among(state["loads"]):
@@ -179,23 +188,17 @@ class Table:
                 raise WriteConflict(f"another job has rewritten the same part of {self._data.path}")
             return {
                 "pieces": sorted(current.difference(old).union(new)),
-                "rows": state["rows"] + added - removed,
+                "rows": state["rows"] + change.added - change.removed,
                 "loads": state["loads"] | ({load.name: load.batch_no} if load else {}),
             }
 
-        return Change(added, removed) if self._update(swap) else Change()
+        return change if self._update(swap) else Change()
 
     def widen(self, columns: Sequence[StructField]) -> None:
         """Add columns without rewriting anything; rows stored earlier have nulls in them."""
         additions = [column.jsonValue() for column in columns]
         self._update(lambda state: {"added_columns": state["added_columns"] + additions})
 
-    def discard(self, retired: Sequence[Piece]) -> None:
-        """Delete the files of those retired pieces that this very object wrote, and no others."""
-        for piece in set(retired).difference(self.pieces()):
-            if piece.write in self._own_writes:
-                self._own_writes[piece.write].delete(f"{self.partition_by}={piece.partition}")
-
     def unused_folders(self) -> list[str]:
         """Folders that are retired or were never committed. Safe to delete while no job uses the table."""
         stored = (
@@ -211,9 +214,31 @@ class Table:
         if self.has(load):
             return Change()
         with cached(rows):
-            old = self.pieces_holding(rows)
+            old = self.pieces_beside(rows)
             return self.replace(old, combine(self.read(old), rows), load)
 
+    def _scan(self, pieces: Sequence[Piece], schema: StructType) -> DataFrame:
+        if not pieces:
+            return self.spark.range(0).select().to(schema)
+        reader = self.spark.read.schema(schema).option("basePath", self._data.path)
+        return reader.parquet(*map(self._path_of, pieces)).to(schema)
+
+    def _count(self, pieces: Sequence[Piece]) -> int:
+        return self.read(pieces).count() if pieces else 0
+
+    def _write(self, rows: DataFrame) -> tuple[list[Piece], int]:
+        folder, written = self._data.new_child("write=w"), Observation()
+        (
+            rows.observe(written, F.count("*").alias("rows"))
+            .sortWithinPartitions(self.partition_by, *self.sort_by)
+            .write.partitionBy(self.partition_by)
+            .parquet(folder.path)
+        )
+        write = _value_in(folder.path)
+        self._own_writes[write] = folder
+        pieces = [Piece(write, _value_in(name)) for name in folder.names()]
+        return pieces, written.get["rows"] if pieces else 0
+
     def _state(self) -> dict[str, Any]:
         return _EMPTY_STATE | self._commits.latest()[1]
 
@@ -233,5 +258,18 @@ class Table:
         return f"{self._data.path}/write={piece.write}/{self.partition_by}={piece.partition}"
 
 
+def append_in_order(additions: Mapping[Table, DataFrame], load: Load | None = None) -> dict[Table, Change]:
+    """Append to several tables: write side by side, then commit one right after the other.
+
+    A table that has ``load`` vouches for those before it, and a retry writes only to the rest.
+    """
+    pending = [table for table in additions if not table.has(load)]
+    changes = dict.fromkeys(additions, Change())
+    if pending:
+        staged = side_by_side(pending[0].spark, *(partial(table.stage, additions[table]) for table in pending))
+        changes |= {table: table.commit(change, load) for table, change in zip(pending, staged, strict=True)}
+    return changes
+
+
 def _value_in(folder: str) -> str:
     return folder.rpartition("=")[2]

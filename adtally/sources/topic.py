@@ -1,27 +1,22 @@
-"""Topics: keyed, partitioned logs of JSON events, kept in Kafka or in a folder."""
+"""Topics: keyed, partitioned logs of JSON events."""
 
-import json
-import re
-import time
 from collections.abc import Mapping, Sequence
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.functions.json_values import json_literal
 from adtally.operators.ordering import numbered
 from adtally.schemas import DEFAULT_TOPIC, RECORD_HEADERS, TOPIC_RECORDS, struct
+from adtally.session import cached
 from adtally.sources.commits import Commits, Load, WriteConflict
-from adtally.sources.location import Location
+from adtally.sources.location import Location, line_up
 
 RECORDS = struct(TOPIC_RECORDS, RECORD_HEADERS)
 DEFAULT_PARTITIONS = 12
 RECORDS_PER_FILE = 250_000
 
-# How Kafka spells "the earliest record" among starting offsets.
-_EARLIEST = -2
-
 
 class Topic(Protocol):
     """What the gateway publishes to and the worker reads from."""
@@ -78,7 +73,9 @@ class FolderTopic:
         partition = F.pmod(F.xxhash64("record_key"), state.get("partitions", self.partitions))
         needed = [name for name in records.columns if name in (*RECORDS.names, *order)]
         keyed = records.select(*needed).withColumns({"topic": F.lit(self.name), "partition_id": partition})
-        placed = numbered(keyed, order, "record_offset", within="partition_id", start=self.end_offsets())
+        # Sorting reads its input twice, first for a sample, and payloads are costly to make.
+        with cached(keyed):
+            placed = numbered(keyed, order, "record_offset", within="partition_id", start=self.end_offsets())
         return self._add_segment(placed, version, state, load)
 
     def mirror(self, records: DataFrame) -> int:
@@ -108,11 +105,7 @@ class FolderTopic:
         state = {"partitions": self.partitions, "records_per_file": self.records_per_file} | state
         segment = self._segments.stage()
         ordered.to(RECORDS).write.option("maxRecordsPerFile", state["records_per_file"]).parquet(segment.path)
-        files = [segment / name for name in sorted(segment.names(), key=_part_file_order)]
-        # A file stream takes files oldest first, so their times are made to follow the offsets.
-        first_time = max(time.time_ns() // 1_000_000, state.get("next_file_time", 0))
-        for position, file in enumerate(files):
-            file.set_modified(first_time + position)
+        files = segment.part_files()
         written = self.spark.read.schema(RECORDS).parquet(*(file.path for file in files))
         ends = written.groupBy("partition_id").agg(F.max("record_offset") + 1, F.count("*")).collect()
         if not ends:
@@ -121,88 +114,9 @@ class FolderTopic:
         end_offsets = dict(state.get("end_offsets", [])) | {partition: end for partition, end, _ in ends}
         state |= {
             "end_offsets": sorted(end_offsets.items()),
-            "next_file_time": first_time + len(files),
+            "next_file_time": line_up(files, not_before=state.get("next_file_time", 0)),
             "loads": state.get("loads", {}) | ({load.name: load.batch_no} if load else {}),
         }
         if not self._segments.commit(segment, version + 1, state):
             raise WriteConflict(f"another job has published to topic {self.name} meanwhile")
         return sum(count for _, _, count in ends)
-
-
-class KafkaTopic:
-    """A topic on a Kafka cluster. Needs the ``spark-sql-kafka`` connector on the class path.
-
-    Spark's Kafka sink delivers at least once, so a retried task can publish an event twice. The
-    copies share an event id, by which deduplication removes them.
-    """
-
-    def __init__(self, spark: SparkSession, servers: str, name: str = DEFAULT_TOPIC, partitions: int = DEFAULT_PARTITIONS):
-        self.spark = spark
-        self.servers = servers
-        self.name = name
-        self.partitions = partitions
-
-    def publish(self, records: DataFrame, order: Sequence[str], load: Load | None = None) -> int:
-        """Send each task's records in ``order``, which keeps the order within every request.
-
-        An order across tasks would have to send a whole campaign through one producer.
-        """
-        sent = Observation()
-        messages = to_kafka_messages(records.sortWithinPartitions(*order))
-        options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, "kafka.acks": "all"}
-        messages.observe(sent, F.count("*").alias("records")).write.save(format="kafka", **options)
-        return sent.get["records"]
-
-    def read(self) -> DataFrame:
-        return from_kafka_messages(self.spark.read.load(format="kafka", **self.read_options()))
-
-    def stream(self, max_records: int | None = None, start: Mapping[int, int] | None = None) -> DataFrame:
-        options = self.read_options(max_records, start)
-        return from_kafka_messages(self.spark.readStream.load(format="kafka", **options))
-
-    def read_options(
-        self, max_records: int | None = None, start: Mapping[int, int] | None = None
-    ) -> dict[str, str]:
-        """The connector's options. It wants a starting offset for every partition or for none."""
-        offsets = dict.fromkeys(range(self.partitions), _EARLIEST) | dict(start or {})
-        options = {
-            "kafka.bootstrap.servers": self.servers,
-            "subscribe": self.name,
-            "includeHeaders": "true",
-            "startingOffsets": json.dumps({self.name: offsets}) if start else "earliest",
-        }
-        return options | ({"maxOffsetsPerTrigger": str(max_records)} if max_records else {})
-
-
-def to_kafka_messages(records: DataFrame) -> DataFrame:
-    """Records in the columns that the Kafka connector writes."""
-    headers = [
-        F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
-        for name in RECORD_HEADERS.names
-        if name in records.columns
-    ]
-    message = [F.col("record_key").alias("key"), F.col("payload").alias("value")]
-    return records.select(*message, *([F.array(*headers).alias("headers")] if headers else []))
-
-
-def from_kafka_messages(messages: DataFrame) -> DataFrame:
-    """The columns that the Kafka connector reads, as topic records."""
-
-    def header(name: str) -> Column:
-        return F.get(F.filter("headers", lambda entry: entry["key"] == name), 0)["value"].cast("string")
-
-    return messages.select(
-        "topic",
-        F.col("partition").cast("long").alias("partition_id"),
-        F.col("offset").alias("record_offset"),
-        F.col("timestamp").alias("appended_at"),
-        F.col("key").cast("string").alias("record_key"),
-        F.col("value").cast("string").alias("payload"),
-        *(header(field.name).try_cast(field.dataType).alias(field.name) for field in RECORD_HEADERS),
-    )
-
-
-def _part_file_order(name: str) -> tuple[int, int]:
-    """The task and the running number in the name of a file that Spark wrote."""
-    task, number = re.fullmatch(r"part-(\d+)-.*-c(\d+)\..*", name).groups()
-    return int(task), int(number)

@@ -38,7 +38,7 @@ class FrequencyCap:
         if self._exposures.has(load):
             return 0
         with cached(impressions), cached(self._summarize(impressions)) as fresh:
-            stored = self._exposures.read(self._exposures.pieces_holding(fresh))
+            stored = self._exposures.read(self._exposures.pieces_beside(fresh))
             times = F.sort_array(F.flatten(F.collect_list("earliest")))
             over_cap = (
                 stored.join(fresh, _KEY.names, "left_semi")

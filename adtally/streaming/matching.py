@@ -11,7 +11,7 @@ from adtally.operators.skew import HotKeys, salted_join
 from adtally.schemas import DATE, DOUBLE, TEXT, TIMESTAMP, struct
 from adtally.session import cached
 from adtally.sources.commits import Load
-from adtally.sources.table import Table
+from adtally.sources.table import Table, append_in_order
 from adtally.streaming.job import StreamJob
 
 WINDOW = timedelta(hours=24)
@@ -61,13 +61,11 @@ class ClickMatcher:
             return 0
         with cached(new):
             nearby = new.select(F.explode(_days_around("utc_day", -1, 0, 1)).alias("utc_day"))
-            earlier = self._responses.read(self._responses.pieces_holding(nearby))
+            earlier = self._responses.read(self._responses.pieces_beside(nearby))
             seen = earlier.unionByName(new)
             hot = HotKeys.find(_clicks(seen), _MEETING_KEY)
             found = _pair(new, seen, hot).unionByName(_pair(earlier, new, hot))
-            added, _ = self.pairs.append(found, load)
-            self._responses.append(new, load)
-        return added
+            return append_in_order({self.pairs: found, self._responses: new}, load)[self.pairs].added
 
 
 def _pair(with_clicks: DataFrame, with_conversions: DataFrame, hot: HotKeys) -> DataFrame:

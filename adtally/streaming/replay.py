@@ -6,7 +6,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from adtally.sources.commits import Load
-from adtally.sources.location import Location, scratch_dir
+from adtally.sources.location import Location, line_up, scratch_dir
 from adtally.streaming.job import StreamJob
 
 # Bounds on the size of a file, between which each core gets one per batch.
@@ -14,31 +14,36 @@ _ROWS_PER_FILE = (2_000, 5_000_000)
 
 
 class Replay:
-    """A table cut into files that arrive in a watched folder, to be read in about ``batches`` batches."""
+    """A table cut into files that arrive, in order, in a watched folder, to be read in about ``batches`` batches."""
 
     def __init__(self, rows: DataFrame, batches: int = 3):
         spark = rows.sparkSession
         folder = Location(spark, scratch_dir(spark))
-        self._held, self._arrived = folder / "held", folder / "arrived"
+        held, self._arrived = folder / "held", folder / "arrived"
         self._arrived.make_folder()
 
         per_batch = math.ceil(rows.count() / batches)
         least, most = _ROWS_PER_FILE
         files = max(1, min(per_batch // least, spark.sparkContext.defaultParallelism), per_batch // most)
-        rows.write.option("maxRecordsPerFile", math.ceil(per_batch / files)).parquet(self._held.path)
-        self._waiting = self._held.names()
+        rows.write.option("maxRecordsPerFile", math.ceil(per_batch / files)).parquet(held.path)
+        self._waiting = held.part_files()
+        line_up(self._waiting)
         self._files_per_batch = math.ceil(len(self._waiting) / batches)
         if len(self._waiting) <= self._files_per_batch * (batches - 1):
             self._files_per_batch = max(1, self._files_per_batch - 1)
 
         reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", self._files_per_batch)
-        self.stream = reader.parquet(self._arrived.path)
+        self.stream = reader.parquet(self._arrived.path, recursiveFileLookup=True)
 
     def release(self, batches: int | None = None) -> None:
         """Let so many more batches arrive, or all that are left."""
         count = len(self._waiting) if batches is None else batches * self._files_per_batch
-        for name in self._waiting[:count]:
-            (self._held / name).move_to(self._arrived / name)
+        # Gathered out of sight first, so that a running stream sees all of the files at once.
+        wave = self._arrived.new_child("_")
+        wave.make_folder()
+        for file in self._waiting[:count]:
+            file.move_to(wave / file.name)
+        wave.move_to(self._arrived / wave.name.removeprefix("_"))
         del self._waiting[:count]
 
     def through(self, job: StreamJob) -> int:
