@@ -78,10 +78,11 @@ def click_rings(facts: DataFrame, min_clicks: int = 3) -> DataFrame:
 
     A ring is named after its smallest user id.
     """
+    user, publisher = F.concat(F.lit("user:"), "user_id"), F.concat(F.lit("publisher:"), "publisher_domain")
     links = materialize(
         with_user(facts, "click")
         .where("publisher_domain != ''")
-        .groupBy(F.concat(F.lit("user:"), "user_id").alias("a"), F.concat(F.lit("publisher:"), "publisher_domain").alias("b"))
+        .groupBy(user.alias("a"), publisher.alias("b"))
         .agg(F.count("*").alias("clicks"))
         .where(F.col("clicks") >= min_clicks)
     )

@@ -8,8 +8,9 @@ from adtally.functions.numbers import money_sum
 from adtally.functions.times import seconds_between, utc_date
 from adtally.operators.ordering import running
 from adtally.operators.projection import evaluated_once
-from adtally.operators.rollup import DAILY_KEY, collapse, daily_rollup, in_dollars
+from adtally.operators.rollup import DAILY_KEY, collapse, daily_rollup, difference, in_dollars
 from adtally.operators.skew import Lookup, with_group_totals
+from adtally.operators.versions import has_id, latest_versions, repeated_ids
 from adtally.operators.wire import with_json_fields
 from adtally.schemas import MEASURES, OPTIONAL_TEXTS, WIRE_FIELDS
 from adtally.session import materialize
@@ -54,6 +55,12 @@ def retried_requests(requests: DataFrame) -> DataFrame:
     )
 
 
+def overcount(facts: DataFrame) -> DataFrame:
+    """Per day and campaign, by how much redelivered events overstate the totals: what deduplicating would remove."""
+    copies = materialize(repeated_ids(facts).join(facts.where(has_id()), "left_semi"))
+    return in_dollars(difference(daily_rollup(copies), daily_rollup(latest_versions(copies, "event_time"))))
+
+
 def partition_skew(records: DataFrame) -> DataFrame:
     """Each topic partition's size and share, and the key that dominates it."""
     per_key = records.groupBy("topic", "partition_id", "record_key").agg(
@@ -76,8 +83,9 @@ def late_arrivals(facts: DataFrame) -> DataFrame:
     """From facts with ``received_at``: how many events, and how much spend, each day adds to which day."""
     delay = seconds_between("event_time", "received_at")
     arrival = utc_date("received_at")
+    days_late = F.datediff(arrival, "event_date")
     return in_dollars(
-        facts.groupBy(arrival.alias("arrival_date"), "event_date", F.datediff(arrival, "event_date").alias("days_late")).agg(
+        facts.groupBy(arrival.alias("arrival_date"), "event_date", days_late.alias("days_late")).agg(
             F.count("*").alias("event_rows"),
             money_sum("revenue_usd").alias("spend_usd"),
             F.count_if(delay > 3600).alias("over_one_hour"),
@@ -106,7 +114,8 @@ def column_profile(facts: DataFrame) -> DataFrame:
 
 def reconcile(facts: DataFrame, rollup: DataFrame) -> DataFrame:
     """Facts minus rollup, per day and campaign, on the days that both tables cover."""
-    shared_days = Lookup(facts.select("event_date").distinct().intersect(rollup.select("event_date").distinct()), ["event_date"])
+    fact_days, rollup_days = (rows.select("event_date").distinct() for rows in (facts, rollup))
+    shared_days = Lookup(fact_days.join(rollup_days, "event_date"), ["event_date"])
     counted = daily_rollup(shared_days.join(facts, "left_semi")).alias("facts")
     stored = collapse(shared_days.join(rollup, "left_semi")).alias("rollup")
     differences = {

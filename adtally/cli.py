@@ -18,7 +18,7 @@ from adtally.schemas import DEFAULT_TOPIC
 from adtally.session import build_session
 from adtally.sources.commits import Load
 from adtally.sources.kafka import KafkaTopic
-from adtally.sources.topic import DEFAULT_PARTITIONS, FolderTopic, Topic
+from adtally.sources.topic import DEFAULT_PARTITIONS, RECORDS_PER_FILE, FolderTopic, Topic
 from adtally.sources.warehouse import Warehouse
 
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, Warehouse: str}
@@ -62,7 +62,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _add_command(commands: Any, name: str, function: Callable[..., Any]) -> None:
-    parser = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
+    parser = commands.add_parser(name, help=function.__doc__.splitlines()[0], description=function.__doc__)
     parser.set_defaults(function=function)
     signature = inspect.signature(function)
     for parameter in signature.parameters.values():
@@ -80,6 +80,9 @@ def _add_topic_options(parser: argparse.ArgumentParser) -> None:
     where.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
     parser.add_argument("--topic", default=DEFAULT_TOPIC)
     parser.add_argument("--partitions", type=int, default=DEFAULT_PARTITIONS, help="the topic's number of partitions")
+    parser.add_argument(
+        "--records-per-file", type=int, default=RECORDS_PER_FILE, help="a new folder topic's least --batch-limit"
+    )
 
 
 def _option_for(parameter: inspect.Parameter) -> dict[str, Any]:
@@ -101,7 +104,8 @@ def _value(parameter: inspect.Parameter, options: argparse.Namespace, spark: Spa
         return spark
     if parameter.annotation is Warehouse:
         return Warehouse(spark, options.warehouse)
+    if parameter.annotation is Topic and options.kafka:
+        return KafkaTopic(spark, options.kafka, options.topic, options.partitions)
     if parameter.annotation is Topic:
-        kind, where = (KafkaTopic, options.kafka) if options.kafka else (FolderTopic, options.topic_dir)
-        return kind(spark, where, options.topic, options.partitions)
+        return FolderTopic(spark, options.topic_dir, options.topic, options.partitions, options.records_per_file)
     return getattr(options, parameter.name)

@@ -31,17 +31,17 @@ RequestFormat = Literal["parquet", "json"]
 
 
 def run(
-    spark: SparkSession, topic: Topic, warehouse: Warehouse, requests: str, load: Load, format: RequestFormat = "parquet"
+    topic: Topic, warehouse: Warehouse, requests: str, load: Load, format: RequestFormat = "parquet"
 ) -> DataFrame:
     """Take requests through the topic, the facts and the rollup to the campaign report."""
-    return end_to_end.run(_requests(spark, requests, format), topic, warehouse, load).report
+    return end_to_end.run(_requests(warehouse.spark, requests, format), topic, warehouse, load).report
 
 
 def ingest(
-    spark: SparkSession, topic: Topic, warehouse: Warehouse, requests: str, load: Load, format: RequestFormat = "parquet"
+    topic: Topic, warehouse: Warehouse, requests: str, load: Load, format: RequestFormat = "parquet"
 ) -> gateway.Intake:
     """Validate requests and publish their events."""
-    return gateway.ingest(_requests(spark, requests, format), topic, warehouse, load)
+    return gateway.ingest(_requests(warehouse.spark, requests, format), topic, warehouse, load)
 
 
 def ingest_stream(
@@ -79,14 +79,11 @@ def worker(
     warehouse: Warehouse,
     progress: str | None = None,
     batch_limit: int | None = None,
-    group: str | None = None,
+    group: str = workers.DEFAULT_GROUP,
     follow: bool = False,
 ) -> dict[str, int]:
-    """Land a topic's backlog. With a group, start at its committed offsets and keep committing them."""
-    progress = progress or warehouse.progress_dir(f"worker-{topic.name}")
-    if group:
-        return _run(workers.takeover_worker(topic, group, warehouse, progress, batch_limit), follow)
-    return _run(workers.landing_worker(topic.stream(batch_limit), warehouse, progress), follow)
+    """Land what a consumer group has yet to read of a topic, or keep following the topic."""
+    return _run(workers.group_worker(topic, warehouse, group, progress, batch_limit), follow)
 
 
 def live(
@@ -148,9 +145,9 @@ def status(warehouse: Warehouse) -> dict[str, int]:
     return {name: table.row_count() for name, table in warehouse.tables().items()}
 
 
-def backlog(topic: Topic, warehouse: Warehouse) -> DataFrame:
-    """How many of a topic's records each consumer group has yet to read."""
-    return offsets.backlog(topic.read(), warehouse.consumer_commits.read(), topic.name)
+def backlog(topic: Topic, warehouse: Warehouse, group: str = workers.DEFAULT_GROUP) -> DataFrame:
+    """How many of a topic's records a consumer group has yet to read. An empty name means every group."""
+    return offsets.backlog(topic.read(), warehouse.consumer_commits.read(), topic.name, group)
 
 
 def migrate(
@@ -161,9 +158,14 @@ def migrate(
     daily: str | None = None,
     commits: str | None = None,
 ) -> dict[str, int]:
-    """Copy existing facts, rollup rows or consumer commits from Parquet files into the warehouse."""
-    if facts:
+    """Copy existing facts, rollup rows or consumer commits from Parquet files into the warehouse.
+
+    Facts that come without their rollup have it built.
+    """
+    if facts and daily:
         warehouse.facts.append(read_parquet(spark, facts, schemas.FACTS), load)
+    elif facts:
+        fact_upkeep.insert(read_parquet(spark, facts, schemas.FACTS), warehouse, load)
     if daily:
         warehouse.rollup.append(read_parquet(spark, daily, schemas.DAILY_DELTAS), load)
     if commits:
@@ -199,13 +201,13 @@ def compact_rollup(warehouse: Warehouse, date_from: date | None = None, date_to:
 
 
 def upsert(spark: SparkSession, warehouse: Warehouse, events: str, load: Load) -> Change:
-    """Merge a table of new and corrected typed events into the facts by event id."""
+    """Merge a table of new and corrected typed events into the facts by event id, and restate the rollup."""
     return fact_upkeep.upsert_events(read_parquet(spark, events, schemas.TYPED_EVENTS), warehouse, load)
 
 
-def dedupe(warehouse: Warehouse) -> dict[str, int]:
-    """Keep one fact per event id."""
-    return {"rows_removed": fact_upkeep.deduplicate(warehouse.facts)}
+def dedupe(warehouse: Warehouse, load: Load) -> dict[str, int]:
+    """Keep one fact per event id, and take the others out of the rollup."""
+    return {"rows_removed": fact_upkeep.deduplicate(warehouse, load)}
 
 
 def compact_files(warehouse: Warehouse, date_from: date | None = None, date_to: date | None = None) -> Change:

@@ -1,20 +1,18 @@
-"""Jobs that change the stored fact table. Each rewrites only the pieces it has to.
-
-None of them touches the rollup; rebuild it afterwards where totals should follow the facts.
-"""
+"""Jobs that change the stored fact table. Each rewrites only the pieces it has to."""
 
 import logging
 import math
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.jobs.landing import valid_facts
+from adtally.operators.rollup import daily_rollup, difference
 from adtally.operators.skew import Lookup
 from adtally.operators.versions import has_id, latest_versions, repeated_ids
 from adtally.sources.commits import Load
-from adtally.sources.table import Change, Table
+from adtally.sources.table import Change, Staged, Table, append_in_order
 from adtally.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -23,25 +21,38 @@ log = logging.getLogger(__name__)
 ROWS_PER_FILE = 5_000_000
 
 
-def deduplicate(facts: Table) -> int:
-    """Keep one row per event id, the one that happened last. Returns the number of rows removed."""
-    pieces = facts.pieces()
-    repeated = repeated_ids(facts.read(pieces))
-    if old := facts.pieces_with(repeated, among=pieces):
-        facts.replace(old, latest_versions(facts.read(old), "event_time", repeated))
-    log.info("removed %d repeated events", repeated.measures["surplus"])
-    return repeated.measures["surplus"]
+def insert(rows: DataFrame, warehouse: Warehouse, load: Load | None = None) -> Change:
+    """Append ready-made fact rows, and their totals to the rollup."""
+    return append_in_order({warehouse.facts: rows, warehouse.rollup: daily_rollup(rows)}, load)[warehouse.facts]
 
 
 def store_deduplicated(rows: DataFrame, facts: Table, load: Load | None = None) -> int:
-    """Append facts from elsewhere as :func:`deduplicate` would leave them. Returns the number left out."""
+    """Append one row per event id, the one that happened last. Returns the number of rows left out."""
     repeated = repeated_ids(rows)
     facts.append(latest_versions(rows, "event_time", repeated), load)
     log.info("left out %d repeated events", repeated.measures["surplus"])
     return repeated.measures["surplus"]
 
 
-def upsert_events(events: DataFrame, warehouse: Warehouse, load: Load) -> Change:
+def deduplicate(warehouse: Warehouse, load: Load) -> int:
+    """Keep one stored row per event id, the one that happened last, and take the others out of the rollup.
+
+    Returns the number of rows removed.
+    """
+    facts = warehouse.facts
+    pieces = facts.pieces()
+    repeated = repeated_ids(facts.read(pieces))
+    if not repeated.measures["surplus"]:
+        return 0
+    old = facts.pieces_with(repeated, among=pieces)
+    staged = facts.stage(latest_versions(facts.read(old), "event_time", repeated), replacing=old)
+    _restate_rollup(staged, warehouse, load)
+    added, removed = facts.commit(staged, load)
+    log.info("removed %d repeated events", removed - added)
+    return removed - added
+
+
+def upsert_events(events: DataFrame, warehouse: Warehouse, load: Load, restate_rollup: bool = True) -> Change:
     """Merge typed events into the facts: the last version received of each id replaces all stored ones.
 
     Events without an id can only be appended, so the load's name is what makes a rerun harmless.
@@ -49,11 +60,14 @@ def upsert_events(events: DataFrame, warehouse: Warehouse, load: Load) -> Change
     if warehouse.facts.has(load):
         return Change()
     with valid_facts(events, warehouse, load) as incoming:
-        return upsert_by_id(incoming, warehouse.facts, load)
+        staged = stage_upsert(incoming, warehouse.facts)
+    if restate_rollup:
+        _restate_rollup(staged, warehouse, load)
+    return warehouse.facts.commit(staged, load)
 
 
-def upsert_by_id(incoming: DataFrame, facts: Table, load: Load) -> Change:
-    """Leave one row in ``facts`` for each incoming id, taking old versions out of whichever day they are in.
+def stage_upsert(incoming: DataFrame, facts: Table) -> Staged:
+    """Prepare to leave one row in ``facts`` for each incoming id, whichever day its old versions are in.
 
     If the table stores ``received_at``, its rows compete with the incoming ones, so loads can be
     applied in any order. Otherwise the incoming version always wins.
@@ -62,9 +76,9 @@ def upsert_by_id(incoming: DataFrame, facts: Table, load: Load) -> Change:
     old = facts.pieces_with(ids)
     stored = facts.read(old)
     if "received_at" in stored.columns:
-        return facts.replace(old, latest_versions(stored.unionByName(incoming), "received_at", ids), load)
+        return facts.stage(latest_versions(stored.unionByName(incoming), "received_at", ids), replacing=old)
     winners = latest_versions(incoming, "received_at")
-    return facts.replace(old, ids.join(stored, "left_anti").unionByName(winners, allowMissingColumns=True), load)
+    return facts.stage(ids.join(stored, "left_anti").unionByName(winners, allowMissingColumns=True), replacing=old)
 
 
 def expire(facts: Table, cutoff: date) -> int:
@@ -107,3 +121,12 @@ def compact_files(
         order = ("event_date", *facts.sort_by, "event_time", "source")
         arranged = arranged.unionByName(tagged.repartitionByRange(ranges, *order).drop("source"))
     return facts.commit(facts.stage(arranged, replacing=small + large, rebalance=False))
+
+
+def _restate_rollup(staged: Staged, warehouse: Warehouse, load: Load) -> None:
+    """Add to the rollup what a staged rewrite will do to the totals.
+
+    This goes before the rewrite's commit: afterwards a rerun would find nothing left to correct.
+    """
+    after, before = (daily_rollup(warehouse.facts.read(pieces)) for pieces in (staged.new, staged.old))
+    warehouse.rollup.append(difference(after, before), load)

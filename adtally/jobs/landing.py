@@ -1,7 +1,7 @@
 """Landing: from topic records to stored facts, with the rollup, quarantine and metrics kept in step."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -41,9 +41,18 @@ def land(records: DataFrame, warehouse: Warehouse, load: Load | None = None) ->
     return land_judged(judge_records(records), warehouse, load)
 
 
-def land_judged(judged: DataFrame, warehouse: Warehouse, load: Load | None = None) -> Landed:
-    """Store records that :func:`judge_records` has been over, parsing each only once for all tables."""
-    if warehouse.load_metrics.has(load):
+def land_judged(
+    judged: DataFrame,
+    warehouse: Warehouse,
+    load: Load | None = None,
+    offsets_of: Callable[[DataFrame], DataFrame] | None = None,
+) -> Landed:
+    """Store records that :func:`judge_records` has been over, parsing each only once for all tables.
+
+    ``offsets_of`` turns the records into consumer commits, which are saved after everything else.
+    """
+    last_table = warehouse.consumer_commits if offsets_of else warehouse.load_metrics
+    if last_table.has(load):
         return Landed(0, dict.fromkeys(REJECT_REASONS, 0))
     # Only the quarantine needs a payload again, and payloads are most of a record's size.
     slim = judged.withColumn("payload", F.when(F.isnotnull("reason"), F.col("payload")))
@@ -59,8 +68,10 @@ def land_judged(judged: DataFrame, warehouse: Warehouse, load: Load | None = Non
             additions |= {warehouse.facts: facts, warehouse.rollup: daily_rollup(facts)}
         if landed.written < landed.records_read:
             additions[warehouse.quarantine] = rejected(slim).withColumn("arrival_date", utc_date("appended_at"))
-        # The metrics come last, so a load that has them is known to be complete.
-        append_in_order(additions | {warehouse.load_metrics: _metrics_row(landed, warehouse, load)}, load)
+        additions[warehouse.load_metrics] = _metrics_row(landed, warehouse, load)
+        if offsets_of:
+            additions[warehouse.consumer_commits] = offsets_of(slim)
+        append_in_order(additions, load)
     log.info("wrote %d facts, %d in all; dropped %s", landed.written, warehouse.facts.row_count(), landed.dropped)
     return landed
 

@@ -35,16 +35,18 @@ def forecast_spend(rollup: DataFrame, first_day: date, days: int = 7) -> DataFra
         .groupBy("campaign_id")
         .agg(F.min("level").alias("level"))
     )
+    forecast = (F.col("level") * factor).alias("forecast_usd")
     return (
         grid.where("offset >= 0")
         .join(levels, "campaign_id")
-        .select("campaign_id", "event_date", F.col("spend").alias("actual_usd"), (F.col("level") * factor).alias("forecast_usd"))
+        .select("campaign_id", "event_date", F.col("spend").alias("actual_usd"), forecast)
     )
 
 
 def _calendar(rollup: DataFrame, first_day: date, days: int) -> DataFrame:
     """Each campaign's spend on every day of its recent history and of the forecast; ``offset`` 0 is ``first_day``."""
-    daily = in_dollars(collapse(rollup)).select("campaign_id", F.datediff("event_date", F.lit(first_day)).alias("offset"), "spend_usd")
+    offset = F.datediff("event_date", F.lit(first_day)).alias("offset")
+    daily = in_dollars(collapse(rollup)).select("campaign_id", offset, "spend_usd")
     start = F.greatest(F.min("offset"), F.lit(-HISTORY_DAYS))
     return (
         daily.where("offset < 0")

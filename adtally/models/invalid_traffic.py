@@ -70,7 +70,9 @@ def _scored(entities: DataFrame, kind: str) -> DataFrame:
         centre, high = quantiles or (0.0, 1.0)
         excesses[name] = F.greatest((surprise - centre) / max(high - centre, 1.0), F.lit(0.0))
     combined = F.sqrt(sum(excess**2 for excess in excesses.values()))
-    strongest = F.greatest(*(F.struct(excess.alias("excess"), F.lit(name).alias("name")) for name, excess in excesses.items()))
+    strongest = F.greatest(
+        *(F.struct(excess.alias("excess"), F.lit(name).alias("name")) for name, excess in excesses.items())
+    )
     return entities.select(
         F.lit(kind).alias("entity_kind"),
         "*",

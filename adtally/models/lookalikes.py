@@ -46,7 +46,8 @@ def lookalikes(facts: DataFrame, size: int = 100) -> DataFrame:
 
 def _profiles(facts: DataFrame) -> DataFrame:
     """Each user's most frequent known value of each trait, and their ``place`` by activity in that cohort."""
-    counts = with_user(facts).unpivot("user_id", list(TRAITS), "trait", "value").groupBy("user_id", "trait", "value").count()
+    values = with_user(facts).unpivot("user_id", list(TRAITS), "trait", "value")
+    counts = values.groupBy("user_id", "trait", "value").count()
     preference = F.struct((F.col("value") != "").alias("known"), "count", "value")
     profiles = counts.groupBy("user_id").agg(
         *(F.max(F.when(F.col("trait") == trait, preference))["value"].alias(trait) for trait in TRAITS),

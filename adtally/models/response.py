@@ -22,7 +22,7 @@ EFFECT_SD = 0.5
 def predict_clicks(facts: DataFrame, first_day: date) -> DataFrame:
     """Learn click-through rates before ``first_day`` and predict them for the contexts seen from then on."""
     earlier = F.col("event_date") < first_day
-    training = _context_totals(facts.where(earlier)).withColumnsRenamed({"impressions": "trials", "clicks": "successes"})
+    training = _context_totals(facts.where(earlier)).toDF(*CONTEXT, "trials", "successes")
     return RateModel.fit(training, CONTEXT, EFFECT_SD).score(_context_totals(facts.where(~earlier)), "predicted_ctr")
 
 
@@ -49,7 +49,8 @@ def predict_conversions(facts: DataFrame, start: datetime, window: timedelta = C
         .groupBy(*CONTEXT)
         .agg(F.count("*").alias("trials"), F.count_if("converted").alias("successes"))
     )
-    scored = RateModel.fit(training, CONTEXT, EFFECT_SD).score(clicks.where(F.col("event_time") >= start), "probability")
+    later = clicks.where(F.col("event_time") >= start)
+    scored = RateModel.fit(training, CONTEXT, EFFECT_SD).score(later, "probability")
     return scored.select("event_id", "user_id", "campaign_id", "event_time", "converted", "probability")
 
 

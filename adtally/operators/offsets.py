@@ -8,21 +8,30 @@ from adtally.operators.skew import Lookup
 _POSITION = ("consumer_group", "topic", "partition_id")
 
 
+def commits_of(commits: DataFrame, group: str, topic: str) -> DataFrame:
+    """The commits that one group made for one topic."""
+    return commits.where((F.col("consumer_group") == group) & (F.col("topic") == topic))
+
+
 def latest_commits(commits: DataFrame) -> DataFrame:
     """Each group's position in each partition: its latest commit, not its highest, so that rewinds hold."""
     latest = F.max(F.struct("committed_at", "next_offset")).alias("latest")
     return commits.groupBy(*_POSITION).agg(latest).select(*_POSITION, "latest.*")
 
 
-def backlog(records: DataFrame, commits: DataFrame, topic: str | None = None) -> DataFrame:
+def backlog(records: DataFrame, commits: DataFrame, topic: str | None = None, group: str | None = None) -> DataFrame:
     """How many records each group has yet to read, per partition of one topic or of all it follows.
 
     Records are counted, because offsets have gaps. A partition without a commit is wholly unread.
+    Naming a ``group`` reports just that one, even if it has yet to make its first commit.
     """
     if topic:
         records, commits = (rows.where(F.col("topic") == topic) for rows in (records, commits))
     partitions = records.select("topic", "partition_id").distinct()
-    followed = commits.select("consumer_group", "topic").distinct().join(partitions, "topic")
+    if group:
+        followed = partitions.withColumn("consumer_group", F.lit(group))
+    else:
+        followed = commits.select("consumer_group", "topic").distinct().join(partitions, "topic")
     positions = followed.join(latest_commits(commits).drop("committed_at"), list(_POSITION), "left")
     offsets = records.select("topic", "partition_id", "record_offset", "appended_at")
     waiting = F.isnull("next_offset") | (F.col("record_offset") >= F.col("next_offset"))

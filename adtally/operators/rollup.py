@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from adtally.functions.numbers import money_sum, ratio, ratio_or_null, round_half_even
 from adtally.operators.ordering import numbered
-from adtally.schemas import COUNTS, FLAG_OF_COUNT, MONEY
+from adtally.schemas import COUNTS, FLAG_OF_COUNT, MEASURES, MONEY
 
 DAILY_KEY = ("event_date", "campaign_id")
 KPI_PLACES = 4
@@ -68,6 +68,19 @@ def collapse(rollup: DataFrame) -> DataFrame:
     return total_rollup(rollup, *DAILY_KEY)
 
 
+def difference(after: DataFrame, before: DataFrame) -> DataFrame:
+    """The rollup rows that, added to ``before``, give ``after``. Keys that need no change have none."""
+    taken_back = before.withColumns({name: -F.col(name) for name in MEASURES}).withColumn("known", F.lit(True))
+    changed = F.greatest(*(F.col(name) != 0 for name in MEASURES))
+    return (
+        after.unionByName(taken_back, allowMissingColumns=True)
+        .groupBy(*DAILY_KEY)
+        .agg(*rollup_sums(), F.max("known").alias("known"))
+        .where(changed | F.isnull("known"))
+        .drop("known")
+    )
+
+
 def in_dollars(totals: DataFrame) -> DataFrame:
     """Turn exact decimal amounts into doubles, for presentation."""
     amounts = [name for name, kind in totals.dtypes if kind.startswith("decimal")]

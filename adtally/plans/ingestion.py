@@ -24,7 +24,8 @@ def validate_request(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_receipt(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Tell each request whether it was accepted and how many events it produced."""
-    return intake.receipts(intake.check_requests(use_all_cores(Dataset(spark, data_dir).ingest_requests())), topic).drop("received_at")
+    checked = intake.check_requests(use_all_cores(Dataset(spark, data_dir).ingest_requests()))
+    return intake.receipts(checked, topic).drop("received_at")
 
 
 def ingest_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,6 +35,11 @@ def retried_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.retried_requests(Dataset(spark, data_dir).ingest_requests())
 
 
+def duplicate_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much redelivered events overstate each campaign's daily totals."""
+    return monitoring.overcount(Dataset(spark, data_dir).facts())
+
+
 def topic_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How evenly records spread over partitions, and which key dominates each."""
     return monitoring.partition_skew(Dataset(spark, data_dir).topic_records())

@@ -137,8 +137,8 @@ def safe_ratio(
     spark: SparkSession, data_dir: str, numerator: str = "spend_usd", denominator: str = "wins"
 ) -> DataFrame:
     """Any of a campaign's totals over another, under the report's rules: 0 for a zero divisor, four places."""
-    quotients = _totals(spark, data_dir).select("campaign_id", numerator, denominator, ratio(numerator, denominator).alias("ratio"))
-    return rollup.in_dollars(quotients).withColumn("ratio", round_half_even(F.col("ratio"), rollup.KPI_PLACES))
+    terms = rollup.in_dollars(_totals(spark, data_dir).select("campaign_id", numerator, denominator))
+    return terms.withColumn("ratio", round_half_even(ratio(numerator, denominator), rollup.KPI_PLACES))
 
 
 def round_amounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from adtally.analytics.sketches import audience_table
 from adtally.functions.numbers import money_sum
 from adtally.functions.times import parse_instant
 from adtally.jobs import rollup_upkeep
+from adtally.operators.offsets import commits_of
 from adtally.operators.rollup import DAILY_KEY, collapse, in_dollars
 from adtally.operators.wire import decode
 from adtally.plans.scratch import new_topic, new_warehouse
@@ -111,7 +112,7 @@ def stream_bounded_batches(spark: SparkSession, data_dir: str, topic: str = DEFA
 
 
 def stream_from_commits(
-    spark: SparkSession, data_dir: str, group: str = "fact-writer", topic: str = DEFAULT_TOPIC
+    spark: SparkSession, data_dir: str, group: str = workers.DEFAULT_GROUP, topic: str = DEFAULT_TOPIC
 ) -> DataFrame:
     """Take over from a consumer group; per partition, where it began, what it landed and where it ended."""
     data, queue, warehouse = Dataset(spark, data_dir), new_topic(spark, topic), new_warehouse(spark)
@@ -120,14 +121,12 @@ def stream_from_commits(
         lambda: queue.mirror(data.topic_records(topic)),
         lambda: workers.inherit_commits(data.consumer_commits(), warehouse),
     )
-    commits = warehouse.consumer_commits
-    own = (F.col("consumer_group") == group) & (F.col("topic") == topic)
-    starts = commits.read().where(own).select("partition_id", F.col("next_offset").alias("start_offset"))
-    workers.takeover_worker(queue, group, warehouse, scratch_dir(spark)).drain()
+    inherited = commits_of(warehouse.consumer_commits.read(), group, topic)
+    starts = inherited.select("partition_id", F.col("next_offset").alias("start_offset"))
+    workers.group_worker(queue, warehouse, group).drain()
 
     ends = (
-        commits.read()
-        .where(own)
+        commits_of(warehouse.consumer_commits.read(), group, topic)
         .groupBy("partition_id")
         .agg(
             F.sum("records_read").alias("records_read"),

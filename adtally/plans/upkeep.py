@@ -10,17 +10,18 @@ from pyspark.sql import functions as F
 from adtally.functions.numbers import money_sum
 from adtally.jobs import fact_upkeep, rollup_upkeep
 from adtally.operators.facts import flatten
-from adtally.operators.rollup import DAILY_KEY, collapse, daily_rollup, in_dollars, matching, total_rollup
+from adtally.operators.rollup import DAILY_KEY, collapse, daily_rollup, difference, in_dollars, matching, total_rollup
 from adtally.plans.scratch import new_warehouse
 from adtally.schemas import MEASURES
 from adtally.session import side_by_side
 from adtally.sources.catalog import TABLES, Database
 from adtally.sources.commits import Load
-from adtally.sources.dataset import Dataset
+from adtally.sources.dataset import Dataset, use_all_cores
 from adtally.sources.jdbc import JdbcTable
 from adtally.sources.location import scratch_dir
 
 _APPENDS = 4
+_TYPED_EVENTS = Load("typed-events")
 
 
 def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +76,7 @@ def merge_into_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     data, warehouse = Dataset(spark, data_dir), new_warehouse(spark)
     warehouse.rollup.append(data.rollup())
     for _ in range(2):
-        rollup_upkeep.merge_events(data.typed_events(), warehouse, Load("typed-events"))
+        rollup_upkeep.merge_events(data.typed_events(), warehouse, _TYPED_EVENTS)
 
     merged = collapse(warehouse.rollup.read())
     for side, rows in (("was_stored", data.rollup()), ("was_loaded", flatten(data.typed_events()))):
@@ -105,14 +106,23 @@ def upsert_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the typed events into the stored facts by id, and read the table back."""
     data, warehouse = Dataset(spark, data_dir), new_warehouse(spark)
     warehouse.facts.append(data.facts())
-    fact_upkeep.upsert_events(data.typed_events(), warehouse, Load("typed-events"))
+    fact_upkeep.upsert_events(use_all_cores(data.typed_events()), warehouse, _TYPED_EVENTS, restate_rollup=False)
     return warehouse.facts.read()
 
 
+def restate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the typed events into stored facts that have a rollup, and show how far they moved its totals."""
+    data, warehouse = Dataset(spark, data_dir), new_warehouse(spark)
+    fact_upkeep.insert(data.facts(), warehouse)
+    before = warehouse.rollup.read()
+    fact_upkeep.upsert_events(use_all_cores(data.typed_events()), warehouse, _TYPED_EVENTS)
+    return in_dollars(difference(warehouse.rollup.read(), before))
+
+
 def expire_old_events(spark: SparkSession, data_dir: str, cutoff: date = date(2026, 3, 15)) -> DataFrame:
     """Apply retention to the stored facts; per day, what went, what stayed and what the rollup still holds."""
     source, warehouse = Dataset(spark, data_dir).facts(), new_warehouse(spark)
-    side_by_side(spark, lambda: warehouse.facts.append(source), lambda: warehouse.rollup.append(daily_rollup(source)))
+    fact_upkeep.insert(source, warehouse)
     fact_upkeep.expire(warehouse.facts, cutoff)
 
     before = source.groupBy("event_date").agg(F.count("*").alias("before"))

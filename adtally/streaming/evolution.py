@@ -91,11 +91,7 @@ class EvolvingLanding:
             .orderBy(F.desc("events"), "key")
             .take(max(0, self.max_columns - len(known)))
         )
-        version = self.version() + 1
-        return [
-            StructField(COLUMN_PREFIX + key, COLUMN_TYPES[kind], True, {"key": key, "json_type": kind, "version": version})
-            for key, _, kind, _ in candidates
-        ]
+        return [_column_for(key, kind, self.version() + 1) for key, _, kind, _ in candidates]
 
     def _extra_columns(self) -> dict[str, Column]:
         columns, types = {}, {}
@@ -112,3 +108,8 @@ class EvolvingLanding:
 
         unmapped = F.transform_values(F.map_filter("extras", has_no_column), lambda _, value: F.to_json(value))
         return columns | {"unmapped_fields": unmapped, "schema_version": F.lit(self.version())}
+
+
+def _column_for(key: str, kind: str, version: int) -> StructField:
+    origin = {"key": key, "json_type": kind, "version": version}
+    return StructField(COLUMN_PREFIX + key, COLUMN_TYPES[kind], metadata=origin)

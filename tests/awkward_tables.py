@@ -68,7 +68,8 @@ def _facts(draw: random.Random) -> list[dict[str, Any]]:
     def one(**fixed: Any) -> dict[str, Any]:
         kind = draw.choices(schemas.EVENT_TYPES, [8, 5, 4, 1, 1, 1])[0]
         day = draw.choice([-9, -8, -2, -1, 0, 1, 5, 6, 7, 15, 16, 22])
-        seconds = day * 86_400 + draw.choice([0, 0, 30, 60, 1860, 3600, 43_200]) + draw.choice([0, 0, 0, 1e-6, -1e-6])
+        seconds = day * 86_400 + draw.choice([0, 0, 30, 60, 1860, 3600, 43_200])
+        seconds += draw.choice([0, 0, 0, 1e-6, -1e-6])
         price = draw.choice([0.0, -2.0, 0.05, 1.25, 1.25, 3.0, 3000.0, draw.randrange(1, 999) / 100])
         columns = {
             "event_id": draw.choice(["", f"e{draw.randrange(600)}", f"e{draw.randrange(600)}"]),
@@ -116,7 +117,11 @@ def _requests(draw: random.Random) -> list[dict[str, Any]]:
     bodies = [[_json_event(draw, 0.4) for _ in range(draw.randrange(1, 4))] for _ in range(300)]
     bodies += [[event("win", campaign_id="camp_7", clearing_price_cpm=2)]] * 160 + BROKEN_JSON * 2
     return [
-        {"request_id": f"r{number}", "received_at": NOON + timedelta(seconds=draw.randrange(9) / 4), "request_body": as_json(body)}
+        {
+            "request_id": f"r{number}",
+            "received_at": NOON + timedelta(seconds=draw.randrange(9) / 4),
+            "request_body": as_json(body),
+        }
         for number, body in enumerate(draw.sample(bodies, len(bodies)))
     ]
 
@@ -159,7 +164,10 @@ def _deltas(draw: random.Random) -> list[dict[str, Any]]:
         return {"event_date": date(2025, 12, 20) + timedelta(day), "campaign_id": campaign, "spend_usd": spend} | counts
 
     spends = [0.0, -0.001, 0.000001, 0.00005, 0.1, 0.2] * 5 + [25.0]
-    scattered = [one(draw.choice(["camp_7", draw.choice(CAMPAIGNS)]), draw.randrange(75), draw.choice(spends)) for _ in range(500)]
+    scattered = [
+        one(draw.choice(["camp_7", draw.choice(CAMPAIGNS)]), draw.randrange(75), draw.choice(spends))
+        for _ in range(500)
+    ]
     steady = [one("steady", day, 0.1 if day < 40 else 0.7) for day in range(45)]
     return scattered + steady + draw.sample(scattered, 30)
 
@@ -170,7 +178,13 @@ def _report_requests(draw: random.Random) -> list[dict[str, Any]]:
 
     campaigns = [None, "", "unknown", *CAMPAIGNS, *["camp_7"] * 6]
     return [
-        {"report_id": number, "requested_at": NOON, "campaign_id": draw.choice(campaigns), "date_from": bound(), "date_to": bound()}
+        {
+            "report_id": number,
+            "requested_at": NOON,
+            "campaign_id": draw.choice(campaigns),
+            "date_from": bound(),
+            "date_to": bound(),
+        }
         for number in range(200)
     ]
 

@@ -102,7 +102,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Equal columns, types and rows in any order. Doubles may differ by the noise of summing in another order."""
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(_in_order(actual), _in_order(expected), strict=True):
         assert got == wanted or all(map(_close, got, wanted)), f"{got} is not {wanted}"
