@@ -40,6 +40,8 @@ def deduplicate(warehouse: Warehouse, load: Load) -> int:
     Returns the number of rows removed.
     """
     facts = warehouse.facts
+    if facts.has(load):
+        return 0
     pieces = facts.pieces()
     repeated = repeated_ids(facts.read(pieces))
     if not repeated.measures["surplus"]:

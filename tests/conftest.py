@@ -1,14 +1,18 @@
 """Fixtures shared by all tests."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
+from typing import Any
 
 import pytest
 from pyspark.sql import SparkSession
 
 from adtally.operators.skew import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING
 from adtally.session import build_session
+from adtally.sources.topic import FolderTopic
+from adtally.sources.warehouse import Warehouse
+from tests.awkward_tables import awkward_tables, write_tables
 from tests.support import settings
 
 
@@ -20,7 +24,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-            "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             # No result may depend on the session's zone, so the tests run in an awkward one.
             "spark.sql.session.timeZone": "America/St_Johns",
@@ -41,6 +44,52 @@ def sample(data_root: Path) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_sample(data_root: Path) -> str:
+    return str(data_root / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def any_tables(request: pytest.FixtureRequest) -> str:
+    """The sample tables, and then the awkward ones as if they were large."""
+    if request.param == "awkward":
+        request.getfixturevalue("as_if_large")
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
+    return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def topic(spark: SparkSession, tmp_path: Path) -> FolderTopic:
+    """A topic with small files, so that it can be read in small batches."""
+    return FolderTopic(spark, str(tmp_path / "topics"), records_per_file=2)
+
+
+@pytest.fixture
+def fail_once(monkeypatch: pytest.MonkeyPatch) -> Callable[..., None]:
+    """Make one call of an object's method fail, as an outage of the storage would, after ``skip`` good ones."""
+
+    def arrange(target: Any, method: str, skip: int = 0) -> None:
+        original, outcomes = getattr(target, method), iter([True] * skip + [False])
+
+        def unreliable(*arguments: Any) -> Any:
+            if not next(outcomes, True):
+                raise OSError("outage made up for the test")
+            return original(*arguments)
+
+        monkeypatch.setattr(target, method, unreliable)
+
+    return arrange
+
+
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Make small inputs take the ways meant for large ones: hot keys are split and nothing is broadcast."""

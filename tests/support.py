@@ -2,7 +2,7 @@
 
 import json
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -10,13 +10,15 @@ from typing import Any
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from adtally import schemas
 
 NOON = datetime(2026, 3, 10, 12, tzinfo=UTC)
+DAY = 86_400
 
 
 def arrow_table(rows: Iterable[dict[str, Any]], schema: StructType) -> pa.Table:
@@ -33,6 +35,24 @@ def rows_of(result: DataFrame) -> list[dict[str, Any]]:
     return result.toArrow().to_pylist()
 
 
+def column(result: DataFrame, name: str) -> list[Any]:
+    """One column of a result, in the result's order."""
+    return result.toArrow()[name].to_pylist()
+
+
+def tuples(result: DataFrame, *names: str) -> list[tuple]:
+    """A result's rows, or the named columns of them, sorted with nulls last."""
+    table = (result.select(*names) if names else result).toArrow()
+    rows = zip(*(values.to_pylist() for values in table.columns), strict=True)
+    return sorted(rows, key=lambda row: [(value is None, value) for value in row])
+
+
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], values: Iterable[Any], kind: DataType) -> list:
+    """What a column function makes of each value."""
+    rows = frame(spark, [{"value": value} for value in values], schemas.struct(value=kind))
+    return column(rows.select(function(F.col("value")).alias("result")), "result")
+
+
 def fact(event_type: str = "impression", seconds: float = 0, **columns: Any) -> dict[str, Any]:
     """A fact row of campaign 'c' and user 'u', so many seconds after ``NOON``."""
     time = NOON + timedelta(seconds=seconds)
@@ -126,11 +146,15 @@ def physical_plan(result: DataFrame) -> str:
 
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Set session settings that are otherwise unset, for the length of a block."""
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
     for key, value in values.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in values:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
