@@ -91,12 +91,16 @@ def _option_for(parameter: inspect.Parameter) -> dict[str, Any]:
         (kind,) = set(get_args(kind)) - {NoneType}
     if kind is bool:
         return {"action": "store_true"}
-    presence = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
+    if parameter.default is parameter.empty:
+        option = {"required": True, "help": _HELP.get(kind)}
+    else:
+        shown = "" if parameter.default is None else " (default: %(default)s)"
+        option = {"default": parameter.default, "help": _HELP.get(kind, "") + shown}
     if get_origin(kind) is Literal:
-        return presence | {"choices": get_args(kind)}
+        return option | {"choices": get_args(kind)}
     if get_origin(kind) is list:
-        return presence | {"nargs": "+"}
-    return presence | {"type": _PARSERS.get(kind, kind), "help": _HELP.get(kind)}
+        return option | {"nargs": "+"}
+    return option | {"type": _PARSERS.get(kind, kind)}
 
 
 def _value(parameter: inspect.Parameter, options: argparse.Namespace, spark: SparkSession) -> Any:

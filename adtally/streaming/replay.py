@@ -56,8 +56,11 @@ class Replay:
         self.release(1)
         return job.drain() + self.through(job)
 
-    def through_crash(self, job: StreamJob, batch_no: int = 1) -> None:
-        """Make a job fail once a batch is written but before its progress is saved, then restart it."""
+    def through_crash(self, job: StreamJob, batch_no: int = 1) -> bool:
+        """Make a job fail once a batch is written but before its progress is saved, then restart it.
+
+        False if there were too few rows for that batch to come about.
+        """
 
         def write_and_fail(batch: DataFrame, load: Load) -> int:
             written = job.sink(batch, load)
@@ -70,7 +73,9 @@ class Replay:
         except StreamingQueryException as failure:
             if RehearsedCrash.__name__ not in str(failure):
                 raise
-        job.drain()
+            job.drain()
+            return True
+        return False
 
 
 class RehearsedCrash(Exception):
