@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from adtally import schemas
 from adtally.analytics.sketches import audience_table
-from adtally.jobs import end_to_end, fact_upkeep, gateway, landing, rollup_upkeep
+from adtally.jobs import compaction, end_to_end, fact_upkeep, gateway, landing, rollup_upkeep
 from adtally.operators import offsets, rollup, synthetic
 from adtally.operators.facts import to_facts
 from adtally.operators.wire import judge_records
@@ -24,7 +24,7 @@ from adtally.sources.warehouse import Warehouse
 from adtally.streaming import live_tables, workers
 from adtally.streaming.evolution import EvolvingLanding
 from adtally.streaming.frequency import FrequencyCap
-from adtally.streaming.job import StreamJob
+from adtally.streaming.job import IDLE_WAIT, StreamJob
 from adtally.streaming.matching import ClickMatcher
 
 RequestFormat = Literal["parquet", "json"]
@@ -45,11 +45,11 @@ def ingest(
 
 
 def ingest_stream(
-    spark: SparkSession, topic: Topic, warehouse: Warehouse, requests: str, follow: bool = False
+    topic: Topic, warehouse: Warehouse, requests: str, follow: bool = False, interval: str = IDLE_WAIT
 ) -> dict[str, int]:
     """Publish the requests that arrive in a folder of Parquet files."""
-    stream = spark.readStream.schema(schemas.INGEST_REQUESTS).parquet(requests)
-    return _run(workers.gateway_worker(stream, topic, warehouse, warehouse.progress_dir("gateway")), follow)
+    stream = warehouse.spark.readStream.schema(schemas.INGEST_REQUESTS).parquet(requests)
+    return _run(workers.gateway_worker(stream, topic, warehouse, warehouse.progress_dir("gateway")), follow, interval)
 
 
 def publish(spark: SparkSession, topic: Topic, events: str, load: Load) -> dict[str, int]:
@@ -81,9 +81,10 @@ def worker(
     batch_limit: int | None = None,
     group: str = workers.DEFAULT_GROUP,
     follow: bool = False,
+    interval: str = IDLE_WAIT,
 ) -> dict[str, int]:
     """Land what a consumer group has yet to read of a topic, or keep following the topic."""
-    return _run(workers.group_worker(topic, warehouse, group, progress, batch_limit), follow)
+    return _run(workers.group_worker(topic, warehouse, group, progress, batch_limit), follow, interval)
 
 
 def live(
@@ -93,6 +94,7 @@ def live(
     path: str,
     batch_limit: int | None = None,
     follow: bool = False,
+    interval: str = IDLE_WAIT,
 ) -> dict[str, int]:
     """Keep one of the live tables current from a topic."""
     records, progress = topic.stream(batch_limit), f"{path}/progress"
@@ -105,14 +107,14 @@ def live(
         "click-pairs": lambda: ClickMatcher(spark, path).job(facts, progress),
         "evolving-facts": lambda: EvolvingLanding(spark, path).job(records, progress),
     }
-    return _run(jobs[table](), follow)
+    return _run(jobs[table](), follow, interval)
 
 
-def dedupe_stream(spark: SparkSession, warehouse: Warehouse, events: str, follow: bool = False) -> dict[str, int]:
+def dedupe_stream(warehouse: Warehouse, events: str, follow: bool = False, interval: str = IDLE_WAIT) -> dict[str, int]:
     """Land the typed events that arrive in a folder of Parquet files, once per event id."""
-    stream = spark.readStream.schema(schemas.TYPED_EVENTS).parquet(events)
-    facts = workers.unique_facts(warehouse)
-    return _run(workers.deduplicating_worker(stream, facts, warehouse, warehouse.progress_dir("dedupe")), follow)
+    stream = warehouse.spark.readStream.schema(schemas.TYPED_EVENTS).parquet(events)
+    facts, progress = workers.unique_facts(warehouse), warehouse.progress_dir("dedupe")
+    return _run(workers.deduplicating_worker(stream, facts, warehouse, progress), follow, interval)
 
 
 def report(
@@ -210,9 +212,18 @@ def dedupe(warehouse: Warehouse, load: Load) -> dict[str, int]:
     return {"rows_removed": fact_upkeep.deduplicate(warehouse, load)}
 
 
-def compact_files(warehouse: Warehouse, date_from: date | None = None, date_to: date | None = None) -> Change:
-    """Rewrite the fact table's small files into few ordered ones per day."""
-    return fact_upkeep.compact_files(warehouse.facts, date_from, date_to)
+def compact_files(warehouse: Warehouse, date_from: date | None = None, date_to: date | None = None) -> dict[str, int]:
+    """Rewrite the small files of the warehouse's tables into few ordered ones per day."""
+    return {
+        name: compaction.compact_files(table, table.pieces_between(date_from, date_to)).added
+        for name, table in warehouse.tables().items()
+        if table.exists()
+    }
+
+
+def compact_table(spark: SparkSession, path: str) -> Change:
+    """Rewrite the small files of any one stored table, such as a live table."""
+    return compaction.compact_files(Table.open(spark, path))
 
 
 def expire(warehouse: Warehouse, cutoff: date) -> dict[str, int]:
@@ -241,7 +252,8 @@ def export(
 COMMANDS = (
     *(run, ingest, ingest_stream, publish, synth, land, worker, live, dedupe_stream),
     *(report, scan, show, status, backlog),
-    *(migrate, create_tables, merge, rebuild, compact_rollup, upsert, dedupe, compact_files, expire, unused, export),
+    *(upsert, dedupe, merge, rebuild, compact_rollup, compact_files, compact_table, expire, unused),
+    *(migrate, create_tables, export),
 )
 
 
@@ -251,11 +263,11 @@ def _requests(spark: SparkSession, path: str, format: RequestFormat) -> DataFram
     return use_all_cores(read_parquet(spark, path, schemas.INGEST_REQUESTS))
 
 
-def _run(job: StreamJob, follow: bool) -> dict[str, int]:
+def _run(job: StreamJob, follow: bool, interval: str) -> dict[str, int]:
     """Drain a stream, or follow it until the process is interrupted or terminated."""
     if not follow:
         return {"rows_written": job.drain()}
     stop = threading.Event()
     for number in (signal.SIGINT, signal.SIGTERM):
         signal.signal(number, lambda *_: stop.set())
-    return {"rows_written": job.run_until(stop)}
+    return {"rows_written": job.run_until(stop, interval)}

@@ -36,9 +36,9 @@ def with_strict_json(rows: DataFrame, text: str, name: str, spark_type: str) ->
     )
 
 
-def object_type(keys: Iterable[str]) -> str:
-    """The Spark type that takes these keys of a JSON object, each with its JSON type kept."""
-    return "struct<{}>".format(",".join(f"{key}:variant" for key in keys))
+def object_type(keys: Iterable[str], value_type: str = "variant") -> str:
+    """The Spark type that takes these keys of a JSON object. As variants, the values keep their JSON types."""
+    return "struct<{}>".format(",".join(f"{key}:{value_type}" for key in keys))
 
 
 def json_type(value: Column | str) -> Column:
@@ -53,12 +53,17 @@ def is_string(value: Column) -> Column:
     return F.schema_of_variant(value).eqNullSafe("STRING")
 
 
+def number_in(text: Column) -> Column:
+    """The finite double that the text of a number or a boolean stands for; null for any other text."""
+    number = text.try_cast("double")
+    return F.when(text.rlike(_NUMBER), F.when(is_finite(number), number)).when(
+        text.isin("true", "false"), (text == "true").cast("double")
+    )
+
+
 def finite_number(text: Column, value: Column) -> Column:
     """The double that a JSON value stands for, given as text and as a variant; null if there is none.
 
-    Finite numbers and strings that spell one convert, and booleans are 1 and 0.
+    Finite numbers and strings that spell one convert. Booleans are 1 and 0, but not in quotes.
     """
-    number = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER), F.when(is_finite(number), number)).when(
-        text.isin("true", "false") & ~is_string(value), (text == "true").cast("double")
-    )
+    return F.when(~(text.isin("true", "false") & is_string(value)), number_in(text))

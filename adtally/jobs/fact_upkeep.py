@@ -1,11 +1,9 @@
 """Jobs that change the stored fact table. Each rewrites only the pieces it has to."""
 
 import logging
-import math
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from adtally.jobs.landing import valid_facts
 from adtally.operators.rollup import daily_rollup, difference
@@ -17,9 +15,6 @@ from adtally.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# About 150 MB of Parquet.
-ROWS_PER_FILE = 5_000_000
-
 
 def insert(rows: DataFrame, warehouse: Warehouse, load: Load | None = None) -> Change:
     """Append ready-made fact rows, and their totals to the rollup."""
@@ -91,40 +86,6 @@ def expire(facts: Table, cutoff: date) -> int:
     return facts.remove([piece for piece in facts.pieces() if piece.partition < str(cutoff)]).removed
 
 
-def files_per_day(stored: DataFrame) -> DataFrame:
-    """How many rows and data files each day of a table has."""
-    files = stored.select("event_date", F.input_file_name().alias("file")).groupBy("event_date", "file").count()
-    return files.groupBy("event_date").agg(F.sum("count").alias("rows"), F.count("*").alias("files"))
-
-
-def compact_files(
-    facts: Table, date_from: date | None = None, date_to: date | None = None, rows_per_file: int = ROWS_PER_FILE
-) -> Change:
-    """Rewrite the days that have more files than they need, in the order of campaign and event type.
-
-    A small day becomes one file. Large days are cut into ranges of that order, so that a campaign
-    sits in few files and a scan for it skips the rest, while a hot campaign still spans many tasks.
-    """
-    pieces = facts.pieces_between(date_from, date_to)
-    small_days, large_days = set(), {}
-    for day, rows, files in files_per_day(facts.read(pieces)).collect():
-        if rows <= rows_per_file and files > 1:
-            small_days.add(str(day))
-        elif files > 2 * math.ceil(rows / rows_per_file):
-            large_days[str(day)] = rows
-    small = [piece for piece in pieces if piece.partition in small_days]
-    large = [piece for piece in pieces if piece.partition in large_days]
-    if not (small or large):
-        return Change()
-    arranged = facts.read(small).repartition(max(1, len(small_days)), "event_date")
-    if large:
-        ranges = math.ceil(sum(large_days.values()) / rows_per_file)
-        tagged = facts.read(large).withColumn("source", F.spark_partition_id())
-        order = ("event_date", *facts.sort_by, "event_time", "source")
-        arranged = arranged.unionByName(tagged.repartitionByRange(ranges, *order).drop("source"))
-    return facts.commit(facts.stage(arranged, replacing=small + large, rebalance=False))
-
-
 def _restate_rollup(staged: Staged, warehouse: Warehouse, load: Load) -> None:
     """Add to the rollup what a staged rewrite will do to the totals.
 

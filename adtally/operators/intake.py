@@ -10,14 +10,14 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtally.functions.json_values import finite_number, is_string, json_type, object_type, with_strict_json
+from adtally.functions.json_values import finite_number, is_string, number_in, object_type, with_strict_json
 from adtally.functions.times import canonical_text, epoch_instant, parse_instant, utc_text
 from adtally.operators.facts import is_known_type
 from adtally.operators.projection import evaluated_once
 from adtally.schemas import AMOUNTS, INGEST_REQUESTS, OPTIONAL_TEXTS, WIRE_FIELDS
 
 # A caller's own event id is not read: the gateway gives every event a new one.
-_ELEMENT = object_type(name for name in WIRE_FIELDS if name != "event_id")
+_SENT_FIELDS = tuple(name for name in WIRE_FIELDS if name != "event_id")
 
 
 def unpack(requests: DataFrame) -> DataFrame:
@@ -30,16 +30,17 @@ def unpack(requests: DataFrame) -> DataFrame:
 
 
 def check_requests(requests: DataFrame) -> DataFrame:
-    """Add each request's ``elements``, their ``reasons`` and the verdict ``accepted``.
+    """Add each request's ``elements`` with their fields as text, their ``reasons`` and the verdict ``accepted``.
 
     Both arrays are null if the body is not a JSON array. The functions below take this result.
     """
     checked = (
-        with_strict_json(requests, "request_body", "elements", f"array<{_ELEMENT}>")
+        with_strict_json(requests, "request_body", "_values", f"array<{object_type(_SENT_FIELDS)}>")
+        .withColumn("elements", F.col("_values").try_cast(f"array<{object_type(_SENT_FIELDS, 'string')}>"))
         .withColumn("reasons", _reasons())
         .withColumn("accepted", F.forall("reasons", lambda reason: reason.isNull()).eqNullSafe(True))
     )
-    return evaluated_once(checked)
+    return evaluated_once(checked.drop("_values"))
 
 
 def findings(checked: DataFrame) -> DataFrame:
@@ -85,24 +86,27 @@ def stamped_events(checked: DataFrame) -> DataFrame:
     elements = checked.where("accepted").select(
         "request_id", "received_at", F.posexplode("elements").alias("pos", "event")
     )
-    return elements.withColumns(_stamped_fields()).drop("event")
+    time = F.col("event.timestamp")
+    # The time of an accepted event is ISO-8601 text, an epoch number or absent.
+    instant = F.when(time.isNull(), F.col("received_at")).when(~time.like("____-__-__%"), _as_epoch(time))
+    return elements.withColumn("_instant", instant).withColumns(_stamped_fields()).drop("event", "_instant")
 
 
 @cache
 def _reasons() -> Column:
-    return F.transform("elements", _element_reason)
+    return F.zip_with("elements", "_values", _element_reason)
 
 
-def _element_reason(event: Column) -> Column:
-    bad_amounts = (_is_given(event[name]) & _as_amount(event[name]).isNull() for name in AMOUNTS)
-    bad_texts = (event[name].isNotNull() & ~is_string(event[name]) for name in OPTIONAL_TEXTS)
-    time = event["timestamp"]
-    instant = F.when(is_string(time), parse_instant(_as_text(time))).otherwise(_as_epoch(time))
+def _element_reason(text: Column, value: Column) -> Column:
+    bad_amounts = (text[name].isNotNull() & finite_number(text[name], value[name]).isNull() for name in AMOUNTS)
+    bad_texts = (value[name].isNotNull() & ~is_string(value[name]) for name in OPTIONAL_TEXTS)
+    time = text["timestamp"]
+    instant = F.when(is_string(value["timestamp"]), parse_instant(time)).otherwise(_as_epoch(time))
     return (
-        F.when(event.isNull(), "not_object")
-        .when(~is_known_type(_as_text(event["event_type"])), "unknown_event_type")
-        .when(~is_string(event["campaign_id"]), "missing_campaign")
-        .when(_is_given(time) & instant.isNull(), "bad_timestamp")
+        F.when(value.isNull(), "not_object")
+        .when(~is_known_type(text["event_type"]), "unknown_event_type")
+        .when(~is_string(value["campaign_id"]), "missing_campaign")
+        .when(time.isNotNull() & instant.isNull(), "bad_timestamp")
         .when(reduce(or_, bad_amounts), "bad_number")
         .when(reduce(or_, bad_texts), "bad_text")
     )
@@ -111,29 +115,15 @@ def _element_reason(event: Column) -> Column:
 @cache
 def _stamped_fields() -> dict[str, Column]:
     event = F.col("event")
-    time = event["timestamp"]
     digest = F.sha2(F.concat_ws(":", "request_id", F.col("pos").cast("string")), 256)
-    in_utc = utc_text(F.coalesce(_as_epoch(time), "received_at"))
     return {
         "event_id": F.concat(F.lit("evt_"), F.substring(digest, 1, 16)),
-        "time_text": F.when(is_string(time), canonical_text(_as_text(time))).otherwise(in_utc),
-        **{name: _as_text(event[name]) for name in ("event_type", "campaign_id")},
-        **{name: F.coalesce(_as_text(event[name]), F.lit("")) for name in OPTIONAL_TEXTS},
-        **{name: _as_amount(event[name]) for name in AMOUNTS},
+        "time_text": F.when(F.isnull("_instant"), canonical_text(event["timestamp"])).otherwise(utc_text("_instant")),
+        **{name: event[name] for name in ("event_type", "campaign_id")},
+        **{name: F.coalesce(event[name], F.lit("")) for name in OPTIONAL_TEXTS},
+        **{name: number_in(event[name]) for name in AMOUNTS},
     }
 
 
-def _is_given(value: Column) -> Column:
-    return value.isNotNull() & ~F.is_variant_null(value)
-
-
-def _as_text(value: Column) -> Column:
-    return value.try_cast("string")
-
-
-def _as_amount(value: Column) -> Column:
-    return finite_number(_as_text(value), value)
-
-
-def _as_epoch(value: Column) -> Column:
-    return F.when(json_type(value) == "number", epoch_instant(value.try_cast("decimal(27,10)")))
+def _as_epoch(text: Column) -> Column:
+    return epoch_instant(text.try_cast("decimal(27,10)"))

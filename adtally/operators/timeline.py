@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from adtally.functions.times import micros
 
-# One user's dealings with one campaign.
-VIEWER = ("campaign_id", "user_id")
+# One user's dealings with one campaign. The user comes first because a sort is fastest when its first key decides.
+VIEWER = ("user_id", "campaign_id")
 
 SWEEP_ORDER = ("at", "phase")
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.functions.numbers import money_sum
-from adtally.jobs import fact_upkeep, rollup_upkeep
+from adtally.jobs import compaction, fact_upkeep, rollup_upkeep
 from adtally.operators.facts import flatten
 from adtally.operators.rollup import DAILY_KEY, collapse, daily_rollup, difference, in_dollars, matching, total_rollup
 from adtally.plans.scratch import new_warehouse
@@ -140,12 +140,12 @@ def compact_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
     source, facts = Dataset(spark, data_dir).facts(), new_warehouse(spark).facts
     share = F.pmod(F.hash("event_id", "event_time"), _APPENDS)
     side_by_side(spark, *(partial(facts.append, source.where(share == number)) for number in range(_APPENDS)))
-    before = fact_upkeep.files_per_day(facts.read()).select("event_date", F.col("files").alias("files_before"))
-    fact_upkeep.compact_files(facts)
+    before = compaction.file_counts(facts).select("event_date", F.col("files").alias("files_before"))
+    compaction.compact_files(facts)
 
-    compacted = facts.read()
-    after = fact_upkeep.files_per_day(compacted).select("event_date", F.col("files").alias("files_after"))
-    contents = compacted.groupBy("event_date").agg(
+    after = compaction.file_counts(facts).select("event_date", F.col("files").alias("files_after"))
+    days = facts.read().groupBy("event_date")
+    contents = days.agg(
         F.count("*").alias("row_count"),
         F.count_distinct("event_id").alias("distinct_ids"),
         money_sum("revenue_usd").alias("spend_usd"),

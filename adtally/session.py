@@ -14,6 +14,8 @@ SHARED_DIR_SETTING = "spark.checkpoint.dir"
 DEFAULT_SETTINGS = {
     # A small batch still writes one file per day; merged into one task, it opens them one by one.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
+    # Rows are cached only until they are written, and compressing them costs half as much as parsing them.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # The legacy INT96 encoding has no statistics, so filters on a time could not skip anything.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

@@ -1,6 +1,5 @@
 """Numbered commit folders, which make a Spark write visible all at once and only once."""
 
-from bisect import bisect_left
 from typing import Any, NamedTuple
 
 from adtally.sources.location import Location, OwnFolder
@@ -31,20 +30,22 @@ class Commits:
 
     def __init__(self, folder: Location):
         self.folder = folder
-        self._version = 0
-        self._state: dict[str, Any] = {}
+        self._latest: tuple[int, dict[str, Any]] = (0, {})
 
     def latest(self) -> tuple[int, dict[str, Any]]:
-        """The newest version and its state, found by probing so that a long history is never listed."""
-        reach = 1
-        while self._state_file(self._version + reach).exists():
-            reach *= 2
-        if reach > 1:
-            candidates = range(self._version + reach // 2, self._version + reach)
-            present = bisect_left(candidates, True, key=lambda number: not self._state_file(number).exists())
-            version = candidates[present - 1]
-            self._version, self._state = version, self._state_file(version).read_json()
-        return self._version, self._state
+        """The newest version and its state. The folder is listed once; later calls only look ahead."""
+        known, state = self._latest
+        version = known or int(max(self.folder.names(), default=0))
+        while self._state_file(version + 1).exists():
+            version += 1
+        if version > known:
+            state = self._state_file(version).read_json()
+            self._latest = version, state
+        return version, state
+
+    def superseded(self) -> list[str]:
+        """The paths of all commits but the newest, whose state makes theirs unnecessary."""
+        return [f"{self.folder.path}/{name}" for name in self.folder.names()[:-1]]
 
     def stage(self) -> OwnFolder:
         """A hidden folder in which to prepare a commit."""

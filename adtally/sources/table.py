@@ -24,6 +24,8 @@ from adtally.sources.commits import Commits, Load, WriteConflict
 from adtally.sources.location import Location, OwnFolder
 
 _EMPTY_STATE = {"pieces": [], "rows": 0, "loads": {}, "added_columns": []}
+# Enough that two days rarely hash to the same task. Spark merges and splits them by size afterwards.
+_REBALANCE_SLOTS = 200
 
 
 class Piece(NamedTuple):
@@ -167,11 +169,9 @@ class Table:
         if missing:
             raise ValueError(f"rows for {self._data.path} lack the columns {sorted(missing)}")
         rows = rows.to(self.schema)
-        (pieces, added), removed = side_by_side(
-            self.spark,
-            lambda: self._write(rows.hint("rebalance", self.partition_by) if rebalance else rows),
-            lambda: self._count(replacing),
-        )
+        if rebalance:
+            rows = rows.hint("rebalance", _REBALANCE_SLOTS, self.partition_by)
+        (pieces, added), removed = side_by_side(self.spark, lambda: self._write(rows), lambda: self._count(replacing))
         return Staged(replacing, pieces, Change(added, removed))
 
     def commit(self, staged: Staged, load: Load | None = None) -> Change:
@@ -200,13 +200,13 @@ class Table:
         self._update(lambda state: {"added_columns": state["added_columns"] + additions})
 
     def unused_folders(self) -> list[str]:
-        """Folders that are retired or were never committed. Safe to delete while no job uses the table."""
+        """Old commits, and data that is retired or was never committed. Safe to delete while no job uses the table."""
         stored = (
             Piece(_value_in(write), _value_in(partition))
             for write in self._data.names()
             for partition in (self._data / write).names()
         )
-        return sorted(map(self._path_of, set(stored).difference(self.pieces())))
+        return sorted(map(self._path_of, set(stored).difference(self.pieces()))) + self._commits.superseded()
 
     def _rewrite(
         self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], load: Load | None

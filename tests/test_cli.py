@@ -58,6 +58,7 @@ def test_synthetic_events_wait_in_the_topic_until_the_worker_has_run(adtally):
     assert adtally("synth --topic-dir @/topics --campaigns a b --count 50 --records-per-file 30") == [{"produced": 50}]
     assert sum(row["backlog"] for row in adtally(f"backlog {places}")) == 50
     assert adtally(f"worker {places} --batch-limit 30") == [{"rows_written": 50}]
+    assert adtally("compact-files --warehouse @/w")[0]["load_metrics"] > 1
     assert sum(row["backlog"] for row in adtally(f"backlog {places}")) == 0
     adtally("live --topic-dir @/topics --table report --path @/live")
     live, stored = adtally("show --path @/live"), adtally("report --warehouse @/w")
@@ -90,8 +91,8 @@ def test_upkeep_of_a_migrated_warehouse(spark, adtally, tmp_path):
     adtally("merge --events @/events --warehouse @/w --load mistake")
     assert counts() == (1, 2)
     adtally("rebuild --warehouse @/w --date-from 2026-03-01 --date-to 2026-03-31")
-    for command in ("compact-rollup", "compact-files"):
-        assert adtally(f"{command} --warehouse @/w") == [{"added": 0, "removed": 0}]
+    for command in ("compact-rollup --warehouse @/w", "compact-table --path @/w/ad_events"):
+        assert adtally(command) == [{"added": 0, "removed": 0}]
     assert adtally("expire --warehouse @/w --cutoff 2026-04-01") == [{"rows_removed": 2}]
     assert (adtally("scan --warehouse @/w"), counts()) == ([], (1, 1))
     assert adtally("unused --warehouse @/w") != [[]]

@@ -5,7 +5,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from adtally.jobs import fact_upkeep, rollup_upkeep
+from adtally.jobs import compaction, fact_upkeep, rollup_upkeep
 from adtally.operators.rollup import collapse, daily_rollup, difference
 from adtally.plans import upkeep
 from adtally.sources.commits import Load
@@ -77,10 +77,10 @@ def test_compaction_gives_a_small_day_one_file_and_a_large_day_ranges_of_campaig
     for number in range(7):
         store(fact(seconds=DAY), *(fact(seconds=number, campaign_id=name) for name in "abcdef"))
     before = tuples(warehouse.facts.read())
-    assert [fact_upkeep.compact_files(warehouse.facts, rows_per_file=14).added for _ in range(2)] == [49, 0]
+    assert [compaction.compact_files(warehouse.facts, rows_per_file=14).added for _ in range(2)] == [49, 0]
     stored = warehouse.facts.read()
     assert tuples(stored) == before
-    assert tuples(fact_upkeep.files_per_day(stored)) == [(TODAY, 42, 3), (TOMORROW, 7, 1)]
+    assert tuples(compaction.file_counts(warehouse.facts)) == [(TODAY, 42, 3), (TOMORROW, 7, 1)]
     assert stored.select("campaign_id", F.input_file_name()).distinct().count() == 7
 
 
