@@ -71,23 +71,37 @@ def funnel(facts: DataFrame) -> DataFrame:
 
 
 def top_paths(facts: DataFrame, size: int = 10) -> DataFrame:
-    """Each campaign's most common sequences of ad formats up to a user's first conversion, repeats collapsed."""
+    """Each campaign's most common sequences of ad formats up to a user's first conversion, repeats collapsed.
+
+    Paths are counted by a 128-bit digest of their steps, and only those common enough to make the
+    list are spelt out. So the endless path of a bot is not put together unless it could be reported.
+    """
+    steps = materialize(_steps_to_conversion(facts))
+    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "step", "placement_type")) for half in (1, 2)))
+    paths = materialize(
+        steps.groupBy(*VIEWER)
+        .agg(digest.alias("digest"))
+        .groupBy("campaign_id", "digest")
+        .agg(F.count("*").alias("converters"), F.min("user_id").alias("user_id"))
+    )
+    leading = top_per_group(paths, ["campaign_id"], [F.desc("converters")], size)
+    bars = Lookup(leading.groupBy("campaign_id").agg(F.min("converters").alias("bar")), ["campaign_id"])
+    examples = Lookup(bars.join(paths).where("converters >= bar").select(*VIEWER, "converters"), VIEWER)
+    formats = F.sort_array(F.collect_list(F.struct("step", "placement_type")))["placement_type"]
+    path_text = F.array_join(formats, PATH_SEPARATOR).alias("path_text")
+    spelt = examples.join(steps).groupBy(*VIEWER, "converters").agg(path_text)
+    top = top_per_group(spelt, ["campaign_id"], [F.desc("converters"), "path_text"], size, "path_rank")
+    return top.select("campaign_id", "path_rank", "path_text", "converters")
+
+
+def _steps_to_conversion(facts: DataFrame) -> DataFrame:
+    """Each change of ad format up to a user's first conversion, numbered in ``step``."""
     first_conversions = with_user(facts, "conversion").groupBy(*VIEWER).agg(F.min("event_time").alias("converted_at"))
     order = ["event_time", "placement_type"]
     views = with_user(facts, "impression").select(*VIEWER, *order)
     views = materialize(Lookup(first_conversions, VIEWER).join(views).where("event_time <= converted_at"))
-    changes = running(views, VIEWER, order, inclusive=False, previous=(F.max, F.struct(*order))).where(
+    hot = HotKeys.find(views, VIEWER)
+    changes = running(views, VIEWER, order, inclusive=False, hot=hot, previous=(F.max, F.struct(*order))).where(
         "previous.placement_type IS DISTINCT FROM placement_type"
     )
-    # A path is put together hour by hour, so the task that finishes it gets texts, not a row per step.
-    hours = changes.groupBy(*VIEWER, F.floor(F.unix_seconds("event_time") / 3600).alias("hour")).agg(
-        _chained("placement_type", by="event_time").alias("path_text")
-    )
-    paths = hours.groupBy(*VIEWER).agg(_chained("path_text", by="hour").alias("path_text"))
-    counted = paths.groupBy("campaign_id", "path_text").agg(F.count("*").alias("converters"))
-    top = top_per_group(counted, ["campaign_id"], [F.desc("converters"), "path_text"], size, "path_rank")
-    return top.select("campaign_id", "path_rank", "path_text", "converters")
-
-
-def _chained(text: str, by: str) -> Column:
-    return F.array_join(F.sort_array(F.collect_list(F.struct(by, text)))[text], PATH_SEPARATOR)
+    return running(changes, VIEWER, order, hot=hot, step=(F.sum, F.lit(1))).select(*VIEWER, "step", "placement_type")

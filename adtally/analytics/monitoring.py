@@ -1,5 +1,8 @@
 """Reports on the health of ingestion itself: drift, retries, skew, lateness and agreement of tables."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -125,7 +128,7 @@ def reconcile(facts: DataFrame, rollup: DataFrame) -> DataFrame:
     status = (
         F.when(F.isnull("rollup.spend_usd"), "facts_only")
         .when(F.isnull("facts.spend_usd"), "rollup_only")
-        .when(F.greatest(*(difference != 0 for difference in differences.values())), "differs")
+        .when(reduce(or_, (value != 0 for value in differences.values())), "differs")
         .otherwise("equal")
     )
     return in_dollars(

@@ -66,4 +66,5 @@ def finite_number(text: Column, value: Column) -> Column:
 
     Finite numbers and strings that spell one convert. Booleans are 1 and 0, but not in quotes.
     """
-    return F.when(~(text.isin("true", "false") & is_string(value)), number_in(text))
+    quoted_boolean = text.isin("true", "false") & is_string(value)
+    return F.when(text.isNotNull() & ~quoted_boolean, number_in(text))

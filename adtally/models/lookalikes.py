@@ -1,8 +1,8 @@
 """Finding, for each campaign, the unreached users who most resemble those who responded to it.
 
 Users are never scored against every campaign. Those with the same traits form a cohort, a
-campaign scores only the cohorts that its responders come from, and users are then drawn from the
-best of those.
+campaign scores only the cohorts of the markets (device and country) that its responders come from,
+and users are then drawn from the best of those.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -13,7 +13,8 @@ from adtally.operators.ordering import running, top_per_group
 from adtally.operators.skew import Lookup, salted_join, with_group_totals
 from adtally.session import materialize
 
-TRAITS = ("publisher_domain", "device_type", "geo_country")
+MARKET = ("device_type", "geo_country")
+TRAITS = ("activity_band", *MARKET)
 
 # A campaign's responders are mixed with this many average users, so that a few prove little.
 _PRIOR_USERS = 10
@@ -34,53 +35,62 @@ def lookalikes(facts: DataFrame, size: int = 100) -> DataFrame:
 
     # A cohort's first ``size`` unreached users lie among its first ``size + reached`` users.
     pages = F.explode(F.sequence(F.lit(1), F.ceil((size + F.col("reached")) / size)))
+    wanted = materialize(cohorts.withColumn("page", pages))
     listed = users.withColumn("page", F.ceil(F.col("place") / size))
-    candidates = (
-        cohorts.withColumn("page", pages)
-        .join(listed, [*TRAITS, "page"])
-        .join(contacts, ["campaign_id", "user_id"], "left_anti")
-    )
+    candidates = salted_join(wanted, listed, [*TRAITS, "page"]).join(contacts, ["campaign_id", "user_id"], "left_anti")
     best = top_per_group(candidates, ["campaign_id"], ["cohort_rank", "place"], size, "audience_rank")
     return best.select("campaign_id", "audience_rank", "user_id", "score", *TRAITS)
 
 
 def _profiles(facts: DataFrame) -> DataFrame:
-    """Each user's most frequent known value of each trait, and their ``place`` by activity in that cohort."""
-    values = with_user(facts).unpivot("user_id", list(TRAITS), "trait", "value")
-    counts = values.groupBy("user_id", "trait", "value").count()
-    preference = F.struct((F.col("value") != "").alias("known"), "count", "value")
-    profiles = counts.groupBy("user_id").agg(
-        *(F.max(F.when(F.col("trait") == trait, preference))["value"].alias(trait) for trait in TRAITS),
-        (-F.sum("count")).alias("idleness"),
+    """Each user's usual device and country, their events in bands that double, and their ``place`` in that cohort."""
+    usual, events = F.max(F.struct("count", *MARKET)), F.sum("count")
+    band_start = F.pow(F.lit(2), F.length(F.bin(events)) - 1).cast("long")
+    profiles = (
+        with_user(facts)
+        .groupBy("user_id", *MARKET)
+        .count()
+        .groupBy("user_id")
+        .agg(
+            F.format_string("%d-%d events", band_start, 2 * band_start - 1).alias("activity_band"),
+            *(usual[trait].alias(trait) for trait in MARKET),
+            (-events).alias("idleness"),
+        )
     )
     return running(materialize(profiles), TRAITS, ["idleness", "user_id"], place=(F.sum, F.lit(1))).drop("idleness")
 
 
 def _best_cohorts(users: DataFrame, contacts: DataFrame, size: int) -> DataFrame:
     """Each campaign's highest-scoring cohorts, as many as it takes to find ``size`` unreached users."""
-    members = materialize(users.groupBy(*TRAITS).agg(F.count("*").alias("members")))
-    population = users.count()
-    seeded = (
-        contacts.groupBy("campaign_id", *TRAITS)
-        .agg(F.count("*").alias("reached"), F.sum("responded").alias("seeds"))
-        .where("seeds > 0")
+    cohorts = Lookup(users.groupBy(*TRAITS).agg(F.count("*").alias("members")), MARKET, users=F.sum("members"))
+    met = materialize(
+        contacts.groupBy("campaign_id", *TRAITS).agg(F.count("*").alias("reached"), F.sum("responded").alias("seeds"))
+    )
+    # A market has one cohort per band, so never more than 63.
+    considered = (
+        cohorts.join(met.where("seeds > 0").select("campaign_id", *MARKET).distinct())
+        .join(met, ["campaign_id", *TRAITS], "left")
+        .fillna(0, ["reached", "seeds"])
     )
-    seeded = with_group_totals(seeded, ["campaign_id"], campaign_seeds=F.sum("seeds"))
+    unreached = F.col("members") - F.col("reached")
+    promising = _scored(considered, cohorts).where((F.col("score") > 0) & (unreached > 0))
+    ranked = top_per_group(promising, ["campaign_id"], [F.desc("score"), *TRAITS], size, "cohort_rank")
+    found_before = F.sum(unreached).over(Window.partitionBy("campaign_id").orderBy("cohort_rank")) - unreached
+    return ranked.withColumn("needed", found_before < size).where("needed")
 
-    values = seeded.withColumn("cohort", F.struct(*TRAITS)).unpivot(
-        ["campaign_id", "cohort", "reached", "seeds", "campaign_seeds"], list(TRAITS), "trait", "value"
+
+def _scored(considered: DataFrame, cohorts: Lookup) -> DataFrame:
+    """Add up, trait by trait, how much more common a cohort's value is among the campaign's seeds than usual."""
+    per_value = cohorts.table.unpivot("members", list(TRAITS), "trait", "value").groupBy("trait", "value")
+    usual_share = (F.sum("members") / cohorts.measures["users"]).alias("usual_share")
+    usual = Lookup(per_value.agg(usual_share), ["trait", "value"])
+    values = (
+        with_group_totals(considered, ["campaign_id"], campaign_seeds=F.sum("seeds"))
+        .withColumn("cohort", F.struct(*TRAITS, "members", "reached"))
+        .unpivot(["campaign_id", "cohort", "seeds", "campaign_seeds"], list(TRAITS), "trait", "value")
     )
-    usual = members.unpivot("members", list(TRAITS), "trait", "value").groupBy("trait", "value")
-    usual = Lookup(usual.agg((F.sum("members") / population).alias("usual_share")), ["trait", "value"])
     values = usual.join(with_group_totals(values, ["campaign_id", "trait", "value"], value_seeds=F.sum("seeds")))
     seed_share = (F.col("value_seeds") + _PRIOR_USERS * F.col("usual_share")) / (F.col("campaign_seeds") + _PRIOR_USERS)
     # Summed as decimals, so that the order of addition cannot reorder cohorts that tie.
     score = F.sum(F.log(seed_share / F.col("usual_share")).cast("decimal(18,9)")).cast("double")
-    scored = values.groupBy("campaign_id", "cohort", "reached").agg(score.alias("score"))
-    scored = scored.select("campaign_id", "cohort.*", "reached", "score")
-
-    unreached = F.col("members") - F.col("reached")
-    promising = Lookup(members, TRAITS).join(scored).where((F.col("score") > 0) & (unreached > 0))
-    ranked = top_per_group(promising, ["campaign_id"], [F.desc("score"), *TRAITS], size, "cohort_rank")
-    found_before = F.sum(unreached).over(Window.partitionBy("campaign_id").orderBy("cohort_rank")) - unreached
-    return ranked.withColumn("needed", found_before < size).where("needed")
+    return values.groupBy("campaign_id", "cohort").agg(score.alias("score")).select("campaign_id", "cohort.*", "score")

@@ -1,7 +1,8 @@
 """Totals and KPIs. Only sums are ever stored, so any two rollups can be added; ratios come last."""
 
 from datetime import date
-from functools import cache
+from functools import cache, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,7 +72,7 @@ def collapse(rollup: DataFrame) -> DataFrame:
 def difference(after: DataFrame, before: DataFrame) -> DataFrame:
     """The rollup rows that, added to ``before``, give ``after``. Keys that need no change have none."""
     taken_back = before.withColumns({name: -F.col(name) for name in MEASURES}).withColumn("known", F.lit(True))
-    changed = F.greatest(*(F.col(name) != 0 for name in MEASURES))
+    changed = reduce(or_, (F.col(name) != 0 for name in MEASURES))
     return (
         after.unionByName(taken_back, allowMissingColumns=True)
         .groupBy(*DAILY_KEY)

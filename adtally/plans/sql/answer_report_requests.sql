@@ -1,6 +1,7 @@
 SELECT report_id, campaign_id, k.*
 FROM (
-    SELECT report_id, d.campaign_id, sum(COLUMNS('^(impressions|clicks|wins|conversions)$'))::BIGINT, sum(spend) AS spend
+    SELECT report_id, d.campaign_id,
+           sum(COLUMNS('^(impressions|clicks|wins|conversions)$'))::BIGINT, sum(spend) AS spend
     FROM report_requests r
     JOIN ${measured_deltas} d
         ON coalesce(r.campaign_id, '') IN ('', d.campaign_id)

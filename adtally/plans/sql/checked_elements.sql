@@ -18,7 +18,8 @@ WITH elements AS (
                 THEN make_timestamptz(epoch_micros::BIGINT) ELSE parsed_time END AS event_time,
            CASE WHEN json_type(event) IS DISTINCT FROM 'OBJECT' THEN 'not_object'
                 WHEN event_type IS NULL OR event_type NOT IN
-                     ('impression', 'click', 'win', 'conversion', 'video_start', 'video_complete') THEN 'unknown_event_type'
+                     ('impression', 'click', 'win', 'conversion', 'video_start', 'video_complete')
+                THEN 'unknown_event_type'
                 WHEN json_type(event, 'campaign_id') IS DISTINCT FROM 'VARCHAR' THEN 'missing_campaign'
                 WHEN event_time IS NULL THEN 'bad_timestamp'
                 WHEN unusable_amounts + blank_amounts > 0 THEN 'bad_number'

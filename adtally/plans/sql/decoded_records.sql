@@ -9,6 +9,7 @@ SELECT r.*, event IS NOT NULL AS well_formed,
        event ->> 'device_type' AS device_type, event ->> 'geo_country' AS geo_country, event ->> 'user_id' AS user_id,
        conversion_value_usd, unusable_amounts
 FROM (
-    SELECT topic, partition_id, record_offset, appended_at, payload, CASE WHEN json_type(doc) = 'OBJECT' THEN doc END AS event
+    SELECT topic, partition_id, record_offset, appended_at, payload,
+           CASE WHEN json_type(doc) = 'OBJECT' THEN doc END AS event
     FROM (SELECT *, payload AS json_text FROM topic_records), ${strict_json_of_text}
 ) r, ${amounts_of_event}

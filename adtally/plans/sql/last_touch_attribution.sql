@@ -4,4 +4,5 @@ SELECT event_id, campaign_id, event_time, conversion_value_usd, if(eligible, tou
 FROM (
     SELECT *, touch_type = 'click' OR lag_seconds <= 86400 AS eligible
     FROM ${conversion_touches}
-    QUALIFY row_number() OVER (PARTITION BY conversion_no ORDER BY touch_type, lag_seconds, publisher_domain, creative_id) = 1)
+    QUALIFY row_number() OVER (PARTITION BY conversion_no
+                               ORDER BY touch_type, lag_seconds, publisher_domain, creative_id) = 1)

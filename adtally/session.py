@@ -18,11 +18,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # The legacy INT96 encoding has no statistics, so filters on a time could not skip anything.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-}
-
-LOCAL_SETTINGS = {
-    # Listing a local folder takes less time than starting a task to do it.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    # Listing a few months of day folders takes less time than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
 }
 
 
@@ -41,7 +38,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's tuning wherever the session has no value of its own. Results never depend on it."""
-    for key, value in (DEFAULT_SETTINGS | (LOCAL_SETTINGS if is_local(spark) else {})).items():
+    for key, value in DEFAULT_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

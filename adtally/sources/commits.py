@@ -54,7 +54,7 @@ class Commits:
     def commit(self, staged: OwnFolder, version: int, state: dict[str, Any]) -> bool:
         """Publish ``staged`` as ``version``. False, and nothing published, if that version is taken."""
         (staged / _STATE_FILE).write_json(state)
-        won = staged.move_to(self.folder / _folder_name(version))
+        won = staged.claim(self.folder / _folder_name(version))
         if not won:
             staged.delete()
         return won

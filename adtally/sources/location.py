@@ -66,16 +66,19 @@ class Location:
     def set_modified(self, epoch_millis: int) -> None:
         self._system.setTimes(self._path, epoch_millis, -1)
 
-    def move_to(self, target: "Location") -> bool:
-        """Rename this to ``target`` unless that exists; of two folders racing for it, one wins."""
-        if target.exists():
-            return False
+    def move_to(self, target: "Location") -> None:
         if not self._system.rename(self._path, target._path):
             raise OSError(f"cannot rename {self.path} to {target.path}")
+
+    def claim(self, target: "Location") -> bool:
+        """Rename this folder to ``target`` unless that exists; of two folders racing for it, one wins."""
+        if target.exists():
+            return False
+        self.move_to(target)
         # Hadoop moves a folder into a target that has appeared meanwhile, instead of failing.
         nested = target / self.name
         if nested.exists():
-            self._system.rename(nested._path, self._path)
+            nested.move_to(self)
             return False
         return True
 

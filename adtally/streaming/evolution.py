@@ -1,7 +1,7 @@
 """Landing a topic whose senders add fields, widening the fact table as they do.
 
 A new top-level key becomes a column, in a new schema version, if that is a compatible change:
-its name is plain, its values have one scalar type, and enough events carry it. Columns
+its name is plain, its values are null or of one scalar type, and enough events carry it. Columns
 are never dropped or retyped. Whatever does not fit a column is kept in ``unmapped_fields`` as
 JSON text, so nothing a sender wrote is lost.
 """
@@ -80,8 +80,8 @@ class EvolvingLanding:
         known = [column.metadata["key"] for column in self.added_columns()]
         usage = (
             events.select(F.explode("extras"))
-            .select("key", json_type("value").alias("json_type"))
-            .where((F.col("json_type") != "null") & F.col("key").rlike(_PLAIN_NAME) & ~F.col("key").isin(known))
+            .select("key", F.nullif(json_type("value"), F.lit("null")).alias("json_type"))
+            .where(F.col("key").rlike(_PLAIN_NAME) & ~F.col("key").isin(known))
             .groupBy("key")
             .agg(F.count("*").alias("events"), F.min("json_type").alias("first"), F.max("json_type").alias("last"))
         )

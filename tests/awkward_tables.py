@@ -87,7 +87,9 @@ def _facts(draw: random.Random) -> list[dict[str, Any]]:
         return fact(kind, seconds, **columns | fixed)
 
     ordinary = [one() for _ in range(900)]
-    hot = [one(campaign_id="camp_7", user_id="u1", publisher_domain=draw.choice(["p1", "p1", "p2"])) for _ in range(600)]
+    hot = [
+        one(campaign_id="camp_7", user_id="u1", publisher_domain=draw.choice(["p1", "p1", "p2"])) for _ in range(600)
+    ]
     copies = [fact("impression", -9 * 86_400 - 1, event_id="e1", campaign_id="camp_2", user_id="u2")] * 300
     stray = [fact("video_start", -60 * 365 * 86_400.5, campaign_id="only video")]
     rows = ordinary + hot + copies + stray + draw.sample(ordinary + hot, 50)

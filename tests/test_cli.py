@@ -9,6 +9,7 @@ import pytest
 from adtally.cli import build_parser, main
 from adtally.commands import COMMANDS
 from adtally.plans import index
+from adtally.sources.jdbc import JdbcTable
 from tests.support import event, fact, facts, records, requests, typed_events
 
 
@@ -88,6 +89,8 @@ def test_upkeep_of_a_migrated_warehouse(spark, adtally, tmp_path):
     assert adtally("dedupe --warehouse @/w --load copies") == [{"rows_removed": 1}]
     adtally("upsert --events @/events --warehouse @/w --load corrections")
     assert counts() == (1, 1)
+    database = JdbcTable.embedded(spark, str(tmp_path))
+    assert adtally(f"export --warehouse @/w --url {database.url}") == [{"rows_written": 2}]
     adtally("merge --events @/events --warehouse @/w --load mistake")
     assert counts() == (1, 2)
     adtally("rebuild --warehouse @/w --date-from 2026-03-01 --date-to 2026-03-31")
@@ -96,3 +99,11 @@ def test_upkeep_of_a_migrated_warehouse(spark, adtally, tmp_path):
     assert adtally("expire --warehouse @/w --cutoff 2026-04-01") == [{"rows_removed": 2}]
     assert (adtally("scan --warehouse @/w"), counts()) == ([], (1, 1))
     assert adtally("unused --warehouse @/w") != [[]]
+
+
+def test_catalog_tables_are_partitioned_by_day_and_survive_a_second_setup(spark, adtally, tmp_path):
+    facts(spark, [fact()] * 2).write.parquet(str(tmp_path / "facts"))
+    adtally("create-tables --database ads --location @/o'clock --facts @/facts")
+    adtally("create-tables --database ads --location @/o'clock")
+    assert [spark.table(f"ads.{name}").count() for name in ("ad_events", "campaign_daily")] == [2, 0]
+    assert spark.sql("SHOW PARTITIONS ads.ad_events").first()[0] == "event_date=2026-03-10"

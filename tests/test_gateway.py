@@ -15,6 +15,14 @@ from adtally.sources.commits import Load
 from tests.support import column, event, requests, rows_of, run_sql, tuples
 
 
+def test_unpacking_gives_back_the_elements_of_every_json_array(spark):
+    arrays = [[event(user_id='"é\n'), None, [1.5, {"z": 1, "a": {}}], "x"], [], [event()] * 2]
+    elements = tuples(intake.unpack(requests(spark, [*arrays, None, "[1,", event(), "[NaN]"])))
+    assert [(request, pos, json.loads(text)) for request, pos, text in elements] == [
+        (f"r{number}", pos, element) for number, array in enumerate(arrays) for pos, element in enumerate(array)
+    ]
+
+
 def test_each_element_gets_the_first_reason_against_it(spark):
     expected = [
         (7, "not_object"),

@@ -11,6 +11,7 @@ from adtally import schemas
 from adtally.models import forecast, invalid_traffic, lookalikes, prices, response, segments
 from adtally.plans import predictions
 from adtally.plans.predictions import FIRST_FORECAST_DAY, FIRST_SCORED_DAY
+from adtally.sources.dataset import Dataset
 from tests.support import DAY, NOON, assert_same_rows, column, fact, facts, frame, run_sql, tuples
 
 TODAY = NOON.date()
@@ -35,6 +36,22 @@ def log_loss(successes, trials, chance):
     return -(successes * np.log(chance) + (trials - successes) * np.log(1 - chance)).sum()
 
 
+@pytest.mark.parametrize(
+    ("query", "output", "high", "inclusive"),
+    [
+        (predictions.click_model, "predicted_ctr", 1, "neither"),
+        (predictions.conversion_model, "probability", 1, "neither"),
+        (predictions.clearing_price_model, "predicted_cpm", np.inf, "neither"),
+        (predictions.spend_forecast, "forecast_usd", np.inf, "left"),
+        (predictions.invalid_traffic_scores, "score", 1, "both"),
+    ],
+)
+def test_predictions_stay_in_range_on_awkward_tables(spark, awkward, as_if_large, query, output, high, inclusive):
+    values = table_of(query(spark, awkward))[output]
+    assert len(values) > 0
+    assert values.between(0, high, inclusive).all()
+
+
 def test_click_rates_beat_the_overall_rate(spark, large_sample):
     cells = table_of(predictions.click_model(spark, large_sample))
     overall = f"SELECT sum(is_click) / sum(is_impression) FROM ad_events WHERE event_date < '{FIRST_SCORED_DAY}'"
@@ -151,13 +168,24 @@ def test_every_distinct_point_gets_a_segment_while_there_are_enough(spark, disti
 @pytest.mark.parametrize("size", [3, 100])
 def test_lookalikes_are_the_unreached_users_with_the_responders_traits(spark, as_if_large, size):
     def visit(kind, campaign, user):
-        return fact(kind, campaign_id=campaign, user_id=user, publisher_domain=user.partition("-")[0])
+        return fact(kind, campaign_id=campaign, user_id=user, device_type=user.partition("-")[0])
 
-    rows = [visit("impression", "other", f"{site}-{number}") for site in ("golf", "news") for number in range(10)]
-    rows += [visit("click", "c", f"golf-{number}") for number in range(4)]
-    rows += [visit("impression", "c", "golf-4"), visit("impression", "other", "golf-9")]
+    rows = [visit("impression", "other", f"{device}-{number}") for device in ("tv", "pc") for number in range(10)] * 2
+    rows += [visit("click", "c", f"tv-{number}") for number in range(4)]
+    rows += [visit("impression", "c", "tv-4"), visit("impression", "other", "tv-9")]
     found = tuples(lookalikes.lookalikes(facts(spark, rows), size), "campaign_id", "audience_rank", "user_id")
-    assert found == [("c", rank, f"golf-{number}") for rank, number in enumerate([9, 5, 6, 7, 8][:size], 1)]
+    assert found == [("c", rank, f"tv-{number}") for rank, number in enumerate([9, 5, 6, 7, 8][:size], 1)]
+
+
+def test_lookalikes_go_on_to_respond_far_more_often_than_other_unreached_users(spark, large_sample):
+    earlier = Dataset(spark, large_sample).facts().where("event_date < '2026-03-20'")
+    chosen = table_of(lookalikes.lookalikes(earlier))
+    new_responders = """
+        SELECT campaign_id, user_id FROM ad_events WHERE user_id <> ''
+        GROUP BY ALL HAVING min(event_date) >= '2026-03-20' AND max(is_click + is_conversion) = 1"""
+    responders = run_sql(new_responders, large_sample).to_pandas()
+    chance = responders.campaign_id.value_counts() / earlier.select("user_id").distinct().count()
+    assert len(chosen.merge(responders)) > 3 * chosen.campaign_id.map(chance).sum()
 
 
 def test_automated_traffic_scores_high_and_chance_does_not(spark):
