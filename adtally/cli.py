@@ -19,12 +19,13 @@ from adtally.session import build_session
 from adtally.sources.commits import Load
 from adtally.sources.kafka import KafkaTopic
 from adtally.sources.topic import DEFAULT_PARTITIONS, RECORDS_PER_FILE, FolderTopic, Topic
-from adtally.sources.warehouse import Warehouse
+from adtally.sources.warehouse import ExistingWarehouse, Warehouse
 
-_PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, Warehouse: str}
+_PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, Warehouse: str, ExistingWarehouse: str}
 _HELP = {
     Load: "a name for this load; running it again under the same name adds nothing",
-    Warehouse: "the folder of the stored tables",
+    Warehouse: "the folder of the stored tables, created if absent",
+    ExistingWarehouse: "the folder of the stored tables",
     date: "YYYY-MM-DD",
 }
 
@@ -106,8 +107,8 @@ def _option_for(parameter: inspect.Parameter) -> dict[str, Any]:
 def _value(parameter: inspect.Parameter, options: argparse.Namespace, spark: SparkSession) -> Any:
     if parameter.annotation is SparkSession:
         return spark
-    if parameter.annotation is Warehouse:
-        return Warehouse(spark, options.warehouse)
+    if parameter.annotation in (Warehouse, ExistingWarehouse):
+        return parameter.annotation(spark, options.warehouse)
     if parameter.annotation is Topic and options.kafka:
         return KafkaTopic(spark, options.kafka, options.topic, options.partitions)
     if parameter.annotation is Topic:

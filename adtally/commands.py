@@ -20,7 +20,7 @@ from adtally.sources.dataset import read_parquet, read_request_files, use_all_co
 from adtally.sources.jdbc import JdbcTable, configured_options
 from adtally.sources.table import Change, Table
 from adtally.sources.topic import Topic
-from adtally.sources.warehouse import Warehouse
+from adtally.sources.warehouse import ExistingWarehouse, Warehouse
 from adtally.streaming import live_tables, workers
 from adtally.streaming.evolution import EvolvingLanding
 from adtally.streaming.frequency import FrequencyCap
@@ -118,7 +118,7 @@ def dedupe_stream(warehouse: Warehouse, events: str, follow: bool = False, inter
 
 
 def report(
-    warehouse: Warehouse,
+    warehouse: ExistingWarehouse,
     campaign: str | None = None,
     date_from: date | None = None,
     date_to: date | None = None,
@@ -131,7 +131,10 @@ def report(
 
 
 def scan(
-    warehouse: Warehouse, campaign: str | None = None, date_from: date | None = None, date_to: date | None = None
+    warehouse: ExistingWarehouse,
+    campaign: str | None = None,
+    date_from: date | None = None,
+    date_to: date | None = None,
 ) -> DataFrame:
     """The landed events of a campaign and a range of days."""
     return rollup.matching(warehouse.facts.read_between(date_from, date_to), campaign)
@@ -142,7 +145,7 @@ def show(spark: SparkSession, path: str) -> DataFrame:
     return Table.open(spark, path).read()
 
 
-def status(warehouse: Warehouse) -> dict[str, int]:
+def status(warehouse: ExistingWarehouse) -> dict[str, int]:
     """The number of rows in each of the warehouse's tables."""
     return {name: table.row_count() for name, table in warehouse.tables().items()}
 
@@ -192,12 +195,12 @@ def merge(spark: SparkSession, warehouse: Warehouse, events: str, load: Load) ->
     return rollup_upkeep.merge_events(read_parquet(spark, events, schemas.TYPED_EVENTS), warehouse, load)
 
 
-def rebuild(warehouse: Warehouse, date_from: date, date_to: date) -> Change:
+def rebuild(warehouse: ExistingWarehouse, date_from: date, date_to: date) -> Change:
     """Recompute a range of the rollup's days from the facts."""
     return rollup_upkeep.rebuild(warehouse.facts.read_between(date_from, date_to), warehouse.rollup, date_from, date_to)
 
 
-def compact_rollup(warehouse: Warehouse, date_from: date | None = None, date_to: date | None = None) -> Change:
+def compact_rollup(warehouse: ExistingWarehouse, date_from: date | None = None, date_to: date | None = None) -> Change:
     """Collapse the rollup rows that share a day and campaign."""
     return rollup_upkeep.compact(warehouse.rollup, date_from, date_to)
 
@@ -207,12 +210,14 @@ def upsert(spark: SparkSession, warehouse: Warehouse, events: str, load: Load) -
     return fact_upkeep.upsert_events(read_parquet(spark, events, schemas.TYPED_EVENTS), warehouse, load)
 
 
-def dedupe(warehouse: Warehouse, load: Load) -> dict[str, int]:
+def dedupe(warehouse: ExistingWarehouse, load: Load) -> dict[str, int]:
     """Keep one fact per event id, and take the others out of the rollup."""
     return {"rows_removed": fact_upkeep.deduplicate(warehouse, load)}
 
 
-def compact_files(warehouse: Warehouse, date_from: date | None = None, date_to: date | None = None) -> dict[str, int]:
+def compact_files(
+    warehouse: ExistingWarehouse, date_from: date | None = None, date_to: date | None = None
+) -> dict[str, int]:
     """Rewrite the small files of the warehouse's tables into few ordered ones per day."""
     return {
         name: compaction.compact_files(table, table.pieces_between(date_from, date_to)).added
@@ -226,19 +231,19 @@ def compact_table(spark: SparkSession, path: str) -> Change:
     return compaction.compact_files(Table.open(spark, path))
 
 
-def expire(warehouse: Warehouse, cutoff: date) -> dict[str, int]:
+def expire(warehouse: ExistingWarehouse, cutoff: date) -> dict[str, int]:
     """Remove the facts of the days before the cutoff. The rollup keeps their totals."""
     return {"rows_removed": fact_upkeep.expire(warehouse.facts, cutoff)}
 
 
-def unused(warehouse: Warehouse) -> list[str]:
+def unused(warehouse: ExistingWarehouse) -> list[str]:
     """List the folders that no table uses any more, which can be deleted while no job is running."""
     return [folder for table in warehouse.tables().values() for folder in table.unused_folders()]
 
 
 def export(
     spark: SparkSession,
-    warehouse: Warehouse,
+    warehouse: ExistingWarehouse,
     url: str,
     table: str = "ad_events",
     date_from: date | None = None,

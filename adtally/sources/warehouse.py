@@ -5,6 +5,7 @@ from pyspark.sql.types import StructType
 
 from adtally import schemas
 from adtally.schemas import DATE, INT, LONG, TEXT, struct
+from adtally.sources.location import Location
 from adtally.sources.table import Table
 
 QUARANTINE = struct(schemas.TOPIC_RECORDS, reason=TEXT, arrival_date=DATE)
@@ -56,3 +57,12 @@ class Warehouse:
     def progress_dir(self, stream: str) -> str:
         """Where a stream that writes to this warehouse keeps its progress by default."""
         return f"{self.path}/progress/{stream}"
+
+
+class ExistingWarehouse(Warehouse):
+    """A warehouse for jobs that never create one, so that a mistyped path is not taken for an empty warehouse."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        if not Location(spark, path).exists():
+            raise FileNotFoundError(f"there is no warehouse at {path}")
+        super().__init__(spark, path)

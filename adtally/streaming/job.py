@@ -15,7 +15,7 @@ from adtally.sources.commits import Load
 Sink = Callable[[DataFrame, Load], int]
 
 IDLE_WAIT = "1 second"
-_POLL_SECONDS = 0.05
+_POLL_SECONDS = 0.02
 
 
 class StopRequested(Exception):
@@ -34,6 +34,7 @@ class StreamJob:
         self.sink = sink
         self.progress_dir = progress_dir
         self.rows_written = 0
+        self._last_begun = -1
         self._stopping = threading.Event()
 
     def drain(self) -> int:
@@ -48,7 +49,7 @@ class StreamJob:
     def stop(self, query: StreamingQuery) -> int:
         """Let the batch under way finish, then stop. Returns the number of rows written."""
         self._stopping.set()
-        while query.isActive and query.status["isTriggerActive"]:
+        while query.isActive and _last_finished(query) < self._last_begun:
             time.sleep(_POLL_SECONDS)
         query.stop()
         failure = query.exception()
@@ -64,12 +65,13 @@ class StreamJob:
         return self.stop(query)
 
     def _start(self, **trigger: Any) -> StreamingQuery:
-        self.rows_written = 0
+        self.rows_written, self._last_begun = 0, -1
         self._stopping.clear()
         # The query's id lasts as long as its progress folder, and so do its batch numbers.
         query_id: Future[str] = Future()
 
         def write(batch: DataFrame, batch_no: int) -> None:
+            self._last_begun = batch_no
             if self._stopping.is_set():
                 raise StopRequested
             self.rows_written += self.sink(batch, Load(query_id.result(), batch_no))
@@ -78,3 +80,11 @@ class StreamJob:
         query = writer.start(checkpointLocation=self.progress_dir)
         query_id.set_result(str(query.id))
         return query
+
+
+def _last_finished(query: StreamingQuery) -> int:
+    progress = query.lastProgress
+    if progress is None:
+        return -1
+    # An idle stream reports the number of the batch that it is waiting for.
+    return progress.batchId if "addBatch" in progress.durationMs else progress.batchId - 1

@@ -42,6 +42,11 @@ def test_the_catalogue_lists_every_query():
     assert re.findall(r"^\| `(\w+)` \|", catalogue, re.MULTILINE) == list(index.queries())
 
 
+def test_a_mistyped_warehouse_is_not_an_empty_report(adtally):
+    with pytest.raises(FileNotFoundError, match="no warehouse"):
+        adtally("report --warehouse @/typo")
+
+
 def test_from_request_files_to_the_report(adtally, tmp_path):
     (tmp_path / "requests").mkdir()
     body = [event(timestamp="2026-06-01T10:00:00Z"), event("win", timestamp="2026-06-02", clearing_price_cpm=4)]

@@ -2,9 +2,11 @@
 
 import threading
 import time
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from adtally.jobs.landing import land
 from adtally.operators.offsets import backlog
@@ -108,6 +110,24 @@ def test_a_stop_lets_the_batch_under_way_finish_and_a_later_start_does_the_rest(
     assert worker.drain() == 2
 
 
+def test_a_stop_also_waits_for_the_first_batch_after_an_idle_spell(spark, topic, warehouse):
+    worker, begun = workers.group_worker(topic, warehouse), threading.Event()
+
+    def write_slowly(batch, load):
+        begun.set()
+        batch.select(F.reflect(F.lit("java.lang.Thread"), F.lit("sleep"), F.lit(1000).cast("long"))).collect()
+        return worker.sink(batch, load)
+
+    job = StreamJob(worker.stream, write_slowly, worker.progress_dir)
+    query = job.start("100 milliseconds")
+    query.processAllAvailable()
+    topic.mirror(records(spark, [WIN]))
+    assert begun.wait(60)
+    time.sleep(0.5)
+    assert job.stop(query) == 1
+    assert (Path(job.progress_dir) / "commits" / "0").exists()
+
+
 @pytest.mark.parametrize(("limit", "batches"), [(3, [0, 0, 1, 1, 2]), (0, [0] * 5), (None, [0] * 5)])
 def test_a_batch_limit_leaves_the_rest_queued(spark, topic, warehouse, limit, batches):
     topic.mirror(records(spark, [WIN] * 5))
