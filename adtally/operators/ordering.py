@@ -35,7 +35,7 @@ def running(
     if not hot:
         return _fold(rows, keys, order, folds, inclusive)
 
-    ranges = materialize(_in_ranges(rows.where(hot.is_hot), [*keys, *order]))
+    ranges = materialize(_in_ranges(rows.where(hot.is_hot), [*keys, *order], hot.total_parts))
     subtotals = ranges.groupBy(*keys, "_range").agg(*(fold(name).alias(name) for name, (fold, _) in folds.items()))
     seeds = _fold(subtotals, keys, ["_range"], folds, inclusive=False).withColumn("_seed", F.lit(True))
     seeded = (
@@ -47,17 +47,15 @@ def running(
     return folded.where(F.isnull("_seed")).drop("_range", "_seed")
 
 
-def _in_ranges(rows: DataFrame, sort_key: Sequence[str]) -> DataFrame:
+def _in_ranges(rows: DataFrame, sort_key: Sequence[str], count: int | None = None) -> DataFrame:
     """Spread rows over tasks in consecutive ranges of the key, whose numbers go to column ``_range``.
 
     Rows that tie are parted by the partition they came from, so even a heap of copies is spread.
     Spark draws the bounds anew on every run, so the result has to be materialized before it is used twice.
     """
-    return (
-        rows.withColumn("_range", F.spark_partition_id())
-        .repartitionByRange(*sort_key, "_range")
-        .withColumn("_range", F.spark_partition_id())
-    )
+    tagged, key = rows.withColumn("_range", F.spark_partition_id()), [*sort_key, "_range"]
+    spread = tagged.repartitionByRange(count, *key) if count else tagged.repartitionByRange(*key)
+    return spread.withColumn("_range", F.spark_partition_id())
 
 
 def _fold(

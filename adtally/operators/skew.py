@@ -21,6 +21,8 @@ HOT_KEY_ROWS_SETTING, DEFAULT_HOT_KEY_ROWS = "spark.adtally.hotKeyRows", 1_000
 BROADCAST_BYTES_SETTING, DEFAULT_BROADCAST_BYTES = "spark.adtally.broadcastBytes", 32 * 2**20
 
 _SLOTS_PER_TASK = 16
+# Hot keys are cut this much finer than they need, because several parts can hash to the same task.
+_FINENESS = 4
 
 
 @dataclass(frozen=True)
@@ -30,7 +32,8 @@ class HotKeys:
     False if there are none. It only steers where rows go; results never depend on it.
     """
 
-    parts: Column | None
+    parts: Column | None = None
+    total_parts: int = 0
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
@@ -46,10 +49,11 @@ class HotKeys:
         loads = dict(rows.groupBy(slot).count().collect())
         floor = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
         limit = max(floor, sum(loads.values()) / (2 * tasks))
-        if max(loads.values(), default=0) <= limit:
-            return cls(None)
-        parts = [math.ceil(loads.get(number, 1) / limit) for number in range(slots)]
-        return cls(F.get(json_literal(parts, "array<int>"), slot))
+        hot = {number: math.ceil(_FINENESS * load / limit) for number, load in loads.items() if load > limit}
+        if not hot:
+            return cls()
+        parts = json_literal([hot.get(number, 1) for number in range(slots)], "array<int>")
+        return cls(F.get(parts, slot), sum(hot.values()))
 
     def __bool__(self) -> bool:
         return self.parts is not None
