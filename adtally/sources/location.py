@@ -56,10 +56,13 @@ class Location:
             stream.close()
 
     def write_json(self, value: Any) -> None:
+        self.write_bytes(json.dumps(value).encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Write a new file; an existing one is never overwritten."""
         stream = self._system.create(self._path, False)
         try:
-            stream.write(json.dumps(value).encode())
+            stream.write(content)
         finally:
             stream.close()
 
