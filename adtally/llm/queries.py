@@ -3,8 +3,34 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.llm import credentials, packing, simhash, token_counts
-from adtally.llm.corpus import read_table
+from adtally.llm import credentials, decontamination, neighbours, packing, simhash, token_counts
+from adtally.llm.corpus import held_out, read_table
+from adtally.llm.language import LanguageModel
+from adtally.llm.quality import QualityModel
+from adtally.llm.toxicity import ToxicityModel
+
+TOXIC_FROM, GOOD_FROM = 0.3, 0.7
+QUERY_EVERY, NEIGHBOURS = 50, 5
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from the labels of those that are not held out."""
+    docs = read_table(spark, data_dir, "documents")
+    return _scored(docs, ToxicityModel.fit(docs, _training_labels(spark, data_dir, "toxic")).score(), TOXIC_FROM)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is good, learned from the labels of those that are not held out."""
+    docs = read_table(spark, data_dir, "documents")
+    return _scored(docs, QualityModel.fit(docs, _training_labels(spark, data_dir, "quality")).score(), GOOD_FROM)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, learned from the stated languages of those that are not held out."""
+    docs = read_table(spark, data_dir, "documents")
+    language = LanguageModel.fit(docs.where(~held_out())).identify()
+    identified = docs.select("doc_id", held_out().alias("held_out"), language.alias("language"))
+    return identified.select("doc_id", "held_out", F.col("language.lang").alias("lang_pred"), "language.score")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,12 +39,10 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
-def packing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document goes in sequences of 2,048 tokens, with a checksum in place of its ids."""
-    docs = read_table(spark, data_dir, "documents")
-    pieces = packing.cut_documents(docs)
-    checked = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return packing.place_pieces(checked, packing.group_count(docs))
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document that holds an item of the benchmark, with the item and how much of it is there."""
+    docs, items = (read_table(spark, data_dir, table) for table in ("documents", "benchmark"))
+    return decontamination.find_leaks(docs, items)
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,3 +65,27 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents per encoded length, with the totals, the quantile and the truncated total at each length."""
     return token_counts.length_histogram(read_table(spark, data_dir, "documents"))
+
+
+def packing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document goes in sequences of 2,048 tokens, with a checksum in place of its ids."""
+    docs = read_table(spark, data_dir, "documents")
+    pieces = packing.cut_documents(docs)
+    checked = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    return packing.place_pieces(checked, packing.group_count(docs))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five nearest of all the others."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    asked = embeddings.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return neighbours.search(neighbours.build_index(embeddings), asked, NEIGHBOURS)
+
+
+def _training_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return read_table(spark, data_dir, "labels").where(~held_out()).select("doc_id", F.col(name).alias("label"))
+
+
+def _scored(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
+    scored = docs.select("doc_id", held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
