@@ -1,5 +1,6 @@
 """Session settings, and the shared folder in which jobs keep intermediate results."""
 
+import sys
 import tempfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -70,8 +71,15 @@ def shared_dir(spark: SparkSession) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where the loss of an executor cannot touch them."""
-    shared_dir(rows.sparkSession)
-    return rows.checkpoint()
+    spark = rows.sparkSession
+    shared_dir(spark)
+    stored = rows.checkpoint()
+    # A checkpoint inherits its plan's size estimate, and a join multiplies those of its sides. In a loop the number
+    # of digits doubles with every pass, until planning never ends, so an estimate that means nothing is dropped.
+    execution = stored._jdf.queryExecution()
+    if execution.analyzed().stats().sizeInBytes() <= sys.maxsize:
+        return stored
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(execution.toRdd(), stored._jdf.schema(), False), spark)
 
 
 def measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
