@@ -78,7 +78,7 @@ def _parse(name: str, stream: BinaryIO) -> Iterator[dict[str, Any]]:
         end += len(block)
         record_id = uuid.uuid5(uuid.NAMESPACE_URL, f"{name}#{offset}").urn
         record = place | _record(header.groupdict(), block) | {"record_id": record_id, "info_id": info_id}
-        if describes_file:
+        if describes_file and not record.get("http_head"):
             version, info_id = number, record_id
             record |= {"record_type": "warcinfo", "url": None, "ip": None, "info_id": None}
         yield record

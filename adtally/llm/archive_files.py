@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from adtally.llm.workers import prepare_workers
 
-MAX_LINE_BYTES = 2**20
+MAX_LINE_BYTES = 2**24
 
 # Turns one archive, given its name and its uncompressed bytes, into rows.
 Parser = Callable[[str, BinaryIO], Iterator[dict[str, Any]]]

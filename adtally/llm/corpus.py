@@ -8,6 +8,9 @@ from adtally.operators.ordering import top_per_group
 from adtally.operators.skew import Lookup
 from adtally.session import configure, materialize
 
+# A sample and its model grow with the number of labels, so a column with more values than this is refused.
+MAX_LABELS = 500
+
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return configure(spark).read.parquet(f"{data_dir}/{table}.parquet")
@@ -26,7 +29,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> DataF
     label are left out, an id with several labels gets the greatest, and copies of a text are learned from once.
     """
     known = labels.select("doc_id", "label").dropna().groupBy("doc_id").agg(F.max("label").alias("label"))
-    sizes = Lookup(known.groupBy("label").agg(F.count("*").alias("size")), ["label"])
+    sizes = Lookup(known.groupBy("label").agg(F.count("*").alias("size")), ["label"], labels=F.count("*"))
+    if sizes.measures["labels"] > MAX_LABELS:
+        raise ValueError(f"there are {sizes.measures['labels']} different labels, and a model takes {MAX_LABELS}")
     # Thinning to about twice the sample first keeps the ranking of a label small, however common the label is.
     draw = F.pmod(F.xxhash64("doc_id"), 2**52) / 2**52
     thinned = sizes.join(known).where(draw * F.col("size") < 2 * per_label + 50)

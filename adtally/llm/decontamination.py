@@ -113,8 +113,8 @@ def aligned_share(words: np.ndarray, weights: np.ndarray, region: np.ndarray) ->
     """The share of the words' weight that the region has in the same order, less a cost for words in between."""
     gaps = _GAP_COST * weights.mean() * np.arange(len(region) + 1)
     best = np.zeros(len(region) + 1)
-    for matches in (words[:, None] == region) * weights[:, None]:
-        np.maximum(best[1:], best[:-1] + matches, out=best[1:])
+    for word, weight in zip(words, weights, strict=True):
+        np.maximum(best[1:], best[:-1] + weight * (region == word), out=best[1:])
         best = np.maximum.accumulate(best + gaps) - gaps
     return min(1.0, round(best.max() / weights.sum(), 9))
 

@@ -40,6 +40,7 @@ def _ship_sources(context: SparkContext) -> None:
         for source in package.rglob("*.py"):
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
     spark = SparkSession.active()
-    target = Location(spark, scratch_dir(spark)) / f"{package.name}-sources.zip"
+    folder = Location(spark, scratch_dir(spark))
+    target = folder / f"{folder.name}.zip"
     target.write_bytes(content.getvalue())
     context.addPyFile(target.path)

@@ -40,8 +40,8 @@ def test_languages_by_words_and_by_ever_shorter_grams(spark):
 
 
 def test_toxic_words_are_learned_and_disguises_are_seen_through(spark):
-    insults = ["", "you idiot", "", "grxxnark", "", ""]
-    texts = [f"{prose(seed, 30)} {insults[seed % 6]} {prose(-seed, 30)}" for seed in range(240)]
+    insults = ["", "idiot", "", "grxxnark", "", ""]
+    texts = [f"{prose(seed, 30 + seed % 47)} {'you' * (seed % 5 == 0)} {insults[seed % 6]}" for seed in range(240)]
     model = fitted(spark, toxicity.ToxicityModel, [*texts, None], [int(bool(insults[at % 6])) for at in range(241)])
     new = [f"{prose(999, 60)} {word}" for word in ("GRXXNARK!", "you id1ot", "you")]
     learned, disguised, clean, *odd = applied(spark, model.score, [*new, *ODD_TEXTS])

@@ -5,6 +5,7 @@ from itertools import groupby
 
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -50,6 +51,11 @@ def test_a_sample_is_bounded_per_label_and_weighted_back(spark):
     assert tuples(labelled_sample(docs.repartition(3), labels, 10)) == tuples(sample)
 
 
+def test_a_column_that_is_no_label_is_refused(spark):
+    with pytest.raises(ValueError, match="1000 different labels"):
+        labelled_sample(documents(spark, []), spark.range(1000).selectExpr("id AS doc_id", "id AS label"), 10)
+
+
 def test_rows_that_share_an_id_are_in_a_set_together(spark):
     docs = documents(spark, "abcde", [1, 1, 2, None, None])
     chosen = DocumentSet(table(spark, "doc_id long", [(1,), (1,), (None,)]))
