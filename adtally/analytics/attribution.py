@@ -21,6 +21,8 @@ VIEW_WINDOW = timedelta(hours=24)
 
 # Credit enters and leaves a running sum, and only decimals cancel without a trace.
 _CREDIT = "decimal(38,18)"
+# A decimal spans far less than a double, so values are summed apart by magnitude, in bands of this many bits.
+_BAND_BITS, _LEAST_BAND = 30, -34
 
 
 def last_touch(
@@ -66,7 +68,13 @@ def linear_credit(facts: DataFrame, window: timedelta = CLICK_WINDOW) -> DataFra
     events = _journeys_of_converters(facts)
     hot = HotKeys.find(events, VIEWER)
     touches, conversions = events.where("is_conversion = 0"), events.where("is_conversion = 1")
-    sign = F.col("sign")
+    sign, worth = F.col("sign"), F.col("conversion_value_usd")
+    magnitude = F.rint(F.log2(F.abs(worth)) / _BAND_BITS).try_cast("int")
+    band = F.greatest(F.coalesce(magnitude, F.lit(0)), F.lit(_LEAST_BAND))
+    bands = {f"value_{place}": own for place, (own,) in enumerate(conversions.select(band).distinct().collect())}
+
+    def share_in(own: int) -> Column:
+        return F.when(band == own, sign * (worth / 2.0 ** (_BAND_BITS * own)) / F.col("touches")).otherwise(0.0)
 
     # First sweep: how many touches are in force at each conversion, and so what each of them earns.
     counted = running(
@@ -84,19 +92,20 @@ def linear_credit(facts: DataFrame, window: timedelta = CLICK_WINDOW) -> DataFra
         SWEEP_ORDER,
         hot=hot,
         credit=(F.sum, (sign / F.col("touches")).cast(_CREDIT)),
-        value=(F.sum, (sign * F.col("conversion_value_usd") / F.col("touches")).cast(_CREDIT)),
         opened=(F.sum, (sign > 0).cast("long")),
         closed=(F.sum, (sign < 0).cast("long")),
+        **{name: (F.sum, share_in(own).try_cast(_CREDIT)) for name, own in bands.items()},
     ).where("sign = 0 AND opened > closed")
 
     # Windows close in the order they opened, so a touch serves the conversions numbered from
     # ``closed`` to ``opened``. It assists those that the publisher's previous touch did not reach.
     by_publisher = [*VIEWER, "publisher_domain"]
     served = running(paid, by_publisher, ["at"], inclusive=False, hot=hot, reached=(F.max, F.col("opened")))
+    values = (F.sum(F.col(name).cast("double")) * 2.0 ** (_BAND_BITS * own) for name, own in bands.items())
     return served.groupBy("campaign_id", "publisher_domain").agg(
         F.sum(F.col("opened") - F.greatest("closed", "reached")).alias("assisted_conversions"),
         F.sum(F.col("credit").cast("double")).alias("credited_conversions"),
-        F.sum(F.col("value").cast("double")).alias("credited_value_usd"),
+        sum(values, F.lit(0.0)).alias("credited_value_usd"),
     )
 
 

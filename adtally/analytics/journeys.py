@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.functions.times import micros, seconds_between
@@ -11,24 +11,26 @@ from adtally.operators.ordering import running, top_per_group
 from adtally.operators.rollup import fact_sums, in_dollars, rollup_sums
 from adtally.operators.skew import HotKeys, Lookup
 from adtally.operators.timeline import VIEWER, moment
-from adtally.session import materialize
+from adtally.session import materialize, measured
 
 SESSION_GAP = timedelta(minutes=30)
-PATH_SEPARATOR = " > "
+# Steps are joined by this with a space on either side.
+PATH_ARROW = ">"
+# How much of each tied path is spelt out at first, and by what factor that grows while ties remain.
+_HEAD_CHARACTERS, _HEAD_GROWTH = 1024, 16
 
 
 def sessions(facts: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Each user's events grouped into sessions, a new one starting after more than ``gap`` of silence."""
     events = with_user(facts)
-    hot = HotKeys.find(events, ["user_id"])
     extent = [F.min("start").alias("start"), F.max("end").alias("end"), F.sum("event_rows").alias("event_rows")]
     # Events in one slot of the gap's length cannot be in different sessions, so they are totalled first.
-    slots = (
+    slots = materialize(
         events.withColumns({"start": F.col("event_time"), "end": F.col("event_time"), "event_rows": F.lit(1)})
         .groupBy("user_id", "campaign_id", F.floor(moment() / micros(gap)).alias("slot"))
         .agg(*extent, *fact_sums())
     )
-    order = ["start", "campaign_id"]
+    order, hot = ["start", "campaign_id"], HotKeys.find(slots, ["user_id"])
     slots = running(slots, ["user_id"], order, inclusive=False, hot=hot, last_seen=(F.max, F.col("end")))
     continues = F.unix_micros("start") - F.unix_micros("last_seen") <= micros(gap)
     opens = F.when(~continues.eqNullSafe(True), F.col("start"))
@@ -45,23 +47,20 @@ def sessions(facts: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
 
 def funnel(facts: DataFrame) -> DataFrame:
     """Per campaign, the users who saw an ad, then clicked, then converted, and how long that took."""
-    time = F.col("event_time")
-    steps = with_user(facts, "impression", "click", "conversion").select(
-        *VIEWER, "event_time", (1 + F.col("is_click") + 2 * F.col("is_conversion")).alias("step")
-    )
-    hot = HotKeys.find(steps, VIEWER)
-
-    def reached(step: int, after: str) -> Column:
-        return F.when((F.col("step") == step) & F.isnotnull(after), time)
-
-    order = ["event_time", "step"]
-    steps = running(steps, VIEWER, order, hot=hot, viewed_at=(F.min, F.when(F.col("step") == 1, time)))
-    steps = running(steps, VIEWER, order, hot=hot, clicked_at=(F.min, reached(2, after="viewed_at")))
-    users = (
-        steps.where(F.isnotnull("viewed_at"))
-        .groupBy(*VIEWER, "viewed_at")
-        .agg(F.min("clicked_at").alias("clicked_at"), F.min(reached(3, after="clicked_at")).alias("converted_at"))
-    )
+    # One pass keeps each user's first impression and the few responses; no row is ever sorted.
+    response_time = F.when(F.col("is_impression") == 0, F.col("event_time")).alias("response_time")
+    steps = with_user(facts, "impression", "click", "conversion").groupBy(*VIEWER, "event_type", response_time)
+    steps = materialize(steps.agg(F.min("event_time").alias("time")))
+
+    def followed_by(users: DataFrame, since: str, event_type: str, name: str) -> DataFrame:
+        responses = steps.where(F.col("event_type") == event_type).select(*VIEWER, "time")
+        responders = users.join(responses.select(*VIEWER).distinct(), list(VIEWER), "left_semi")
+        later = Lookup(responders, VIEWER).join(responses).where(F.col("time") >= F.col(since))
+        return users.join(later.groupBy(*VIEWER).agg(F.min("time").alias(name)), list(VIEWER), "left")
+
+    users = steps.where("event_type = 'impression'").select(*VIEWER, F.col("time").alias("viewed_at"))
+    users = followed_by(users, "viewed_at", "click", "clicked_at")
+    users = followed_by(users, "clicked_at", "conversion", "converted_at")
     return users.groupBy("campaign_id").agg(
         F.count("*").alias("viewers"),
         F.count("clicked_at").alias("clickers"),
@@ -73,29 +72,41 @@ def funnel(facts: DataFrame) -> DataFrame:
 def top_paths(facts: DataFrame, size: int = 10) -> DataFrame:
     """Each campaign's most common sequences of ad formats up to a user's first conversion, repeats collapsed.
 
-    Paths are counted by a 128-bit digest of their steps, and only those common enough to make the
-    list are spelt out. So the endless path of a bot is not put together unless it could be reported.
+    Paths are counted by a 128-bit digest of their text. Ties are settled on the first part of the texts, and then on
+    longer parts for those still in the running. So the endless path of a bot is not put together unless it is reported.
     """
-    steps = materialize(_steps_to_conversion(facts))
-    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "step", "placement_type")) for half in (1, 2)))
+    pieces = materialize(_path_pieces(facts))
+    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "start", "piece")) for half in (1, 2)))
     paths = materialize(
-        steps.groupBy(*VIEWER)
-        .agg(digest.alias("digest"))
-        .groupBy("campaign_id", "digest")
+        pieces.groupBy(*VIEWER)
+        .agg(digest.alias("digest"), F.max(F.col("start") + F.length("piece")).alias("length"))
+        .groupBy("campaign_id", "digest", "length")
         .agg(F.count("*").alias("converters"), F.min("user_id").alias("user_id"))
     )
     leading = top_per_group(paths, ["campaign_id"], [F.desc("converters")], size)
     bars = Lookup(leading.groupBy("campaign_id").agg(F.min("converters").alias("bar")), ["campaign_id"])
-    examples = Lookup(bars.join(paths).where("converters >= bar").select(*VIEWER, "converters"), VIEWER)
-    formats = F.sort_array(F.collect_list(F.struct("step", "placement_type")))["placement_type"]
-    path_text = F.array_join(formats, PATH_SEPARATOR).alias("path_text")
-    spelt = examples.join(steps).groupBy(*VIEWER, "converters").agg(path_text)
-    top = top_per_group(spelt, ["campaign_id"], [F.desc("converters"), "path_text"], size, "path_rank")
-    return top.select("campaign_id", "path_rank", "path_text", "converters")
+    contenders, width = bars.join(paths).where("converters >= bar"), _HEAD_CHARACTERS
+    padded = F.array_join(F.sort_array(F.collect_list(F.struct("start", "piece")))["piece"], PATH_ARROW)
+    rank = F.rank().over(Window.partitionBy("campaign_id").orderBy(F.desc("converters"), "path_text"))
+    while True:
+        examples = Lookup(contenders.select(*VIEWER, "converters", "length"), VIEWER)
+        heads = (
+            examples.join(pieces.where(F.col("start") <= width + 1))
+            .groupBy(*examples.table.columns)
+            .agg(F.substring(padded, 2, F.least(F.col("length") - 2, F.lit(width)).cast("int")).alias("path_text"))
+        )
+        ranked = heads.withColumn("path_rank", rank).where(F.col("path_rank") <= size)
+        contenders, texts = measured(ranked, unfinished=F.count_if(F.col("length") - 2 > width))
+        if not texts["unfinished"]:
+            return contenders.select("campaign_id", "path_rank", "path_text", "converters")
+        width *= _HEAD_GROWTH
+
 
+def _path_pieces(facts: DataFrame) -> DataFrame:
+    """Each user's path text, with a space at either end, cut at every arrow: each ``piece`` with its ``start``.
 
-def _steps_to_conversion(facts: DataFrame) -> DataFrame:
-    """Each change of ad format up to a user's first conversion, numbered in ``step``."""
+    A format may hold arrows of its own. It is cut there too, so that equal texts always give equal pieces.
+    """
     first_conversions = with_user(facts, "conversion").groupBy(*VIEWER).agg(F.min("event_time").alias("converted_at"))
     order = ["event_time", "placement_type"]
     views = with_user(facts, "impression").select(*VIEWER, *order)
@@ -104,4 +115,7 @@ def _steps_to_conversion(facts: DataFrame) -> DataFrame:
     changes = running(views, VIEWER, order, inclusive=False, hot=hot, previous=(F.max, F.struct(*order))).where(
         "previous.placement_type IS DISTINCT FROM placement_type"
     )
-    return running(changes, VIEWER, order, hot=hot, step=(F.sum, F.lit(1))).select(*VIEWER, "step", "placement_type")
+    cut = F.posexplode(F.split(F.concat(F.lit(" "), "placement_type", F.lit(" ")), PATH_ARROW)).alias("number", "piece")
+    taken = F.length("piece") + len(PATH_ARROW)
+    pieces = running(changes.select(*VIEWER, *order, cut), VIEWER, [*order, "number"], hot=hot, end=(F.sum, taken))
+    return pieces.select(*VIEWER, (F.col("end") - taken).alias("start"), "piece")

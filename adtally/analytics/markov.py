@@ -1,10 +1,18 @@
 """Attribution by removal effect: how much conversion probability a campaign loses without an ad format.
 
-The facts are reduced to step counts between formats, a few rows per campaign. Those are solved
-directly, unless a sender has put so many different texts into ``placement_type`` that a matrix
-would not fit a task; such chains are solved by joins instead.
+Removing a format loses the journeys that reach it and go on to convert. In a chain that is fitted to journeys, the
+expected visits to a format and the chance to convert from the start are simply those that were counted. What has to be
+solved for is each format's chance to convert, and how often a journey that has reached it is there in all.
+
+The facts are reduced to step counts, a few rows per campaign, and a task inverts their matrix. If a sender has put more
+texts into ``placement_type`` than a matrix can take, Spark first eliminates states from the chain, exactly, and
+afterwards puts them back (Erisman and Tinney, 1975). Neither depends on how long journeys are.
 """
 
+from functools import reduce
+from itertools import count
+from typing import NamedTuple
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -14,39 +22,60 @@ from adtally.operators.facts import with_user
 from adtally.operators.ordering import running
 from adtally.operators.skew import Lookup
 from adtally.operators.timeline import VIEWER
-from adtally.session import materialize, measured
+from adtally.session import materialize
 
 MAX_MATRIX_STATES = 2_000
-# The solution by joins stops once a journey is this unlikely to be still under way.
-TOLERANCE = 1e-10
 
-_PROBABILITIES = "campaign_id string, placement_type string, base_probability double, lost double"
+# A chain has a row per step with its chance. Every state has a step to itself, perhaps with no chance, which also
+# carries in ``converts`` its chance to convert next. In a solution, ``returns`` is the expected visits to a step's
+# source from its target on, and on a step to itself ``converts`` is the state's chance to convert at all.
+_STEP = ["campaign_id", "source", "target"]
+_SOLUTION = "campaign_id string, source string, target string, returns double, converts double"
+
+
+class _Elimination(NamedTuple):
+    """Eliminated states, the steps out of them, and the detours through them."""
+
+    pivots: DataFrame
+    exits: DataFrame
+    detours: DataFrame
 
 
 def removal_effects(facts: DataFrame, max_matrix_states: int = MAX_MATRIX_STATES) -> DataFrame:
     """Per campaign and format, the chance that a journey converts, with the format and without it."""
-    chains = _transitions(facts)
-    large = F.col("states") > max_matrix_states
-    chains, sizes = measured(chains, large=F.count_if(large))
-    solved = _solve_by_matrix(chains.where(~large))
-    if sizes["large"]:
-        solved = solved.unionByName(_solve_by_joins(chains.where(large)))
-    base, lost = F.col("base_probability"), F.least("lost", "base_probability")
-    return solved.select(
+
+    def total_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")))
+
+    counts = materialize(_step_counts(facts))
+    endings = counts.groupBy("campaign_id").agg(
+        total_where(F.isnull("source")).alias("journeys"), total_where(F.isnull("target")).alias("successes")
+    )
+    counts = Lookup(endings.where("successes > 0"), ["campaign_id"]).join(counts)
+    # A format is left as often as it is entered.
+    entries = counts.where(F.isnotnull("target")).groupBy("campaign_id", "target", "journeys", "successes")
+    states = Lookup(entries.agg(F.sum("count").alias("visits")), ["campaign_id", "target"])
+    steps = states.join(counts.select(*_STEP, "count"), target="source")
+    chance = F.col("count") / F.col("visits")
+    chains = _summed(
+        _steps(steps.where(F.isnotnull("target")), "source", "target", chance=chance),
+        _steps(steps.where(F.isnull("target")), "source", "source", converts=chance),
+        _steps(states.table, "target", "target"),
+    )
+
+    base = F.col("successes") / F.col("journeys")
+    lost = F.least(F.col("visits") / F.col("journeys") / F.col("returns") * F.col("converts"), base)
+    return states.join(_solve(chains, max_matrix_states).where("source = target")).select(
         "campaign_id",
-        "placement_type",
-        "base_probability",
+        F.col("target").alias("placement_type"),
+        base.alias("base_probability"),
         (base - lost).alias("probability_without"),
         (lost / base).alias("removal_effect"),
     )
 
 
-def _transitions(facts: DataFrame) -> DataFrame:
-    """The chains of the campaigns with a converting journey, as the ``chance`` of each step.
-
-    A null ``source`` is the start and a null ``target`` the conversion. Failure needs no row: it
-    is whatever the chances of a state's steps leave over.
-    """
+def _step_counts(facts: DataFrame) -> DataFrame:
+    """A null ``source`` is the start and a null ``target`` the conversion. Failure is whatever the others leave."""
     is_view = F.col("is_conversion") == 0
     events = with_user(facts, "impression", "conversion").select(
         *VIEWER, "event_time", "is_conversion", F.when(is_view, F.col("placement_type")).alias("target")
@@ -59,82 +88,88 @@ def _transitions(facts: DataFrame) -> DataFrame:
         converted=(F.max, F.when(~is_view, True)),
         previous=(F.max, F.struct("event_time", "target")),
     )
-    counts = materialize(
-        steps.where(F.isnull("converted") & (is_view | F.isnotnull("previous")))
-        .groupBy("campaign_id", F.col("previous.target").alias("source"), "target")
-        .count()
-    )
-    # A format is left as often as it is entered, and the start once per journey.
-    entries = counts.where(F.isnotnull("target")).select("campaign_id", F.array("target").alias("state"), "count")
-    starts = counts.where(F.isnull("source")).select("campaign_id", F.array("source").alias("state"), "count")
-    visits = Lookup(
-        entries.unionByName(starts).groupBy("campaign_id", "state").agg(F.sum("count").alias("visits")),
-        ["campaign_id", "state"],
-    )
-    converting = counts.where(F.isnull("target")).select("campaign_id").distinct()
-    sizes = visits.table.groupBy("campaign_id").agg(F.count("*").alias("states")).join(converting, "campaign_id")
-    chances = visits.join(counts.withColumn("state", F.array("source")))
-    return Lookup(sizes, ["campaign_id"]).join(chances).select(
-        "campaign_id", "states", "source", "target", (F.col("count") / F.col("visits")).alias("chance")
-    )
+    taken = steps.where(F.isnull("converted") & (is_view | F.isnotnull("previous")))
+    return taken.groupBy("campaign_id", F.col("previous.target").alias("source"), "target").count()
 
 
-def _solve_by_matrix(chains: DataFrame) -> DataFrame:
-    """Removing a format loses the journeys that reach it and go on to convert.
+def _steps(rows: DataFrame, source: str, target: str, **values: Column) -> DataFrame:
+    named = (value.alias(name) for name, value in values.items())
+    return rows.select("campaign_id", F.col(source).alias("source"), F.col(target).alias("target"), *named)
 
-    One inverse gives the expected visits between all formats, and from them both of those chances.
-    """
 
+def _summed(*terms: DataFrame) -> DataFrame:
+    """Add up the values of each step, which are 0 where no term has them."""
+    rows = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), terms).fillna(0.0)
+    return materialize(rows.groupBy(*_STEP).agg(*(F.sum(name).alias(name) for name in rows.columns[len(_STEP) :])))
+
+
+def _solve(chains: DataFrame, max_states: int) -> DataFrame:
+    eliminations = []
+    for level in count():
+        sizes = chains.where("source = target").groupBy("campaign_id").count()
+        large = Lookup(sizes.where(F.col("count") > max_states), ["campaign_id"], campaigns=F.count("*"))
+        if not large.measures["campaigns"]:
+            break
+        chains, elimination = _eliminate(chains, _pivots(large.join(chains, "left_semi"), level))
+        eliminations.append(elimination)
+    return reduce(_put_back, reversed(eliminations), _solve_by_matrix(chains))
+
+
+def _solve_by_matrix(chains: DataFrame) -> DataFrame:
     def solve(chain: pd.DataFrame) -> pd.DataFrame:
-        formats = pd.Index(chain["target"].dropna().unique())
-        # Nulls get index -1: the last row is the start, and the last column the conversion.
-        chances = np.zeros((len(formats) + 1,) * 2)
-        chances[formats.get_indexer(chain["source"]), formats.get_indexer(chain["target"])] = chain["chance"]
-        visits = np.linalg.inv(np.eye(len(formats)) - chances[:-1, :-1])
-        converts = visits @ chances[:-1, -1]
-        reached = chances[-1, :-1] @ visits / visits.diagonal()
-        return pd.DataFrame(
-            {
-                "campaign_id": chain["campaign_id"].iloc[0],
-                "placement_type": formats,
-                "base_probability": chances[-1, :-1] @ converts,
-                "lost": reached * converts,
-            }
-        )
-
-    return chains.groupBy("campaign_id").applyInPandas(solve, _PROBABILITIES)
-
-
-def _solve_by_joins(chains: DataFrame) -> DataFrame:
-    """The same quantities, with the expected visits summed up one step at a time from every origin."""
-    moves = Lookup(chains.where(F.isnotnull("source")).drop("states"), ["campaign_id", "source"])
-    formats = chains.select("campaign_id", "target").dropna().distinct()
-    front = formats.select("campaign_id", F.col("target").alias("origin"), "target", F.lit(1.0).alias("mass"))
-    front = front.unionByName(
-        chains.where(F.isnull("source")).selectExpr("campaign_id", "source AS origin", "target", "chance AS mass")
+        states = pd.Index(chain["source"].unique())
+        sources, targets = states.get_indexer(chain["source"]), states.get_indexer(chain["target"])
+        system = np.eye(len(states))
+        system[sources, targets] -= chain.pop("chance")
+        visits = np.linalg.inv(system)
+        converts = visits @ np.bincount(sources, chain["converts"])
+        return chain.assign(returns=visits[targets, sources], converts=converts[sources] * (sources == targets))
+
+    return chains.groupBy("campaign_id").applyInPandas(solve, _SOLUTION)
+
+
+def _pivots(chains: DataFrame, level: int) -> Lookup:
+    """The states with fewer steps than any neighbour. No two are neighbours, and they leave few new steps behind."""
+    ends = chains.withColumn("state", F.explode(F.array("source", "target"))).groupBy("campaign_id", "state")
+    rank = F.struct(F.count("*").alias("steps"), F.xxhash64(F.lit(level), "state").alias("draw"), "state")
+    ranks = Lookup(ends.agg(rank.alias("rank")), ["campaign_id", "state"])
+    between = ranks.join(ranks.join(chains.where("source != target"), state="source", rank="other"), state="target")
+    outranked = between.select("campaign_id", F.greatest("rank", "other")["state"].alias("source")).distinct()
+    chosen = chains.where("source = target").join(outranked, ["campaign_id", "source"], "left_anti")
+    # A journey that enters a state stays for this many visits in a row.
+    stay = 1 / (1 - F.col("chance"))
+    pivots = chosen.select(
+        "campaign_id", F.col("source").alias("via"), stay.alias("stay"), F.col("converts").alias("ends")
     )
-    key = ("campaign_id", "origin", "target")
-    needed = F.expr("origin IS NULL OR target IS NULL OR origin = target")
-    totals = front
-    while True:
-        stepped = moves.join(front.where(F.isnotnull("target")).withColumnRenamed("target", "source"))
-        front, left = measured(
-            stepped.groupBy(*key).agg(F.sum(F.col("mass") * F.col("chance")).alias("mass")), mass=F.sum("mass")
-        )
-        totals = materialize(totals.unionByName(front.where(needed)).groupBy(*key).agg(F.sum("mass").alias("mass")))
-        if (left["mass"] or 0.0) < TOLERANCE:
-            break
+    return Lookup(pivots, ["campaign_id", "via"])
 
-    def mass_where(condition: str) -> Column:
-        return F.sum(F.when(F.expr(condition), F.col("mass")).otherwise(0.0))
 
-    per_format = totals.groupBy("campaign_id", F.coalesce("origin", "target").alias("placement_type")).agg(
-        F.try_divide(mass_where("origin IS NULL"), mass_where("origin = target")).alias("reached"),
-        mass_where("target IS NULL").alias("converts"),
+def _eliminate(chains: DataFrame, pivots: Lookup) -> tuple[DataFrame, _Elimination]:
+    """Replace each way through a pivot by one step, which leaves all chances among the other states as they are."""
+    between = chains.where("source != target")
+    entries = pivots.join(between.selectExpr("campaign_id", "source", "target AS via", "chance AS inward"))
+    exits = pivots.join(between.withColumnRenamed("source", "via")).selectExpr(
+        "campaign_id", "via", "target", "stay * chance AS outward"
+    )
+    detours = materialize(entries.join(exits, ["campaign_id", "via"]))
+    smaller = _summed(
+        pivots.join(pivots.join(chains, "left_anti", via="target"), "left_anti", via="source").select(*chains.columns),
+        _steps(detours, "source", "target", chance=F.expr("inward * outward")),
+        _steps(entries, "source", "source", converts=F.expr("inward * stay * ends")),
     )
-    bases = per_format.where(F.isnull("placement_type")).selectExpr("campaign_id", "converts AS base_probability")
-    return (
-        Lookup(bases, ["campaign_id"])
-        .join(per_format.where(F.isnotnull("placement_type")))
-        .selectExpr("campaign_id", "placement_type", "base_probability", "reached * converts AS lost")
+    return smaller, _Elimination(pivots.table, exits, detours)
+
+
+def _put_back(solution: DataFrame, elimination: _Elimination) -> DataFrame:
+    """Extend the solution of a smaller chain to the pivots that were taken out of it, and to their steps."""
+    solution = materialize(solution)
+    detours = Lookup(solution, _STEP).join(elimination.detours)
+    exits = Lookup(solution.where("source = target"), ["campaign_id", "target"]).join(elimination.exits)
+    return _summed(
+        solution,
+        _steps(detours, "source", "via", returns=F.expr("outward * returns")),
+        _steps(detours, "via", "target", returns=F.expr("returns * inward * stay")),
+        _steps(detours, "via", "via", returns=F.expr("outward * returns * inward * stay")),
+        _steps(exits, "via", "via", converts=F.expr("outward * converts")),
+        _steps(elimination.pivots, "via", "via", returns=F.col("stay"), converts=F.expr("stay * ends")),
     )

@@ -75,14 +75,18 @@ def _candidates(signatures: DataFrame) -> DataFrame:
         "publisher_domain", F.xxhash64("band").alias("bucket")
     )
     pairs = shared_groups(buckets, "bucket", "publisher_domain")
+    sizes = Lookup(known.table.drop("bands"), ["publisher_domain"])
     for end in "ab":
-        pairs = known.join(pairs, publisher_domain=end, size=f"size_{end}", bands=f"bands_{end}")
+        pairs = sizes.join(pairs, publisher_domain=end, size=f"size_{end}")
+    # Sizes rule out most pairs, before the long signatures are attached to them.
+    pairs = materialize(pairs.where(_reaches_threshold(F.least("size_a", "size_b"), F.greatest("size_a", "size_b"))))
+    for end in "ab":
+        pairs = known.join(pairs, publisher_domain=end, bands=f"bands_{end}").drop("size")
     agreeing = sum(F.size(F.array_intersect(f"bands_a.{end}", f"bands_b.{end}")) for end in ("low", "high"))
     standard_error = math.sqrt(MIN_JACCARD * (1 - MIN_JACCARD) / (2 * BANDS))
     a_is_smaller = F.col("size_a") <= F.col("size_b")
     return (
-        pairs.where(_reaches_threshold(F.least("size_a", "size_b"), F.greatest("size_a", "size_b")))
-        .where(agreeing / (2 * BANDS) >= MIN_JACCARD - _SCREEN_ERRORS * standard_error)
+        pairs.where(agreeing / (2 * BANDS) >= MIN_JACCARD - _SCREEN_ERRORS * standard_error)
         .select(
             F.when(a_is_smaller, F.col("a")).otherwise(F.col("b")).alias("smaller"),
             F.when(a_is_smaller, F.col("b")).otherwise(F.col("a")).alias("larger"),

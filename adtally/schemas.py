@@ -115,3 +115,7 @@ ROLLUP = struct(struct(event_date=DATE, campaign_id=TEXT), TOTALS)
 DAILY_DELTAS = struct(event_date=DATE, campaign_id=TEXT, **dict.fromkeys(COUNTS, LONG), spend_usd=DOUBLE)
 
 REPORT_REQUESTS = struct(report_id=LONG, requested_at=TIMESTAMP, campaign_id=TEXT, date_from=DATE, date_to=DATE)
+
+ERASURE_REQUESTS = struct(erasure_id=LONG, user_id=TEXT, requested_at=TIMESTAMP)
+
+CAMPAIGN_BUDGETS = struct(budget_id=LONG, campaign_id=TEXT, start_date=DATE, end_date=DATE, budget_usd=DOUBLE)

@@ -29,10 +29,14 @@ def step_counts(rows):
 
 
 def chance_of_success(steps, removed=None):
-    states = list({source for source, _ in steps} - {removed})
-    exits = np.array([sum(count for (source, _), count in steps.items() if source == state) for state in states])
-    moves = np.array([[steps[source, target] for target in states] for source in states])
-    return np.linalg.solve(np.diag(exits) - moves, [steps[state, SUCCESS] for state in states])[states.index(START)]
+    states = {state: row for row, state in enumerate({source for source, _ in steps} - {removed})}
+    system = np.zeros((len(states), len(states)))
+    for (source, target), count in steps.items():
+        if source in states:
+            system[states[source], states[source]] += count
+        if source in states and target in states:
+            system[states[source], states[target]] -= count
+    return np.linalg.solve(system, [steps[state, SUCCESS] for state in states])[states[START]]
 
 
 def assert_equals_brute_force(result, rows):
@@ -51,12 +55,31 @@ def test_removal_effects(spark, any_tables):
     assert_equals_brute_force(audiences.markov_attribution(spark, any_tables), rows)
 
 
-def test_a_chain_too_large_for_a_matrix_gets_the_same_answer_from_joins(spark):
-    journeys = {"large": ["abc!", "ac", "bd!", "cd", "!a", "d"], "small": ["aa!", "a"]}
-    rows = [
-        fact("conversion" if step == "!" else "impression", second, campaign_id=name, user_id=path, placement_type=step)
+def journey_rows(journeys):
+    return [
+        fact(
+            "conversion" if step == "!" else "impression",
+            second,
+            campaign_id=name,
+            user_id=str(user),
+            placement_type=step,
+        )
         for name, paths in journeys.items()
-        for path in paths
+        for user, path in enumerate(paths)
         for second, step in enumerate(path)
     ]
+
+
+def test_eliminating_states_does_not_change_the_answer(spark):
+    rows = journey_rows({"large": ["abbc!", "acae", "bdb!", "cdeec", "!a", "d", "f!", "ea!"], "small": ["aa!", "a"]})
     assert_equals_brute_force(removal_effects(facts(spark, rows), max_matrix_states=3), rows)
+
+
+def test_a_chain_of_over_two_thousand_states_with_very_long_journeys(spark):
+    line = [f"s{number}" for number in range(2100)]
+    rows = journey_rows({"c": [[*line, "!"], line[:700] * 2, [*["s9"] * 1000, "!"]]})
+    result = {row[1]: row[2:4] for row in tuples(removal_effects(facts(spark, rows)))}
+    steps = step_counts(rows)["c"]
+    assert result.keys() == set(line)
+    for placement in ("s0", "s9", "s10", "s350", "s699", "s700", "s2099"):
+        assert result[placement] == pytest.approx((2 / 3, chance_of_success(steps, placement)), abs=1e-8)

@@ -5,6 +5,7 @@ from datetime import timedelta
 
 import pytest
 
+from adtally.analytics import journeys
 from adtally.jobs import fact_upkeep
 from adtally.operators import intake, rollup, wire
 from adtally.operators.facts import to_facts
@@ -43,6 +44,19 @@ def test_the_gateway_judges_and_stamps_without_a_shuffle_or_python(spark, sample
     assert not re.search("Exchange|Python|Pandas", plan)
 
 
+@pytest.mark.parametrize("analysis", [journeys.funnel, journeys.sessions])
+def test_journeys_read_the_facts_once_even_with_a_hot_user(spark, awkward, as_if_large, analysis):
+    stored, rows_read = Dataset(spark, awkward).facts(), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    assert analysis(stored.mapInArrow(counted, stored.schema)).collect()
+    assert rows_read.value == stored.count()
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     folder = shared_dir(spark)
     assert folder in scratch_dir(spark)
