@@ -14,8 +14,8 @@ from adtally.sources.location import scratch_dir
 Fitted = TypeVar("Fitted")
 
 # Hashing bounds a model's size however many values there are, and gives unseen values a place.
-_WIDTH_BITS = (10, 22)
-_SLOTS_PER_VALUE = 16
+# Values that share a slot share an effect, so give it about ten slots for each value that matters.
+FEATURE_SLOTS_SETTING, DEFAULT_FEATURE_SLOTS = "spark.adtally.featureSlots", 2**16
 # Every task returns a whole gradient in every iteration, which fewer rows than this do not repay.
 _LEAST_ROWS_PER_TASK = 50_000
 
@@ -29,12 +29,10 @@ class TrainingSet(NamedTuple):
 
 
 def training_set(cells: DataFrame, columns: Sequence[str], **totals: Column) -> TrainingSet:
-    """Compute ``cells`` once and hash ``columns`` into a vector wide enough that their values rarely collide."""
-    values = sum(F.approx_count_distinct(name) for name in columns)
-    cells, measures = measured(cells, cells=F.count("*"), values=values, **totals)
-    least, most = _WIDTH_BITS
-    bits = min(max((measures["values"] * _SLOTS_PER_VALUE).bit_length(), least), most)
-    encoder = FeatureHasher(inputCols=list(columns), outputCol="features", numFeatures=2**bits)
+    """Compute ``cells`` once and hash ``columns`` into a vector as wide as the session's setting says."""
+    cells, measures = measured(cells, cells=F.count("*"), **totals)
+    slots = int(cells.sparkSession.conf.get(FEATURE_SLOTS_SETTING, str(DEFAULT_FEATURE_SLOTS)))
+    encoder = FeatureHasher(inputCols=list(columns), outputCol="features", numFeatures=slots)
     return TrainingSet(encoder.transform(in_full_tasks(cells, measures["cells"])), encoder, measures)
 
 

@@ -9,75 +9,67 @@ from pyspark.sql import functions as F
 from adtally.operators.rollup import collapse, in_dollars
 from adtally.session import materialize
 
-HISTORY_DAYS = 28
 HALF_LIFE_DAYS = 5
 _LEAST_WEEKDAY_FACTOR = 1e-3
+# A day that spends more than this many times the usual day of its week is a spike, and no sign of its weekday.
+_SPIKE = 3
 
 
 def forecast_spend(rollup: DataFrame, first_day: date, days: int = 7) -> DataFrame:
     """Forecast ``days`` days from ``first_day`` for each campaign seen before it, next to the actual spend.
 
-    A forecast is the campaign's level times a weekday factor that all campaigns share. The level
-    is a median that favours recent days: it ignores a spike but follows a campaign that starts or
-    stops. The windows hold one row per day of history.
+    A forecast is the campaign's level times a weekday factor that all campaigns share. The level is a median of all
+    its earlier days that favours recent ones: it ignores a spike but follows a campaign that starts or stops.
+    The windows hold one row per day with spend.
     """
-    grid = materialize(_calendar(rollup, first_day, days))
-    history = grid.where("offset < 0").withColumn("spend", F.greatest("spend", F.lit(0.0)))
-    factor = F.get(F.lit(_weekday_factors(history)), F.weekday("event_date"))
-
+    offset = F.datediff("event_date", F.lit(first_day)).alias("offset")
+    daily = materialize(in_dollars(collapse(rollup)).select("campaign_id", offset, "spend_usd"))
     campaign = Window.partitionBy("campaign_id")
-    weight = F.pow(F.lit(2.0), F.col("offset") / HALF_LIFE_DAYS) * factor
-    past_half = 2 * F.sum(weight).over(campaign.orderBy("level")) >= F.sum(weight).over(campaign)
+    history = daily.where("offset < 0").withColumns(
+        {"spend": F.greatest("spend_usd", F.lit(0.0)), "age": -F.min("offset").over(campaign)}
+    )
+    factors = _weekday_factors(history)
+    factor, decay = F.get(F.lit(factors), F.pmod("offset", 7)), 0.5 ** (1 / HALF_LIFE_DAYS)
+
+    # Days without rows have level 0. They count through the weight of all days, a geometric series per weekday.
+    whole_weight = sum(
+        factors[-back] * decay**back * (1 - F.pow(decay**7, F.floor((F.col("age") - back) / 7) + 1)) / (1 - decay**7)
+        for back in range(1, 8)
+    )
+    weight_from = F.sum(F.pow(decay, -F.col("offset")) * factor).over(campaign.orderBy(F.desc("level")))
     levels = (
         history.withColumn("level", F.col("spend") / factor)
-        .withColumn("past_half", past_half)
-        .where("past_half")
+        .withColumn("level", F.when(2 * weight_from > whole_weight, F.col("level")).otherwise(0.0))
         .groupBy("campaign_id")
-        .agg(F.min("level").alias("level"))
+        .agg(F.max("level").alias("level"))
     )
-    forecast = (F.col("level") * factor).alias("forecast_usd")
     return (
-        grid.where("offset >= 0")
-        .join(levels, "campaign_id")
-        .select("campaign_id", "event_date", F.col("spend").alias("actual_usd"), forecast)
-    )
-
-
-def _calendar(rollup: DataFrame, first_day: date, days: int) -> DataFrame:
-    """Each campaign's spend on every day of its recent history and of the forecast; ``offset`` 0 is ``first_day``."""
-    offset = F.datediff("event_date", F.lit(first_day)).alias("offset")
-    daily = in_dollars(collapse(rollup)).select("campaign_id", offset, "spend_usd")
-    start = F.greatest(F.min("offset"), F.lit(-HISTORY_DAYS))
-    return (
-        daily.where("offset < 0")
-        .groupBy("campaign_id")
-        .agg(start.alias("start"))
-        .withColumn("offset", F.explode(F.sequence("start", F.lit(days - 1))))
-        .join(daily.where(F.col("offset").between(-HISTORY_DAYS, days - 1)), ["campaign_id", "offset"], "left")
+        levels.withColumn("offset", F.explode(F.lit(list(range(days)))))
+        .join(daily, ["campaign_id", "offset"], "left")
         .select(
             "campaign_id",
-            "start",
-            "offset",
             F.date_add(F.lit(first_day), "offset").alias("event_date"),
-            F.coalesce("spend_usd", F.lit(0.0)).alias("spend"),
+            F.coalesce("spend_usd", F.lit(0.0)).alias("actual_usd"),
+            (F.col("level") * factor).alias("forecast_usd"),
         )
     )
 
 
 def _weekday_factors(history: DataFrame) -> list[float]:
-    """Spend from Monday to Sunday relative to the average day, over the campaigns with whole weeks.
+    """Spend by weekday, from that of the first forecast on, relative to the average day of all whole weeks.
 
-    A campaign counts with the square root of its spend, so that the largest cannot decide alone.
+    A campaign's week counts with the square root of its spend, so that the largest cannot decide alone.
     """
-    damped = F.try_divide("spend", F.sqrt(F.sum("spend").over(Window.partitionBy("campaign_id"))))
+    week = Window.partitionBy("campaign_id", F.floor(F.col("offset") / 7))
     by_weekday = (
-        history.where(F.col("start") == -HISTORY_DAYS)
-        .select(F.weekday("event_date").alias("weekday"), damped.alias("spend"))
-        .dropna()
-        .groupBy("weekday")
+        history.where(F.col("offset") >= -7 * F.floor(F.col("age") / 7))
+        .where("spend > 0")
+        .withColumn("spend", F.least("spend", _SPIKE * F.median("spend").over(week)))
+        .withColumn("spend", F.col("spend") / F.sqrt(F.sum("spend").over(week)))
+        .groupBy(F.pmod("offset", 7))
         .sum("spend")
     )
     totals = dict(by_weekday.collect())
     if not totals:
         return [1.0] * 7
-    return [max(7 * totals[weekday] / math.fsum(totals.values()), _LEAST_WEEKDAY_FACTOR) for weekday in range(7)]
+    return [max(7 * totals.get(weekday, 0) / math.fsum(totals.values()), _LEAST_WEEKDAY_FACTOR) for weekday in range(7)]

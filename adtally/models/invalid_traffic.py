@@ -17,9 +17,13 @@ from adtally.session import materialize, measured
 # Each signal's suspicious events and its occasions.
 SIGNALS = {
     "click_rate": ("clicks", "impressions"),
-    "orphan_clicks": ("orphan_clicks", "clicks"),
-    "instant_clicks": ("instant_clicks", "clicks"),
-    "unshown_wins": ("unshown_wins", "wins"),
+    "orphan_clicks": ("orphan_clicks", "known_clicks"),
+    "instant_clicks": ("instant_clicks", "known_clicks"),
+    "unshown_wins": ("unshown_wins", "known_wins"),
+    "anonymous_events": ("anonymous_events", "events"),
+    "anonymous_clicks": ("anonymous_clicks", "clicks"),
+    "conversion_share": ("conversions", "events"),
+    "video_completions": ("video_completions", "video_events"),
 }
 
 # Hardly anybody takes in an ad and clicks it within this time.
@@ -32,18 +36,31 @@ _CENTRE_AND_ONE_SD = [0.5, 0.8413]
 
 
 def traffic_scores(facts: DataFrame) -> DataFrame:
-    """A ``score`` from 0 (ordinary) to 1 for each known user and publisher, with the signal that weighs most."""
-    is_click, is_win = F.col("is_click") == 1, F.col("is_win") == 1
+    """A ``score`` from 0 (ordinary) to 1 for every named user and publisher, with the signal that weighs most.
+
+    Every event counts. Only those with a user can be matched to an impression, so leaving the user out is a signal.
+    """
+    is_click, is_win, anonymous = F.col("is_click") == 1, F.col("is_win") == 1, F.col("user_id") == ""
     counts = {
+        "events": F.count("*"),
         "impressions": F.sum("is_impression"),
         "clicks": F.sum("is_click"),
         "wins": F.sum("is_win"),
+        "conversions": F.sum("is_conversion"),
+        "video_events": F.count_if(F.col("event_type").startswith("video_")),
+        "video_completions": F.count_if(F.col("event_type") == "video_complete"),
+        "anonymous_events": F.count_if(anonymous),
+        "anonymous_clicks": F.count_if(is_click & anonymous),
+        "known_clicks": F.count_if(is_click & ~anonymous),
+        "known_wins": F.count_if(is_win & ~anonymous),
         "orphan_clicks": F.count_if(is_click & F.col("unmatched")),
         "instant_clicks": F.count_if(is_click & (F.col("gap") <= micros(REACTION_TIME))),
         "unshown_wins": F.count_if(is_win & F.col("unmatched")),
     }
+    unswept = facts.where(anonymous | ~(is_click | is_win | (F.col("is_impression") == 1)))
     visits = materialize(
         with_impression_gap(facts)
+        .unionByName(unswept, allowMissingColumns=True)
         .groupBy("user_id", "publisher_domain")
         .agg(*(count.alias(name) for name, count in counts.items()))
     )
@@ -68,7 +85,7 @@ def _scored(entities: DataFrame, kind: str) -> DataFrame:
     excesses = {}
     for (name, surprise), quantiles in zip(surprises.items(), scatter, strict=True):
         centre, high = quantiles or (0.0, 1.0)
-        excesses[name] = F.greatest((surprise - centre) / max(high - centre, 1.0), F.lit(0.0))
+        excesses[name] = F.greatest((surprise - max(centre, 0.0)) / max(high - centre, 1.0), F.lit(0.0))
     combined = F.sqrt(sum(excess**2 for excess in excesses.values()))
     strongest = F.greatest(
         *(F.struct(excess.alias("excess"), F.lit(name).alias("name")) for name, excess in excesses.items())

@@ -1,8 +1,8 @@
 """Finding, for each campaign, the unreached users who most resemble those who responded to it.
 
-Users are never scored against every campaign. Those with the same traits form a cohort, a
-campaign scores only the cohorts of the markets (device and country) that its responders come from,
-and users are then drawn from the best of those.
+Users are never scored against every campaign. Those with the same traits form a cohort, and a campaign scores the
+cohorts of the markets (device and country) that its responders come from. While those have too few unreached users, it
+looks further: to the cohorts that share one trait with a responder, and then to any. Users are drawn from the best.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from adtally.operators.facts import with_user
 from adtally.operators.ordering import running, top_per_group
 from adtally.operators.skew import Lookup, salted_join, with_group_totals
-from adtally.session import materialize
+from adtally.session import materialize, measured
 
 MARKET = ("device_type", "geo_country")
 TRAITS = ("activity_band", *MARKET)
@@ -25,6 +25,7 @@ def lookalikes(facts: DataFrame, size: int = 100) -> DataFrame:
 
     ``score`` is the log likelihood ratio of the user's traits among the campaign's clickers and
     converters against all users. Among users with the same traits, the more active come first.
+    A campaign with any responder gets ``size`` users, or all that it has not reached if they are fewer.
     """
     users = materialize(_profiles(facts))
     contacts = with_user(facts).groupBy("campaign_id", "user_id").agg(
@@ -66,14 +67,35 @@ def _best_cohorts(users: DataFrame, contacts: DataFrame, size: int) -> DataFrame
     met = materialize(
         contacts.groupBy("campaign_id", *TRAITS).agg(F.count("*").alias("reached"), F.sum("responded").alias("seeds"))
     )
-    # A market has one cohort per band, so never more than 63.
-    considered = (
-        cohorts.join(met.where("seeds > 0").select("campaign_id", *MARKET).distinct())
-        .join(met, ["campaign_id", *TRAITS], "left")
-        .fillna(0, ["reached", "seeds"])
-    )
+    seeded = met.where("seeds > 0")
     unreached = F.col("members") - F.col("reached")
-    promising = _scored(considered, cohorts).where((F.col("score") > 0) & (unreached > 0))
+
+    def with_contacts(chosen: DataFrame) -> DataFrame:
+        distinct = chosen.select("campaign_id", *TRAITS, "members").distinct()
+        return distinct.join(met, ["campaign_id", *TRAITS], "left").fillna(0, ["reached", "seeds"])
+
+    def sharing(traits: list[str], short: DataFrame) -> DataFrame:
+        """The largest cohorts that share these traits with a seed. Each that the campaign has not met has a user."""
+        ordered = cohorts.table.withColumns({"everyone": F.lit(True), "smallness": -F.col("members")})
+        listed = running(ordered, ["everyone", *traits], ["smallness", *TRAITS], place=(F.sum, F.lit(1)))
+        wanted = seeded.select("campaign_id", *traits).distinct().join(short, "campaign_id")
+        places = wanted.withColumn("place", F.explode(F.sequence(F.lit(1), size + F.col("met"))))
+        return Lookup(listed, [*traits, "place"]).join(places)
+
+    # A market has one cohort per band, so never more than 63.
+    considered = materialize(with_contacts(cohorts.join(seeded.select("campaign_id", *MARKET).distinct())))
+    for wider in ([[trait] for trait in TRAITS], [[]]):
+        lacking = considered.groupBy("campaign_id").agg(F.sum(unreached).alias("found")).where(F.col("found") < size)
+        short, campaigns = measured(
+            lacking.join(met.groupBy("campaign_id").agg(F.count("*").alias("met")), "campaign_id"), count=F.count("*")
+        )
+        if not campaigns["count"]:
+            break
+        for traits in wider:
+            considered = considered.unionByName(sharing(traits, short), allowMissingColumns=True)
+        considered = materialize(with_contacts(considered))
+
+    promising = _scored(considered, cohorts).where(unreached > 0)
     ranked = top_per_group(promising, ["campaign_id"], [F.desc("score"), *TRAITS], size, "cohort_rank")
     found_before = F.sum(unreached).over(Window.partitionBy("campaign_id").orderBy("cohort_rank")) - unreached
     return ranked.withColumn("needed", found_before < size).where("needed")

@@ -41,9 +41,8 @@ def segment_users(facts: DataFrame, segments: int = 6, seed: int = 1) -> DataFra
     )
     if totals["points"] < 2:
         return users.withColumn("segment", F.lit(0))
-    # Spark's k-means fails if it starts with fewer than k centres, as its usual start can on few points.
-    start = "k-means||" if totals["points"] > 4 * segments else "random"
-    learner = KMeans(weightCol="count", k=min(segments, totals["points"]), initMode=start, seed=seed, tol=1e-2)
+    # Spark's usual start can come up with fewer than k centres, on which its k-means fails.
+    learner = KMeans(weightCol="count", k=min(segments, totals["points"]), initMode="random", seed=seed, tol=1e-2)
     model = learner.fit(in_full_tasks(points, totals["points"]).withColumn("features", array_to_vector(F.col("point"))))
     centres = _all_in_use(points, [centre.tolist() for centre in model.clusterCenters()], segments)
     return _assigned(users, sorted(centres, key=sum)).drop("distance")

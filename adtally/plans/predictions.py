@@ -42,9 +42,9 @@ def audience_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.segment_users(Dataset(spark, data_dir).facts())
 
 
-def lookalike_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each campaign, the hundred unreached users most like those who clicked or converted."""
-    return lookalikes.lookalikes(Dataset(spark, data_dir).facts())
+def lookalike_audiences(spark: SparkSession, data_dir: str, size: int = 100) -> DataFrame:
+    """For each campaign, an audience of ``size`` unreached users most like those who clicked or converted."""
+    return lookalikes.lookalikes(Dataset(spark, data_dir).facts(), size)
 
 
 def invalid_traffic_scores(spark: SparkSession, data_dir: str) -> DataFrame:

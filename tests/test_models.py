@@ -127,7 +127,17 @@ def test_the_forecast_ignores_spikes_and_the_future_and_is_never_negative(spark)
         for (campaign, day), amount in spend.items()
     ]
     result = forecast.forecast_spend(frame(spark, rows, schemas.ROLLUP), TODAY, days=1)
-    assert tuples(result.drop("event_date")) == [("ended", 0, 0), ("refund", 0, 0), ("steady", 500, 10)]
+    assert tuples(result.drop("event_date")) == [("ended", 0, 0), ("refund", 0, 0), ("steady", 500, pytest.approx(10))]
+
+
+def test_the_forecast_learns_its_week_from_all_earlier_days(spark):
+    spend = {("old", day): 3 if day % 7 == 1 else 1 for day in range(-700, -350)} | {("new", -1): 10}
+    rows = [
+        {"campaign_id": campaign, "event_date": TODAY + timedelta(day), "spend_usd": Decimal(amount)}
+        for (campaign, day), amount in spend.items()
+    ]
+    result = forecast.forecast_spend(frame(spark, rows, schemas.ROLLUP), TODAY, days=2)
+    assert [row[-1] for row in tuples(result)] == pytest.approx([10, 30, 0, 0])
 
 
 def test_lifts_solve_their_equations(spark, any_tables):
@@ -173,8 +183,10 @@ def test_lookalikes_are_the_unreached_users_with_the_responders_traits(spark, as
     rows = [visit("impression", "other", f"{device}-{number}") for device in ("tv", "pc") for number in range(10)] * 2
     rows += [visit("click", "c", f"tv-{number}") for number in range(4)]
     rows += [visit("impression", "c", "tv-4"), visit("impression", "other", "tv-9")]
+    rows += [visit("impression", "other", "far-0") | {"geo_country": "elsewhere"}]
     found = tuples(lookalikes.lookalikes(facts(spark, rows), size), "campaign_id", "audience_rank", "user_id")
-    assert found == [("c", rank, f"tv-{number}") for rank, number in enumerate([9, 5, 6, 7, 8][:size], 1)]
+    expected = [*(f"tv-{number}" for number in (9, 5, 6, 7, 8)), *(f"pc-{number}" for number in range(10)), "far-0"]
+    assert found == [("c", rank, user) for rank, user in enumerate(expected[:size], 1)]
 
 
 def test_lookalikes_go_on_to_respond_far_more_often_than_other_unreached_users(spark, large_sample):
@@ -197,8 +209,13 @@ def test_automated_traffic_scores_high_and_chance_does_not(spark):
     rows += [fact("click", second, user_id="bot", publisher_domain="farm") for second in range(60)]
     rows += [fact("win", 9000, user_id=f"person {number}", publisher_domain="hidden") for number in range(60)]
     rows += [fact(kind, second, user_id="keen") for kind, second in (("impression", 0), ("click", 30))] * 2
-    alarms = invalid_traffic.traffic_scores(facts(spark, rows)).where("score > 0.5")
-    assert tuples(alarms, "entity_kind", "entity_id", "top_signal") == [
+    rows += [fact("click", second, user_id="", publisher_domain="faceless") for second in range(500)]
+    rows += [fact("conversion", user_id="buyer"), fact("video_start", user_id="", publisher_domain="cinema")]
+    scores = invalid_traffic.traffic_scores(facts(spark, rows))
+    named = {row[name] for row in rows for name in ("user_id", "publisher_domain")} - {""}
+    assert set(column(scores, "entity_id")) == named
+    assert tuples(scores.where("score > 0.5"), "entity_kind", "entity_id", "top_signal") == [
+        ("publisher", "faceless", "anonymous_clicks"),
         ("publisher", "farm", "orphan_clicks"),
         ("publisher", "hidden", "unshown_wins"),
         ("user", "bot", "orphan_clicks"),
