@@ -7,7 +7,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from types import NoneType, UnionType
-from typing import Any, Literal, get_args, get_origin
+from typing import Any, Literal, Union, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from adtally.schemas import DEFAULT_TOPIC
 from adtally.session import build_session
 from adtally.sources.commits import Load
 from adtally.sources.kafka import KafkaTopic
-from adtally.sources.topic import DEFAULT_PARTITIONS, RECORDS_PER_FILE, FolderTopic, Topic
+from adtally.sources.topic import DEFAULT_PARTITIONS, FolderTopic, RecordFiles, Source, Topic
 from adtally.sources.warehouse import ExistingWarehouse, Warehouse
 
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, Warehouse: str, ExistingWarehouse: str}
@@ -43,7 +43,12 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         result.write.parquet(options.output)
     elif isinstance(result, DataFrame):
         exact = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-        for (line,) in result.select(F.to_json(F.struct("*"), exact)).toLocalIterator():
+        lines = result.select(F.to_json(F.struct("*"), exact)).take(options.max_rows + 1)
+        if len(lines) > options.max_rows:
+            raise SystemExit(
+                f"the result has over {options.max_rows} rows: write it with --output, or raise --max-rows"
+            )
+        for (line,) in lines:
             print(line)
     elif result is not None:
         print(json.dumps(result._asdict() if isinstance(result, tuple) else result))
@@ -67,28 +72,31 @@ def _add_command(commands: Any, name: str, function: Callable[..., Any]) -> None
     parser.set_defaults(function=function)
     signature = inspect.signature(function)
     for parameter in signature.parameters.values():
-        if parameter.annotation is Topic:
-            _add_topic_options(parser)
+        if parameter.annotation in (Topic, Source):
+            _add_topic_options(parser, read_only=parameter.annotation is Source)
         elif parameter.annotation is not SparkSession:
             parser.add_argument(f"--{parameter.name.replace('_', '-')}", **_option_for(parameter))
     if signature.return_annotation is DataFrame:
         parser.add_argument("--output", help="write the result to this new Parquet folder instead of printing it")
+        parser.add_argument("--max-rows", type=int, default=10_000, help="refuse to print a longer result than this")
 
 
-def _add_topic_options(parser: argparse.ArgumentParser) -> None:
+def _add_topic_options(parser: argparse.ArgumentParser, read_only: bool) -> None:
     where = parser.add_mutually_exclusive_group(required=True)
     where.add_argument("--topic-dir", help="the folder that holds the topics")
     where.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
     parser.add_argument("--topic", default=DEFAULT_TOPIC)
     parser.add_argument("--partitions", type=int, default=DEFAULT_PARTITIONS, help="the topic's number of partitions")
-    parser.add_argument(
-        "--records-per-file", type=int, default=RECORDS_PER_FILE, help="a new folder topic's least --batch-limit"
-    )
+    parser.set_defaults(records=None, ledger_dir=None)
+    if read_only:
+        where.add_argument("--records", help="a Parquet file or folder of topic records")
+    else:
+        parser.add_argument("--ledger-dir", help="with --kafka, the folder that notes which loads have been sent")
 
 
 def _option_for(parameter: inspect.Parameter) -> dict[str, Any]:
     kind = parameter.annotation
-    if get_origin(kind) is UnionType:
+    if get_origin(kind) in (Union, UnionType):
         (kind,) = set(get_args(kind)) - {NoneType}
     if kind is bool:
         return {"action": "store_true"}
@@ -109,8 +117,14 @@ def _value(parameter: inspect.Parameter, options: argparse.Namespace, spark: Spa
         return spark
     if parameter.annotation in (Warehouse, ExistingWarehouse):
         return parameter.annotation(spark, options.warehouse)
-    if parameter.annotation is Topic and options.kafka:
-        return KafkaTopic(spark, options.kafka, options.topic, options.partitions)
-    if parameter.annotation is Topic:
-        return FolderTopic(spark, options.topic_dir, options.topic, options.partitions, options.records_per_file)
+    if parameter.annotation in (Topic, Source):
+        return _topic(options, spark)
     return getattr(options, parameter.name)
+
+
+def _topic(options: argparse.Namespace, spark: SparkSession) -> Source:
+    if options.kafka:
+        return KafkaTopic(spark, options.kafka, options.topic, options.partitions, options.ledger_dir)
+    if options.topic_dir:
+        return FolderTopic(spark, options.topic_dir, options.topic, options.partitions)
+    return RecordFiles(spark, options.records, options.topic)

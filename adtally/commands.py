@@ -3,31 +3,43 @@
 import signal
 import threading
 from datetime import UTC, date, datetime
+from pathlib import Path
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally import schemas
-from adtally.analytics.sketches import audience_table
-from adtally.jobs import compaction, end_to_end, fact_upkeep, gateway, landing, rollup_upkeep
+from adtally.analytics.pacing import budget_pacing
+from adtally.jobs import compaction, end_to_end, fact_upkeep, feeds, gateway, importing, landing, rollup_upkeep
+from adtally.jobs import redrive as redriving
 from adtally.operators import offsets, rollup, synthetic
 from adtally.operators.facts import to_facts
+from adtally.operators.repairs import REPAIRS
 from adtally.operators.wire import judge_records
 from adtally.sources.catalog import Database
 from adtally.sources.commits import Load
 from adtally.sources.dataset import read_parquet, read_request_files, use_all_cores
-from adtally.sources.jdbc import JdbcTable, configured_options
+from adtally.sources.jdbc import ExternalDatabase, JdbcTable
 from adtally.sources.table import Change, Table
-from adtally.sources.topic import Topic
+from adtally.sources.topic import Source, Topic
 from adtally.sources.warehouse import ExistingWarehouse, Warehouse
-from adtally.streaming import live_tables, workers
+from adtally.streaming import deduplication, live_tables, workers
 from adtally.streaming.evolution import EvolvingLanding
 from adtally.streaming.frequency import FrequencyCap
 from adtally.streaming.job import IDLE_WAIT, StreamJob
 from adtally.streaming.matching import ClickMatcher
 
 RequestFormat = Literal["parquet", "json"]
+LiveKind = Literal["report", "evolving-facts", "windows", "reach", "frequency-cap", "click-pairs"]
+
+_LIVE_FROM_RECORDS = {"report": live_tables.LiveReport, "evolving-facts": EvolvingLanding}
+_LIVE_TABLES = _LIVE_FROM_RECORDS | {
+    "windows": live_tables.sliding_totals,
+    "reach": live_tables.daily_reach,
+    "frequency-cap": FrequencyCap,
+    "click-pairs": ClickMatcher,
+}
 
 
 def run(
@@ -75,46 +87,58 @@ def land(
 
 
 def worker(
-    topic: Topic,
+    topic: Source,
     warehouse: Warehouse,
     progress: str | None = None,
-    batch_limit: int | None = None,
+    batch_limit: int = workers.BULK_BATCH_LIMIT,
     group: str = workers.DEFAULT_GROUP,
+    database: str | None = None,
+    url: str | None = None,
+    table: str | None = None,
     follow: bool = False,
     interval: str = IDLE_WAIT,
 ) -> dict[str, int]:
-    """Land what a consumer group has yet to read of a topic, or keep following the topic."""
-    return _run(workers.group_worker(topic, warehouse, group, progress, batch_limit), follow, interval)
+    """Land what a consumer group has yet to read of a topic, or keep following the topic.
+
+    Facts and rollup go to the warehouse, or to the catalog tables of --database, or to the external database at --url.
+    The warehouse always keeps the quarantine. A --batch-limit of 0 means 500.
+    """
+    if database and url:
+        raise ValueError("one worker fills one place: name a catalog database or an external one")
+    if not (database or url):
+        return _run(workers.group_worker(topic, warehouse, group, progress, batch_limit), follow, interval)
+    if database:
+        destination, place = _catalog(warehouse, database), f"catalog/{database}"
+    else:
+        destination, place = _external(warehouse.spark, url, table), "external"
+        destination.create()
+    progress = progress or warehouse.progress_dir(f"{place}/{group}/{topic.name}")
+    limit = batch_limit or workers.DEFAULT_BATCH_LIMIT
+    job = workers.forwarding_worker(topic.stream(), destination, warehouse.quarantine, progress, limit)
+    return _run(job, follow, interval) | {"table_total": destination.fact_count()}
 
 
 def live(
-    spark: SparkSession,
-    topic: Topic,
-    table: Literal["report", "windows", "reach", "frequency-cap", "click-pairs", "evolving-facts"],
-    path: str,
-    batch_limit: int | None = None,
-    follow: bool = False,
-    interval: str = IDLE_WAIT,
+    spark: SparkSession, topic: Source, table: LiveKind, path: str, follow: bool = False, interval: str = IDLE_WAIT
 ) -> dict[str, int]:
     """Keep one of the live tables current from a topic."""
-    records, progress = topic.stream(batch_limit), f"{path}/progress"
-    facts = to_facts(judge_records(records))
-    jobs = {
-        "report": lambda: live_tables.report_keeper(records, live_tables.report_table(spark, path), progress),
-        "windows": lambda: live_tables.window_keeper(facts, live_tables.window_table(spark, path), progress),
-        "reach": lambda: live_tables.reach_keeper(facts, audience_table(spark, path), progress),
-        "frequency-cap": lambda: FrequencyCap(spark, path).job(facts, progress),
-        "click-pairs": lambda: ClickMatcher(spark, path).job(facts, progress),
-        "evolving-facts": lambda: EvolvingLanding(spark, path).job(records, progress),
-    }
-    return _run(jobs[table](), follow, interval)
+    rows = topic.stream() if table in _LIVE_FROM_RECORDS else to_facts(judge_records(topic.stream()))
+    return _run(_LIVE_TABLES[table](spark, path).job(rows, f"{path}/progress"), follow, interval)
 
 
 def dedupe_stream(warehouse: Warehouse, events: str, follow: bool = False, interval: str = IDLE_WAIT) -> dict[str, int]:
     """Land the typed events that arrive in a folder of Parquet files, once per event id."""
     stream = warehouse.spark.readStream.schema(schemas.TYPED_EVENTS).parquet(events)
-    facts, progress = workers.unique_facts(warehouse), warehouse.progress_dir("dedupe")
-    return _run(workers.deduplicating_worker(stream, facts, warehouse, progress), follow, interval)
+    facts, progress = deduplication.unique_facts(warehouse), warehouse.progress_dir("dedupe")
+    return _run(deduplication.deduplicating_worker(stream, facts, warehouse, progress), follow, interval)
+
+
+def redrive(warehouse: ExistingWarehouse, repairs: list[str] | None = None) -> redriving.Redriven:
+    """Land the quarantined records that repairs make valid.
+
+    The repairs, all by default, are outer-spaces, type-case, utc-suffix, campaign-key and decimal-comma.
+    """
+    return redriving.redrive(warehouse, [REPAIRS[name] for name in repairs or REPAIRS])
 
 
 def report(
@@ -123,13 +147,35 @@ def report(
     date_from: date | None = None,
     date_to: date | None = None,
     source: Literal["rollup", "facts"] = "rollup",
+    database: str | None = None,
 ) -> DataFrame:
-    """The campaign report."""
+    """The campaign report, from the warehouse's own tables or from the catalog tables of --database."""
+    if database and source == "facts":
+        return rollup.report_from_facts(_catalog(warehouse, database).read("ad_events"), campaign, date_from, date_to)
+    if database:
+        return rollup.report_from_rollup(_catalog(warehouse, database).rollup(), campaign, date_from, date_to)
     if source == "facts":
         return rollup.report_from_facts(warehouse.facts.read_between(date_from, date_to), campaign)
     return rollup.report_from_rollup(warehouse.rollup.read_between(date_from, date_to), campaign)
 
 
+def report_external(
+    spark: SparkSession,
+    url: str,
+    campaign: str | None = None,
+    date_from: date | None = None,
+    date_to: date | None = None,
+) -> DataFrame:
+    """The campaign report from the rollup in an external database, which applies the filters."""
+    return _external(spark, url).report(campaign, date_from, date_to)
+
+
+def pacing(spark: SparkSession, warehouse: ExistingWarehouse, budgets: str, as_of: date) -> DataFrame:
+    """Set a Parquet table of budgets against the spend up to a day, and project when each runs out."""
+    planned = read_parquet(spark, budgets, schemas.CAMPAIGN_BUDGETS)
+    return budget_pacing(planned, warehouse.rollup.read_between(None, as_of), as_of)
+
+
 def scan(
     warehouse: ExistingWarehouse,
     campaign: str | None = None,
@@ -140,9 +186,9 @@ def scan(
     return rollup.matching(warehouse.facts.read_between(date_from, date_to), campaign)
 
 
-def show(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of any table that the jobs store, such as a quarantine or a live table."""
-    return Table.open(spark, path).read()
+def show(spark: SparkSession, path: str, table: LiveKind | None = None) -> DataFrame:
+    """The rows of any stored table, such as a quarantine, or with --table the current state of a live table."""
+    return (_LIVE_TABLES[table] if table else Table.open)(spark, path).read()
 
 
 def status(warehouse: ExistingWarehouse) -> dict[str, int]:
@@ -150,7 +196,7 @@ def status(warehouse: ExistingWarehouse) -> dict[str, int]:
     return {name: table.row_count() for name, table in warehouse.tables().items()}
 
 
-def backlog(topic: Topic, warehouse: Warehouse, group: str = workers.DEFAULT_GROUP) -> DataFrame:
+def backlog(topic: Source, warehouse: Warehouse, group: str = workers.DEFAULT_GROUP) -> DataFrame:
     """How many of a topic's records a consumer group has yet to read. An empty name means every group."""
     return offsets.backlog(topic.read(), warehouse.consumer_commits.read(), topic.name, group)
 
@@ -179,15 +225,23 @@ def migrate(
 
 
 def create_tables(
-    spark: SparkSession, database: str, location: str, facts: str | None = None, daily: str | None = None
+    warehouse: Warehouse,
+    database: str,
+    facts: str | None = None,
+    daily: str | None = None,
+    load: Load = Load("existing"),
 ) -> None:
     """Create the fact and rollup tables in the SQL catalog if absent, and optionally load them."""
-    catalog = Database(spark, database, location)
-    catalog.create()
+    catalog = _catalog(warehouse, database)
     if facts:
-        catalog.insert("ad_events", read_parquet(spark, facts, schemas.FACTS))
+        catalog.insert("ad_events", read_parquet(warehouse.spark, facts, schemas.FACTS), load)
     if daily:
-        catalog.insert("campaign_daily", read_parquet(spark, daily, schemas.DAILY_DELTAS))
+        catalog.insert("campaign_daily", read_parquet(warehouse.spark, daily, schemas.DAILY_DELTAS), load)
+
+
+def compact_catalog(warehouse: ExistingWarehouse, database: str) -> dict[str, int]:
+    """Compact the days of the catalog tables that have had rows since last time. Stop their worker first."""
+    return _catalog(warehouse, database).compact()
 
 
 def merge(spark: SparkSession, warehouse: Warehouse, events: str, load: Load) -> Change:
@@ -236,32 +290,58 @@ def expire(warehouse: ExistingWarehouse, cutoff: date) -> dict[str, int]:
     return {"rows_removed": fact_upkeep.expire(warehouse.facts, cutoff)}
 
 
+def erase(spark: SparkSession, warehouse: ExistingWarehouse, requests: str) -> fact_upkeep.Erasure:
+    """Blank the users that a Parquet table of erasure requests names in the facts, and list what is left to delete."""
+    return fact_upkeep.erase_users(read_parquet(spark, requests, schemas.ERASURE_REQUESTS), warehouse.facts)
+
+
 def unused(warehouse: ExistingWarehouse) -> list[str]:
     """List the folders that no table uses any more, which can be deleted while no job is running."""
     return [folder for table in warehouse.tables().values() for folder in table.unused_folders()]
 
 
 def export(
-    spark: SparkSession,
     warehouse: ExistingWarehouse,
     url: str,
-    table: str = "ad_events",
+    load: Load,
+    table: str | None = None,
     date_from: date | None = None,
     date_to: date | None = None,
 ) -> dict[str, int]:
     """Insert facts into a JDBC database. Credentials come from the spark.adtally.export.* settings."""
-    target = JdbcTable(url, table, configured_options(spark))
-    return {"rows_written": target.append(warehouse.facts.read_between(date_from, date_to))}
+    target = _external(warehouse.spark, url, table).facts
+    return {"rows_written": target.append(warehouse.facts.read_between(date_from, date_to), load)}
+
+
+def import_facts(warehouse: Warehouse, url: str, table: str | None = None) -> dict[str, str]:
+    """Bring the facts up to date with those of a JDBC database, fetching only the days that are new or have grown."""
+    found = importing.import_days(_external(warehouse.spark, url, table).facts, warehouse.facts)
+    return {str(day): status for day, status in found.items()}
+
+
+def deliver(warehouse: ExistingWarehouse, target: str, secret_file: str) -> feeds.Delivery:
+    """Write each advertiser its events as CSV files, with pseudonyms made from the secret in a local file."""
+    return feeds.deliver(warehouse.facts.read(), target, Path(secret_file).read_text(encoding="utf-8").strip())
 
 
 COMMANDS = (
-    *(run, ingest, ingest_stream, publish, synth, land, worker, live, dedupe_stream),
-    *(report, scan, show, status, backlog),
-    *(upsert, dedupe, merge, rebuild, compact_rollup, compact_files, compact_table, expire, unused),
-    *(migrate, create_tables, export),
+    *(run, ingest, ingest_stream, publish, synth, land, worker, live, dedupe_stream, redrive),
+    *(report, report_external, pacing, scan, show, status, backlog),
+    *(upsert, dedupe, merge, rebuild, compact_rollup, compact_files, compact_table, expire, erase, unused),
+    *(migrate, create_tables, compact_catalog, export, import_facts, deliver),
 )
 
 
+def _catalog(warehouse: Warehouse, name: str) -> Database:
+    database = Database(warehouse.spark, name, f"{warehouse.path}/catalog/{name}")
+    database.create()
+    return database
+
+
+def _external(spark: SparkSession, url: str, table: str | None = None) -> ExternalDatabase:
+    return ExternalDatabase(spark, JdbcTable.from_settings(spark, url=url, table=table))
+
+
 def _requests(spark: SparkSession, path: str, format: RequestFormat) -> DataFrame:
     if format == "json":
         return read_request_files(spark, path)

@@ -1,15 +1,40 @@
 """Rewriting the many small files that frequent appends leave in a table."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import suppress
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adtally.sources.commits import WriteConflict
 from adtally.sources.table import Change, Piece, Table
 
 # About 150 MB of facts in Parquet.
 ROWS_PER_FILE = 5_000_000
+# How many small writes a stream lets a table have, and from how many rows on a write is not small.
+SMALL_WRITES, LARGE_WRITE_ROWS = 16, 10 * ROWS_PER_FILE
+
+# Turns rows of a table into fewer rows that mean the same.
+Combine = Callable[[DataFrame], DataFrame]
+
+
+def merge_small_writes(table: Table, combine: Combine | None = None) -> None:
+    """Merge the smallest writes into one if there are too many, so that commits and reads stay small.
+
+    A write joins in only when those smaller than it outweigh it. So a row is rewritten a few times in all, however
+    long the stream runs, and never again once it is in a large write. If another job is rewriting them, it may.
+    """
+    small = sorted((rows, write) for write, rows in table.writes().items() if rows < LARGE_WRITE_ROWS)
+    if len(small) <= SMALL_WRITES:
+        return
+    smaller = accumulate((rows for rows, _ in small), initial=0)
+    outweighed = [place for place, ((rows, _), total) in enumerate(zip(small, smaller, strict=False)) if rows <= total]
+    chosen = {write for _, write in small[: max(outweighed, default=1) + 1]}
+    old = [piece for piece in table.pieces() if piece.write in chosen]
+    with suppress(WriteConflict):
+        table.replace(old, combine(table.read(old)) if combine else table.read(old))
 
 
 def file_counts(table: Table, pieces: Sequence[Piece] | None = None) -> DataFrame:

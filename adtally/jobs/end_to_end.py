@@ -11,7 +11,7 @@ from adtally.operators.rollup import total_rollup, with_kpis
 from adtally.sources.commits import Load
 from adtally.sources.topic import Topic
 from adtally.sources.warehouse import Warehouse
-from adtally.streaming.workers import group_worker
+from adtally.streaming.workers import BULK_BATCH_LIMIT, group_worker
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +31,7 @@ class Outcome(NamedTuple):
 def run(requests: DataFrame, topic: Topic, warehouse: Warehouse, load: Load) -> Outcome:
     """Take requests all the way to the report. Absent tables are created, and a rerun adds nothing."""
     ingest(requests, topic, warehouse, load)
-    group_worker(topic, warehouse).drain()
+    group_worker(topic, warehouse, max_records=BULK_BATCH_LIMIT).drain()
     (produced,) = warehouse.receipts.read().agg(F.sum("produced")).na.fill(0).first()
     read, landed = warehouse.load_metrics.read().agg(F.sum("records_read"), F.sum("written")).na.fill(0).first()
     log.info("so far %d events produced, %d landed and %d dropped", produced, landed, read - landed)

@@ -2,13 +2,16 @@
 
 import logging
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from adtally.jobs.landing import valid_facts
-from adtally.operators.rollup import daily_rollup, difference
+from adtally.operators.rollup import DAILY_KEY, collapse, daily_rollup, difference, has_totals
 from adtally.operators.skew import Lookup
 from adtally.operators.versions import has_id, latest_versions, repeated_ids
+from adtally.session import materialize
 from adtally.sources.commits import Load
 from adtally.sources.table import Change, Staged, Table, append_in_order
 from adtally.sources.warehouse import Warehouse
@@ -16,6 +19,13 @@ from adtally.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
+class Erasure(NamedTuple):
+    """How many facts lost their user, and the unused folders of earlier runs, which may still name that user."""
+
+    rows_changed: int
+    left_to_delete: list[str]
+
+
 def insert(rows: DataFrame, warehouse: Warehouse, load: Load | None = None) -> Change:
     """Append ready-made fact rows, and their totals to the rollup."""
     return append_in_order({warehouse.facts: rows, warehouse.rollup: daily_rollup(rows)}, load)[warehouse.facts]
@@ -57,39 +67,61 @@ def upsert_events(events: DataFrame, warehouse: Warehouse, load: Load, restate_r
     if warehouse.facts.has(load):
         return Change()
     with valid_facts(events, warehouse, load) as incoming:
-        staged = stage_upsert(incoming, warehouse.facts)
+        staged = _stage_upsert(incoming, warehouse.facts)
     if restate_rollup:
         _restate_rollup(staged, warehouse, load)
     return warehouse.facts.commit(staged, load)
 
 
-def stage_upsert(incoming: DataFrame, facts: Table) -> Staged:
-    """Prepare to leave one row in ``facts`` for each incoming id, whichever day its old versions are in.
+def expire(facts: Table, cutoff: date) -> int:
+    """Remove the days before ``cutoff`` without rewriting anything. Returns the number of rows removed.
 
-    If the table stores ``received_at``, its rows compete with the incoming ones, so loads can be
-    applied in any order. Otherwise the incoming version always wins.
+    Files that this run wrote are deleted at once; older ones are listed by ``unused_folders``.
     """
-    ids = Lookup(incoming.where(has_id()).select("event_id").distinct(), ["event_id"])
-    old = facts.pieces_with(ids)
-    stored = facts.read(old)
-    if "received_at" in stored.columns:
-        return facts.stage(latest_versions(stored.unionByName(incoming), "received_at", ids), replacing=old)
-    winners = latest_versions(incoming, "received_at")
-    return facts.stage(ids.join(stored, "left_anti").unionByName(winners, allowMissingColumns=True), replacing=old)
+    old = [piece for piece in facts.pieces() if piece.partition < str(cutoff)]
+    change = facts.remove(old)
+    facts.delete_own(old)
+    return change.removed
 
 
-def expire(facts: Table, cutoff: date) -> int:
-    """Remove the days before ``cutoff`` without rewriting anything. Returns the number of rows removed.
+def erase_users(requests: DataFrame, facts: Table) -> Erasure:
+    """Blank the ``user_id`` of every fact whose user a request names exactly. No row goes, so no total changes.
 
-    Files that this run wrote are deleted at once; older ones are listed by ``unused_folders``.
+    Only the pieces that hold such a user are rewritten. Superseded files that this run wrote are deleted at once.
+    The erasure is complete when the folders in ``left_to_delete``, which earlier runs wrote, are gone too.
     """
-    return facts.remove([piece for piece in facts.pieces() if piece.partition < str(cutoff)]).removed
+    named = requests.where(F.col("user_id") != "").select("user_id", F.lit(True).alias("erased"))
+    users = Lookup(named.distinct(), ["user_id"])
+    old = facts.pieces_with(users)
+    changed = users.join(facts.read(old).select("user_id"), "left_semi").count()
+    if old:
+        blanked = F.when(F.col("erased"), "").otherwise(F.col("user_id"))
+        facts.replace(old, users.join(facts.read(old), "left").withColumn("user_id", blanked))
+    facts.delete_own(facts.unused_pieces())
+    log.info("erased the user of %d facts", changed)
+    return Erasure(changed, list(map(facts.path_of, facts.unused_pieces())))
+
+
+def _stage_upsert(incoming: DataFrame, facts: Table) -> Staged:
+    """Prepare to leave one row in ``facts`` for each incoming id, whichever day its old versions are in."""
+    ids = Lookup(incoming.where(has_id()).select("event_id").distinct(), ["event_id"])
+    old = facts.pieces_with(ids)
+    kept, winners = ids.join(facts.read(old), "left_anti"), latest_versions(incoming, "received_at")
+    return facts.stage(kept.unionByName(winners, allowMissingColumns=True), replacing=old)
 
 
 def _restate_rollup(staged: Staged, warehouse: Warehouse, load: Load) -> None:
-    """Add to the rollup what a staged rewrite will do to the totals.
+    """Do to the rollup what a staged rewrite will do to the totals.
 
-    This goes before the rewrite's commit: afterwards a rerun would find nothing left to correct.
+    A key that loses its last fact goes, unless it has totals from elsewhere, such as expired facts.
+    This comes before the rewrite's commit: afterwards a rerun would find nothing left to correct.
     """
-    after, before = (daily_rollup(warehouse.facts.read(pieces)) for pieces in (staged.new, staged.old))
-    warehouse.rollup.append(difference(after, before), load)
+    facts, rollup, key = warehouse.facts, warehouse.rollup, list(DAILY_KEY)
+    after, before = (materialize(daily_rollup(facts.read(list(pieces)))) for pieces in (staged.new, staged.old))
+    left = before.join(after, key, "left_anti").select(*key)
+    untouched = facts.read([piece for piece in facts.pieces_beside(left) if piece not in staged.old])
+    without_facts = left.join(untouched.select(*key).distinct(), key, "left_anti")
+    emptied = Lookup(without_facts.withColumn("emptied", F.lit(True)), key)
+    old = rollup.pieces_with(emptied, among=rollup.pieces_beside(emptied.table))
+    totals = collapse(rollup.read(old).unionByName(difference(after, before)))
+    rollup.replace(old, emptied.join(totals, "left").where(F.isnull("emptied") | has_totals()), load)

@@ -67,7 +67,7 @@ def land_judged(
             facts = to_facts(slim, keep=added_columns)
             additions |= {warehouse.facts: facts, warehouse.rollup: daily_rollup(facts)}
         if landed.written < landed.records_read:
-            additions[warehouse.quarantine] = rejected(slim).withColumn("arrival_date", utc_date("appended_at"))
+            additions[warehouse.quarantine] = quarantined(slim)
         additions[warehouse.load_metrics] = _metrics_row(landed, warehouse, load)
         if offsets_of:
             additions[warehouse.consumer_commits] = offsets_of(slim)
@@ -76,6 +76,11 @@ def land_judged(
     return landed
 
 
+def quarantined(judged: DataFrame) -> DataFrame:
+    """The quarantine's rows for the rejected among judged records."""
+    return rejected(judged).withColumn("arrival_date", utc_date("appended_at"))
+
+
 @contextmanager
 def valid_facts(events: DataFrame, warehouse: Warehouse, load: Load | None = None) -> Iterator[DataFrame]:
     """Set the invalid typed events aside, and give the block the others as facts with ``received_at``."""

@@ -36,10 +36,12 @@ def merge_events(events: DataFrame, warehouse: Warehouse, load: Load) -> Change:
 
     Totals cannot tell a repeated load from a new one, so the load's name is required.
     """
-    if warehouse.rollup.has(load):
+    rollup = warehouse.rollup
+    if rollup.has(load):
         return Change()
     with valid_facts(events, warehouse, load) as facts:
-        return warehouse.rollup.merge(daily_rollup(facts), collapse, load)
+        old = rollup.pieces_beside(facts)
+        return rollup.replace(old, collapse(rollup.read(old).unionByName(daily_rollup(facts))), load)
 
 
 def rebuild(facts: DataFrame, rollup: Table, date_from: date, date_to: date) -> Change:

@@ -65,18 +65,18 @@ def _fold(
     return rows.withColumns({name: fold(name).over(frame) for name, (fold, _) in folds.items()})
 
 
-def numbered(
-    rows: DataFrame,
-    order: Sequence[str],
-    name: str,
-    within: str | None = None,
-    start: int | Mapping[int, int] = 0,
-) -> DataFrame:
-    """Sort rows across tasks and number them without gaps, from ``start``, in column ``name``.
+def numbered(rows: DataFrame, order: Sequence[str], name: str, start: int = 0) -> DataFrame:
+    """Sort rows across tasks and number them without gaps, from ``start``, in column ``name``."""
+    return numbered_within(rows, None, order, name, {0: start})[0]
+
+
+def numbered_within(
+    rows: DataFrame, within: str | None, order: Sequence[str], name: str, starts: Mapping[int, int]
+) -> tuple[DataFrame, dict[int, int]]:
+    """Number the rows of each value of ``within``, an integer column of few values such as a topic's partition.
 
-    With ``within``, an integer column of few values such as a topic's partition, each value has
-    its own sequence, and ``start`` may map values to their first numbers. Only one count per task
-    and value is collected, to tell each task where its numbers begin.
+    A value's numbers begin at its entry in ``starts``, or at 0. Also returns the starts for rows that are to follow.
+    Only one count per task and value is collected, to tell each task where its numbers begin.
     """
     sort_key = [within, *order] if within else list(order)
     group = F.col(within) if within else F.lit(0)
@@ -86,13 +86,13 @@ def numbered(
         .withColumns({"_group": group, name: F.monotonically_increasing_id()})
     )
     runs = ranges.groupBy("_range", "_group").agg(F.min(name), F.count("*")).collect()
-    following = defaultdict(int, start) if isinstance(start, Mapping) else defaultdict(lambda: start)
+    following = defaultdict(int, starts)
     shifts: list[dict[str, int]] = [{} for _ in range(max((run[0] for run in runs), default=0) + 1)]
     for task, value, first_id, size in sorted(runs):
         shifts[task][str(value)] = following[value] - first_id
         following[value] += size
     shift = F.get(json_literal(shifts, "array<map<string,long>>"), "_range")[F.col("_group").cast("string")]
-    return ranges.withColumn(name, F.col(name) + shift).drop("_range", "_group")
+    return ranges.withColumn(name, F.col(name) + shift).drop("_range", "_group"), dict(following)
 
 
 def top_per_group(

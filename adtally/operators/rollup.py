@@ -69,15 +69,19 @@ def collapse(rollup: DataFrame) -> DataFrame:
     return total_rollup(rollup, *DAILY_KEY)
 
 
+def has_totals() -> Column:
+    """Whether any of a row's counts, or its spend, is other than 0."""
+    return reduce(or_, (F.col(name) != 0 for name in MEASURES))
+
+
 def difference(after: DataFrame, before: DataFrame) -> DataFrame:
     """The rollup rows that, added to ``before``, give ``after``. Keys that need no change have none."""
     taken_back = before.withColumns({name: -F.col(name) for name in MEASURES}).withColumn("known", F.lit(True))
-    changed = reduce(or_, (F.col(name) != 0 for name in MEASURES))
     return (
         after.unionByName(taken_back, allowMissingColumns=True)
         .groupBy(*DAILY_KEY)
         .agg(*rollup_sums(), F.max("known").alias("known"))
-        .where(changed | F.isnull("known"))
+        .where(has_totals() | F.isnull("known"))
         .drop("known")
     )
 

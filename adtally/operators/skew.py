@@ -79,6 +79,25 @@ def salted_join(
     return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str], hot: Sequence[HotKeys]) -> DataFrame:
+    """An inner join in which a key may be hot on either side or on both; ``hot`` has the hot keys of each.
+
+    Each side of a key is split by its own size, and every two parts meet in a cell of a grid.
+    """
+    if not any(hot):
+        return left.join(right, list(keys))
+    sizes = [side.parts if side else F.lit(1) for side in hot]
+    parts = [F.when(F.least(*sizes) > 1, F.ceil(F.sqrt(size))).otherwise(size).cast("int") for size in sizes]
+
+    def in_cells(rows: DataFrame, side: int) -> DataFrame:
+        own = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), parts[side])
+        return rows.withColumn(f"_part{side}", own).withColumn(
+            f"_part{1 - side}", F.explode(F.sequence(F.lit(0), parts[1 - side] - 1))
+        )
+
+    return in_cells(left, 0).join(in_cells(right, 1), [*keys, "_part0", "_part1"]).drop("_part0", "_part1")
+
+
 class Lookup:
     """A table with few rows per key, computed once and measured, to be joined to larger ones.
 

@@ -7,9 +7,9 @@ from importlib.resources import files
 
 from pyspark.sql import DataFrame
 
-from adtally.plans import audiences, ingestion, predictions, quality, reporting, steps, streams, upkeep
+from adtally.plans import audiences, exchange, ingestion, predictions, quality, reporting, steps, streams, upkeep
 
-MODULES = (ingestion, upkeep, streams, reporting, audiences, quality, predictions, steps)
+MODULES = (ingestion, upkeep, streams, exchange, reporting, audiences, quality, predictions, steps)
 
 _SQL = files("adtally.plans") / "sql"
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.functions.times import parse_instant
-from adtally.jobs import end_to_end, gateway, landing
+from adtally.jobs import end_to_end, gateway, landing, redrive
 from adtally.operators import facts, intake, synthetic, wire
+from adtally.operators.repairs import REPAIRS
 from adtally.plans.scratch import new_topic, new_warehouse
 from adtally.schemas import DEFAULT_TOPIC, TYPED_EVENTS
 from adtally.sources.commits import Load
@@ -73,6 +74,17 @@ def drop_invalid(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC)
     return quarantine.read().select("partition_id", "record_offset", "payload", "reason")
 
 
+def redrive_quarantine(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Load a topic, redrive its quarantine twice with all repairs, and read back the quarantine and the facts."""
+    warehouse = _landed(spark, data_dir, topic)
+    for _ in range(2):
+        redrive.redrive(warehouse, list(REPAIRS.values()))
+    left = warehouse.quarantine.read().select(
+        F.lit("quarantine").alias("stored_in"), "partition_id", "record_offset", "payload", "reason"
+    )
+    return left.unionByName(warehouse.facts.read().withColumn("stored_in", F.lit("facts")), allowMissingColumns=True)
+
+
 def parse_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each typed event's instant and written day, and whether they were parsed, defaulted or unreadable."""
     status = (

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.analytics import breakdowns, pricing, report_requests, trends
+from adtally.analytics import breakdowns, pacing, pricing, report_requests, trends
 from adtally.operators import rollup
 from adtally.sources.dataset import Dataset
 
@@ -96,6 +96,12 @@ def spend_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.spend_anomalies(Dataset(spark, data_dir).rollup())
 
 
+def budget_pacing(spark: SparkSession, data_dir: str, as_of: date = date(2026, 3, 3)) -> DataFrame:
+    """Each budget against its campaign's spend so far, with its pace and the day on which it runs out."""
+    data = Dataset(spark, data_dir)
+    return pacing.budget_pacing(data.campaign_budgets(), data.rollup(), as_of)
+
+
 def auction_price_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact price percentiles and overcharges per publisher and placement."""
     return pricing.auction_prices(Dataset(spark, data_dir).facts())

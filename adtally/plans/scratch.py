@@ -1,8 +1,11 @@
 """Empty stores for a query to work in, inside the cluster's shared folder."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
-from adtally.schemas import DEFAULT_TOPIC
+from adtally.sources.catalog import Database
+from adtally.sources.jdbc import JdbcTable
 from adtally.sources.location import scratch_dir
 from adtally.sources.topic import FolderTopic
 from adtally.sources.warehouse import Warehouse
@@ -12,5 +15,14 @@ def new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_dir(spark))
 
 
-def new_topic(spark: SparkSession, name: str = DEFAULT_TOPIC, **layout: int) -> FolderTopic:
-    return FolderTopic(spark, scratch_dir(spark), name, **layout)
+def new_topic(spark: SparkSession) -> FolderTopic:
+    return FolderTopic(spark, scratch_dir(spark))
+
+
+def new_database(spark: SparkSession) -> Database:
+    return Database(spark, f"adtally_{uuid.uuid4().hex}", scratch_dir(spark))
+
+
+def external_table(spark: SparkSession) -> JdbcTable:
+    """The fact table that the session's settings name, or else that of a new embedded database."""
+    return JdbcTable.from_settings(spark) or JdbcTable.embedded(spark, scratch_dir(spark))

@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from adtally.functions.numbers import ratio, round_half_even
 from adtally.functions.times import parse_instant, utc_date
 from adtally.operators import facts, intake, rollup, wire
-from adtally.plans.scratch import new_topic, new_warehouse
+from adtally.plans.scratch import new_warehouse
 from adtally.schemas import AMOUNTS, DEFAULT_TOPIC, FLAG_OF_TYPE, OPTIONAL_TEXTS, TOPIC_RECORDS
 from adtally.sources.dataset import Dataset, use_all_cores
 from adtally.sources.location import scratch_dir
 from adtally.sources.table import Table
 from adtally.streaming import live_tables, workers
-from adtally.streaming.replay import Replay
 
 
 def ingest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,16 +40,15 @@ def encode_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_topic(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """What a new subscriber receives from a topic, starting at its earliest records."""
-    queue, received = new_topic(spark, topic), Table(spark, scratch_dir(spark), TOPIC_RECORDS, "partition_id")
-    queue.mirror(Dataset(spark, data_dir).topic_records(topic))
-    live_tables.table_appender(queue.stream(), received, scratch_dir(spark)).drain()
+    received = Table(spark, scratch_dir(spark), TOPIC_RECORDS, "partition_id")
+    live_tables.table_appender(Dataset(spark, data_dir).topic(topic).stream(), received, scratch_dir(spark)).drain()
     return received.read()
 
 
 def stream_land_batch(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """One step of the worker over a whole topic: how many records it read and wrote."""
-    replay, warehouse = Replay(Dataset(spark, data_dir).topic_records(topic), batches=1), new_warehouse(spark)
-    replay.through(workers.landing_worker(replay.stream, warehouse, scratch_dir(spark)))
+    warehouse = new_warehouse(spark)
+    workers.landing_worker(Dataset(spark, data_dir).topic(topic).stream(), warehouse, scratch_dir(spark)).drain()
     return warehouse.load_metrics.read().select("batch_no", "records_read", "written", "table_total")
 
 

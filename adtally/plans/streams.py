@@ -5,7 +5,6 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.analytics.sketches import audience_table
 from adtally.functions.numbers import money_sum
 from adtally.functions.times import parse_instant
 from adtally.jobs import rollup_upkeep
@@ -13,19 +12,20 @@ from adtally.operators.offsets import commits_of
 from adtally.operators.rollup import DAILY_KEY, collapse, in_dollars
 from adtally.operators.wire import decode
 from adtally.plans.scratch import new_topic, new_warehouse
-from adtally.schemas import DEFAULT_TOPIC, FACTS, FLAG_OF_TYPE, REJECT_REASONS
+from adtally.schemas import DEFAULT_TOPIC, FLAG_OF_TYPE, REJECT_REASONS
 from adtally.session import side_by_side
 from adtally.sources.dataset import Dataset
 from adtally.sources.location import scratch_dir
-from adtally.sources.topic import RECORDS_PER_FILE
 from adtally.sources.warehouse import Warehouse
-from adtally.streaming import live_tables, workers
+from adtally.streaming import deduplication, live_tables, workers
 from adtally.streaming.evolution import EvolvingLanding
 from adtally.streaming.frequency import FrequencyCap
 from adtally.streaming.job import StreamJob
 from adtally.streaming.matching import ClickMatcher
 from adtally.streaming.replay import Replay
 
+TENTH_OF_TOPIC = -1
+
 # The fact columns that totals are made from, and those that say who met which campaign when.
 _TOTALLED = ("campaign_id", "revenue_usd", *FLAG_OF_TYPE.values())
 _CONTACT = ("event_type", "campaign_id", "user_id", "event_date", "event_time")
@@ -100,13 +100,16 @@ def stream_batch_metrics(spark: SparkSession, data_dir: str, topic: str = DEFAUL
     )
 
 
-def stream_bounded_batches(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """Consume a topic a tenth at a time, and show which batch took each record."""
-    records = Dataset(spark, data_dir).topic_records(topic)
-    limit = max(math.ceil(records.count() / 10), workers.DEFAULT_BATCH_LIMIT)
-    queue = new_topic(spark, topic, records_per_file=min(limit, RECORDS_PER_FILE))
-    queue.mirror(records)
-    journal = workers.batch_journal(new_warehouse(spark))
+def stream_bounded_batches(
+    spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC, limit: int | None = TENTH_OF_TOPIC
+) -> DataFrame:
+    """Consume a topic ``limit`` records at a time, and show which batch took each record.
+
+    None or 0 means 500. By default it is a tenth of the topic, but at least 500.
+    """
+    queue, journal = Dataset(spark, data_dir).topic(topic), workers.batch_journal(new_warehouse(spark))
+    if limit == TENTH_OF_TOPIC:
+        limit = max(math.ceil(queue.read().count() / 10), workers.DEFAULT_BATCH_LIMIT)
     workers.bounded_reader(queue, journal, scratch_dir(spark), limit).drain()
     return journal.read()
 
@@ -115,15 +118,12 @@ def stream_from_commits(
     spark: SparkSession, data_dir: str, group: str = workers.DEFAULT_GROUP, topic: str = DEFAULT_TOPIC
 ) -> DataFrame:
     """Take over from a consumer group; per partition, where it began, what it landed and where it ended."""
-    data, queue, warehouse = Dataset(spark, data_dir), new_topic(spark, topic), new_warehouse(spark)
-    side_by_side(
-        spark,
-        lambda: queue.mirror(data.topic_records(topic)),
-        lambda: workers.inherit_commits(data.consumer_commits(), warehouse),
-    )
+    data, warehouse = Dataset(spark, data_dir), new_warehouse(spark)
+    queue = data.topic(topic)
+    workers.inherit_commits(data.consumer_commits(), warehouse)
     inherited = commits_of(warehouse.consumer_commits.read(), group, topic)
     starts = inherited.select("partition_id", F.col("next_offset").alias("start_offset"))
-    workers.group_worker(queue, warehouse, group).drain()
+    workers.group_worker(queue, warehouse, group, max_records=workers.BULK_BATCH_LIMIT).drain()
 
     ends = (
         commits_of(warehouse.consumer_commits.read(), group, topic)
@@ -145,14 +145,16 @@ def stream_from_commits(
 def stream_dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land a stream of typed events once per id, with a restart, and read the table back."""
     replay, warehouse = Replay(Dataset(spark, data_dir).typed_events()), new_warehouse(spark)
-    facts = workers.unique_facts(warehouse)
-    replay.through_restart(workers.deduplicating_worker(replay.stream, facts, warehouse, scratch_dir(spark)))
-    return facts.read().select(*FACTS.names)
+    facts = deduplication.unique_facts(warehouse)
+    replay.through_restart(deduplication.deduplicating_worker(replay.stream, facts, warehouse, scratch_dir(spark)))
+    return facts.read()
 
 
 def stream_schema_evolution(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """Land a topic while its senders add fields, and show which of them became columns."""
-    replay = Replay(Dataset(spark, data_dir).topic_records(topic).orderBy("appended_at", "record_offset"))
+    """Land a topic while its senders add fields, and show which values got a column and why the others did not."""
+    records, arrival = Dataset(spark, data_dir).topic_records(topic), F.unix_micros("appended_at")
+    thirds = records.agg(F.percentile_approx(arrival, [1 / 3, 2 / 3])).first()[0] or []
+    replay = Replay(records, sum(((arrival > third).cast("int") for third in thirds), F.lit(0)))
     landing = EvolvingLanding(spark, scratch_dir(spark))
     replay.through_restart(landing.job(replay.stream, scratch_dir(spark)))
     return landing.field_report()
@@ -162,7 +164,7 @@ def stream_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily rollup from a stream of facts, with a restart, and total it."""
     replay = Replay(Dataset(spark, data_dir).facts().select("event_date", *_TOTALLED))
     rollup = new_warehouse(spark).rollup
-    replay.through_restart(live_tables.rollup_keeper(replay.stream, rollup, scratch_dir(spark)))
+    replay.through_restart(live_tables.daily_totals(rollup).job(replay.stream, scratch_dir(spark)))
     return in_dollars(collapse(rollup.read()))
 
 
@@ -170,8 +172,7 @@ def stream_compact_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the rollup while rows keep arriving, after one abandoned attempt, and total it."""
     replay, rollup = Replay(Dataset(spark, data_dir).rollup()), new_warehouse(spark).rollup
     appender = live_tables.table_appender(replay.stream, rollup, scratch_dir(spark))
-    replay.release(2)
-    appender.drain()
+    replay.through(appender, 2)
     # Never committed, which is how a compaction that was killed leaves the table.
     rollup_upkeep.prepare_compaction(rollup)
     side_by_side(spark, lambda: rollup_upkeep.compact(rollup), lambda: replay.through(appender))
@@ -181,24 +182,24 @@ def stream_compact_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_campaign_report(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Keep the campaign report current from a topic, with a restart, and read it back."""
     replay = Replay(Dataset(spark, data_dir).topic_records(topic))
-    report = live_tables.report_table(spark, scratch_dir(spark))
-    replay.through_restart(live_tables.report_keeper(replay.stream, report, scratch_dir(spark)))
-    return report.read().drop("bucket")
+    report = live_tables.LiveReport(spark, scratch_dir(spark))
+    replay.through_restart(report.job(replay.stream, scratch_dir(spark)))
+    return report.read()
 
 
 def stream_sliding_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each campaign's totals over the last hour, every quarter of an hour, with a restart."""
     replay = Replay(Dataset(spark, data_dir).facts().select("event_time", *_TOTALLED))
-    windows = live_tables.window_table(spark, scratch_dir(spark))
-    replay.through_restart(live_tables.window_keeper(replay.stream, windows, scratch_dir(spark)))
+    windows = live_tables.sliding_totals(spark, scratch_dir(spark))
+    replay.through_restart(windows.job(replay.stream, scratch_dir(spark)))
     return in_dollars(windows.read().drop("window_date"))
 
 
 def stream_approx_daily_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep an estimate of each campaign's daily reach from a stream of facts, with a restart."""
     replay = Replay(Dataset(spark, data_dir).facts().select(*_CONTACT))
-    audiences = audience_table(spark, scratch_dir(spark))
-    replay.through_restart(live_tables.reach_keeper(replay.stream, audiences, scratch_dir(spark)))
+    audiences = live_tables.daily_reach(spark, scratch_dir(spark))
+    replay.through_restart(audiences.job(replay.stream, scratch_dir(spark)))
     return audiences.read().drop("audience")
 
 
@@ -207,7 +208,7 @@ def stream_frequency_cap(spark: SparkSession, data_dir: str, cap: int = 3) -> Da
     replay = Replay(Dataset(spark, data_dir).facts().select(*_CONTACT))
     watch = FrequencyCap(spark, scratch_dir(spark), cap)
     replay.through_restart(watch.job(replay.stream, scratch_dir(spark)))
-    return watch.alerts.read()
+    return watch.read()
 
 
 def stream_click_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,7 +217,7 @@ def stream_click_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay(Dataset(spark, data_dir).facts().select(*needed))
     matcher = ClickMatcher(spark, scratch_dir(spark))
     replay.through_restart(matcher.job(replay.stream, scratch_dir(spark)))
-    return matcher.pairs.read().drop("click_day")
+    return matcher.read()
 
 
 def _landing(spark: SparkSession, data_dir: str, topic: str, batches: int = 3) -> tuple[Replay, Warehouse, StreamJob]:

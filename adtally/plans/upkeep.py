@@ -1,6 +1,5 @@
-"""Creating, scanning, repairing and exporting the stored tables."""
+"""Creating, scanning and repairing the stored tables."""
 
-import uuid
 from datetime import date
 from functools import partial, reduce
 
@@ -11,14 +10,12 @@ from adtally.functions.numbers import money_sum
 from adtally.jobs import compaction, fact_upkeep, rollup_upkeep
 from adtally.operators.facts import flatten
 from adtally.operators.rollup import DAILY_KEY, collapse, daily_rollup, difference, in_dollars, matching, total_rollup
-from adtally.plans.scratch import new_warehouse
+from adtally.plans.scratch import new_database, new_warehouse
 from adtally.schemas import MEASURES
 from adtally.session import side_by_side
-from adtally.sources.catalog import TABLES, Database
+from adtally.sources.catalog import TABLES
 from adtally.sources.commits import Load
 from adtally.sources.dataset import Dataset, use_all_cores
-from adtally.sources.jdbc import JdbcTable
-from adtally.sources.location import scratch_dir
 
 _APPENDS = 4
 _TYPED_EVENTS = Load("typed-events")
@@ -26,13 +23,12 @@ _TYPED_EVENTS = Load("typed-events")
 
 def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create and load the catalog tables, create them again, and count what they hold per day."""
-    data = Dataset(spark, data_dir)
-    database = Database(spark, f"adtally_{uuid.uuid4().hex}", scratch_dir(spark))
+    data, database = Dataset(spark, data_dir), new_database(spark)
     database.create()
     side_by_side(
         spark,
-        lambda: database.insert("ad_events", data.facts()),
-        lambda: database.insert("campaign_daily", data.daily_deltas()),
+        lambda: database.insert("ad_events", data.facts(), Load("existing")),
+        lambda: database.insert("campaign_daily", data.daily_deltas(), Load("existing")),
     )
     database.create()
     stored = (database.read(table).select(F.lit(table).alias("table_name"), *DAILY_KEY) for table in TABLES)
@@ -153,8 +149,9 @@ def compact_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return in_dollars(contents).join(before, "event_date").join(after, "event_date")
 
 
-def export_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Insert the facts into the configured database, or else an embedded one, and read the table back."""
-    target = JdbcTable.from_settings(spark) or JdbcTable.embedded(spark, scratch_dir(spark))
-    target.append(Dataset(spark, data_dir).facts())
-    return target.read(spark)
+def erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the users who asked for erasure out of the stored facts, and read the table back."""
+    data, facts = Dataset(spark, data_dir), new_warehouse(spark).facts
+    facts.append(data.facts())
+    fact_upkeep.erase_users(data.erasure_requests(), facts)
+    return facts.read()

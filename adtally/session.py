@@ -21,6 +21,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Listing a few months of day folders takes less time than starting a job to do it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
+    # No day ever closes, so streaming state only grows. It belongs on disk, and a batch should save only its changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -79,7 +84,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     execution = stored._jdf.queryExecution()
     if execution.analyzed().stats().sizeInBytes() <= sys.maxsize:
         return stored
-    return DataFrame(spark._jsparkSession.internalCreateDataFrame(execution.toRdd(), stored._jdf.schema(), False), spark)
+    unsized = spark._jsparkSession.internalCreateDataFrame(execution.toRdd(), stored._jdf.schema(), False)
+    return DataFrame(unsized, spark)
 
 
 def measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:

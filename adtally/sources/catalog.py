@@ -1,8 +1,21 @@
-"""The fact and rollup tables in Spark's SQL catalog, for those who query them by name."""
+"""The fact and rollup tables in Spark's SQL catalog, for those who query them by name.
+
+They are ordinary Parquet tables with a partition per day. A load is written aside and its files are then moved in, so
+a repeat finishes an interrupted one instead of doubling it. Compaction writes a day into a new folder and points the
+partition at that, which readers see at once or not at all. The tables take one writer at a time.
+"""
+
+from collections.abc import Sequence
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally import schemas
+from adtally.operators.rollup import collapse, daily_rollup, in_dollars
+from adtally.session import side_by_side
+from adtally.sources.commits import Load
+from adtally.sources.location import Location, OwnFolder
 
 # Each table's columns and the order of its rows within a day.
 TABLES = {
@@ -12,32 +25,116 @@ TABLES = {
 
 
 class Database:
-    """A catalog database with the two day-partitioned tables."""
+    """A catalog database with the two tables. A day's files are in the last numbered folder below that of the day."""
 
     def __init__(self, spark: SparkSession, name: str, location: str):
         self.spark = spark
         self.name = "`{}`".format(name.replace("`", "``"))
-        self.location = location
+        self.location = Location(spark, location).qualified()
+        self._fact_count: int | None = None
 
     def create(self) -> None:
-        """Create whatever is absent. Whatever exists is left as it is, so this can run on every deploy."""
-        location = self.location.replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION '{location}'")
+        """Create whatever is absent, and tell a catalog that does not know them of the days that are stored.
+
+        Whatever exists is left as it is, so this can run on every deploy.
+        """
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION {_quoted(self.location)}")
         for table, (schema, _) in TABLES.items():
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.name}.{table} ({schema.toDDL()})"
-                " USING parquet PARTITIONED BY (event_date)"
+                f" USING parquet PARTITIONED BY (event_date) LOCATION {_quoted(self.location / table)}"
             )
-
-    def insert(self, table: str, rows: DataFrame) -> None:
-        """Append rows to one of the tables, unchanged."""
-        _, order = TABLES[table]
-        (
-            rows.select(*self.read(table).columns)
-            .hint("rebalance", "event_date")
-            .sortWithinPartitions("event_date", *order)
-            .write.insertInto(f"{self.name}.{table}")
-        )
+            self._register(table, (self.location / table).names())
 
     def read(self, table: str) -> DataFrame:
         return self.spark.table(f"{self.name}.{table}")
+
+    def rollup(self) -> DataFrame:
+        """The rollup's rows, with spend as an exact decimal."""
+        return self.read("campaign_daily").to(schemas.ROLLUP)
+
+    def store(self, facts: DataFrame, load: Load) -> int:
+        """Add facts and their daily totals, as far as they are not there under this load. Returns the facts added."""
+        before, self._fact_count = self.fact_count(), None
+        is_new, _ = side_by_side(
+            self.spark,
+            lambda: self.insert("ad_events", facts, load),
+            lambda: self.insert("campaign_daily", in_dollars(daily_rollup(facts)), load),
+        )
+        if is_new:
+            self._fact_count = before + facts.count()
+        return self.fact_count() - before
+
+    def fact_count(self) -> int:
+        """Counted once, and then kept up by :meth:`store`."""
+        if self._fact_count is None:
+            self._fact_count = self.read("ad_events").count()
+        return self._fact_count
+
+    def insert(self, table: str, rows: DataFrame, load: Load) -> bool:
+        """Append rows to one of the tables, unchanged and once per load. Returns whether the load was new."""
+        # The folder stays when its files have moved on, as the record of the load.
+        loaded = self.location / f"loads/{table}/{load.folder_name}"
+        is_new = not loaded.exists() and self._write(table, rows).claim(loaded)
+        days = loaded.names()
+        self._register(table, days)
+        for day in days:
+            folder = self._folder(table, day)
+            for file in (loaded / day).names():
+                (loaded / f"{day}/{file}").move_to(folder / file)
+        self.spark.catalog.refreshTable(f"{self.name}.{table}")
+        return is_new
+
+    def compact(self) -> dict[str, int]:
+        """Rewrite the days that have had rows since they were last compacted. Returns how many, per table.
+
+        Facts end up in few ordered files, and the rollup with one row per day and campaign. No total changes.
+        """
+        days = side_by_side(self.spark, *(partial(self._compact, table) for table in TABLES))
+        return dict(zip(TABLES, days, strict=True))
+
+    def _compact(self, table: str) -> int:
+        def is_compact(folder: Location) -> bool:
+            return (folder / "_files.json").exists() and (folder / "_files.json").read_json() == len(folder.names())
+
+        days = [day for day in (self.location / table).names() if not is_compact(self._folder(table, day))]
+        if not days:
+            return 0
+        rows = in_dollars(collapse(self.rollup())) if table == "campaign_daily" else self.read(table)
+        written = self._write(table, rows.where(f"event_date IN ({', '.join(map(_date_in, days))})"))
+        for day in written.names():
+            (written / f"{day}/_files.json").write_json(len((written / day).names()))
+            (written / day).move_to(self._folder(table, day, ahead=1))
+        self._register(table, days)
+        written.delete()
+        return len(days)
+
+    def _write(self, table: str, rows: DataFrame) -> OwnFolder:
+        schema, order = TABLES[table]
+        folder = (self.location / f"loads/{table}").new_child("writing-")
+        arranged = rows.select(*schema.names).to(schema).hint("rebalance", "event_date")
+        arranged.sortWithinPartitions("event_date", *order).write.parquet(folder.path, partitionBy="event_date")
+        return folder
+
+    def _folder(self, table: str, day: str, ahead: int = 0) -> Location:
+        parent = self.location / f"{table}/{day}"
+        return parent / f"{int(max(parent.names(), default=0)) + ahead:06d}"
+
+    def _register(self, table: str, days: Sequence[str]) -> None:
+        """Point the partitions of these days at their last folders."""
+        folders = {f"PARTITION (event_date = {_date_in(day)})": self._folder(table, day) for day in days}
+        if folders:
+            added = " ".join(f"{partition} LOCATION {_quoted(folder)}" for partition, folder in folders.items())
+            self.spark.sql(f"ALTER TABLE {self.name}.{table} ADD IF NOT EXISTS {added}")
+        for partition, folder in folders.items():
+            folder.make_folder()
+            if int(folder.name):
+                self.spark.sql(f"ALTER TABLE {self.name}.{table} {partition} SET LOCATION {_quoted(folder)}")
+
+
+def _date_in(day_folder: str) -> str:
+    return f"DATE '{date.fromisoformat(day_folder.removeprefix('event_date='))}'"
+
+
+def _quoted(folder: Location) -> str:
+    return "'{}'".format(folder.path.replace("\\", "\\\\").replace("'", "\\'"))

@@ -1,6 +1,7 @@
 """Numbered commit folders, which make a Spark write visible all at once and only once."""
 
 from typing import Any, NamedTuple
+from urllib.parse import quote
 
 from adtally.sources.location import Location, OwnFolder
 
@@ -17,6 +18,10 @@ class Load(NamedTuple):
     name: str
     batch_no: int = 0
 
+    @property
+    def folder_name(self) -> str:
+        return f"load-{quote(self.name, safe='')}-{self.batch_no}"
+
     def is_among(self, applied: dict[str, int]) -> bool:
         return applied.get(self.name, -1) >= self.batch_no
 
@@ -54,14 +59,18 @@ class Commits:
     def commit(self, staged: OwnFolder, version: int, state: dict[str, Any]) -> bool:
         """Publish ``staged`` as ``version``. False, and nothing published, if that version is taken."""
         (staged / _STATE_FILE).write_json(state)
-        won = staged.claim(self.folder / _folder_name(version))
+        won = staged.claim(self.folder_of(version))
         if not won:
             staged.delete()
         return won
 
-    def _state_file(self, version: int) -> Location:
-        return self.folder / f"{_folder_name(version)}/{_STATE_FILE}"
+    def advance(self, version: int, state: dict[str, Any], staged: OwnFolder | None = None) -> None:
+        """Commit for a writer that expects to be the only one."""
+        if not self.commit(staged or self.stage(), version, state):
+            raise WriteConflict(f"another job has written to {self.folder.path} meanwhile")
 
+    def folder_of(self, version: int) -> Location:
+        return self.folder / f"{version:012d}"
 
-def _folder_name(version: int) -> str:
-    return f"{version:012d}"
+    def _state_file(self, version: int) -> Location:
+        return self.folder_of(version) / _STATE_FILE

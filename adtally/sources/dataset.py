@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from adtally import schemas
 from adtally.session import configure
+from adtally.sources.topic import RecordFiles
 from adtally.sources.warehouse import fact_table, rollup_table
 
 
@@ -47,6 +48,10 @@ class Dataset:
         records = self._read("topic_records", schemas.TOPIC_RECORDS)
         return records.where(F.col("topic") == topic) if topic else records
 
+    def topic(self, name: str) -> RecordFiles:
+        """One topic's records, to be consumed where they lie."""
+        return RecordFiles(self.spark, f"{self.path}/topic_records.parquet", name)
+
     def consumer_commits(self) -> DataFrame:
         return self._read("consumer_commits", schemas.CONSUMER_COMMITS)
 
@@ -70,5 +75,11 @@ class Dataset:
     def report_requests(self) -> DataFrame:
         return self._read("report_requests", schemas.REPORT_REQUESTS)
 
+    def erasure_requests(self) -> DataFrame:
+        return self._read("erasure_requests", schemas.ERASURE_REQUESTS)
+
+    def campaign_budgets(self) -> DataFrame:
+        return self._read("campaign_budgets", schemas.CAMPAIGN_BUDGETS)
+
     def _read(self, table: str, schema: StructType) -> DataFrame:
         return read_parquet(self.spark, f"{self.path}/{table}.parquet", schema)

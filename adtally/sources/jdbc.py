@@ -1,103 +1,195 @@
-"""Fact rows in an external SQL database."""
+"""Facts and their daily rollup in an external SQL database."""
 
+import math
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
-from datetime import datetime, timedelta
-from itertools import pairwise
+from dataclasses import dataclass, field, replace
+from datetime import date, datetime, timedelta
+from itertools import accumulate, groupby, pairwise
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from adtally.schemas import FACTS
+from adtally.functions.json_values import json_literal
+from adtally.operators.projection import evaluated_once
+from adtally.operators.rollup import daily_rollup, matching, report_from_rollup
+from adtally.schemas import DATE, FACTS, INT, LONG, ROLLUP, TEXT, struct
 from adtally.session import is_local
+from adtally.sources.commits import Load
 
-# Settings that name the export database; any other under this prefix is passed on as a JDBC option.
+# Settings that name the external database; any other under this prefix is passed on as a JDBC option.
 EXPORT_SETTINGS = "spark.adtally.export."
 
-
-def configured_options(spark: SparkSession) -> dict[str, str]:
-    """The JDBC options among the session's settings, where credentials stay off the command line."""
-    settings = spark.conf.getAll
-    names = {key.removeprefix(EXPORT_SETTINGS) for key in settings if key.startswith(EXPORT_SETTINGS)}
-    return {name: settings[EXPORT_SETTINGS + name] for name in names - {"url", "table"}}
+# What has gone into a table: a row for each part of each day of each load.
+_LEDGER = struct(load_name=TEXT, batch_no=LONG, event_date=DATE, part=INT)
 
 
 @dataclass(frozen=True)
 class JdbcTable:
-    """A table and how to reach it. ``options`` are Spark's JDBC options, such as user and password."""
+    """A table with an ``event_date``, and how to reach it. ``options`` are Spark's JDBC options, such as password."""
 
     url: str
     table: str = "ad_events"
     options: dict[str, str] = field(default_factory=dict, repr=False)
-    batch_size: int = 10_000
     connections: int = 8
+    batch_size: int = 10_000
+    transaction_rows: int = 1_000_000
+    schema: StructType = field(default_factory=lambda: FACTS, repr=False)
 
     @classmethod
-    def from_settings(cls, spark: SparkSession) -> "JdbcTable | None":
-        """The table that the session's ``spark.adtally.export.*`` settings name, if they name one."""
-        url = spark.conf.get(f"{EXPORT_SETTINGS}url", None)
-        table = spark.conf.get(f"{EXPORT_SETTINGS}table", cls.table)
-        return cls(url, table, configured_options(spark)) if url else None
+    def from_settings(cls, spark: SparkSession, **given: str | None) -> "JdbcTable | None":
+        """The table that the ``spark.adtally.export.*`` settings name, if any. Values given here go before them."""
+        settings = spark.conf.getAll.items()
+        options = {
+            key.removeprefix(EXPORT_SETTINGS): value for key, value in settings if key.startswith(EXPORT_SETTINGS)
+        }
+        options |= {name: value for name, value in given.items() if value}
+        url, table = options.pop("url", None), options.pop("table", cls.table)
+        connections = int(options.pop("connections", cls.connections))
+        return cls(url, table, options, connections) if url else None
 
     @classmethod
     def embedded(cls, spark: SparkSession, folder: str) -> "JdbcTable":
         """A Derby database in a local folder. Only this process sees it, so it cannot serve a cluster."""
         if not is_local(spark):
-            raise RuntimeError(f"on a cluster, name the database to export to in {EXPORT_SETTINGS}url")
+            raise RuntimeError(f"on a cluster, name the external database in {EXPORT_SETTINGS}url")
         folder = folder.removeprefix("file:")
         spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
         return cls(f"jdbc:derby:{folder}/database;create=true")
 
-    def append(self, facts: DataFrame, attempts: int = 3) -> int:
-        """Insert all of the facts or none, creating the table if absent. Returns their number.
+    def beside(self, table: str, schema: StructType, compared_text: str) -> "JdbcTable":
+        """Another table of the same database, with a text column that the database must be able to compare."""
+        # Derby stores text of unbounded length as large objects, which it cannot compare.
+        declared = {"createTableColumnTypes": f"{compared_text} VARCHAR(32672)"} if "jdbc:derby:" in self.url else {}
+        return replace(self, table=table, schema=schema, options=self.options | declared)
+
+    def create(self, spark: SparkSession) -> None:
+        """Create the table if it is absent."""
+        self._insert(spark.range(0).select().to(self.schema), self.table)
 
-        Each task commits its own inserts, so one that is rerun after its executor was lost can
-        insert twice. The rows therefore go to a staging table, and move on in a single statement
-        only if their number is right.
+    def append(self, rows: DataFrame, load: Load | None = None) -> int:
+        """Insert rows a day at a time, creating the table if absent. Returns their number.
+
+        Each task commits its own inserts, so one that is rerun after its executor was lost can insert twice. The rows
+        therefore go to a staging table, a few days at a time, and move on only if their number is right. A day moves
+        in transactions of about ``transaction_rows`` rows. Each notes itself under ``load`` in a table beside this
+        one, so the same load of the same rows goes on where it was interrupted, and inserts nothing twice.
         """
-        facts = facts.select(*FACTS.names)
-        self._insert(facts.limit(0), self.table)
-        expected = facts.count()
-        if not expected:
-            return 0
-        for _ in range(attempts):
-            if self._append_staged(facts, expected):
-                return expected
-        raise RuntimeError(f"{attempts} attempts to stage rows for {self.table} all stored a wrong number")
+        spark = rows.sparkSession
+        rows = rows.select(*self.schema.names)
+        self.create(spark)
+        sizes = dict(sorted(rows.groupBy("event_date").count().collect()))
+        parts = {str(day): math.ceil(size / self.transaction_rows) for day, size in sizes.items()}
+        part_count = json_literal(parts, "map<string,int>")[F.col("event_date").cast("string")]
+        rows = rows.withColumn("part", F.pmod(F.hash(*self.schema.names), part_count))
+        moved = self._moved(spark, load) if load else set()
+        staging_rows = self.connections * self.transaction_rows
+        lot_of = {day: total // staging_rows for day, total in zip(sizes, accumulate(sizes.values()), strict=True)}
+        pending = [(day, part) for day in sizes for part in range(parts[str(day)]) if (day, part) not in moved]
+        written = 0
+        for _, (*lot,) in groupby(pending, lambda unit: lot_of[unit[0]]):
+            days = sorted({day for day, _ in lot})
+            with self._staged(rows.where(F.col("event_date").isin(days)), sum(map(sizes.get, days))) as staging:
+                written += self._move(spark, staging, lot, load)
+        return written
+
+    def day_counts(self, spark: SparkSession, days: Sequence[date] | None = None) -> dict[date, int]:
+        """The rows of the given days, or of all, as the database counts them."""
+        return {day: rows for day, _, _, rows in self._spans(spark, days)}
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The table's rows, fetched over several connections that each take a range of times.
+    def read(self, spark: SparkSession, days: Sequence[date] | None = None) -> DataFrame:
+        """The rows of the given days or of all, fetched over several connections that each take a range of times.
 
         The ranges follow the rows per day. Spark's own are equally long, so a single event from a
         wrong clock would leave all the others to one task.
         """
-        quote = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier
-        time, day = quote("event_time"), quote("event_date")
-        per_day = f"SELECT min({time}) AS lo, max({time}) AS hi, count(*) AS n FROM {self.table} GROUP BY {day}"
-        days = self._load(spark, f"({per_day}) per_day").toDF("first", "last", "rows")
-        spans = days.select(F.unix_seconds("first"), F.unix_seconds("last"), F.col("rows").cast("long")).collect()
-        cuts = [f"'{cut.isoformat(' ')}'" for cut in _even_cuts(spans, self.connections)]
-        if not cuts:
-            return self._load(spark, self.table)
-        between = [f"{time} >= {low} AND {time} < {high}" for low, high in pairwise(cuts)]
-        return self._load(spark, self.table, [f"{time} < {cuts[0]}", *between, f"{time} >= {cuts[-1]}"])
-
-    def _append_staged(self, facts: DataFrame, expected: int) -> bool:
-        staging = f"{self.table}_{uuid.uuid4().hex[:12]}"
-        self._insert(facts.limit(0), staging)
-        with self._statement(facts.sparkSession) as statement:
+        time, wanted = self._quoted(spark, self._time_column), self._on_days(spark, days)
+        moments = _even_cuts([span[1:] for span in self._spans(spark, days)], self.connections)
+        cuts = sorted({f"'{cut if self._time_column == 'event_time' else cut.date()}'" for cut in moments})
+        ranges = [
+            " AND ".join(filter(None, [wanted, low and f"{time} >= {low}", high and f"{time} < {high}"]))
+            for low, high in pairwise([None, *cuts, None])
+        ]
+        return self._load(spark, self.table, ranges)
+
+    @property
+    def _time_column(self) -> str:
+        return "event_time" if "event_time" in self.schema.names else "event_date"
+
+    @property
+    def _ledger(self) -> "JdbcTable":
+        return self.beside(f"{self.table}_loads", _LEDGER, "load_name")
+
+    def _spans(self, spark: SparkSession, days: Sequence[date] | None) -> list[tuple[date, int, int, int]]:
+        """Each day with its first and last second and its rows."""
+        time, day = self._quoted(spark, self._time_column), self._quoted(spark, "event_date")
+        per_day = (
+            f"SELECT {day}, min({time}) AS lo, max({time}) AS hi, count(*) AS n"
+            f" FROM {self.table} WHERE {self._on_days(spark, days)} GROUP BY {day}"
+        )
+        spans = self._load(spark, f"({per_day}) per_day").toDF("day", "first", "last", "rows")
+        ends = (
+            F.unix_seconds(end) if self._time_column == "event_time" else F.unix_date(end).cast("long") * 86_400
+            for end in ("first", "last")
+        )
+        return spans.select("day", *ends, F.col("rows").cast("long")).collect()
+
+    def _on_days(self, spark: SparkSession, days: Sequence[date] | None) -> str:
+        if not days:
+            return "1 = 1" if days is None else "1 = 0"
+        return "{} IN ({})".format(self._quoted(spark, "event_date"), ", ".join(f"'{day}'" for day in days))
+
+    def _moved(self, spark: SparkSession, load: Load) -> set[tuple[date, int]]:
+        self._ledger.create(spark)
+        noted = self._load(spark, self._ledger.table).where(F.col("batch_no") == load.batch_no)
+        own = noted.where(F.col("load_name") == load.name).collect()
+        return {(day, part) for name, _, day, part in own if name == load.name}
+
+    @contextmanager
+    def _staged(self, rows: DataFrame, expected: int, attempts: int = 3) -> Iterator[str]:
+        """A new table that holds exactly these rows, for the length of a block."""
+        spark = rows.sparkSession
+        for _ in range(attempts):
+            suffix = uuid.uuid4().hex[:12]
+            staging = f"{self.table}_{suffix}"
+            self._insert(rows.limit(0), staging)
+            with self._connection(spark) as connection:
+                statement = connection.createStatement()
+                try:
+                    self._insert(rows.repartition(self.connections), staging)
+                    staged = statement.executeQuery(f"SELECT count(*) FROM {staging}")
+                    if staged.next() and staged.getLong(1) == expected:
+                        key = ", ".join(self._quoted(spark, name) for name in ("event_date", "part"))
+                        statement.execute(f"CREATE INDEX parts_{suffix} ON {staging} ({key})")
+                        yield staging
+                        return
+                finally:
+                    statement.execute(f"DROP TABLE {staging}")
+        raise RuntimeError(f"{attempts} attempts to stage rows for {self.table} all stored a wrong number")
+
+    def _move(self, spark: SparkSession, staging: str, parts: Sequence[tuple[date, int]], load: Load | None) -> int:
+        columns = ", ".join(self._quoted(spark, name) for name in self.schema.names)
+        chosen = " AND ".join(f"{self._quoted(spark, name)} = ?" for name in ("event_date", "part"))
+        with self._connection(spark) as connection:
+            connection.setAutoCommit(False)
+            move = connection.prepareStatement(
+                f"INSERT INTO {self.table} ({columns}) SELECT {columns} FROM {staging} WHERE {chosen}"
+            )
+            note = load and connection.prepareStatement(f"INSERT INTO {self._ledger.table} VALUES (?, ?, ?, ?)")
+            written = 0
             try:
-                self._insert(facts.repartition(self.connections), staging)
-                staged = statement.executeQuery(f"SELECT count(*) FROM {staging}")
-                complete = staged.next() and staged.getLong(1) == expected
-                if complete:
-                    statement.execute(f"INSERT INTO {self.table} SELECT * FROM {staging}")
-                return complete
+                for day, part in parts:
+                    sql_day = spark._jvm.java.sql.Date.valueOf(str(day))
+                    written += _execute(move, sql_day, part)
+                    if load:
+                        _execute(note, *load, sql_day, part)
+                    connection.commit()
             finally:
-                statement.execute(f"DROP TABLE {staging}")
+                connection.rollback()
+        return written
 
     def _insert(self, rows: DataFrame, table: str) -> None:
         rows.write.jdbc(self.url, table, "append", self.options | {"batchsize": str(self.batch_size)})
@@ -106,18 +198,68 @@ class JdbcTable:
         options = self.options | {"fetchsize": str(self.batch_size)}
         return spark.read.jdbc(self.url, table, predicates=ranges, properties=options)
 
+    def _quoted(self, spark: SparkSession, column: str) -> str:
+        return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(column)
+
     @contextmanager
-    def _statement(self, spark: SparkSession) -> Iterator[Any]:
+    def _connection(self, spark: SparkSession) -> Iterator[Any]:
         properties = spark._jvm.java.util.Properties()
         for key, value in self.options.items():
             properties.setProperty(key, value)
         connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
         try:
-            yield connection.createStatement()
+            yield connection
         finally:
             connection.close()
 
 
+class ExternalDatabase:
+    """A fact table, and the daily rollup beside it."""
+
+    def __init__(self, spark: SparkSession, facts: JdbcTable, rollup_table: str = "campaign_daily"):
+        self.spark = spark
+        self.facts = facts
+        self.rollup = facts.beside(rollup_table, ROLLUP, "campaign_id")
+        self._fact_count: int | None = None
+
+    def create(self) -> None:
+        self.facts.create(self.spark)
+        self.rollup.create(self.spark)
+
+    def store(self, facts: DataFrame, load: Load) -> int:
+        """Add facts and their daily totals, as far as they are not there under this load. Returns the facts added."""
+        before, self._fact_count = self.fact_count(), None
+        written = self.facts.append(facts, load)
+        self.rollup.append(daily_rollup(facts), load)
+        self._fact_count = before + written
+        return written
+
+    def fact_count(self) -> int:
+        """Counted once, and then kept up by :meth:`store`."""
+        if self._fact_count is None:
+            self._fact_count = sum(self.facts.day_counts(self.spark).values())
+        return self._fact_count
+
+    def matching_rollup(self, campaign: str | None, date_from: date | None, date_to: date | None) -> DataFrame:
+        """The rollup rows that the database finds for these filters.
+
+        Its idea of equal texts may ignore case or trailing spaces, so Spark compares the campaign once more.
+        """
+        return matching(evaluated_once(matching(self.rollup.read(self.spark), campaign, date_from, date_to)), campaign)
+
+    def report(
+        self, campaign: str | None = None, date_from: date | None = None, date_to: date | None = None
+    ) -> DataFrame:
+        """The campaign report from the rollup. It only reads."""
+        return report_from_rollup(self.matching_rollup(campaign, date_from, date_to).to(ROLLUP))
+
+
+def _execute(statement: Any, *values: Any) -> int:
+    for position, value in enumerate(values, 1):
+        statement.setObject(position, value)
+    return statement.executeUpdate()
+
+
 def _even_cuts(spans: Sequence[tuple[int, int, int]], parts: int) -> list[datetime]:
     """The times that cut spans of ``(first second, last second, rows)`` into parts of about equal size."""
     total = sum(rows for _, _, rows in spans)

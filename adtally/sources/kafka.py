@@ -2,63 +2,81 @@
 
 import json
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.schemas import DEFAULT_TOPIC, RECORD_HEADERS
-from adtally.sources.commits import Load
-from adtally.sources.topic import DEFAULT_PARTITIONS
+from adtally.session import cached
+from adtally.sources.commits import Commits, Load
+from adtally.sources.location import Location
+from adtally.sources.slices import ordered_slices
+from adtally.sources.topic import DEFAULT_PARTITIONS, RECORDS
 
 # How Kafka spells "the earliest record" among starting offsets.
 _EARLIEST = -2
 
 
+@dataclass
 class KafkaTopic:
     """A topic on a Kafka cluster. Needs the ``spark-sql-kafka`` connector on the class path.
 
-    Spark's Kafka sink delivers at least once, so a retried task can publish an event twice. The
-    copies share an event id, by which deduplication removes them.
+    ``ledger_dir`` is where a publisher notes how much of each load it has sent. A stream fetches, and a publisher
+    sends, ``slice_records`` records at a time. Spark's Kafka sink delivers at least once, so a slice that fails
+    halfway can publish an event twice. The copies share an event id, by which deduplication removes them.
     """
 
-    def __init__(
-        self, spark: SparkSession, servers: str, name: str = DEFAULT_TOPIC, partitions: int = DEFAULT_PARTITIONS
-    ):
-        self.spark = spark
-        self.servers = servers
-        self.name = name
-        self.partitions = partitions
+    spark: SparkSession
+    servers: str
+    name: str = DEFAULT_TOPIC
+    partitions: int = DEFAULT_PARTITIONS
+    ledger_dir: str | None = None
+    slice_records: int = 5_000_000
 
     def publish(self, records: DataFrame, order: Sequence[str], load: Load | None = None) -> int:
-        """Send each task's records in ``order``, which keeps the order within every request.
+        """Send what has not been sent of a load, each key's records in ``order``. Returns their number.
 
-        An order across tasks would have to send a whole campaign through one producer.
+        Slices of that order go out one after another, and within a slice a key goes through one producer.
+        So the order holds, and no task gets more than a slice of a hot campaign.
         """
-        sent = Observation()
-        messages = to_kafka_messages(records.sortWithinPartitions(*order))
-        options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, "kafka.acks": "all"}
-        messages.observe(sent, F.count("*").alias("records")).write.save(format="kafka", **options)
-        return sent.get["records"]
+        if load and not self.ledger_dir:
+            raise ValueError("publishing a named load to Kafka takes a folder for the ledger of what was sent")
+        folder = load and Location(self.spark, f"{self.ledger_dir}/{self.name}/{load.folder_name}")
+        ledger = load and Commits(folder)
+        version, noted = ledger.latest() if ledger else (0, {})
+        if noted.get("complete"):
+            return 0
+        with cached(records.select(*(name for name in records.columns if name in (*RECORDS.names, *order)))) as needed:
+            total, sent = needed.count(), noted.get("sent", 0)
+            starts = range(sent, total, self.slice_records)
+            for number, some in enumerate(ordered_slices(needed, [*order, "payload"], starts), 1):
+                self._send(to_kafka_messages(some.repartition("record_key").sortWithinPartitions(*order)))
+                if ledger:
+                    progress = {"sent": sent + number * self.slice_records, "complete": number == len(starts)}
+                    ledger.advance(version + number, progress)
+        return total - sent
 
     def read(self) -> DataFrame:
         return from_kafka_messages(self.spark.read.load(format="kafka", **self.read_options()))
 
-    def stream(self, max_records: int | None = None, start: Mapping[int, int] | None = None) -> DataFrame:
-        options = self.read_options(max_records, start)
-        return from_kafka_messages(self.spark.readStream.load(format="kafka", **options))
+    def stream(self, start: Mapping[int, int] | None = None) -> DataFrame:
+        return from_kafka_messages(self.spark.readStream.load(format="kafka", **self.read_options(start)))
 
-    def read_options(
-        self, max_records: int | None = None, start: Mapping[int, int] | None = None
-    ) -> dict[str, str]:
+    def read_options(self, start: Mapping[int, int] | None = None) -> dict[str, str]:
         """The connector's options. It wants a starting offset for every partition or for none."""
         offsets = dict.fromkeys(range(self.partitions), _EARLIEST) | dict(start or {})
-        options = {
+        return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "includeHeaders": "true",
             "startingOffsets": json.dumps({self.name: offsets}) if start else "earliest",
+            "maxOffsetsPerTrigger": str(self.slice_records),
         }
-        return options | ({"maxOffsetsPerTrigger": str(max_records)} if max_records else {})
+
+    def _send(self, messages: DataFrame) -> None:
+        options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, "kafka.acks": "all"}
+        messages.write.save(format="kafka", **options)
 
 
 def to_kafka_messages(records: DataFrame) -> DataFrame:

@@ -1,8 +1,6 @@
 """Paths on any file system that Spark can reach."""
 
 import json
-import re
-import time
 import uuid
 from typing import Any
 
@@ -10,6 +8,9 @@ from pyspark.sql import SparkSession
 
 from adtally.session import shared_dir
 
+# Hadoop's schemes for the object stores that rename a folder by copying its files one by one.
+_WITHOUT_ATOMIC_RENAME = ("cos", "cosn", "gs", "oss", "s3", "s3a", "s3n", "swift", "wasb", "wasbs")
+
 
 class Location:
     """A file or folder, handled through Hadoop so that local and cluster paths work alike."""
@@ -27,6 +28,14 @@ class Location:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    @property
+    def scheme(self) -> str:
+        return self._system.getUri().getScheme()
+
+    def qualified(self) -> "Location":
+        """The same place by its full name, which means the same to any process."""
+        return Location(self.spark, self._system.makeQualified(self._path).toString())
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -40,14 +49,6 @@ class Location:
         names = (status.getPath().getName() for status in self._system.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def part_files(self) -> list["Location"]:
-        """The files that one Spark write put into this folder, in the order of their rows."""
-
-        def task_and_number(name: str) -> list[int]:
-            return [int(digits) for digits in re.fullmatch(r"part-(\d+)-.*-c(\d+)\..*", name).groups()]
-
-        return [self / name for name in sorted(self.names(), key=task_and_number)]
-
     def read_json(self) -> Any:
         stream = self._system.open(self._path)
         try:
@@ -66,15 +67,14 @@ class Location:
         finally:
             stream.close()
 
-    def set_modified(self, epoch_millis: int) -> None:
-        self._system.setTimes(self._path, epoch_millis, -1)
-
     def move_to(self, target: "Location") -> None:
         if not self._system.rename(self._path, target._path):
             raise OSError(f"cannot rename {self.path} to {target.path}")
 
     def claim(self, target: "Location") -> bool:
         """Rename this folder to ``target`` unless that exists; of two folders racing for it, one wins."""
+        if self.scheme in _WITHOUT_ATOMIC_RENAME:
+            raise OSError(f"cannot commit to {target.path}: {self.scheme} does not rename folders atomically")
         if target.exists():
             return False
         self.move_to(target)
@@ -100,17 +100,6 @@ class OwnFolder(Location):
         self._system.deleteOnExit(self._path)
 
 
-def line_up(files: list[Location], not_before: int = 0) -> int:
-    """Make a file stream, which goes by modification time, take files in this order.
-
-    Returns the time, in epoch milliseconds, from which files that are to follow them must start.
-    """
-    first = max(time.time_ns() // 1_000_000, not_before)
-    for position, file in enumerate(files):
-        file.set_modified(first + position)
-    return first + len(files)
-
-
 def scratch_dir(spark: SparkSession) -> str:
     """Make a fresh folder inside the cluster's shared one. It lasts as long as the application."""
     folder = Location(spark, shared_dir(spark)).new_child("adtally-")

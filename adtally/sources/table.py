@@ -2,13 +2,14 @@
 
 Spark's ``append`` doubles rows when a job is retried, and its ``overwrite`` deletes the old files
 before the new ones are in place. So every write goes to a folder of its own, and counts only once
-a commit lists it::
+a commit lists it. A commit has one entry per write, with the partitions that have left it since::
 
     data/write=<id>/event_date=2026-03-01/part-*.parquet
     _commits/000000000007/_state.json
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from copy import deepcopy
 from datetime import date
 from functools import partial
 from typing import Any, NamedTuple
@@ -19,11 +20,11 @@ from pyspark.sql.types import StructField, StructType
 
 from adtally.operators.skew import Lookup
 from adtally.schemas import TEXT, struct
-from adtally.session import cached, side_by_side
+from adtally.session import side_by_side
 from adtally.sources.commits import Commits, Load, WriteConflict
 from adtally.sources.location import Location, OwnFolder
 
-_EMPTY_STATE = {"pieces": [], "rows": 0, "loads": {}, "added_columns": []}
+_EMPTY_STATE = {"writes": {}, "loads": {}, "added_columns": []}
 # Enough that two days rarely hash to the same task. Spark merges and splits them by size afterwards.
 _REBALANCE_SLOTS = 200
 
@@ -43,11 +44,11 @@ class Change(NamedTuple):
 
 
 class Staged(NamedTuple):
-    """A change that is ready to commit: the pieces to retire and those that take their place."""
+    """A change that is ready to commit: the pieces to retire, with their rows, and those that take their place."""
 
-    old: Sequence[Piece] = ()
+    old: Mapping[Piece, int] = {}
     new: Sequence[Piece] = ()
-    change: Change = Change()
+    added: int = 0
 
 
 class Table:
@@ -89,7 +90,11 @@ class Table:
 
     def row_count(self) -> int:
         """The table's size, without reading it."""
-        return self._state()["rows"]
+        return sum(self.writes().values())
+
+    def writes(self) -> dict[str, int]:
+        """The writes that make up the table now, with their rows."""
+        return {write: entry["rows"] for write, entry in self._state()["writes"].items()}
 
     def has(self, load: Load | None) -> bool:
         """Whether ``load`` has been committed already."""
@@ -97,7 +102,8 @@ class Table:
 
     def pieces(self) -> list[Piece]:
         """Everything that makes up the table now."""
-        return [Piece(*piece) for piece in self._state()["pieces"]]
+        writes = self._state()["writes"]
+        return [piece for write, entry in writes.items() for piece in self._pieces_of(write, entry["retired"])]
 
     def pieces_between(self, date_from: date | None, date_to: date | None) -> list[Piece]:
         """The pieces of an inclusive range of days; a missing bound is open."""
@@ -114,17 +120,17 @@ class Table:
 
     def pieces_with(self, wanted: Lookup, among: Sequence[Piece] | None = None) -> list[Piece]:
         """The pieces, out of all or those given, that hold any of the wanted keys. Only the keys are read."""
-        among = self.pieces() if among is None else among
-        if not among:
-            return []
-        place = ("write", self.partition_by)
-        keys = self._scan(among, struct(self.schema, write=TEXT)).select(*place, *wanted.keys)
-        found = wanted.join(keys, "left_semi").select(*place).distinct().collect()
-        return sorted(Piece(write, str(partition)) for write, partition in found)
+        return sorted(self._count(self.pieces() if among is None else among, wanted))
 
     def read(self, pieces: Sequence[Piece] | None = None) -> DataFrame:
         """The rows of the given pieces, or of the whole table. Later commits do not change the result."""
-        return self._scan(self.pieces() if pieces is None else pieces, self.schema)
+        if pieces is not None:
+            return self._scan(list(map(self.path_of, pieces)), self.schema)
+        paths = []
+        for write, entry in self._state()["writes"].items():
+            left = entry["retired"] and self._pieces_of(write, entry["retired"])
+            paths += map(self.path_of, left) if left else [f"{self._data.path}/write={write}"]
+        return self._scan(paths, self.schema)
 
     def read_between(self, date_from: date | None, date_to: date | None) -> DataFrame:
         """The rows of an inclusive range of days. The other days are not even listed."""
@@ -140,25 +146,15 @@ class Table:
             return Change()
         return self.commit(self.stage(rows, replacing=old), load)
 
-    def merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], load: Load | None = None
-    ) -> Change:
-        """Rewrite the partitions that ``rows`` fall into as ``combine`` of their old and new rows."""
-        return self._rewrite(rows, lambda stored, new: combine(stored.unionByName(new)), load)
-
-    def upsert(self, rows: DataFrame, key: Sequence[str], load: Load | None = None) -> Change:
-        """Insert rows or replace those with the same unique key, which must decide the partition."""
-        return self._rewrite(
-            rows, lambda stored, new: stored.join(new, list(key), "left_anti").unionByName(new), load
-        )
-
     def remove(self, old: Sequence[Piece]) -> Change:
-        """Take pieces out of the table. Only those that this very object wrote have their files deleted."""
-        change = self.commit(Staged(old, change=Change(removed=self._count(old))))
-        for piece in old:
+        """Take pieces out of the table."""
+        return self.commit(Staged(self._count(old)))
+
+    def delete_own(self, unused: Sequence[Piece]) -> None:
+        """Delete the files of those unused pieces that this very object wrote."""
+        for piece in unused:
             if piece.write in self._own_writes:
                 self._own_writes[piece.write].delete(f"{self.partition_by}={piece.partition}")
-        return change
 
     def stage(self, rows: DataFrame, replacing: Sequence[Piece] = (), rebalance: bool = True) -> Staged:
         """Write rows where no reader sees them yet.
@@ -171,60 +167,67 @@ class Table:
         rows = rows.to(self.schema)
         if rebalance:
             rows = rows.hint("rebalance", _REBALANCE_SLOTS, self.partition_by)
-        (pieces, added), removed = side_by_side(self.spark, lambda: self._write(rows), lambda: self._count(replacing))
-        return Staged(replacing, pieces, Change(added, removed))
+        old, (new, added) = side_by_side(self.spark, lambda: self._count(replacing), lambda: self._write(rows))
+        return Staged(old, new, added)
 
     def commit(self, staged: Staged, load: Load | None = None) -> Change:
         """Make a staged change visible, in one step."""
-        old, new, change = staged
-        if not (old or new):
-            return Change()
+        old, new, added = staged
 
-        def swap(state: dict[str, Any]) -> dict[str, Any] | None:
+        def swap(state: dict[str, Any]) -> bool:
             if load and load.is_among(state["loads"]):
-                return None
-            current = {Piece(*piece) for piece in state["pieces"]}
-            if not current.issuperset(old):
-                raise WriteConflict(f"another job has rewritten the same part of {self._data.path}")
-            return {
-                "pieces": sorted(current.difference(old).union(new)),
-                "rows": state["rows"] + change.added - change.removed,
-                "loads": state["loads"] | ({load.name: load.batch_no} if load else {}),
-            }
-
-        return change if self._update(swap) else Change()
+                return False
+            writes = state["writes"] | {piece.write: {"rows": added, "retired": []} for piece in new}
+            for (write, partition), rows in old.items():
+                if write not in writes or partition in writes[write]["retired"]:
+                    raise WriteConflict(f"another job has rewritten the same part of {self._data.path}")
+                writes[write]["rows"] -= rows
+                writes[write]["retired"].append(partition)
+            state["writes"] = {write: entry for write, entry in writes.items() if entry["rows"]}
+            state["loads"].update([load] if load else [])
+            return True
+
+        return Change(added, sum(old.values())) if (old or new) and self._update(swap) else Change()
 
     def widen(self, columns: Sequence[StructField]) -> None:
-        """Add columns without rewriting anything; rows stored earlier have nulls in them."""
-        additions = [column.jsonValue() for column in columns]
-        self._update(lambda state: {"added_columns": state["added_columns"] + additions})
+        """Add columns, kept in the order of their names, without rewriting anything. Earlier rows have nulls there."""
+
+        def add(state: dict[str, Any]) -> bool:
+            state["added_columns"] += [column.jsonValue() for column in columns]
+            state["added_columns"].sort(key=lambda column: column["name"])
+            return True
+
+        self._update(add)
+
+    def unused_pieces(self) -> list[Piece]:
+        """Data that is retired or was never committed."""
+        stored = (piece for folder in self._data.names() for piece in self._pieces_of(_value_in(folder)))
+        return sorted(set(stored).difference(self.pieces()))
 
     def unused_folders(self) -> list[str]:
-        """Old commits, and data that is retired or was never committed. Safe to delete while no job uses the table."""
-        stored = (
-            Piece(_value_in(write), _value_in(partition))
-            for write in self._data.names()
-            for partition in (self._data / write).names()
-        )
-        return sorted(map(self._path_of, set(stored).difference(self.pieces()))) + self._commits.superseded()
+        """Unused data and old commits. Safe to delete while no job uses the table."""
+        return [*map(self.path_of, self.unused_pieces()), *self._commits.superseded()]
 
-    def _rewrite(
-        self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], load: Load | None
-    ) -> Change:
-        if self.has(load):
-            return Change()
-        with cached(rows):
-            old = self.pieces_beside(rows)
-            return self.replace(old, combine(self.read(old), rows), load)
+    def path_of(self, piece: Piece) -> str:
+        return f"{self._data.path}/write={piece.write}/{self.partition_by}={piece.partition}"
 
-    def _scan(self, pieces: Sequence[Piece], schema: StructType) -> DataFrame:
-        if not pieces:
+    def _pieces_of(self, write: str, retired: Sequence[str] = ()) -> list[Piece]:
+        partitions = map(_value_in, (self._data / f"write={write}").names())
+        return [Piece(write, partition) for partition in partitions if partition not in retired]
+
+    def _scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
+        if not paths:
             return self.spark.range(0).select().to(schema)
-        reader = self.spark.read.schema(schema).option("basePath", self._data.path)
-        return reader.parquet(*map(self._path_of, pieces)).to(schema)
+        return self.spark.read.schema(schema).option("basePath", self._data.path).parquet(*paths).to(schema)
 
-    def _count(self, pieces: Sequence[Piece]) -> int:
-        return self.read(pieces).count() if pieces else 0
+    def _count(self, pieces: Sequence[Piece], wanted: Lookup | None = None) -> dict[Piece, int]:
+        if not pieces:
+            return {}
+        place = ("write", self.partition_by)
+        rows = self._scan(list(map(self.path_of, pieces)), struct(self.schema, write=TEXT))
+        if wanted:
+            rows = wanted.join(rows.select(*{*place, *wanted.keys}), "left_semi")
+        return {Piece(write, str(part)): count for write, part, count in rows.groupBy(*place).count().collect()}
 
     def _write(self, rows: DataFrame) -> tuple[list[Piece], int]:
         folder, written = self._data.new_child("write=w"), Observation()
@@ -234,29 +237,24 @@ class Table:
             .write.partitionBy(self.partition_by)
             .parquet(folder.path)
         )
-        write = _value_in(folder.path)
-        self._own_writes[write] = folder
-        pieces = [Piece(write, _value_in(name)) for name in folder.names()]
+        self._own_writes[_value_in(folder.path)] = folder
+        pieces = self._pieces_of(_value_in(folder.path))
         return pieces, written.get["rows"] if pieces else 0
 
     def _state(self) -> dict[str, Any]:
-        return _EMPTY_STATE | self._commits.latest()[1]
+        return self._commits.latest()[1] or _EMPTY_STATE
 
-    def _update(self, changes_to: Callable[[dict[str, Any]], dict[str, Any] | None]) -> bool:
-        """Commit changes to the newest state, starting over whenever another writer gets in first."""
+    def _update(self, change: Callable[[dict[str, Any]], bool]) -> bool:
+        """Commit a change to the newest state, starting over whenever another writer gets in first."""
         layout = {"schema": self._declared.jsonValue(), "partition_by": self.partition_by, "sort_by": self.sort_by}
         while True:
             version, stored = self._commits.latest()
-            state = _EMPTY_STATE | {"layout": layout} | stored
-            changes = changes_to(state)
-            if changes is None:
+            state = deepcopy(stored or _EMPTY_STATE | {"layout": layout})
+            if not change(state):
                 return False
-            if self._commits.commit(self._commits.stage(), version + 1, state | changes):
+            if self._commits.commit(self._commits.stage(), version + 1, state):
                 return True
 
-    def _path_of(self, piece: Piece) -> str:
-        return f"{self._data.path}/write={piece.write}/{self.partition_by}={piece.partition}"
-
 
 def append_in_order(additions: Mapping[Table, DataFrame], load: Load | None = None) -> dict[Table, Change]:
     """Append to several tables: write side by side, then commit one right after the other.

@@ -3,120 +3,100 @@
 from collections.abc import Mapping, Sequence
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.functions.json_values import json_literal
-from adtally.operators.ordering import numbered
+from adtally.operators.ordering import numbered_within
 from adtally.schemas import DEFAULT_TOPIC, RECORD_HEADERS, TOPIC_RECORDS, struct
 from adtally.session import cached
-from adtally.sources.commits import Commits, Load, WriteConflict
-from adtally.sources.location import Location, line_up
+from adtally.sources.commits import Commits, Load
+from adtally.sources.location import Location
 
 RECORDS = struct(TOPIC_RECORDS, RECORD_HEADERS)
 DEFAULT_PARTITIONS = 12
-RECORDS_PER_FILE = 250_000
 
 
-class Topic(Protocol):
-    """What the gateway publishes to and the worker reads from."""
+class Source(Protocol):
+    """What a worker reads from."""
 
     name: str
 
-    def publish(self, records: DataFrame, order: Sequence[str], load: Load | None = None) -> int:
-        """Append rows of ``record_key``, ``payload`` and ``appended_at``. Returns their number."""
-
     def read(self) -> DataFrame:
         """All records published so far."""
 
-    def stream(self, max_records: int | None = None, start: Mapping[int, int] | None = None) -> DataFrame:
-        """The records as a stream, in batches of at most ``max_records``.
+    def stream(self, start: Mapping[int, int] | None = None) -> DataFrame:
+        """The records as a stream. A partition begins at its offset in ``start``, or else at its earliest record."""
 
-        A partition begins at its offset in ``start``, or else at its earliest record.
-        """
 
+class Topic(Source, Protocol):
+    """A source that the gateway can publish to."""
+
+    def publish(self, records: DataFrame, order: Sequence[str], load: Load | None = None) -> int:
+        """Append rows of ``record_key``, ``payload`` and ``appended_at``. Returns their number."""
 
-class FolderTopic:
-    """A topic as a folder of Parquet segments, for where there is no broker.
 
-    Each publish adds one segment by a folder rename, so it is all or nothing, and a repeated load
-    is skipped. It expects one publisher at a time.
-    """
+class RecordFiles:
+    """The records of one topic in a Parquet file or folder, such as an archive of a broker."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        name: str = DEFAULT_TOPIC,
-        partitions: int = DEFAULT_PARTITIONS,
-        records_per_file: int = RECORDS_PER_FILE,
-    ):
+    def __init__(self, spark: SparkSession, path: str, name: str = DEFAULT_TOPIC):
         self.spark = spark
+        self.path = path.rstrip("/")
         self.name = name
+
+    def read(self) -> DataFrame:
+        records = self.spark.read.schema(RECORDS).parquet(self.path, recursiveFileLookup=True)
+        return records.where(F.col("topic") == self.name)
+
+    def stream(self, start: Mapping[int, int] | None = None) -> DataFrame:
+        # A file stream takes a single file only if it is named by a pattern.
+        pattern = f"{self.path[:-1]}[{self.path[-1]}]"
+        records = self.spark.readStream.schema(RECORDS).parquet(pattern, recursiveFileLookup=True)
+        return records.where((F.col("topic") == self.name) & from_offsets(start or {}))
+
+
+class FolderTopic(RecordFiles):
+    """Record files that can be published to, for where there is no broker.
+
+    Each publish adds one folder by a rename, so it is all or nothing, and a repeated load is skipped.
+    It expects one publisher at a time.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, name: str = DEFAULT_TOPIC, partitions: int = DEFAULT_PARTITIONS):
+        super().__init__(spark, f"{path}/{name}", name)
         self.partitions = partitions
-        self.records_per_file = records_per_file
-        self._segments = Commits(Location(spark, f"{path}/{name}"))
-        self._segments.folder.make_folder()
+        self._published = Commits(Location(spark, self.path))
+        self._published.folder.make_folder()
 
     def end_offsets(self) -> dict[int, int]:
         """For each partition that has records, the offset after its last."""
-        return dict(self._segments.latest()[1].get("end_offsets", []))
+        return dict(self._published.latest()[1].get("end_offsets", []))
 
     def publish(self, records: DataFrame, order: Sequence[str], load: Load | None = None) -> int:
         """Append records. Those of one key share a partition, in which offsets rise with ``order``.
 
         A partition is only a column here, so many tasks sort and write a hot campaign side by side.
         """
-        version, state = self._segments.latest()
-        if load and load.is_among(state.get("loads", {})):
+        version, state = self._published.latest()
+        state = {"partitions": self.partitions, "end_offsets": [], "loads": {}} | state
+        if load and load.is_among(state["loads"]):
             return 0
-        partition = F.pmod(F.xxhash64("record_key"), state.get("partitions", self.partitions))
+        partition, starts = F.pmod(F.xxhash64("record_key"), state["partitions"]), dict(state["end_offsets"])
         needed = [name for name in records.columns if name in (*RECORDS.names, *order)]
         keyed = records.select(*needed).withColumns({"topic": F.lit(self.name), "partition_id": partition})
         # Sorting reads its input twice, first for a sample, and payloads are costly to make.
         with cached(keyed):
-            placed = numbered(keyed, order, "record_offset", within="partition_id", start=self.end_offsets())
-        return self._add_segment(placed, version, state, load)
-
-    def mirror(self, records: DataFrame) -> int:
-        """Append a copy of records that already have their partitions and offsets."""
-        position = ("partition_id", "record_offset")
-        ordered = records.repartitionByRange(*position).sortWithinPartitions(*position)
-        return self._add_segment(ordered, *self._segments.latest(), load=None)
-
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(RECORDS).parquet(self._segments.folder.path, recursiveFileLookup=True)
-
-    def stream(self, max_records: int | None = None, start: Mapping[int, int] | None = None) -> DataFrame:
-        reader = self.spark.readStream.schema(RECORDS)
-        if max_records:
-            per_file = self._segments.latest()[1].get("records_per_file", self.records_per_file)
-            if max_records < per_file:
-                raise ValueError(f"a batch cannot be smaller than this topic's files of {per_file} records")
-            reader = reader.option("maxFilesPerTrigger", max_records // per_file)
-        records = reader.parquet(self._segments.folder.path, recursiveFileLookup=True)
-        if not start:
-            return records
-        first = F.try_element_at(json_literal(dict(start), "map<string,long>"), F.col("partition_id").cast("string"))
-        return records.where(first.isNull() | (F.col("record_offset") >= first))
-
-    def _add_segment(self, ordered: DataFrame, version: int, state: dict, load: Load | None) -> int:
-        """Commit records that are sorted, across tasks, by partition and offset."""
-        state = {"partitions": self.partitions, "records_per_file": self.records_per_file} | state
-        segment = self._segments.stage()
-        ordered.to(RECORDS).write.option("maxRecordsPerFile", state["records_per_file"]).parquet(segment.path)
-        files = segment.part_files()
-        written = self.spark.read.schema(RECORDS).parquet(*(file.path for file in files))
-        ends = written.groupBy("partition_id").agg(F.max("record_offset") + 1, F.count("*")).collect()
-        if not ends:
-            segment.delete()
-            return 0
-        end_offsets = dict(state.get("end_offsets", [])) | {partition: end for partition, end, _ in ends}
-        state |= {
-            "end_offsets": sorted(end_offsets.items()),
-            "next_file_time": line_up(files, not_before=state.get("next_file_time", 0)),
-            "loads": state.get("loads", {}) | ({load.name: load.batch_no} if load else {}),
-        }
-        if not self._segments.commit(segment, version + 1, state):
-            raise WriteConflict(f"another job has published to topic {self.name} meanwhile")
-        return sum(count for _, _, count in ends)
+            placed, ends = numbered_within(keyed, "partition_id", order, "record_offset", starts)
+        if count := sum(ends.values()) - sum(starts.values()):
+            staged = self._published.stage()
+            placed.to(RECORDS).write.parquet(staged.path)
+            progress = {"end_offsets": sorted(ends.items()), "loads": state["loads"] | dict([load] if load else [])}
+            self._published.advance(version + 1, state | progress, staged)
+        return count
+
+
+def from_offsets(start: Mapping[int, int]) -> Column:
+    """Whether a record lies at or after its partition's start, in plain comparisons that a scan can skip files by."""
+    if not start:
+        return F.lit(True)
+    started = [f"(partition_id = {number}L AND record_offset >= {offset}L)" for number, offset in start.items()]
+    return F.expr(" OR ".join(started)) | ~F.col("partition_id").isin(*start)

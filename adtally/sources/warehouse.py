@@ -9,6 +9,7 @@ from adtally.sources.location import Location
 from adtally.sources.table import Table
 
 QUARANTINE = struct(schemas.TOPIC_RECORDS, reason=TEXT, arrival_date=DATE)
+REPAIRED_RECORDS = struct(QUARANTINE, redrive_no=LONG)
 REJECTED_EVENTS = struct(schemas.TYPED_EVENTS, reason=TEXT, arrival_date=DATE)
 REJECTED_REQUESTS = struct(schemas.INGEST_REQUESTS, pos=INT, reason=TEXT, arrival_date=DATE)
 RECEIPTS = struct(schemas.RECEIPTS, arrival_date=DATE)
@@ -44,6 +45,7 @@ class Warehouse:
         self.facts = fact_table(spark, path, fact_schema)
         self.rollup = rollup_table(spark, path)
         self.quarantine = Table(spark, f"{path}/quarantine", QUARANTINE, "arrival_date")
+        self.repaired_records = Table(spark, f"{path}/repaired_records", REPAIRED_RECORDS, "redrive_no")
         self.rejected_events = Table(spark, f"{path}/rejected_events", REJECTED_EVENTS, "arrival_date")
         self.rejected_requests = Table(spark, f"{path}/rejected_requests", REJECTED_REQUESTS, "arrival_date")
         self.receipts = Table(spark, f"{path}/receipts", RECEIPTS, "arrival_date")

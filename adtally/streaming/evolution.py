@@ -1,9 +1,9 @@
-"""Landing a topic whose senders add fields, widening the fact table as they do.
+"""Landing a topic whose senders add and change fields, widening the fact table as they do.
 
-A new top-level key becomes a column, in a new schema version, if that is a compatible change:
-its name is plain, its values are null or of one scalar type, and enough events carry it. Columns
-are never dropped or retyped. Whatever does not fit a column is kept in ``unmapped_fields`` as
-JSON text, so nothing a sender wrote is lost.
+Adding a column is the only compatible change, so columns are never dropped or retyped. A new top-level key with a
+plain name gets one column for each scalar type that it is sent with. Whether a value has a column thus depends on that
+value alone, and the schema comes out the same for any split into batches. A value that is refused a column is kept in
+``unmapped_fields`` as JSON text, with the reason, so nothing that a sender wrote is lost.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,34 +13,47 @@ from pyspark.sql.types import MapType, StructField
 from adtally.functions.json_values import json_literal, json_type
 from adtally.jobs.landing import land_judged
 from adtally.operators.facts import accepted
+from adtally.operators.rollup import collapse
 from adtally.operators.wire import judge_records, with_json_fields
-from adtally.schemas import BOOLEAN, DOUBLE, FACTS, INT, TEXT, WIRE_FIELDS, struct
+from adtally.schemas import AMOUNTS, BOOLEAN, DOUBLE, FACTS, INT, LONG, TEXT, WIRE_FIELDS, struct
 from adtally.session import cached
 from adtally.sources.commits import Load
 from adtally.sources.warehouse import Warehouse
 from adtally.streaming.job import StreamJob
 
-EVOLVING_FACTS = struct(FACTS, schema_version=INT, unmapped_fields=MapType(TEXT, TEXT))
+EVOLVING_FACTS = struct(FACTS, schema_version=INT, unmapped_fields=MapType(TEXT, struct(value=TEXT, reason=TEXT)))
+
+# For each type of scalar value, what its columns' names begin with, and their type.
+COLUMNS = {
+    "string": ("ext_", TEXT),
+    "integer": ("int_", LONG),
+    "number": ("num_", DOUBLE),
+    "boolean": ("bool_", BOOLEAN),
+}
 
-# The column type for each scalar JSON type.
-COLUMN_TYPES = {"string": TEXT, "number": DOUBLE, "boolean": BOOLEAN}
-# Added columns carry a prefix, so that a sender's key can never clash with one of the table's own.
-COLUMN_PREFIX = "ext_"
 _PLAIN_NAME = r"\A[a-z][a-z0-9_]{0,62}\z"
+# Spark's name for a number with more digits than a double always keeps.
+_LONG_DECIMAL = r"\ADECIMAL\((1[6-9]|[23]\d)"
 
 
 class EvolvingLanding:
-    """A warehouse whose fact table follows the topic's schema, and the job that fills it."""
+    """A warehouse whose fact table follows the topic's schema, and the job that fills it.
+
+    ``max_columns`` guards against a sender that uses data as keys. The keys that came first then keep their columns,
+    and later ones are refused as "table_full". By default there is no such limit.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, min_share: float = 0.01, max_columns: int = 100):
+    def __init__(self, spark: SparkSession, path: str, max_columns: int | None = None):
         self.warehouse = Warehouse(spark, path, EVOLVING_FACTS)
-        self.min_share = min_share
         self.max_columns = max_columns
 
     def job(self, records: DataFrame, progress_dir: str) -> StreamJob:
-        unknown = F.map_filter("extras", lambda key, _: ~key.isin(*WIRE_FIELDS))
-        with_extras = with_json_fields(records, "extras").withColumn("extras", unknown)
-        return StreamJob(judge_records(with_extras), self._land, progress_dir)
+        with_extras = with_json_fields(records, "extras").withColumn("extras", _departures("extras"))
+        tables = dict.fromkeys(self.warehouse.tables().values()) | {self.warehouse.rollup: collapse}
+        return StreamJob(judge_records(with_extras), self._land, progress_dir, tables)
+
+    def read(self) -> DataFrame:
+        return self.warehouse.facts.read()
 
     def added_columns(self) -> list[StructField]:
         """The columns added so far. Their metadata holds the ``key``, its ``json_type`` and the ``version``."""
@@ -51,65 +64,83 @@ class EvolvingLanding:
         return max((column.metadata["version"] for column in self.added_columns()), default=1)
 
     def field_report(self) -> DataFrame:
-        """One row per extra key: its column and version, if it has one, and where its values went."""
+        """Where the values of each new or retyped key went: how many ``rows`` to each column or for each refusal."""
         added = self.added_columns()
-        in_columns = [F.when(F.isnotnull(column.name), column.metadata["key"]) for column in added]
-        facts = self.warehouse.facts.read()
-        stored = facts.select(F.explode(F.array(*in_columns).cast("array<string>")).alias("field_name")).dropna()
-        unmapped = facts.select(F.explode(F.map_keys("unmapped_fields")).alias("field_name"))
-        columns = json_literal(
-            {column.metadata["key"]: {"column_name": column.name, **column.metadata} for column in added},
-            "map<string,struct<column_name:string,json_type:string,version:int>>",
+        in_columns = (
+            F.when(F.isnotnull(column.name), F.lit([column.metadata["key"], column.name, None])) for column in added
+        )
+        refused = F.transform(
+            F.map_entries("unmapped_fields"), lambda entry: F.array(entry["key"], F.lit(None), entry["value"]["reason"])
+        )
+        places = self.read().select(F.explode(F.concat(F.array(*in_columns), refused)).alias("place")).dropna()
+        names = (F.col("place")[at].alias(name) for at, name in enumerate(["field_name", "column_name", "refusal"]))
+        origins = json_literal(
+            {column.name: column.metadata for column in added}, "map<string,struct<json_type:string,version:int>>"
         )
         return (
-            stored.withColumn("in_column", F.lit(True))
-            .unionByName(unmapped.withColumn("in_column", F.lit(False)))
-            .groupBy("field_name")
-            .agg(F.count_if("in_column").alias("column_rows"), F.count_if(~F.col("in_column")).alias("unmapped_rows"))
-            .withColumn("column", F.try_element_at(columns, "field_name"))
-            .select("field_name", "column.*", "column_rows", "unmapped_rows")
+            places.groupBy(*names)
+            .agg(F.count("*").alias("rows"))
+            .withColumn("origin", F.try_element_at(origins, "column_name"))
+            .select("field_name", "column_name", "origin.*", "refusal", "rows")
         )
 
     def _land(self, batch: DataFrame, load: Load) -> int:
         with cached(batch):
-            if additions := self._compatible_additions(accepted(batch)):
+            if additions := self._additions(accepted(batch)):
                 self.warehouse.facts.widen(additions)
             return land_judged(batch.withColumns(self._extra_columns()).drop("extras"), self.warehouse, load).written
 
-    def _compatible_additions(self, events: DataFrame) -> list[StructField]:
-        known = [column.metadata["key"] for column in self.added_columns()]
-        usage = (
-            events.select(F.explode("extras"))
-            .select("key", F.nullif(json_type("value"), F.lit("null")).alias("json_type"))
-            .where(F.col("key").rlike(_PLAIN_NAME) & ~F.col("key").isin(known))
-            .groupBy("key")
-            .agg(F.count("*").alias("events"), F.min("json_type").alias("first"), F.max("json_type").alias("last"))
-        )
-        candidates = (
-            usage.where((F.col("first") == F.col("last")) & F.col("first").isin(*COLUMN_TYPES))
-            .where(F.col("events") >= self.min_share * events.count())
-            .orderBy(F.desc("events"), "key")
-            .take(max(0, self.max_columns - len(known)))
+    def _additions(self, events: DataFrame) -> list[StructField]:
+        known, version = [column.name for column in self.added_columns()], self.version() + 1
+        wanted = (
+            events.select(F.struct("appended_at", "partition_id", "record_offset").alias("arrival"), F.inline("extras"))
+            .where(F.isnull("reason") & ~F.col("column").isin(known))
+            .groupBy("column", "key", "kind")
+            .agg(F.min("arrival").alias("arrival"))
         )
-        return [_column_for(key, kind, self.version() + 1) for key, _, kind, _ in candidates]
+        if self.max_columns is not None:
+            wanted = wanted.orderBy("arrival", "column").limit(max(0, self.max_columns - len(known)))
+        return [
+            StructField(name, COLUMNS[kind][1], metadata={"key": key, "json_type": kind, "version": version})
+            for name, key, kind, _ in wanted.collect()
+        ]
 
     def _extra_columns(self) -> dict[str, Column]:
-        columns, types = {}, {}
-        for column in self.added_columns():
-            key, kind = column.metadata["key"], column.metadata["json_type"]
-            value = F.try_element_at("extras", F.lit(key))
-            columns[column.name] = F.when(json_type(value) == kind, value.try_cast(column.dataType))
-            types[key] = kind
-        expected = json_literal(types, "map<string,string>")
-
-        def has_no_column(key: Column, value: Column) -> Column:
-            kind = F.try_element_at(expected, key)
-            return kind.isNull() | ~json_type(value).isin(kind, "null")
-
-        unmapped = F.transform_values(F.map_filter("extras", has_no_column), lambda _, value: F.to_json(value))
+        def value_of(column: StructField) -> Column:
+            own = F.filter("extras", lambda extra: extra["column"] == column.name)
+            return F.get(own, 0)["value"].try_cast(column.dataType)
+
+        def refusal(extra: Column) -> Column:
+            reason = F.coalesce(extra["reason"], F.lit("table_full")).alias("reason")
+            return F.struct(extra["key"], F.struct(F.to_json(extra["value"]).alias("value"), reason))
+
+        columns = {column.name: value_of(column) for column in self.added_columns()}
+        refused = F.filter("extras", lambda extra: ~extra["column"].isin(list(columns)).eqNullSafe(True))
+        unmapped = F.map_from_entries(F.transform(refused, refusal))
         return columns | {"unmapped_fields": unmapped, "schema_version": F.lit(self.version())}
 
 
-def _column_for(key: str, kind: str, version: int) -> StructField:
-    origin = {"key": key, "json_type": kind, "version": version}
-    return StructField(COLUMN_PREFIX + key, COLUMN_TYPES[kind], metadata=origin)
+def _departures(fields: str) -> Column:
+    """The values that the wire format has no place for, each with its ``column`` or the ``reason`` against one."""
+
+    def departs(key: Column, value: Column) -> Column:
+        expected = F.when(key.isin(*AMOUNTS), "number").when(key.isin(*WIRE_FIELDS), "string").otherwise("null")
+        return ~json_type(value).isin(expected, "null")
+
+    def judged(entry: Column) -> Column:
+        key, value = entry["key"], entry["value"]
+        spark_type = F.schema_of_variant(value)
+        kind = F.when(spark_type == "BIGINT", "integer").otherwise(json_type(value))
+        rounded = spark_type.rlike(_LONG_DECIMAL) & (F.to_json(value) != value.try_cast("double").cast("string"))
+        reason = (
+            F.when(key.isin(*WIRE_FIELDS), "retyped_known_field")
+            .when(~key.rlike(_PLAIN_NAME), "unusable_name")
+            .when(~kind.isin(*COLUMNS), "nested_value")
+            .when(rounded, "inexact_number")
+        )
+        prefixes = json_literal({kind: prefix for kind, (prefix, _) in COLUMNS.items()}, "map<string,string>")
+        column = F.when(reason.isNull(), F.concat(F.try_element_at(prefixes, kind), key))
+        parts = {"key": key, "value": value, "kind": kind, "reason": reason, "column": column}
+        return F.struct(*(part.alias(name) for name, part in parts.items()))
+
+    return F.transform(F.map_entries(F.map_filter(fields, departs)), judged)

@@ -1,11 +1,10 @@
 """A live list of the users who were shown one campaign too often in a day."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.internal import InternalFunction
 
 from adtally.operators.facts import with_user
-from adtally.operators.ordering import top_per_group
 from adtally.schemas import DATE, LONG, TEXT, TIMESTAMP, struct
 from adtally.session import cached
 from adtally.sources.commits import Load
@@ -13,46 +12,47 @@ from adtally.sources.table import Table
 from adtally.streaming.job import StreamJob
 
 _KEY = struct(user_id=TEXT, campaign_id=TEXT, event_date=DATE)
-EXPOSURES = struct(_KEY, impressions=LONG, earliest=ArrayType(TIMESTAMP))
 ALERTS = struct(_KEY, impressions=LONG, excess=LONG, exceeded_at=TIMESTAMP)
 
 
 class FrequencyCap:
-    """The ``alerts`` table, and the per-batch exposure counts from which it is kept.
+    """A table of alerts, to which each batch appends those that it raises or changes.
 
-    A count travels with its first ``cap + 1`` times. That is all it takes to tell when the cap
+    Spark's state store holds each count with its first ``cap + 1`` times. That is all it takes to tell when the cap
     was passed, even if a late impression moves that moment, and it stays small for any user.
     """
 
     def __init__(self, spark: SparkSession, path: str, cap: int = 3):
         self.cap = cap
-        self.alerts = Table(spark, f"{path}/cap-{cap}/alerts", ALERTS, sort_by=["campaign_id"])
-        self._exposures = Table(spark, f"{path}/cap-{cap}/exposures", EXPOSURES)
+        self.table = Table(spark, f"{path}/cap-{cap}", ALERTS, sort_by=["campaign_id"])
 
     def job(self, facts: DataFrame, progress_dir: str) -> StreamJob:
-        impressions = with_user(facts, "impression").select(*_KEY.names, "event_time")
-        return StreamJob(impressions, self._update, progress_dir)
-
-    def _update(self, impressions: DataFrame, load: Load) -> int:
-        # The counts are stored last, so a replayed batch never meets its own.
-        if self._exposures.has(load):
-            return 0
-        with cached(impressions), cached(self._summarize(impressions)) as fresh:
-            stored = self._exposures.read(self._exposures.pieces_beside(fresh))
-            times = F.sort_array(F.flatten(F.collect_list("earliest")))
-            over_cap = (
-                stored.join(fresh, _KEY.names, "left_semi")
-                .unionByName(fresh)
-                .groupBy(*_KEY.names)
-                .agg(F.sum("impressions").alias("impressions"), F.get(times, self.cap).alias("exceeded_at"))
-                .withColumn("excess", F.col("impressions") - self.cap)
-                .where("excess > 0")
-            )
-            added, removed = self.alerts.upsert(over_cap, _KEY.names, load)
-            self._exposures.append(fresh, load)
-        return added - removed
-
-    def _summarize(self, impressions: DataFrame) -> DataFrame:
-        counts = impressions.groupBy(*_KEY.names).agg(F.count("*").alias("impressions"))
-        first = top_per_group(impressions, _KEY.names, ["event_time"], self.cap + 1)
-        return counts.join(first.groupBy(*_KEY.names).agg(F.collect_list("event_time").alias("earliest")), _KEY.names)
+        exceeded_at = F.array_max(_smallest("event_time", self.cap + 1))
+        alerts = (
+            with_user(facts, "impression")
+            .groupBy(*_KEY.names)
+            .agg(F.count("*").alias("impressions"), exceeded_at.alias("exceeded_at"))
+            .withColumn("excess", F.col("impressions") - self.cap)
+            .where("excess > 0")
+        )
+        return StreamJob(alerts, self._append, progress_dir, {self.table: _latest})
+
+    def read(self) -> DataFrame:
+        """One alert per user, campaign and day."""
+        return _latest(self.table.read())
+
+    def _append(self, alerts: DataFrame, load: Load) -> int:
+        with cached(alerts):
+            # The state store advances only if every batch is read, also one that the table has already.
+            return alerts.count() and self.table.append(alerts, load).added
+
+
+def _latest(alerts: DataFrame) -> DataFrame:
+    """From batch to batch a count only rises, and the moment of passing the cap only moves back."""
+    counts = (F.max(name).alias(name) for name in ("impressions", "excess"))
+    return alerts.groupBy(*_KEY.names).agg(*counts, F.min("exceeded_at").alias("exceeded_at"))
+
+
+def _smallest(column: str, count: int) -> Column:
+    """Aggregate the smallest values in a bounded heap. Spark 4.1 has this, but no public name for it."""
+    return InternalFunction._invoke_internal_function_over_columns("collect_top_k", column, F.lit(count), F.lit(True))

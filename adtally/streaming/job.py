@@ -2,14 +2,19 @@
 
 import threading
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from adtally.sources.commits import Load
+from adtally.jobs.compaction import Combine, merge_small_writes
+from adtally.sources.commits import Commits, Load
+from adtally.sources.location import Location
+from adtally.sources.slices import ordered_slices
+from adtally.sources.table import Table
 
 # Stores one batch under the given load and returns the number of rows it wrote.
 Sink = Callable[[DataFrame, Load], int]
@@ -22,20 +27,31 @@ class StopRequested(Exception):
     """Turns away a batch that began after a stop was requested; the next start takes it up."""
 
 
+@dataclass
 class StreamJob:
     """A stream, the sink for its batches, and the folder in which Spark keeps its progress.
 
     Spark saves progress only after the sink has returned, and hands it the same batch again after
     a crash. Each batch comes with a :class:`Load`, by which tables skip what they already have.
+
+    ``tables`` are those that the sink appends to, each with the way to combine its rows, if there is one. Their small
+    writes are merged between batches. With a ``batch_limit`` the stream must be of topic records: whatever Spark
+    delivers at once is cut into batches of at most so many, in the order of their offsets.
     """
 
-    def __init__(self, stream: DataFrame, sink: Sink, progress_dir: str):
-        self.stream = stream
-        self.sink = sink
-        self.progress_dir = progress_dir
+    stream: DataFrame
+    sink: Sink
+    progress_dir: str
+    tables: Mapping[Table, Combine | None] = field(default_factory=dict)
+    batch_limit: int | None = None
+
+    def __post_init__(self) -> None:
+        if self.batch_limit is not None and self.batch_limit < 1:
+            raise ValueError("a batch limit must be at least 1")
         self.rows_written = 0
         self._last_begun = -1
         self._stopping = threading.Event()
+        self._cuts = Commits(Location(self.stream.sparkSession, f"{self.progress_dir}/cuts"))
 
     def drain(self) -> int:
         """Work through everything that has arrived, then stop. Returns the number of rows written."""
@@ -53,7 +69,7 @@ class StreamJob:
             time.sleep(_POLL_SECONDS)
         query.stop()
         failure = query.exception()
-        if failure and StopRequested.__name__ not in str(failure):
+        if failure and f"{__name__}.{StopRequested.__name__}" not in str(failure):
             raise failure
         return self.rows_written
 
@@ -70,17 +86,30 @@ class StreamJob:
         # The query's id lasts as long as its progress folder, and so do its batch numbers.
         query_id: Future[str] = Future()
 
-        def write(batch: DataFrame, batch_no: int) -> None:
-            self._last_begun = batch_no
-            if self._stopping.is_set():
-                raise StopRequested
-            self.rows_written += self.sink(batch, Load(query_id.result(), batch_no))
+        def write(delivery: DataFrame, number: int) -> None:
+            self._last_begun = number
+            for batch_no, batch in self._cut(delivery, number) if self.batch_limit else [(number, delivery)]:
+                if self._stopping.is_set():
+                    raise StopRequested
+                self.rows_written += self.sink(batch, Load(query_id.result(), batch_no))
+                for table, combine in self.tables.items():
+                    merge_small_writes(table, combine)
 
         writer = self.stream.writeStream.outputMode("update").foreachBatch(write).trigger(**trigger)
         query = writer.start(checkpointLocation=self.progress_dir)
         query_id.set_result(str(query.id))
         return query
 
+    def _cut(self, delivery: DataFrame, number: int) -> Iterator[tuple[int, DataFrame]]:
+        """The numbered batches of a delivery. The cut is noted first, so a replay repeats it even under a new limit."""
+        version, cut = self._cuts.latest()
+        if cut.get("delivery") != number:
+            first = cut["first"] + len(range(*cut["starts"])) if cut else number
+            cut = {"delivery": number, "first": first, "starts": [0, delivery.count(), self.batch_limit]}
+            self._cuts.advance(version + 1, cut)
+        batches = ordered_slices(delivery, ["record_offset", "partition_id"], range(*cut["starts"]))
+        return enumerate(batches, cut["first"])
+
 
 def _last_finished(query: StreamingQuery) -> int:
     progress = query.lastProgress

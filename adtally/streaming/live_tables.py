@@ -1,17 +1,21 @@
 """Stored aggregates that a stream keeps current.
 
-Any past day can still change, so a streaming aggregate keyed by time could never drop its state.
-These jobs keep that state in the table instead: each batch is reduced to partial totals, which
-are appended or merged into just the days they belong to.
+Any past day can still change, so a streaming aggregate keyed by time could never drop its state. These jobs keep no
+state at all: each batch is reduced to partial totals, which are appended and combined on reading. So a batch costs
+the same however much is stored.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.analytics import sketches
 from adtally.functions.times import utc_date
+from adtally.jobs.compaction import Combine
 from adtally.operators.facts import to_facts
-from adtally.operators.rollup import KPIS, daily_rollup, total_facts, total_rollup, with_kpis
+from adtally.operators.rollup import KPIS, collapse, daily_rollup, total_facts, total_rollup, with_kpis
 from adtally.operators.wire import judge_records
 from adtally.schemas import COUNTS, DATE, DOUBLE, INT, LONG, TEXT, TIMESTAMP, TOTALS, struct
 from adtally.session import cached
@@ -28,70 +32,81 @@ LIVE_REPORT = struct(
 REPORT_BUCKETS = 16
 
 
-def table_appender(rows: DataFrame, table: Table, progress_dir: str) -> StreamJob:
-    """Append a stream to a table as it is."""
-    return StreamJob(rows, lambda batch, load: table.append(batch, load).added, progress_dir)
+@dataclass(frozen=True)
+class LiveTotals:
+    """A table of partial totals: how a batch of facts is summarized into them, and how they are combined."""
+
+    table: Table
+    summarize: Callable[[DataFrame], DataFrame]
+    combine: Combine
+
+    def job(self, facts: DataFrame, progress_dir: str) -> StreamJob:
+        def append(batch: DataFrame, load: Load) -> int:
+            return self.table.append(self.summarize(batch), load).added
 
+        return StreamJob(facts, append, progress_dir, {self.table: self.combine})
 
-def rollup_keeper(facts: DataFrame, rollup: Table, progress_dir: str) -> StreamJob:
-    """Add the totals of each batch of facts to the daily rollup. Earlier facts are never read again."""
-    return StreamJob(facts, lambda batch, load: rollup.append(daily_rollup(batch), load).added, progress_dir)
+    def read(self) -> DataFrame:
+        return self.combine(self.table.read())
+
+
+def table_appender(rows: DataFrame, table: Table, progress_dir: str) -> StreamJob:
+    """Append a stream to a table as it is."""
+    return StreamJob(rows, lambda batch, load: table.append(batch, load).added, progress_dir, {table: None})
 
 
-def window_table(spark: SparkSession, path: str) -> Table:
-    """The table of :func:`window_keeper`."""
-    return Table(spark, path, WINDOW_TOTALS, "window_date", ["campaign_id", "window_start"])
+def daily_totals(rollup: Table) -> LiveTotals:
+    """The daily rollup. Earlier facts are never read again."""
+    return LiveTotals(rollup, daily_rollup, collapse)
 
 
-def window_keeper(
-    facts: DataFrame, windows: Table, progress_dir: str, step_minutes: int = 15, steps: int = 4
-) -> StreamJob:
-    """Keep each campaign's totals over sliding windows of event time, each ``steps`` steps long."""
+def sliding_totals(spark: SparkSession, path: str, step_minutes: int = 15, steps: int = 4) -> LiveTotals:
+    """Each campaign's totals over sliding windows of event time, each ``steps`` steps long."""
     step, length = f"{step_minutes} minutes", f"{step_minutes * steps} minutes"
     key = ("campaign_id", "window_start", "window_end", "window_date")
 
-    def merge(batch: DataFrame, load: Load) -> int:
+    def summarize(facts: DataFrame) -> DataFrame:
         # Totalling per step first copies one row per step, not one per event, into each window.
-        per_step = total_facts(batch, "campaign_id", F.window("event_time", step).start.alias("step_start"))
-        partial = (
+        per_step = total_facts(facts, "campaign_id", F.window("event_time", step).start.alias("step_start"))
+        return (
             per_step.withColumn("window", F.window("step_start", length, step))
             .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
             .withColumn("window_date", utc_date("window_start"))
-            .select(*WINDOW_TOTALS.names)
+            .transform(total_rollup, *key)
         )
-        return windows.merge(partial, lambda rows: total_rollup(rows, *key), load).added
 
-    return StreamJob(facts, merge, progress_dir)
+    table = Table(spark, path, WINDOW_TOTALS, "window_date", ["campaign_id", "window_start"])
+    return LiveTotals(table, summarize, lambda rows: total_rollup(rows, *key))
 
 
-def reach_keeper(facts: DataFrame, audiences: Table, progress_dir: str) -> StreamJob:
-    """Keep one audience sketch, with its estimate, per campaign and day."""
+def daily_reach(spark: SparkSession, path: str) -> LiveTotals:
+    """An audience sketch, with its estimate, per campaign and day."""
+    return LiveTotals(sketches.audience_table(spark, path), sketches.daily_audiences, sketches.merge_audiences)
 
-    def merge(batch: DataFrame, load: Load) -> int:
-        return audiences.merge(sketches.daily_audiences(batch), sketches.merge_audiences, load).added
 
-    return StreamJob(facts, merge, progress_dir)
-
-
-def report_table(spark: SparkSession, path: str) -> Table:
-    """The table of :func:`report_keeper`."""
-    return Table(spark, path, LIVE_REPORT, "bucket", ["campaign_id"])
-
-
-def report_keeper(records: DataFrame, report: Table, progress_dir: str) -> StreamJob:
-    """Keep the campaign report current straight from the topic.
+class LiveReport:
+    """The campaign report, kept current straight from the topic.
 
     With one row per campaign and no time in the key, the totals fit Spark's state store, which
     hands the sink only the campaigns that a batch changed.
     """
-    totals = total_facts(to_facts(judge_records(records)), "campaign_id")
-    changed = with_kpis(totals).withColumn("bucket", F.pmod(F.hash("campaign_id"), REPORT_BUCKETS))
 
-    def upsert(batch: DataFrame, load: Load) -> int:
-        with cached(batch):
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = Table(spark, path, LIVE_REPORT, "bucket", ["campaign_id"])
+
+    def job(self, records: DataFrame, progress_dir: str) -> StreamJob:
+        totals = total_facts(to_facts(judge_records(records)), "campaign_id")
+        changed = with_kpis(totals).withColumn("bucket", F.pmod(F.hash("campaign_id"), REPORT_BUCKETS))
+        return StreamJob(changed, self._upsert, progress_dir)
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop("bucket")
+
+    def _upsert(self, changed: DataFrame, load: Load) -> int:
+        with cached(changed):
             # The state store advances only if every batch is read, also one that the table has already.
-            campaigns = batch.count()
-            report.upsert(batch, ["campaign_id"], load)
+            campaigns = changed.count()
+            old = self.table.pieces_beside(changed)
+            unchanged = self.table.read(old).join(changed, "campaign_id", "left_anti")
+            self.table.replace(old, unchanged.unionByName(changed), load)
         return campaigns
-
-    return StreamJob(changed, upsert, progress_dir)

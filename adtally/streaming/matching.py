@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from adtally.functions.times import micros, utc_date
 from adtally.operators.facts import with_user
-from adtally.operators.skew import HotKeys, salted_join
+from adtally.operators.skew import HotKeys, Lookup, grid_join
 from adtally.schemas import DATE, DOUBLE, TEXT, TIMESTAMP, struct
-from adtally.session import cached
+from adtally.session import cached, materialize
 from adtally.sources.commits import Load
 from adtally.sources.table import Table, append_in_order
 from adtally.streaming.job import StreamJob
@@ -38,47 +38,66 @@ PAIRS = struct(
 )
 
 _MEETING_KEY = [*_VIEWER.names, "click_day"]
+# Up to this many users are named to the scan, which then skips the pages of all others.
+_NAMED_USERS = 2_000
 
 
 class ClickMatcher:
     """The ``pairs`` table, and the clicks and conversions seen so far.
 
     A stream-to-stream join without a watermark would hold both sides in its state store for good.
-    Here they lie in a table by day, and a batch reads back only the days next to its own.
+    Here they lie in a table by day and user, and a batch looks its own users up once, on the days next to its own.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.pairs = Table(spark, f"{path}/pairs", PAIRS, "click_day", ["campaign_id"])
-        self._responses = Table(spark, f"{path}/responses", RESPONSES, "utc_day", ["event_type"])
+        self._responses = Table(spark, f"{path}/responses", RESPONSES, "utc_day", ["user_id"])
 
     def job(self, facts: DataFrame, progress_dir: str) -> StreamJob:
         responses = with_user(facts, "click", "conversion").withColumn("utc_day", utc_date("event_time"))
-        return StreamJob(responses.select(*RESPONSES.names), self._match, progress_dir)
+        tables = dict.fromkeys([self.pairs, self._responses])
+        return StreamJob(responses.select(*RESPONSES.names), self._match, progress_dir, tables)
+
+    def read(self) -> DataFrame:
+        return self.pairs.read().drop("click_day")
 
     def _match(self, new: DataFrame, load: Load) -> int:
         # The batch is stored last, so a replayed one never meets itself among the earlier rows.
         if self._responses.has(load):
             return 0
         with cached(new):
-            nearby = new.select(F.explode(_days_around("utc_day", -1, 0, 1)).alias("utc_day"))
-            earlier = self._responses.read(self._responses.pieces_beside(nearby))
+            earlier = materialize(self._earlier(new))
             seen = earlier.unionByName(new)
-            hot = HotKeys.find(_clicks(seen), _MEETING_KEY)
+            hot = [HotKeys.find(side(seen), _MEETING_KEY) for side in (_clicks, _conversions)]
             found = _pair(new, seen, hot).unionByName(_pair(earlier, new, hot))
             return append_in_order({self.pairs: found, self._responses: new}, load)[self.pairs].added
 
+    def _earlier(self, new: DataFrame) -> DataFrame:
+        """The stored responses of a batch's users to its campaigns, within a day of the batch's own."""
+        nearby = new.select(*_VIEWER.names, F.explode(_days_around("utc_day", -1, 0, 1)).alias("utc_day"))
+        wanted = Lookup(nearby.distinct(), nearby.columns, size=F.count("*"))
+        stored = self._responses.read(self._responses.pieces_beside(wanted.table))
+        if wanted.measures["size"] <= 3 * _NAMED_USERS:
+            users = wanted.table.select("user_id").distinct().collect()
+            stored = stored.where(F.col("user_id").isin([user for (user,) in users]))
+        return wanted.join(stored, "left_semi")
+
+
+def _pair(with_clicks: DataFrame, with_conversions: DataFrame, hot: list[HotKeys]) -> DataFrame:
+    lag = F.unix_micros("conversion_time") - F.unix_micros("click_time")
+    met = grid_join(_clicks(with_clicks), _conversions(with_conversions), _MEETING_KEY, hot)
+    return met.where(lag.between(0, micros(WINDOW)))
+
 
-def _pair(with_clicks: DataFrame, with_conversions: DataFrame, hot: HotKeys) -> DataFrame:
+def _conversions(responses: DataFrame) -> DataFrame:
     """Each conversion is offered to the two days on which its clicks can lie."""
-    conversions = with_conversions.where("event_type = 'conversion'").select(
+    return responses.where("event_type = 'conversion'").select(
         *_VIEWER.names,
         F.col("event_id").alias("conversion_id"),
         F.col("event_time").alias("conversion_time"),
         "conversion_value_usd",
         F.explode(_days_around("utc_day", -1, 0)).alias("click_day"),
     )
-    lag = F.unix_micros("conversion_time") - F.unix_micros("click_time")
-    return salted_join(_clicks(with_clicks), conversions, _MEETING_KEY, hot=hot).where(lag.between(0, micros(WINDOW)))
 
 
 def _clicks(responses: DataFrame) -> DataFrame:

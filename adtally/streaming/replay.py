@@ -1,82 +1,70 @@
 """Feeding stored rows to a streaming job, to backfill it or to rehearse its recovery."""
 
-import math
+from dataclasses import replace
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from adtally.sources.commits import Load
-from adtally.sources.location import Location, line_up, scratch_dir
+from adtally.sources.dataset import use_all_cores
+from adtally.sources.location import Location, scratch_dir
 from adtally.streaming.job import StreamJob
 
-# Bounds on the size of a file, between which each core gets one per batch.
-_ROWS_PER_FILE = (2_000, 5_000_000)
+
+class RehearsedCrash(Exception):
+    """The deliberate failure in a rehearsal of recovery."""
 
 
 class Replay:
-    """A table cut into files that arrive, in order, in a watched folder, to be read in about ``batches`` batches."""
+    """A table in waves, each of which arrives in a watched folder by one rename.
 
-    def __init__(self, rows: DataFrame, batches: int = 3):
+    ``waves`` is how many there are, with the rows dealt out in turn, or a column with each row's wave from 0 on.
+    """
+
+    def __init__(self, rows: DataFrame, waves: int | Column = 3):
         spark = rows.sparkSession
         folder = Location(spark, scratch_dir(spark))
         held, self._arrived = folder / "held", folder / "arrived"
         self._arrived.make_folder()
-
-        per_batch = math.ceil(rows.count() / batches)
-        least, most = _ROWS_PER_FILE
-        files = max(1, min(per_batch // least, spark.sparkContext.defaultParallelism), per_batch // most)
-        rows.write.option("maxRecordsPerFile", math.ceil(per_batch / files)).parquet(held.path)
-        self._waiting = held.part_files()
-        line_up(self._waiting)
-        self._files_per_batch = math.ceil(len(self._waiting) / batches)
-        if len(self._waiting) <= self._files_per_batch * (batches - 1):
-            self._files_per_batch = max(1, self._files_per_batch - 1)
-
-        reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", self._files_per_batch)
+        wave = F.monotonically_increasing_id() % waves if isinstance(waves, int) else waves
+        dealt = rows.withColumn("wave", F.format_string("%09d", wave))
+        use_all_cores(dealt).write.parquet(held.path, partitionBy="wave")
+        self._waiting = [held / name for name in held.names()]
+        files = max((len(wave.names()) for wave in self._waiting), default=1)
+        reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files)
         self.stream = reader.parquet(self._arrived.path, recursiveFileLookup=True)
 
-    def release(self, batches: int | None = None) -> None:
-        """Let so many more batches arrive, or all that are left."""
-        count = len(self._waiting) if batches is None else batches * self._files_per_batch
-        # Gathered out of sight first, so that a running stream sees all of the files at once.
-        wave = self._arrived.new_child("_")
-        wave.make_folder()
-        for file in self._waiting[:count]:
-            file.move_to(wave / file.name)
-        wave.move_to(self._arrived / wave.name.removeprefix("_"))
-        del self._waiting[:count]
-
-    def through(self, job: StreamJob) -> int:
-        """Run a job over all of the rows. Returns the number it wrote."""
-        self.release()
+    def release(self, waves: int | None = None) -> None:
+        """Let so many more waves arrive, or all that are left."""
+        for wave in self._waiting[:waves]:
+            wave.move_to(self._arrived / wave.name)
+        del self._waiting[:waves]
+
+    def through(self, job: StreamJob, waves: int | None = None) -> int:
+        """Run a job over so many more waves, or over all, in a batch per wave. Returns the rows that it wrote."""
+        self.release(waves)
         return job.drain()
 
     def through_restart(self, job: StreamJob) -> int:
-        """Run a job over the first batch, and then again, from its saved progress, over the rest."""
-        self.release(1)
-        return job.drain() + self.through(job)
+        """Run a job over the first wave, and then again, from its saved progress, over the rest."""
+        return self.through(job, 1) + self.through(job)
 
-    def through_crash(self, job: StreamJob, batch_no: int = 1) -> bool:
-        """Make a job fail once a batch is written but before its progress is saved, then restart it.
+    def through_crash(self, job: StreamJob) -> None:
+        """Make a job fail between writing a batch and saving its progress, and restart it.
 
-        False if there were too few rows for that batch to come about.
+        That is the batch of the second wave, or of the first if there is only one.
         """
 
         def write_and_fail(batch: DataFrame, load: Load) -> int:
-            written = job.sink(batch, load)
-            if load.batch_no == batch_no:
-                raise RehearsedCrash
-            return written
+            job.sink(batch, load)
+            raise RehearsedCrash
 
+        if len(self._waiting) > 1:
+            self.through(job, 1)
         try:
-            self.through(StreamJob(job.stream, write_and_fail, job.progress_dir))
+            self.through(replace(job, sink=write_and_fail), 1)
         except StreamingQueryException as failure:
-            if RehearsedCrash.__name__ not in str(failure):
+            if f"{__name__}.{RehearsedCrash.__name__}" not in str(failure):
                 raise
-            job.drain()
-            return True
-        return False
-
-
-class RehearsedCrash(Exception):
-    """The deliberate failure in a rehearsal of recovery."""
+        self.through(job)

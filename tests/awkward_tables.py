@@ -22,6 +22,8 @@ TABLE_SCHEMAS = {
     "daily_deltas": schemas.DAILY_DELTAS,
     "report_requests": schemas.REPORT_REQUESTS,
     "consumer_commits": schemas.CONSUMER_COMMITS,
+    "erasure_requests": schemas.ERASURE_REQUESTS,
+    "campaign_budgets": schemas.CAMPAIGN_BUDGETS,
 }
 
 CAMPAIGNS = ["camp_7", "camp_7 ", "CAMP_7", "camp_10", "camp_2", " ", "ｚ", "\U0001f388", "a/b=c%'\""]
@@ -61,6 +63,11 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict[str, Any]]]:
         "daily_deltas": _deltas(draw),
         "report_requests": _report_requests(draw),
         "consumer_commits": _commits(draw),
+        "erasure_requests": [
+            {"erasure_id": number, "user_id": user, "requested_at": NOON}
+            for number, user in enumerate([None, "", "u1", "u1", "U2", "v%", "v1 ", "v3"])
+        ],
+        "campaign_budgets": _budgets(draw),
     }
 
 
@@ -191,6 +198,22 @@ def _report_requests(draw: random.Random) -> list[dict[str, Any]]:
     ]
 
 
+def _budgets(draw: random.Random) -> list[dict[str, Any]]:
+    def bound(*offsets: int) -> date:
+        return date(2026, 3, 3) + timedelta(draw.choice([-1, 0, 1, *offsets]))
+
+    return [
+        {
+            "budget_id": number,
+            "campaign_id": draw.choice(["", "steady", *CAMPAIGNS, *["camp_7"] * 6]),
+            "start_date": bound(-9, -40, -70),
+            "end_date": bound(-20, 30, 900),
+            "budget_usd": draw.choice([None, 0.0, -1.0, 0.1, 0.3, 2.5, 30.0, 200.0, 9e11]),
+        }
+        for number in range(300)
+    ]
+
+
 def _commits(draw: random.Random) -> list[dict[str, Any]]:
     return [
         {

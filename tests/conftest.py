@@ -70,8 +70,7 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
 
 @pytest.fixture
 def topic(spark: SparkSession, tmp_path: Path) -> FolderTopic:
-    """A topic with small files, so that it can be read in small batches."""
-    return FolderTopic(spark, str(tmp_path / "topics"), records_per_file=2)
+    return FolderTopic(spark, str(tmp_path / "topics"))
 
 
 @pytest.fixture

@@ -61,13 +61,13 @@ def test_from_request_files_to_the_report(adtally, tmp_path):
 
 def test_synthetic_events_wait_in_the_topic_until_the_worker_has_run(adtally):
     places = "--topic-dir @/topics --warehouse @/w"
-    assert adtally("synth --topic-dir @/topics --campaigns a b --count 50 --records-per-file 30") == [{"produced": 50}]
+    assert adtally("synth --topic-dir @/topics --campaigns a b --count 50") == [{"produced": 50}]
     assert sum(row["backlog"] for row in adtally(f"backlog {places}")) == 50
     assert adtally(f"worker {places} --batch-limit 30") == [{"rows_written": 50}]
     assert adtally("compact-files --warehouse @/w")[0]["load_metrics"] > 1
     assert sum(row["backlog"] for row in adtally(f"backlog {places}")) == 0
     adtally("live --topic-dir @/topics --table report --path @/live")
-    live, stored = adtally("show --path @/live"), adtally("report --warehouse @/w")
+    live, stored = adtally("show --path @/live --table report"), adtally("report --warehouse @/w")
     assert {row["campaign_id"]: row["ctr"] for row in live} == {row["campaign_id"]: row["ctr"] for row in stored}
 
 
@@ -95,7 +95,11 @@ def test_upkeep_of_a_migrated_warehouse(spark, adtally, tmp_path):
     adtally("upsert --events @/events --warehouse @/w --load corrections")
     assert counts() == (1, 1)
     database = JdbcTable.embedded(spark, str(tmp_path))
-    assert adtally(f"export --warehouse @/w --url {database.url}") == [{"rows_written": 2}]
+    for written in (2, 0):
+        assert adtally(f"export --warehouse @/w --url {database.url} --load march") == [{"rows_written": written}]
+    assert adtally(f"import-facts --warehouse @/copy --url {database.url}") == [{"2026-03-10": "new"}]
+    with pytest.raises(SystemExit, match="--output"):
+        adtally("scan --warehouse @/copy --max-rows 1")
     adtally("merge --events @/events --warehouse @/w --load mistake")
     assert counts() == (1, 2)
     adtally("rebuild --warehouse @/w --date-from 2026-03-01 --date-to 2026-03-31")
@@ -106,9 +110,28 @@ def test_upkeep_of_a_migrated_warehouse(spark, adtally, tmp_path):
     assert adtally("unused --warehouse @/w") != [[]]
 
 
-def test_catalog_tables_are_partitioned_by_day_and_survive_a_second_setup(spark, adtally, tmp_path):
+def test_plain_sql_sees_what_the_worker_lands_in_the_catalog(spark, adtally, tmp_path):
     facts(spark, [fact()] * 2).write.parquet(str(tmp_path / "facts"))
-    adtally("create-tables --database ads --location @/o'clock --facts @/facts")
-    adtally("create-tables --database ads --location @/o'clock")
-    assert [spark.table(f"ads.{name}").count() for name in ("ad_events", "campaign_daily")] == [2, 0]
+    records(spark, [event(), None, event("click"), event()]).write.parquet(str(tmp_path / "records"))
+    place = "--warehouse @/o'clock --database ads"
+    for written in (3, 0):
+        adtally(f"create-tables {place} --facts @/facts")
+        (counts,) = adtally(f"worker {place} --records @/records --batch-limit 2")
+        assert counts == {"rows_written": written, "table_total": 5}
+        adtally(f"compact-catalog {place}")
     assert spark.sql("SHOW PARTITIONS ads.ad_events").first()[0] == "event_date=2026-03-10"
+    statements = {
+        "facts": ("SELECT sum(is_impression), sum(is_click) FROM ads.ad_events", (4, 1)),
+        "rollup": ("SELECT impressions, clicks FROM ads.campaign_daily", (2, 1)),
+    }
+    for source, (statement, expected) in statements.items():
+        (row,) = adtally(f"report {place} --source {source}")
+        assert spark.sql(statement).collect() == [(row["impressions"], row["clicks"])] == [expected]
+
+
+def test_the_worker_and_the_report_can_use_an_external_database(spark, adtally, tmp_path):
+    records(spark, [event(), None, event("click")]).write.parquet(str(tmp_path / "records"))
+    url = JdbcTable.embedded(spark, str(tmp_path)).url
+    assert adtally(f"worker --warehouse @/w --records @/records --url {url}") == [{"rows_written": 2, "table_total": 2}]
+    assert [row["ctr"] for row in adtally(f"report-external --url {url} --campaign c")] == [1.0]
+    assert adtally("status --warehouse @/w")[0]["quarantine"] == 1

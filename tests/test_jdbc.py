@@ -1,13 +1,21 @@
-"""Exporting facts, into an embedded database."""
+"""Exchanging facts and totals with an external database, for which an embedded one stands in."""
 
 from collections import Counter
+from dataclasses import replace
+from datetime import timedelta
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from adtally.sources.jdbc import EXPORT_SETTINGS, JdbcTable
-from tests.support import DAY, column, fact, facts, settings, tuples
+from adtally.jobs.importing import import_days
+from adtally.operators.rollup import daily_rollup
+from adtally.sources import jdbc
+from adtally.sources.commits import Load
+from adtally.sources.jdbc import EXPORT_SETTINGS, ExternalDatabase, JdbcTable
+from tests.support import DAY, NOON, column, fact, facts, physical_plan, settings, tuples
+
+TODAY = NOON.date()
 
 
 @pytest.fixture
@@ -42,6 +50,44 @@ def test_a_failed_insert_fails_the_job_and_leaves_nothing(spark, target):
     assert target.read(spark).isEmpty()
 
 
+def test_an_interrupted_load_goes_on_with_the_days_that_are_missing(spark, target, fail_once):
+    database = ExternalDatabase(spark, replace(target, connections=1, transaction_rows=4))
+    rows = facts(spark, [fact(seconds=-DAY), *(fact(seconds=second) for second in range(9))])
+    database.create()
+    fail_once(jdbc, "_execute", skip=3)
+    with pytest.raises(OSError):
+        database.store(rows, Load("stream", 7))
+    assert target.day_counts(spark) == {TODAY - timedelta(1): 1}
+    assert [database.store(rows, Load("stream", 7)) for _ in range(2)] == [9, 0]
+    assert (tuples(target.read(spark)), database.fact_count()) == (tuples(rows), 10)
+    assert tuples(database.rollup.read(spark)) == tuples(daily_rollup(rows))
+
+
+def test_the_database_filters_a_report_but_texts_still_compare_exactly(spark, target):
+    database = ExternalDatabase(spark, target)
+    rows = [fact(seconds=seconds, campaign_id=name) for name in ("o'%", "o'% ", "O'%", "o'x") for seconds in (0, DAY)]
+    database.rollup.append(daily_rollup(facts(spark, rows)))
+    pushed = physical_plan(database.matching_rollup("o'%", None, TODAY)).partition("PushedFilters")[2]
+    assert "EqualTo(campaign_id,o'%)" in pushed and "LessThanOrEqual(event_date,2026-03-10)" in pushed
+    assert tuples(database.report("o'%", None, TODAY), "campaign_id", "impressions") == [("o'%", 1)]
+    assert database.report("unknown").isEmpty()
+
+
+def test_an_import_fetches_only_the_days_that_differ(spark, target, warehouse, fail_once):
+    first, second = facts(spark, [fact(seconds=-DAY), fact()]), facts(spark, [fact(), fact(seconds=DAY)])
+    target.append(first)
+    import_days(target, warehouse.facts)
+    untouched = warehouse.facts.pieces_between(None, TODAY - timedelta(1))
+    target.append(second)
+    fail_once(warehouse.facts, "commit")
+    with pytest.raises(OSError):
+        import_days(target, warehouse.facts)
+    found = [list(import_days(target, warehouse.facts).values()) for _ in range(2)]
+    assert found == [["unchanged", "grown", "new"], ["unchanged"] * 3]
+    assert tuples(warehouse.facts.read()) == tuples(first.union(second))
+    assert set(untouched) < set(warehouse.facts.pieces())
+
+
 def test_reading_is_shared_evenly_despite_wrong_clocks_and_a_busy_day(spark, target):
     times = [-9000 * DAY, 2000 * DAY, *range(0, 40_000, 100), *range(DAY, 21 * DAY, DAY // 20)]
     target.append(facts(spark, [fact(seconds=seconds) for seconds in times]))
@@ -53,8 +99,8 @@ def test_reading_is_shared_evenly_despite_wrong_clocks_and_a_busy_day(spark, tar
 def test_the_target_can_come_from_the_sessions_settings(spark):
     assert JdbcTable.from_settings(spark) is None
     # The address and the password are made up for the test.
-    values = {"url": "jdbc:postgresql://db.example/ads", "table": "facts", "password": "made-up"}
+    values = {"url": "jdbc:postgresql://db.example/ads", "table": "facts", "connections": "40", "password": "made-up"}
     with settings(spark, {EXPORT_SETTINGS + name: value for name, value in values.items()}):
         target = JdbcTable.from_settings(spark)
-    assert target == JdbcTable(values["url"], "facts", {"password": "made-up"})
+    assert target == JdbcTable(values["url"], "facts", {"password": "made-up"}, connections=40)
     assert "made-up" not in repr(target)

@@ -2,24 +2,29 @@
 
 import threading
 import time
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from adtally.jobs import compaction
 from adtally.jobs.landing import land
 from adtally.operators.offsets import backlog
 from adtally.operators.rollup import collapse, daily_rollup
 from adtally.plans import streams
 from adtally.streaming import workers
-from adtally.streaming.job import StreamJob
-from tests.support import column, event, records, run_sql, tuples
+from tests.support import column, event, records, run_sql, settings, tuples
 
 WIN = event("win", clearing_price_cpm=5.0)
 LATE = event(timestamp="2001-01-01")
 
 
+def arrive(topic, payloads, first_offset=0):
+    records(topic.spark, payloads, first_offset).coalesce(1).write.parquet(topic.path, mode="append")
+
+
 def sizes(warehouse):
     return {name: table.read().count() for name, table in warehouse.tables().items() if table.exists()}
 
@@ -58,7 +63,7 @@ def test_an_empty_load_writes_nothing(spark, warehouse, tmp_path):
 
 
 def test_draining_goes_past_a_batch_without_valid_records_and_only_once(spark, topic, warehouse):
-    topic.mirror(records(spark, ["{oops", None, WIN, LATE, event()]))
+    arrive(topic, ["{oops", None, WIN, LATE, event()])
     assert waiting(topic, warehouse) == 5
     assert [workers.group_worker(topic, warehouse, max_records=2).drain() for _ in range(2)] == [3, 0]
     assert waiting(topic, warehouse) == 0
@@ -68,7 +73,7 @@ def test_draining_goes_past_a_batch_without_valid_records_and_only_once(spark, t
 
 @pytest.mark.parametrize("table", ["facts", "rollup", "quarantine", "load_metrics", "consumer_commits"])
 def test_a_crash_before_any_table_of_a_batch_loses_and_doubles_nothing(spark, topic, warehouse, fail_once, table):
-    topic.mirror(records(spark, [WIN, "{oops"] * 2))
+    arrive(topic, [WIN, "{oops"] * 2)
     fail_once(warehouse.tables()[table], "commit", skip=1)
     with pytest.raises(StreamingQueryException, match="outage"):
         workers.group_worker(topic, warehouse, max_records=2).drain()
@@ -81,9 +86,9 @@ def test_a_crash_before_any_table_of_a_batch_loses_and_doubles_nothing(spark, to
 
 
 def test_a_worker_without_its_progress_folder_goes_on_from_its_commits(spark, topic, warehouse, tmp_path):
-    topic.mirror(records(spark, [WIN, WIN]))
+    arrive(topic, [WIN, WIN])
     workers.group_worker(topic, warehouse).drain()
-    topic.mirror(records(spark, [LATE], first_offset=7))
+    arrive(topic, [LATE], first_offset=7)
     assert workers.group_worker(topic, warehouse, progress_dir=str(tmp_path / "elsewhere")).drain() == 1
 
 
@@ -92,20 +97,20 @@ def test_a_running_worker_idles_without_writing_and_picks_up_new_records(spark,
     query = worker.start("100 milliseconds")
     time.sleep(0.5)
     assert sizes(warehouse) == {}
-    topic.mirror(records(spark, [WIN, LATE]))
+    arrive(topic, [WIN, LATE])
     query.processAllAvailable()
     assert worker.stop(query) == 2
 
 
 def test_a_stop_lets_the_batch_under_way_finish_and_a_later_start_does_the_rest(spark, topic, warehouse):
-    topic.mirror(records(spark, [WIN] * 4))
+    arrive(topic, [WIN] * 4)
     worker, stop = workers.group_worker(topic, warehouse, max_records=2), threading.Event()
 
     def ask_to_stop_and_write(batch, load):
         stop.set()
         return worker.sink(batch, load)
 
-    assert StreamJob(worker.stream, ask_to_stop_and_write, worker.progress_dir).run_until(stop) == 2
+    assert replace(worker, sink=ask_to_stop_and_write).run_until(stop) == 2
     assert sizes(warehouse) == {"facts": 2, "rollup": 1, "load_metrics": 1, "consumer_commits": 1}
     assert worker.drain() == 2
 
@@ -118,24 +123,54 @@ def test_a_stop_also_waits_for_the_first_batch_after_an_idle_spell(spark, topic,
         batch.select(F.reflect(F.lit("java.lang.Thread"), F.lit("sleep"), F.lit(1000).cast("long"))).collect()
         return worker.sink(batch, load)
 
-    job = StreamJob(worker.stream, write_slowly, worker.progress_dir)
+    job = replace(worker, sink=write_slowly)
     query = job.start("100 milliseconds")
     query.processAllAvailable()
-    topic.mirror(records(spark, [WIN]))
+    arrive(topic, [WIN])
     assert begun.wait(60)
     time.sleep(0.5)
     assert job.stop(query) == 1
     assert (Path(job.progress_dir) / "commits" / "0").exists()
 
 
-@pytest.mark.parametrize(("limit", "batches"), [(3, [0, 0, 1, 1, 2]), (0, [0] * 5), (None, [0] * 5)])
+@pytest.mark.parametrize(("limit", "batches"), [(3, [0, 0, 0, 1, 1]), (0, [0] * 5), (None, [0] * 5)])
 def test_a_batch_limit_leaves_the_rest_queued(spark, topic, warehouse, limit, batches):
-    topic.mirror(records(spark, [WIN] * 5))
+    arrive(topic, [WIN] * 5)
     journal = workers.batch_journal(warehouse)
     workers.bounded_reader(topic, journal, warehouse.progress_dir("reader"), limit).drain()
     assert tuples(journal.read()) == [(0, offset, batch, limit or 500) for offset, batch in enumerate(batches)]
 
 
+@pytest.mark.parametrize("limit", [None, 0])
+def test_without_a_limit_the_worker_commits_after_every_500_records(topic, warehouse, limit):
+    arrive(topic, [WIN] * 1200)
+    assert workers.group_worker(topic, warehouse, max_records=limit).drain() == 1200
+    commits = tuples(warehouse.consumer_commits.read(), "next_offset", "records_read")
+    assert commits == [(500, 500), (1000, 500), (1200, 200)]
+
+
+def test_a_restart_under_another_limit_finishes_the_batches_as_they_were_cut(topic, warehouse, fail_once):
+    arrive(topic, [WIN] * 5)
+    journal, progress = workers.batch_journal(warehouse), warehouse.progress_dir("reader")
+    fail_once(journal, "commit", skip=1)
+    with pytest.raises(StreamingQueryException, match="outage"):
+        workers.bounded_reader(topic, journal, progress, 2).drain()
+    arrive(topic, [WIN] * 4, first_offset=5)
+    workers.bounded_reader(topic, journal, progress, 3).drain()
+    assert tuples(journal.read(), "record_offset", "batch_no") == list(enumerate([0, 0, 1, 1, 2, 3, 3, 3, 4]))
+
+
+def test_commits_and_pieces_stay_bounded_over_fifty_batches_of_late_events(spark, topic, warehouse):
+    days = ["2001-01-01", "2026-02-01"]
+    arrive(topic, [event(timestamp=day) for day in days] * 50)
+    with settings(spark, {"spark.sql.shuffle.partitions": "1", "spark.sql.codegen.wholeStage": "false"}):
+        assert workers.group_worker(topic, warehouse, max_records=len(days)).drain() == 100
+    assert max(file.stat().st_size for file in Path(warehouse.path).glob("*/_commits/*/_state.json")) < 4000
+    assert all(len(table.pieces()) <= len(days) * compaction.SMALL_WRITES for table in warehouse.tables().values())
+    assert tuples(collapse(warehouse.rollup.read())) == tuples(daily_rollup(warehouse.facts.read()))
+    assert (warehouse.facts.read().count(), waiting(topic, warehouse)) == (100, 0)
+
+
 def test_bounded_batches_take_each_record_once_and_in_order(spark, any_tables):
     journal = streams.stream_bounded_batches(spark, any_tables).toArrow().to_pandas()
     journal = journal.sort_values(["partition_id", "record_offset"], ignore_index=True)

@@ -2,57 +2,95 @@
 
 from datetime import timedelta
 
-from adtally.analytics.sketches import audience_table
-from adtally.operators.rollup import collapse
-from adtally.streaming import live_tables, workers
+import pytest
+from pyspark.sql import functions as F
+
+from adtally.sources.table import Table
+from adtally.streaming import deduplication, live_tables, workers
 from adtally.streaming.evolution import EvolvingLanding
 from adtally.streaming.frequency import FrequencyCap
+from adtally.streaming.job import StreamJob
 from adtally.streaming.matching import ClickMatcher
 from adtally.streaming.replay import Replay
-from tests.support import DAY, NOON, column, event, fact, facts, records, requests, rows_of, tuples, typed_events
+from tests.support import (
+    DAY,
+    NOON,
+    column,
+    event,
+    fact,
+    facts,
+    physical_plan,
+    records,
+    requests,
+    rows_of,
+    settings,
+    tuples,
+    typed_events,
+)
 
 TODAY = NOON.date()
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
+def in_waves(rows, waves):
+    """Equal parts of the rows, in their order."""
+    return Replay(rows.coalesce(1), F.floor(F.monotonically_increasing_id() * waves / rows.count()))
+
+
 def run_with_crash(rows, make_job, tmp_path):
-    """Feed a job a third of the rows at a time, in their order."""
-    replay = Replay(rows.coalesce(1))
-    assert replay.through_crash(make_job(replay.stream, str(tmp_path / "progress")))
+    replay = in_waves(rows, 3)
+    replay.through_crash(make_job(replay.stream, str(tmp_path / "progress")))
+
+
+@pytest.mark.parametrize(("rows", "batches"), [(3, [0, 1, 1, 2]), (2, [0, 1, 1]), (1, [0, 0])])
+def test_the_rehearsed_crash_happens_however_few_rows_there_are(spark, tmp_path, rows, batches):
+    seen = []
+
+    def note(batch, load):
+        seen.append(load.batch_no)
+        return 0
+
+    run_with_crash(spark.range(rows), lambda stream, folder: StreamJob(stream, note, folder), tmp_path)
+    assert seen == batches
 
 
 def test_the_rollup_counts_a_late_row_on_its_own_day(spark, warehouse, tmp_path):
-    rows = facts(spark, [fact(), fact(), fact(seconds=-900 * DAY)])
-    run_with_crash(rows, lambda stream, folder: live_tables.rollup_keeper(stream, warehouse.rollup, folder), tmp_path)
-    totals = tuples(collapse(warehouse.rollup.read()), "event_date", "impressions")
-    assert totals == [(TODAY - timedelta(900), 1), (TODAY, 2)]
+    rollup = live_tables.daily_totals(warehouse.rollup)
+    run_with_crash(facts(spark, [fact(), fact(), fact(seconds=-900 * DAY)]), rollup.job, tmp_path)
+    assert tuples(rollup.read(), "event_date", "impressions") == [(TODAY - timedelta(900), 1), (TODAY, 2)]
 
 
-def test_an_event_counts_in_four_windows_but_not_in_one_that_ends_with_it(spark, tmp_path):
-    windows = live_tables.window_table(spark, str(tmp_path))
-    rows = facts(spark, [fact(), fact(), fact(seconds=-1e-6)])
-    run_with_crash(rows, lambda stream, folder: live_tables.window_keeper(stream, windows, folder), tmp_path)
+def test_an_event_counts_in_four_windows_but_not_in_one_that_ends_with_it(spark, tmp_path, stored_reads):
+    windows = live_tables.sliding_totals(spark, str(tmp_path))
+    run_with_crash(facts(spark, [fact(), fact(), fact(seconds=-1e-6)]), windows.job, tmp_path)
+    assert not stored_reads
     starts = [NOON - timedelta(minutes=minutes) for minutes in (60, 45, 30, 15, 0)]
     assert tuples(windows.read(), "window_start", "impressions") == list(zip(starts, [1, 3, 3, 3, 2], strict=True))
 
 
-def test_a_user_seen_in_several_batches_is_reached_once(spark, tmp_path):
-    audiences = audience_table(spark, str(tmp_path))
-    rows = facts(spark, [fact(user_id=user) for user in "aab"])
-    run_with_crash(rows, lambda stream, folder: live_tables.reach_keeper(stream, audiences, folder), tmp_path)
+def test_a_user_seen_in_several_batches_is_reached_once(spark, tmp_path, stored_reads):
+    audiences = live_tables.daily_reach(spark, str(tmp_path))
+    run_with_crash(facts(spark, [fact(user_id=user) for user in "aab"]), audiences.job, tmp_path)
+    assert not stored_reads
     assert tuples(audiences.read(), "impressions", "reach_estimate") == [(3, 2)]
 
 
 def test_the_live_report_takes_its_ratios_from_all_batches(spark, tmp_path):
-    report = live_tables.report_table(spark, str(tmp_path))
-    rows = records(spark, [event(), event("click"), event()])
-    run_with_crash(rows, lambda stream, folder: live_tables.report_keeper(stream, report, folder), tmp_path)
+    report = live_tables.LiveReport(spark, str(tmp_path))
+    run_with_crash(records(spark, [event(), event("click"), event()]), report.job, tmp_path)
     assert tuples(report.read(), "impressions", "clicks", "ctr") == [(2, 1, 0.5)]
 
 
-def test_a_late_impression_moves_the_moment_at_which_the_cap_was_passed(spark, tmp_path):
+def test_a_late_impression_moves_the_moment_at_which_the_cap_was_passed(spark, tmp_path, stored_reads):
     watch = FrequencyCap(spark, str(tmp_path), cap=3)
     run_with_crash(facts(spark, [fact(seconds=seconds) for seconds in (50, 40, 30, 20, 10, 10)]), watch.job, tmp_path)
-    assert tuples(watch.alerts.read()) == [("u", "c", TODAY, 6, 3, NOON + timedelta(seconds=30))]
+    assert not stored_reads
+    assert tuples(watch.read()) == [("u", "c", TODAY, 6, 3, NOON + timedelta(seconds=30))]
 
 
 def test_a_click_and_its_conversion_meet_whichever_arrives_first(spark, tmp_path):
@@ -63,21 +101,43 @@ def test_a_click_and_its_conversion_meet_whichever_arrives_first(spark, tmp_path
     ]
     matcher = ClickMatcher(spark, str(tmp_path))
     run_with_crash(facts(spark, rows), matcher.job, tmp_path)
-    assert tuples(matcher.pairs.read(), "click_id", "conversion_id") == [
+    assert tuples(matcher.read(), "click_id", "conversion_id") == [
         *(("k", conversion) for conversion in ("first", "last", "together")),
         ("too early for first", "together"),
     ]
+    looked_up = matcher._earlier(facts(spark, [fact(user_id="v")]).withColumn("utc_day", F.lit(TODAY)))
+    assert "EqualTo(user_id,v)" in physical_plan(looked_up)
+    assert column(looked_up, "event_id") == ["stranger"]
 
 
-def test_the_version_received_last_wins_whichever_batch_brings_it(spark, warehouse, tmp_path):
-    def version(kind, hours, **fields):
-        return event(kind, event_id="a", received_at=NOON + timedelta(hours=hours), **fields)
+def deduplicated(spark, warehouse, tmp_path, *versions):
+    table = deduplication.unique_facts(warehouse)
+
+    def worker(stream, folder):
+        return deduplication.deduplicating_worker(stream, table, warehouse, folder)
 
+    run_with_crash(typed_events(spark, versions), worker, tmp_path)
+    return table
+
+
+def version(kind, hours, event_id="a", time_text="2026-03-10"):
+    return event(kind, event_id=event_id, received_at=NOON + timedelta(hours=hours), time_text=time_text)
+
+
+def test_the_version_received_last_wins_whichever_batch_brings_it(spark, warehouse, tmp_path):
     newest = version("click", 2, time_text="2020-01-01")
-    rows = typed_events(spark, [version("win", 0), event(), newest, event(), version("win", 1), version("bogus", 3)])
-    table = workers.unique_facts(warehouse)
-    run_with_crash(rows, lambda stream, path: workers.deduplicating_worker(stream, table, warehouse, path), tmp_path)
+    versions = [version("win", 0), event(), newest, event(), version("win", 1), version("bogus", 3)]
+    table = deduplicated(spark, warehouse, tmp_path, *versions)
     assert tuples(table.read(), "event_id", "event_type") == [("", "impression"), ("", "impression"), ("a", "click")]
+    assert column(warehouse.rejected_events.read(), "reason") == ["unknown_event_type"]
+
+
+def test_new_ids_and_retries_never_read_the_stored_facts(spark, warehouse, tmp_path, stored_reads):
+    table = deduplicated(
+        spark, warehouse, tmp_path, *(version("win", hours, key) for hours, key in enumerate("abacbb"))
+    )
+    assert not stored_reads
+    assert tuples(table.read(), "event_id") == [("a",), ("b",), ("c",)]
 
 
 def test_a_replayed_request_is_published_once(spark, topic, warehouse, tmp_path):
@@ -87,19 +147,43 @@ def test_a_replayed_request_is_published_once(spark, topic, warehouse, tmp_path)
 
 
 def test_compatible_fields_become_columns_and_nothing_else_is_lost(spark, tmp_path):
-    extras = [{}, {}, {"score": 0.5, "tags": ["x"]}, {"Bad Name": 1}, {"score": "high"}, {"score": 2, "paid": True}]
+    extras = [{}, {"user_id": 7}, {"score": 0.5, "tags": ["x"]}, {"Bad Name": 1, "order": 2**53 + 1}]
+    extras += [{"score": "high", "order": 2**64 + 1}, {"score": 0.1 + 0.2, "paid": True, "unset": None}]
     rows = records(spark, [event(event_id=str(number), **fields) for number, fields in enumerate(extras)])
     run_with_crash(rows, EvolvingLanding(spark, str(tmp_path)).job, tmp_path)
 
     landing = EvolvingLanding(spark, str(tmp_path))
-    stored = landing.warehouse.facts.read().orderBy("event_id")
-    assert column(stored, "schema_version") == [1, 1, 2, 2, 3, 3]
-    assert column(stored, "ext_score") == [None, None, 0.5, None, None, 2.0]
-    unmapped = [entry for row in rows_of(stored) for entry in row["unmapped_fields"]]
-    assert unmapped == [("tags", '["x"]'), ("Bad Name", "1"), ("score", '"high"')]
+    stored = rows_of(landing.read().orderBy("event_id"))
+    assert [row["schema_version"] for row in stored] == [1, 1, 2, 2, 3, 3]
+    assert [row["num_score"] for row in stored] == [None, None, 0.5, None, None, 0.1 + 0.2]
+    assert (stored[3]["int_order"], stored[4]["ext_score"]) == (9007199254740993, "high")
+    unmapped = [(key, entry["value"]) for row in stored for key, entry in row["unmapped_fields"]]
+    assert unmapped == [("user_id", "7"), ("tags", '["x"]'), ("Bad Name", "1"), ("order", "18446744073709551617")]
     assert tuples(landing.field_report()) == [
-        ("Bad Name", None, None, None, 0, 1),
-        ("paid", "ext_paid", "boolean", 3, 1, 0),
-        ("score", "ext_score", "number", 2, 2, 1),
-        ("tags", None, None, None, 0, 1),
+        ("Bad Name", None, None, None, "unusable_name", 1),
+        ("order", "int_order", "integer", 2, None, 1),
+        ("order", None, None, None, "inexact_number", 1),
+        ("paid", "bool_paid", "boolean", 3, None, 1),
+        ("score", "ext_score", "string", 3, None, 1),
+        ("score", "num_score", "number", 2, None, 2),
+        ("tags", None, None, None, "nested_value", 1),
+        ("user_id", None, None, None, "retyped_known_field", 1),
     ]
+
+
+@pytest.mark.parametrize(("max_columns", "added"), [(None, ["ext_deal_id", "int_bid"]), (1, ["ext_deal_id"])])
+def test_the_schema_is_the_same_for_any_split_into_batches(spark, tmp_path, max_columns, added):
+    rows = records(spark, [event(deal_id="rare"), *[event()] * 298, event(bid=1)])
+    for waves in (1, 2):
+        replay, landing = in_waves(rows, waves), EvolvingLanding(spark, f"{tmp_path}/{waves}", max_columns)
+        replay.through_restart(landing.job(replay.stream, f"{tmp_path}/{waves}/progress"))
+        assert [own.name for own in landing.added_columns()] == added
+    assert column(landing.field_report().dropna(subset="refusal"), "refusal") == ["table_full"] * (2 - len(added))
+
+
+@pytest.fixture
+def stored_reads(monkeypatch):
+    """The folders of stored tables that have been scanned."""
+    paths, scan = [], Table._scan
+    monkeypatch.setattr(Table, "_scan", lambda self, some, schema: paths.extend(some) or scan(self, some, schema))
+    return paths

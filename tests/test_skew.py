@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from adtally.operators.components import connected_components
 from adtally.operators.fixed_point import fixed_point
-from adtally.operators.ordering import numbered, running, top_per_group
+from adtally.operators.ordering import numbered_within, running, top_per_group
 from adtally.operators.pairs import shared_groups
-from adtally.operators.skew import BROADCAST_BYTES_SETTING, HotKeys, Lookup, salted_join
+from adtally.operators.skew import BROADCAST_BYTES_SETTING, HotKeys, Lookup, grid_join, salted_join
 from tests.support import column, physical_plan, settings, tuples
 
 ROWS = 30_000
@@ -80,12 +80,27 @@ def test_the_top_of_a_group_is_cut_before_the_shuffle(skewed):
     assert "Partial" in physical_plan(top).partition("Exchange")[2]
 
 
+@pytest.mark.parametrize("hot_sides", [(True, False), (False, True), (True, True)])
+def test_a_grid_join_spreads_a_key_that_is_hot_on_either_side(spark, as_if_large, hot_sides):
+    left, right = (
+        spark.range(300).select(
+            F.when(F.lit(hot) & (F.col("id") > 30), 0).otherwise(F.col("id")).alias("key"), F.col("id").alias(name)
+        )
+        for name, hot in zip("ab", hot_sides, strict=True)
+    )
+    joined = grid_join(left, right, ["key"], [HotKeys.find(side, ["key"]) for side in (left, right)])
+    expected = tuples(left.join(right, "key"))
+    assert tuples(joined) == expected
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert largest_task(joined) < len(expected) / 3
+
+
 def test_numbering_has_no_gaps_and_needs_no_single_task(skewed):
     rows = skewed.withColumn("part", (F.col("key") > 0).cast("int"))
-    result = numbered(rows, ["value", "id"], "number", within="part", start={1: 500})
+    result, following = numbered_within(rows, "part", ["value", "id"], "number", {1: 500})
     for part, first in ((0, 0), (1, 500)):
         numbers = [number for *_, number in tuples(result.where(F.col("part") == part), "value", "id", "number")]
-        assert numbers == list(range(first, first + len(numbers)))
+        assert numbers == list(range(first, following[part]))
     assert largest_task(result) < ROWS / 6
 
 

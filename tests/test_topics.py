@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from adtally.sources.commits import Load
+from adtally.sources.dataset import Dataset
 from adtally.sources.kafka import KafkaTopic, from_kafka_messages, to_kafka_messages
-from adtally.sources.topic import RECORDS, FolderTopic
-from tests.support import NOON, rows_of, tuples
+from adtally.sources.topic import RECORDS, FolderTopic, from_offsets
+from tests.support import NOON, physical_plan, rows_of, tuples
 
 
 def messages(spark, *bounds):
@@ -36,15 +37,28 @@ def test_a_repeated_or_empty_load_publishes_nothing(spark, topic):
     assert topic.read().count() == 3
 
 
-def test_a_limit_that_the_files_cannot_keep_is_refused(spark, tmp_path):
-    with pytest.raises(ValueError, match="files of 10 records"):
-        FolderTopic(spark, str(tmp_path), records_per_file=10).stream(max_records=9)
+def test_a_takeover_skips_read_records_in_the_scan(spark, sample):
+    unread = Dataset(spark, sample).topic("ad-events").read().where(from_offsets({0: 40, 3: 5_000_000_000}))
+    pushed = physical_plan(unread).partition("PushedFilters")[2]
+    assert "And(EqualTo(partition_id,3),GreaterThanOrEqual(record_offset,5000000000))" in pushed
+
+
+def test_kafka_gets_a_load_once_and_in_order_even_if_interrupted(spark, tmp_path, monkeypatch, fail_once):
+    topic, sent = KafkaTopic(spark, "broker.example:9092", ledger_dir=str(tmp_path), slice_records=40), []
+    monkeypatch.setattr(topic, "_send", lambda some: sent.extend(rows_of(some)))
+    fail_once(topic, "_send", skip=1)
+    records = messages(spark, 100).repartition(4)
+    with pytest.raises(OSError):
+        topic.publish(records, ["payload"], Load("a/b"))
+    assert [topic.publish(records, ["payload"], Load("a/b")) for _ in range(2)] == [60, 0]
+    assert len({message["value"] for message in sent}) == len(sent) == 100
+    assert [int(message["value"]) for message in sent if message["key"] == "hot"] == list(range(0, 100, 2))
 
 
 def test_kafka_starts_at_the_earliest_record_unless_told_otherwise(spark):
-    topic = KafkaTopic(spark, "broker.example:9092", partitions=3)
+    topic = KafkaTopic(spark, "broker.example:9092", partitions=3, slice_records=500)
     assert topic.read_options()["startingOffsets"] == "earliest"
-    options = topic.read_options(max_records=500, start={1: 40})
+    options = topic.read_options(start={1: 40})
     assert json.loads(options["startingOffsets"]) == {"ad-events": {"0": -2, "1": 40, "2": -2}}
     assert options["maxOffsetsPerTrigger"] == "500"
 

@@ -2,14 +2,17 @@
 
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from adtally import schemas
 from adtally.jobs import compaction, fact_upkeep, rollup_upkeep
 from adtally.operators.rollup import collapse, daily_rollup, difference
 from adtally.plans import upkeep
 from adtally.sources.commits import Load
-from tests.support import DAY, NOON, assert_same_rows, event, fact, facts, run_sql, tuples, typed_events
+from adtally.sources.warehouse import Warehouse
+from tests.support import DAY, NOON, assert_same_rows, event, fact, facts, frame, run_sql, tuples, typed_events
 
 TODAY = NOON.date()
 YESTERDAY, TOMORROW = TODAY - timedelta(1), TODAY + timedelta(1)
@@ -66,6 +69,41 @@ def test_an_upsert_moves_an_event_to_its_new_day_even_if_interrupted(spark, ware
     assert tuples(warehouse.rejected_events.read(), "event_id", "reason") == [("k", "unknown_event_type")]
 
 
+def test_an_upsert_takes_the_keys_that_it_empties_out_of_the_rollup(spark, warehouse, store):
+    store(fact(campaign_id="expired"))
+    fact_upkeep.expire(warehouse.facts, TOMORROW)
+    store(fact("video_start", campaign_id="video"))
+    store(*(fact(event_id=name, campaign_id=name) for name in ("emptied", "video", "expired")))
+    moved = typed_events(spark, [event(event_id=name) for name in ("emptied", "video", "expired")])
+    fact_upkeep.upsert_events(moved, warehouse, LOAD)
+    totals = tuples(collapse(warehouse.rollup.read()), "campaign_id", "impressions")
+    assert totals == [("c", 3), ("expired", 1), ("video", 0)]
+
+
+def test_erasure_leaves_the_user_in_no_file_and_other_days_alone(spark, warehouse, store, fail_once, tmp_path):
+    store(fact(), fact(), fact(user_id="U"), fact(seconds=DAY, user_id="other"))
+    store(fact("click"))
+    compaction.compact_files(warehouse.facts)
+    untouched = warehouse.facts.pieces_between(TOMORROW, None)
+    asked = frame(spark, [{"user_id": user} for user in ("u", "u", "", None)], schemas.ERASURE_REQUESTS)
+
+    def erase():
+        return fact_upkeep.erase_users(asked, warehouse.facts)
+
+    assert (interrupted_then_rerun(erase, fail_once, warehouse.facts), erase()) == ((3, []), (0, []))
+    files = (tmp_path / "warehouse" / "ad_events").rglob("*.parquet")
+    users = [user for file in files for user in pq.read_table(file)["user_id"].to_pylist()]
+    assert sorted(users) == ["", "", "", "U", "other"]
+    assert set(untouched) < set(warehouse.facts.pieces())
+
+
+def test_erasure_lists_the_files_of_earlier_runs_instead_of_deleting_them(spark, warehouse, store):
+    store(fact())
+    earlier = list(map(warehouse.facts.path_of, warehouse.facts.pieces()))
+    asked = frame(spark, [{"user_id": "u"}], schemas.ERASURE_REQUESTS)
+    assert fact_upkeep.erase_users(asked, Warehouse(spark, warehouse.path).facts) == (1, earlier)
+
+
 def test_expiry_removes_the_days_before_the_cutoff_but_not_their_totals(warehouse, store, tmp_path):
     store(fact(seconds=-DAY), fact(seconds=-DAY), fact())
     assert [fact_upkeep.expire(warehouse.facts, TODAY) for _ in range(2)] == [2, 0]
