@@ -16,7 +16,9 @@ from adtally.llm.archive_files import MAX_LINE_BYTES, digest, parse_archives, re
 # seconds out of dates, so the fields are told apart by their shapes.
 _COMMON = r"(?P<url>\S.*?) (?P<ip>[0-9A-Fa-f.:-]+) (?P<date>\d{12}(?:\d\d)?) (?P<content_type>.+)"
 HEADER_LINES = {
-    2: re.compile(_COMMON + r" (?P<status>-?\d{1,4}|-) (?P<checksum>\S+) (?P<location>\S+) \d+ \S+ (?P<length>\d{1,18})"),
+    2: re.compile(
+        _COMMON + r" (?P<status>-?\d{1,4}|-) (?P<checksum>\S+) (?P<location>\S+) \d+ \S+ (?P<length>\d{1,18})"
+    ),
     1: re.compile(_COMMON + r" (?P<length>\d{1,18})"),
 }
 _VERSION_BLOCK = "filedesc://"

@@ -36,7 +36,9 @@ class Network:
     def untrained(cls, random: np.random.Generator) -> "Network":
         shapes = [(FILTER_BYTES, 256, FILTERS), (FILTERS, HIDDEN), HIDDEN, HIDDEN, 1]
         scales = [0.1, FILTERS**-0.5, 0.1, 0, 0]
-        return cls(*(random.normal(0, scale, shape).astype(np.float32) for shape, scale in zip(shapes, scales, strict=True)))
+        return cls(
+            *(random.normal(0, scale, shape).astype(np.float32) for shape, scale in zip(shapes, scales, strict=True))
+        )
 
     def weights(self) -> list[np.ndarray]:
         return [getattr(self, field.name) for field in fields(self)]

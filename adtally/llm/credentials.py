@@ -7,6 +7,7 @@ join finds a complementary part close by in the same scope.
 
 from dataclasses import dataclass
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,22 +39,29 @@ class Rule:
     hints: tuple[str, ...] = ()
 
 
-_IS = r"""["']?\x20*[:=]\x20*["']?"""
-_USER_KEYS = "user(?:_?name|_?id)?|uid|login|client_?id|account(?:_?id|_?name)?"
+def _assigned(keys: str, value: str) -> dict[str, Any]:
+    """The pattern, with its hints, for a value that is given to one of the keys."""
+    return {"pattern": rf"""(?i){keys}["']?\x20*[:=]\x20*["']?{value}""", "group": 1, "hints": (":", "=")}
+
+
+_SECRET_KEYS = "(?:password|passwd|secret|token|api_?key)"
+_PHRASE_KEYS = "(?<![a-z])(?:pwd|pass|passphrase)"
+_USER_KEYS = "(?<![a-z])(?:user(?:_?name|_?id)?|uid|login|client_?id|account(?:_?id|_?name)?)"
+_HOST_KEYS = "(?<![a-z])(?:host|server|endpoint)"
 _BASE64 = "[A-Za-z0-9+/]"
 
 # The parts that are looked for. Spans that start together are listed in this order.
 RULES = (
-    Rule("assign", SECRET, rf"(?i)(password|passwd|secret|token|api_?key){_IS}([A-Za-z0-9+/_.=-]+)", 2, 12, 4, (":", "=")),
+    Rule("assign", SECRET, **_assigned(_SECRET_KEYS, "([A-Za-z0-9+/_.=-]+)"), sure_from=12, weak_from=4),
     Rule("access", IDENTIFIER, "AKIA[A-Z0-9]+", sure_from=18, weak_from=12, hints=("AKIA",)),
     Rule("hex", SECRET, "[0-9a-f]{16,}", sure_from=16),
     Rule("key", SECRET, rf"(?<!{_BASE64}){_BASE64}{{40}}(?!{_BASE64})"),
-    Rule("phrase", SECRET, rf"""(?i)(?<![a-z])(?:pwd|pass|passphrase){_IS}([^\s"',;]+)""", 1, None, 4, (":", "=")),
-    Rule("url_password", SECRET, r"://[^\s:/@]++:([^\s/@]++)(?=@)", 1, hints=("://",)),
-    Rule("url_user", IDENTIFIER, r"://([^\s:/@]++)(?=:[^\s/@]++@)", 1, hints=("://",)),
-    Rule("user", IDENTIFIER, rf"(?i)(?<![a-z])(?:{_USER_KEYS}){_IS}([\w.@-]+)", 1, None, 2, (":", "=")),
-    Rule("url_host", ENDPOINT, r"://(?:[^\s/@]++@)?([\w.-]*\w(?::\d+)?)", 1, hints=("://",)),
-    Rule("host", ENDPOINT, rf"(?i)(?<![a-z])(?:host|server|endpoint){_IS}([\w.-]++(?::\d+)?)(?!:/)", 1, hints=(":", "=")),
+    Rule("phrase", SECRET, **_assigned(_PHRASE_KEYS, r"""([^\s"',;]+)"""), weak_from=4),
+    Rule("url_password", SECRET, r"://[^\s:/@]++:([^\s/@]++)(?=@)", group=1, hints=("://",)),
+    Rule("url_user", IDENTIFIER, r"://([^\s:/@]++)(?=:[^\s/@]++@)", group=1, hints=("://",)),
+    Rule("user", IDENTIFIER, **_assigned(_USER_KEYS, r"([\w.@-]+)"), weak_from=2),
+    Rule("url_host", ENDPOINT, r"://(?:[^\s/@]++@)?([\w.-]*\w(?::\d+)?)", group=1, hints=("://",)),
+    Rule("host", ENDPOINT, **_assigned(_HOST_KEYS, r"([\w.-]++(?::\d+)?)(?!:/)")),
 )
 # A scope is a paragraph, or a section of a configuration file.
 SCOPE_BREAK = Rule("break", None, r"\n[\t\x20\r]*+(?=\n|\[[^\]\n]{1,80}\]|---)")
@@ -132,7 +140,8 @@ def _parts(texts: DataFrame) -> DataFrame:
     end = F.sum("advance").over(Window.partitionBy(*_TEXT, "rule").orderBy("number"))
     located = steps.distinct().repartition(*_TEXT).withColumns({"end": end, "role": of_rule("role"), "sure": sure})
     scope = F.count_if(F.isnull("role")).over(Window.partitionBy(*_TEXT).orderBy("end"))
-    candidates = located.withColumn("scope", scope).where(F.isnotnull("role") & (F.col("length") >= of_rule("weak_from")))
+    is_candidate = F.isnotnull("role") & (F.col("length") >= of_rule("weak_from"))
+    candidates = located.withColumn("scope", scope).where(is_candidate)
     kind = F.concat(F.when(falls_short, "weak_").otherwise(""), of_rule("kind"))
     start = F.col("end") - F.col("length")
     return candidates.select(*_TEXT, "scope", "rule", kind.alias("kind"), "role", "sure", start.alias("start"), "end")

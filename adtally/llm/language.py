@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.llm.corpus import labelled_sample
-from adtally.llm.texts import LETTERS, Words, code_points, map_texts, positions_in, utf8, word_list
+from adtally.llm.texts import LETTERS, Words, code_points, map_texts, positions_in, ranges, utf8, word_list
 from adtally.llm.workers import share
 from adtally.operators.skew import with_group_totals
 
@@ -25,11 +25,23 @@ _GRAM_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 @dataclass(frozen=True)
 class Frequencies:
-    """Log frequencies, with a row for each of the ``keys`` and a column for each language."""
+    """Log frequencies above the floor for unseen keys. Key ``i`` has those from ``starts[i]`` to ``starts[i + 1]``."""
 
     keys: pa.Array
+    starts: np.ndarray
+    languages: np.ndarray
     logs: np.ndarray
 
+    def means(self, keys: pa.Array, owners: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
+        """By language and owner, the mean over those of the owner's keys that any language has."""
+        rows = positions_in(keys, self.keys)
+        owners, rows = owners[rows >= 0], rows[rows >= 0]
+        sizes = self.starts[rows + 1] - self.starts[rows]
+        entries = ranges(self.starts[rows], sizes)
+        cells = self.languages[entries] * shape[1] + np.repeat(owners, sizes)
+        sums = np.bincount(cells, self.logs[entries], math.prod(shape)).reshape(shape)
+        return sums / np.maximum(np.bincount(owners, minlength=shape[1]), 1)
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -63,13 +75,15 @@ class LanguageModel:
         languages = sorted(pc.unique(kept["label"]).to_pylist())
 
         def frequencies(size: int) -> Frequencies:
-            rows = kept.filter(pc.equal(kept["size"], size))
-            keys = pc.unique(rows["key"]).cast(pa.string())
+            rows = kept.filter(pc.equal(kept["size"], size)).sort_by("key")
+            keys, holders = pc.value_counts(rows["key"].cast(pa.string())).flatten()
             # What a language does not have counts as ten times rarer than anything that it has.
-            logs = np.full((len(keys), len(languages)), math.log(min_share / 10), np.float32)
-            cells = positions_in(rows["key"], keys), positions_in(rows["label"], pa.array(languages, pa.string()))
-            logs[cells] = np.log(rows["share"].to_numpy())
-            return Frequencies(keys if size == _WORDS else _gram_hashes(keys, size)[0], logs)
+            return Frequencies(
+                keys if size == _WORDS else _gram_hashes(keys, size)[0],
+                np.cumulative_sum(holders.to_numpy(), include_initial=True),
+                positions_in(rows["label"].combine_chunks(), pa.array(languages, pa.string())),
+                np.log(10 * rows["share"].to_numpy() / min_share),
+            )
 
         return cls(languages, frequencies(_WORDS), {size: frequencies(size) for size in range(LONGEST_GRAM, 0, -1)})
 
@@ -90,7 +104,7 @@ class LanguageModel:
             logs, known = self._word_scores(words.vocabulary)
             counts = np.maximum(words.counts, 1)
             # The words of a text are far from independent, so evidence grows only with the root of their number.
-            evidence = np.stack([words.totals(column) for column in logs.T]) / np.sqrt(counts)
+            evidence = np.stack([words.totals(own) for own in logs]) / np.sqrt(counts)
             certainty = 1 / np.exp(evidence - evidence.max(axis=0)).sum(axis=0)
             lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
             best = np.where(lettered, evidence.argmax(axis=0), best)
@@ -99,24 +113,16 @@ class LanguageModel:
         return pa.StructArray.from_arrays([names.take(best), pa.array(scores)], ["lang", "score"])
 
     def _word_scores(self, vocabulary: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's log frequency per language, and whether anything is known about it.
+        """Each language's log frequency of each word, and whether anything is known about the word.
 
         A word that no language has gets the mean over its known n-grams, of the longest size of which it has any.
         """
-        rows = positions_in(vocabulary, self.words.keys)
-        known = rows >= 0
-        logs = np.zeros((len(vocabulary), len(self.languages)), np.float32, order="F")
-        logs[known] = self.words.logs[rows[known]]
+        logs = self.words.means(vocabulary, np.arange(len(vocabulary)), (len(self.languages), len(vocabulary)))
         for size, grams in self.grams.items():
-            pending = np.flatnonzero(~known)
-            hashes, owners = _gram_hashes(pc.binary_join_element_wise(" ", vocabulary.take(pending), " ", ""), size)
-            rows = positions_in(hashes, grams.keys)
-            owners, rows = owners[rows >= 0], rows[rows >= 0]
-            found = np.bincount(owners, minlength=len(pending))
-            for language, column in enumerate(grams.logs.T):
-                logs[pending, language] = np.bincount(owners, column[rows], len(pending)) / np.maximum(found, 1)
-            known[pending] = found > 0
-        return logs, known
+            pending = np.flatnonzero(~logs.any(axis=0))
+            padded = pc.binary_join_element_wise(" ", vocabulary.take(pending), " ", "")
+            logs[:, pending] = grams.means(*_gram_hashes(padded, size), (len(self.languages), len(pending)))
+        return logs, logs.any(axis=0)
 
 
 def _gram_hashes(words: pa.StringArray, size: int) -> tuple[pa.Array, np.ndarray]:

@@ -109,7 +109,8 @@ def place_pieces(pieces: DataFrame, groups: int, capacity: int = SEQUENCE_TOKENS
         current, sequences = None, None
         for batch in batches:
             places = np.empty((2, batch.num_rows), np.int64)
-            for row, (key, length) in enumerate(zip(batch[group].to_pylist(), batch["length"].to_pylist(), strict=True)):
+            keys, lengths = batch[group].to_pylist(), batch["length"].to_pylist()
+            for row, (key, length) in enumerate(zip(keys, lengths, strict=True)):
                 if key != current:
                     current, sequences = key, Sequences(capacity)
                 number, offset = sequences.place(length)

@@ -40,7 +40,9 @@ def build_graph(vectors: np.ndarray, settings: GraphSettings) -> np.ndarray:
     return edges
 
 
-def beam_search(vectors: np.ndarray, edges: np.ndarray, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
+def beam_search(
+    vectors: np.ndarray, edges: np.ndarray, queries: np.ndarray, beam: int
+) -> tuple[np.ndarray, np.ndarray]:
     """For each query, the ``beam`` nearest nodes found and all nodes visited on the way.
 
     A search keeps visiting the nearest node of its beam that it has not visited, until there is none.

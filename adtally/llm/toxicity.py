@@ -37,7 +37,9 @@ GRADES = (1.0, 1.75, 2.5)
 
 _STEM_MARK = "-"
 _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
-_UNMASKED = np.frombuffer(bytes.maketrans("".join(LOOKALIKES).encode(), "".join(LOOKALIKES.values()).encode()), np.uint8)
+_UNMASKED = np.frombuffer(
+    bytes.maketrans("".join(LOOKALIKES).encode(), "".join(LOOKALIKES.values()).encode()), np.uint8
+)
 
 
 @dataclass(frozen=True)

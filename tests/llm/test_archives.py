@@ -41,7 +41,9 @@ def test_both_versions_survive_the_round_trip(spark, tmp_path, as_if_large):
         capture(1, "dns:a.example", b"20010203040506\na.example. 1 IN A 192.0.2.1", content_type="text/dns"),
         capture(1, "http://a.example/empty", HEAD, content_type="text/html; charset=utf-8"),
     ]
-    second = [version_block(2), capture(2, "http://b.example/", HEAD + TRICKY), capture(2, "http://b.example/é", HEAD + huge)]
+    second = [
+        version_block(2), capture(2, "http://b.example/", HEAD + TRICKY), capture(2, "http://b.example/é", HEAD + huge)
+    ]
     files = archives(spark, b"".join(first), b"".join(map(gzip.compress, second)), None, b"")
     assert arc.convert_archives(files, str(tmp_path / "out")) == {"records": 7, "revisits": 1, "damaged": 0}
 

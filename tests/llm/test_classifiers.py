@@ -52,7 +52,9 @@ def test_each_kind_of_feature_responds_to_its_own_sign():
     no_lexicon = toxicity.Lexicon(pa.array([], pa.string()), np.zeros((1, 0)))
     texts = ["plain", "ÀBCD", "what?!", "f*ck d.u.m.b", "you fool", "you a b c d e f fool", "you"]
     rows = toxicity.features(pa.array(texts), no_lexicon)[:, 0]
-    capitals, exclamations, obfuscation, density, proximity = (rows[:, at].nonzero()[0].tolist() for at in (0, 1, 3, -2, -1))
+    capitals, exclamations, obfuscation, density, proximity = (
+        rows[:, at].nonzero()[0].tolist() for at in (0, 1, 3, -2, -1)
+    )
     assert (capitals, exclamations, obfuscation, density, proximity) == ([1], [2], [3], [4, 5], [4])
 
 
@@ -66,7 +68,9 @@ def test_trees_learn_an_interaction_and_are_calibrated():
 
 
 def test_isotonic_regression_pools_violators():
-    scores, labels = boosting.isotonic(np.array([1.0, 2, 3, 4, 4]), np.array([0, 1, 0, 1, 1]), np.array([1.0, 1, 3, 1, 1]))
+    scores, labels = boosting.isotonic(
+        np.array([1.0, 2, 3, 4, 4]), np.array([0, 1, 0, 1, 1]), np.array([1.0, 1, 3, 1, 1])
+    )
     assert (scores.tolist(), labels.tolist()) == ([1, 2.75, 4], [0, 0.25, 1])
 
 
@@ -93,7 +97,9 @@ def test_chunks_overlap_and_cover_every_byte():
 
 def test_gradients_match_finite_differences():
     random = np.random.default_rng(0)
-    network = convnet.Network(*(random.normal(0, 0.3, own.shape) for own in convnet.Network.untrained(random).weights()))
+    network = convnet.Network(
+        *(random.normal(0, 0.3, own.shape) for own in convnet.Network.untrained(random).weights())
+    )
     chunks, labels = random.integers(0, 256, (6, convnet.CHUNK_BYTES), np.uint8), np.array([0, 1, 1])
 
     def loss(changed):
@@ -102,7 +108,8 @@ def test_gradients_match_finite_differences():
     names = ["filters", "hidden", "hidden_bias", "output", "output_bias"]
     for name, values, gradient in zip(names, network.weights(), network.gradients(chunks, labels), strict=True):
         step = random.normal(0, 1e-8, values.shape)
-        assert loss(replace(network, **{name: values + step})) - loss(network) == pytest.approx((gradient * step).sum(), 1e-3)
+        change = loss(replace(network, **{name: values + step})) - loss(network)
+        assert change == pytest.approx((gradient * step).sum(), 1e-3)
 
 
 def test_models_without_anything_to_learn_from(spark):

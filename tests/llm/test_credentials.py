@@ -38,7 +38,9 @@ def findings(spark, texts):
 
 def test_sure_spans_are_those_of_a_plain_scan(spark):
     draw = random.Random(0)
-    pieces = ["token", "API_Key", "ſecret", "passwd", " = ", ":", "=", '"', " ", "\n\n", "😀", "é", "AKIA", ACCESS, HEX, "0f"]
+    pieces = [
+        "token", "API_Key", "ſecret", "passwd", " = ", ":", "=", '"', " ", "\n\n", "😀", "é", "AKIA", ACCESS, HEX, "0f"
+    ]
     texts = [*ODD_TEXTS, f'token=secret = "{HEX}"', f"{ACCESS} token={HEX} " * 3000]
     texts += ["".join(draw.choices(pieces, k=40)) for _ in range(300)]
     found = [[(s["kind"], s["start"], s["end"]) for s in spans if s["sure"]] for spans in findings(spark, texts)]
@@ -60,7 +62,9 @@ def test_weak_parts_count_only_beside_a_complementary_part_in_their_scope(spark)
         "[a]\nuser = ann\n[b]\npassword = hunter2": [],
         "😀 user = ann\npassword = hunter2": [("user", "ann"), ("weak_assign", "hunter2")],
         "Server=db.example.com:1433;Pwd=p@ss!": [("host", "db.example.com:1433"), ("phrase", "p@ss!")],
-        "db://ann:s3cr3t@example.com:54/x": [("url_user", "ann"), ("url_password", "s3cr3t"), ("url_host", "example.com:54")],
+        "db://ann:s3cr3t@example.com:54/x": [
+            ("url_user", "ann"), ("url_password", "s3cr3t"), ("url_host", "example.com:54")
+        ],
     }
     found = dict(zip(cases, findings(spark, cases), strict=True))
     assert {text: [(s["kind"], text[s["start"] : s["end"]]) for s in spans] for text, spans in found.items()} == cases

@@ -10,8 +10,8 @@ from tests.llm.support import ODD_TEXTS, documents, prose, table
 from tests.support import rows_of, tuples
 
 QUESTION, ANSWER, LONG_ITEM = prose(100, 24), prose(101, 12), prose(102, 300)
-ITEMS = [(1, f"{QUESTION}? {ANSWER}."), (2, LONG_ITEM), (2, LONG_ITEM), (3, None), (4, ""), (5, "ka lo"), (None, prose(103, 20))]
-ITEMS += [(seed, prose(seed, 30)) for seed in range(200, 240)]
+ITEMS = [(1, f"{QUESTION}? {ANSWER}."), (2, LONG_ITEM), (2, LONG_ITEM), (3, None), (4, ""), (5, "ka lo")]
+ITEMS += [(None, prose(103, 20)), *((seed, prose(seed, 30)) for seed in range(200, 240))]
 
 
 @pytest.mark.parametrize("threshold", [0.2, 0.5, 0.95])

@@ -10,6 +10,7 @@ import pytest
 
 import corpus_pipeline
 from adtally.llm import queries
+from adtally.llm.__main__ import main
 from tests.llm.support import ODD_TEXTS, plain_ids, prose, table
 from tests.llm.test_credentials import plain_spans
 from tests.llm.test_simhash import plain_components, plain_fingerprint
@@ -83,9 +84,16 @@ def test_nearest_neighbours(spark, large_sample):
     assert len(found) == len(truth) and len(found & truth) >= 0.95 * len(truth)
 
 
+def test_the_command_line_writes_a_result(spark, sample, docs, tmp_path):
+    main(["token_length_histogram", "--input", sample, "--output", str(tmp_path / "out")], spark)
+    assert sum(row["documents"] for row in stored(tmp_path, "out", "length").values()) == len(docs)
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, sample, docs, tmp_path):
     pieces = corpus_pipeline.run(spark, sample, str(tmp_path))
-    in_language, distinct, uncontaminated, redacted = (stored(tmp_path, name) for name, _ in corpus_pipeline.STAGES[:-1])
+    in_language, distinct, uncontaminated, redacted = (
+        stored(tmp_path, name) for name, _ in corpus_pipeline.STAGES[:-1]
+    )
     assert len(in_language) > 0.99 * len(docs) and all(docs[key] == row for key, row in in_language.items())
     assert 0.8 * len(docs) < len(distinct) == len({row["text"] for row in distinct.values()})
 
