@@ -61,8 +61,14 @@ def code_points(data: np.ndarray) -> np.ndarray:
 
 
 def positions_in(values: pa.Array, known: pa.Array) -> np.ndarray:
-    """Where each value stands in ``known``, or -1."""
-    return pc.index_in(values, known).fill_null(-1).to_numpy().astype(np.intp)
+    """Where each value stands among the distinct values ``known``, or -1. The smaller side is the one hashed."""
+    if len(known) <= len(values):
+        return pc.index_in(values, known).fill_null(-1).to_numpy().astype(np.intp)
+    coded = values.dictionary_encode()
+    wanted_as = positions_in(known, coded.dictionary)
+    positions = np.full(len(coded.dictionary), -1)
+    positions[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
+    return positions[coded.indices.to_numpy()]
 
 
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:

@@ -1,11 +1,13 @@
 """Token ids of whole texts, by a ready-made tokenizer."""
 
 import os
+import re
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from tokenizers import Tokenizer
 
@@ -17,20 +19,26 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 MEMO_BYTES = 24 * 2**20
 
 _IDS = pa.list_(pa.uint32())
-_WORDS_PER_CALL = 256
-_SPACING_PROBE = " It's  two\twords,\r\n\n3 or 45 é . "
+_PARTS_PER_CALL = 256
+# A word of Latin-1 letters, and any punctuation after it.
+_PLAIN_WORD = "^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[!-&(-/:;?]*)$"
+# All kinds of spacing, and every letter and mark of a plain word.
+_PROBE = " It's  two\tWords,\r\n\n3 or 45 é . " + " ".join(
+    word for code in range(256) if re.match(_PLAIN_WORD, word := f"Word{chr(code) * 2}.")
+)
 
 
 class Encoder:
     """Encodes texts exactly as the tokenizer does, without adding special tokens.
 
-    If the tokenizer ends a token at white space and otherwise ignores it, a text's ids are those of its words in a
-    row. Each distinct word is then encoded once and remembered, which is several times faster.
+    A word-level tokenizer ignores white space and case, and never joins letters to the punctuation after them. If a
+    probe shows that, a text's ids are those of its parts in a row. Each distinct part is then encoded once and
+    remembered, which is several times faster.
     """
 
     def __init__(self, definition: str):
         self.definition = definition
-        self.known_words = pa.array([], pa.string())
+        self.known_parts = pa.array([], pa.string())
         self.known_ids = pa.array([], _IDS)
 
     @cached_property
@@ -43,33 +51,41 @@ class Encoder:
         return tokenizer
 
     @cached_property
-    def ignores_spacing(self) -> bool:
-        return self._ids(_SPACING_PROBE) == [token for word in _SPACING_PROBE.split() for token in self._ids(word)]
+    def is_word_level(self) -> bool:
+        return self._by_words(pa.array([_PROBE]))[0].tolist() == self._ids(_PROBE)
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of each text among them."""
-        if not self.ignores_spacing:
-            lists = pa.array([self._ids(text) for text in texts.to_pylist()], _IDS)
-            return lists.values.to_numpy(), lists.offsets.to_numpy()
-        words = Words.between_spaces(texts)
-        lists = self._recall(words.vocabulary).take(words.ids)
-        return lists.values.to_numpy(), lists.offsets.to_numpy()[words.bounds]
+        if self.is_word_level:
+            return self._by_words(texts)
+        lists = pa.array([self._ids(text) for text in texts.to_pylist()], _IDS)
+        return lists.values.to_numpy(), lists.offsets.to_numpy()
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _recall(self, vocabulary: pa.StringArray) -> pa.ListArray:
-        slots = positions_in(vocabulary, self.known_words)
-        unseen = vocabulary.filter(slots < 0)
-        slots[slots < 0] = len(self.known_words) + np.arange(len(unseen))
-        calls = (unseen[start : start + _WORDS_PER_CALL] for start in range(0, len(unseen), _WORDS_PER_CALL))
-        ids = pa.concat_arrays([self.known_ids, *map(self._ids_per_word, calls)])
-        if ids.nbytes + self.known_words.nbytes + unseen.nbytes <= MEMO_BYTES:
-            self.known_words, self.known_ids = pa.concat_arrays([self.known_words, unseen]), ids
+    def _by_words(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        words = Words.between_spaces(texts)
+        letters, marks = pc.extract_regex(words.vocabulary, _PLAIN_WORD).flatten()
+        # Every word is two parts: its letters and its marks if it is plain, and else itself and nothing.
+        parts = pa.concat_arrays([pc.coalesce(pc.utf8_lower(letters), words.vocabulary), marks.fill_null("")])
+        distinct = parts.dictionary_encode()
+        halves = self._recall(distinct.dictionary).take(distinct.indices.to_numpy().reshape(2, -1).T.ravel())
+        lists = pa.ListArray.from_arrays(halves.offsets.to_numpy()[::2], halves.values).take(words.ids)
+        return lists.values.to_numpy(), lists.offsets.to_numpy()[words.bounds]
+
+    def _recall(self, parts: pa.StringArray) -> pa.ListArray:
+        slots = positions_in(parts, self.known_parts)
+        unseen = parts.filter(slots < 0)
+        slots[slots < 0] = len(self.known_parts) + np.arange(len(unseen))
+        calls = (unseen[start : start + _PARTS_PER_CALL] for start in range(0, len(unseen), _PARTS_PER_CALL))
+        ids = pa.concat_arrays([self.known_ids, *map(self._ids_per_part, calls)])
+        if ids.nbytes + self.known_parts.nbytes + unseen.nbytes <= MEMO_BYTES:
+            self.known_parts, self.known_ids = pa.concat_arrays([self.known_parts, unseen]), ids
         return ids.take(slots)
 
-    def _ids_per_word(self, words: pa.StringArray) -> pa.ListArray:
-        encodings = self.tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
+    def _ids_per_part(self, parts: pa.StringArray) -> pa.ListArray:
+        encodings = self.tokenizer.encode_batch_fast(parts.to_pylist(), add_special_tokens=False)
         return pa.array([encoding.ids for encoding in encodings], _IDS)
 
 

@@ -23,10 +23,10 @@ TEXTS = [*ODD_TEXTS, "It's <|endoftext|> ΟΔΟΣ 'll  3.14 x", *(prose(seed,
 def test_the_encoder_gives_the_ids_of_the_tokenizer(name, by_words, memo_bytes, monkeypatch):
     monkeypatch.setattr(tokens, "MEMO_BYTES", memo_bytes)
     draw = random.Random(0)
-    pieces = [*" \t\n\x0b\x1c\x85 '.,sSΣİe7😀́", "<|endoftext|>", "re"]
+    pieces = [*" \t\n\x0b\x1c\x85 '.,!sSÉßΣİe7😀́", "<|endoftext|>", "<|ENDOFTEXT|>", "re", " ", " "]
     texts = ["".join(draw.choices(pieces, k=draw.randrange(30))) for _ in range(500)]
     encoder = tokens.Encoder(Path(tokenizer_path(name)).read_text(encoding="utf-8"))
-    assert encoder.ignores_spacing == by_words
+    assert encoder.is_word_level == by_words
     for some in (texts[:300], texts[200:]):
         ids, bounds = encoder.encode(pa.array(some))
         assert [ids[start:end].tolist() for start, end in pairwise(bounds)] == plain_ids(some, name)
