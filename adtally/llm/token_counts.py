@@ -18,7 +18,7 @@ from adtally.operators.skew import Lookup
 from adtally.session import measured
 
 # Suffix sums run within bands of this many lengths, and then over the bands' totals.
-BAND_LENGTHS = 4096
+BAND_LENGTHS = 256
 
 
 def token_count(text: Column | str = "text", tokenizer_path: str | None = None) -> Column:
