@@ -25,19 +25,20 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> DataF
     """At most ``per_label`` documents of each label, as (doc_id, text, label, weight), in the shared folder.
 
     ``labels`` has doc_id and label. Documents are drawn by a hash of their id, so the sample does not depend on
-    the layout of the tables; ``weight`` says for how many labelled documents one stands. Rows with a null id or
-    label are left out, an id with several labels gets the greatest, and copies of a text are learned from once.
+    the layout of the tables; ``weight`` says for how many labelled rows one stands. Rows with a null id or label are
+    left out, an id that is drawn with several labels keeps the greatest, and copies of a text are learned from once.
     """
-    known = labels.select("doc_id", "label").dropna().groupBy("doc_id").agg(F.max("label").alias("label"))
+    known = labels.select("doc_id", "label").dropna()
     sizes = Lookup(known.groupBy("label").agg(F.count("*").alias("size")), ["label"], labels=F.count("*"))
     if sizes.measures["labels"] > MAX_LABELS:
         raise ValueError(f"there are {sizes.measures['labels']} different labels, and a model takes {MAX_LABELS}")
-    # Thinning to about twice the sample first keeps the ranking of a label small, however common the label is.
+    # Thinning to about twice the sample first keeps the ids of a label few, however common the label is.
     draw = F.pmod(F.xxhash64("doc_id"), 2**52) / 2**52
     thinned = sizes.join(known).where(draw * F.col("size") < 2 * per_label + 50)
-    drawn = top_per_group(thinned, ["label"], [draw, "doc_id"], per_label)
-    texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(drawn), "doc_id")
-    one_per_id = top_per_group(texts, ["doc_id"], [F.xxhash64("text")], 1)
+    first_drawn = F.slice(F.sort_array(F.collect_set(F.struct(draw, "doc_id"))), 1, per_label)
+    drawn = thinned.groupBy("label", "size").agg(F.explode(first_drawn["doc_id"]).alias("doc_id"))
+    texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").withColumn("text", whole_text())
+    one_per_id = top_per_group(texts, ["doc_id"], [F.desc("label"), F.xxhash64("text")], 1)
     weight = F.greatest(F.max("size") / per_label, F.lit(1.0))
     return materialize(one_per_id.groupBy("text", "label").agg(F.min("doc_id").alias("doc_id"), weight.alias("weight")))
 
@@ -50,11 +51,6 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def column_named(name: str) -> Column:
-    """The column with exactly this name, whatever characters it has."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 class DocumentSet:
     """Some documents, by id. Rows that share an id, null included, are in it or out of it together."""
 
