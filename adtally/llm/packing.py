@@ -14,6 +14,7 @@ from adtally.llm.corpus import unused_name
 from adtally.llm.texts import map_texts
 from adtally.llm.tokens import shared_encoder
 from adtally.llm.workers import prepare_workers
+from adtally.session import shuffle_width
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
@@ -118,7 +119,10 @@ def place_pieces(pieces: DataFrame, groups: int, capacity: int = SEQUENCE_TOKENS
             yield batch.append_column("sequence_id", pa.array(places[0])).append_column("offset", pa.array(places[1]))
 
     placed = StructType([*dealt.schema]).add("sequence_id", "long").add("offset", "long")
-    longest_first = dealt.repartition(group).sortWithinPartitions(group, F.desc("length"), "doc_id", "start")
+    # Groups are equally large, so they go to the tasks in turn. Hashing would give some tasks several times as many.
+    tasks = min(groups, shuffle_width(pieces.sparkSession))
+    spread = dealt.repartitionById(tasks, (F.col(group) % tasks).cast("int"))
+    longest_first = spread.sortWithinPartitions(group, F.desc("length"), "doc_id", "start")
     return longest_first.mapInArrow(first_fit, placed).drop(group)
 
 
