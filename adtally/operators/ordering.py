@@ -35,7 +35,9 @@ def running(
     if not hot:
         return _fold(rows, keys, order, folds, inclusive)
 
-    ranges = materialize(_in_ranges(rows.where(hot.is_hot), [*keys, *order], hot.total_parts))
+    # Once a task has sorted its rows by every column, their numbers part even copies and survive a rerun of the task.
+    crowded = rows.where(hot.is_hot).sortWithinPartitions(*keys, *order, *rows.columns)
+    ranges = materialize(_in_ranges(crowded, [*keys, *order], F.monotonically_increasing_id(), hot.total_parts))
     subtotals = ranges.groupBy(*keys, "_range").agg(*(fold(name).alias(name) for name, (fold, _) in folds.items()))
     seeds = _fold(subtotals, keys, ["_range"], folds, inclusive=False).withColumn("_seed", F.lit(True))
     seeded = (
@@ -47,13 +49,13 @@ def running(
     return folded.where(F.isnull("_seed")).drop("_range", "_seed")
 
 
-def _in_ranges(rows: DataFrame, sort_key: Sequence[str], count: int | None = None) -> DataFrame:
+def _in_ranges(rows: DataFrame, sort_key: Sequence[str], tie_break: Column, count: int | None = None) -> DataFrame:
     """Spread rows over tasks in consecutive ranges of the key, whose numbers go to column ``_range``.
 
-    Rows that tie are parted by the partition they came from, so even a heap of copies is spread.
+    Rows that tie are parted by ``tie_break``, which must come out the same when a lost task is rerun.
     Spark draws the bounds anew on every run, so the result has to be materialized before it is used twice.
     """
-    tagged, key = rows.withColumn("_range", F.spark_partition_id()), [*sort_key, "_range"]
+    tagged, key = rows.withColumn("_range", tie_break), [*sort_key, "_range"]
     spread = tagged.repartitionByRange(count, *key) if count else tagged.repartitionByRange(*key)
     return spread.withColumn("_range", F.spark_partition_id())
 
@@ -81,7 +83,7 @@ def numbered_within(
     sort_key = [within, *order] if within else list(order)
     group = F.col(within) if within else F.lit(0)
     ranges = materialize(
-        _in_ranges(rows, sort_key)
+        _in_ranges(rows, sort_key, F.spark_partition_id())
         .sortWithinPartitions(*sort_key)
         .withColumns({"_group": group, name: F.monotonically_increasing_id()})
     )

@@ -56,11 +56,10 @@ def _changed_ids(versions: DataFrame) -> DataFrame:
     """The winning ``fact`` of each id that a batch adds or corrects, and for a correction its ``earlier_days``."""
     # In a stream this is one constant per batch, and the same again in a replay, so it tells batches apart.
     batch = F.unix_micros(F.current_timestamp())
-    content = F.md5(F.to_json(F.struct("fact", F.unix_micros("event_time"))))
-    ids = versions.withColumn("batch", batch).groupBy("event_id").agg(
+    ids = versions.withColumns({"batch": batch, "content": F.xxhash64("fact")}).groupBy("event_id").agg(
         F.max(F.struct("received_at", "fact", "batch")).alias("winner"),
         (F.min("batch") == F.max("batch")).alias("is_new"),
-        (F.min(content) != F.max(content)).alias("varies"),
+        (F.min("content") != F.max("content")).alias("varies"),
         F.collect_set("event_date").alias("days"),
     )
     corrected = F.col("varies") & (F.col("winner.batch") == batch)

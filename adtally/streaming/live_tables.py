@@ -47,7 +47,7 @@ class LiveTotals:
         return StreamJob(facts, append, progress_dir, {self.table: self.combine})
 
     def read(self) -> DataFrame:
-        return self.combine(self.table.read())
+        return self.combine(self.table.read()).select(*self.table.schema.names)
 
 
 def table_appender(rows: DataFrame, table: Table, progress_dir: str) -> StreamJob:

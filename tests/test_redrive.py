@@ -1,5 +1,8 @@
 """Repairing quarantined records. The broken payloads are made up for the tests."""
 
+import json
+import re
+
 import pytest
 
 from adtally.jobs.landing import land
@@ -7,7 +10,9 @@ from adtally.jobs.redrive import redrive
 from adtally.operators.repairs import REPAIRS
 from adtally.operators.rollup import collapse, daily_rollup
 from adtally.plans import index, ingestion
-from tests.support import NOON, as_json, event, records, run_sql, tuples
+from adtally.schemas import AMOUNTS, FACTS
+from tests.awkward_tables import write_tables
+from tests.support import NOON, as_json, assert_same_rows, event, records, run_sql, tuples
 
 ALL_REPAIRS = list(REPAIRS.values())
 
@@ -48,9 +53,35 @@ def test_a_stopped_redrive_loses_and_doubles_nothing_even_if_more_rejects_arrive
     assert tuples(collapse(warehouse.rollup.read())) == tuples(daily_rollup(warehouse.facts.read()))
 
 
-def test_every_record_ends_up_in_one_table(spark, sample):
+def plainly_repaired(payload):
+    fields = json.loads(payload)
+    texts = {key: value for key, value in fields.items() if isinstance(value, str)}
+    if "event_type" in texts:
+        fields["event_type"] = texts["event_type"].strip(" ").encode().lower().decode()
+    if "timestamp" in texts:
+        fields["timestamp"] = re.sub(r" UTC\Z", "Z", texts["timestamp"].strip(" "))
+    if "campaignId" in fields:
+        fields.setdefault("campaign_id", fields["campaignId"])
+    for name in AMOUNTS:
+        if re.fullmatch("[0-9]+,[0-9][0-9]?", texts.get(name, "")):
+            fields[name] = texts[name].replace(",", ".")
+    return json.dumps(fields)
+
+
+def test_a_redrive_lands_what_a_repaired_topic_would_have(spark, sample, tmp_path):
+    def rejects_in(folder):
+        rows = run_sql(index.sql("drop_invalid"), folder).to_pylist()
+        return {(row["partition_id"], row["record_offset"]): (row["payload"], row["reason"]) for row in rows}
+
+    rejects, topic = rejects_in(sample), run_sql(index.sql("read_topic"), sample).to_pylist()
+    for record in topic:
+        _, reason = rejects.get((record["partition_id"], record["record_offset"]), (None, None))
+        if reason not in (None, "malformed_json"):
+            record["payload"] = plainly_repaired(record["payload"])
+    mended = write_tables(tmp_path, {"topic_records": topic})
+
     stored = ingestion.redrive_quarantine(spark, sample)
-    rejects = {tuple(row.values()) for row in run_sql(index.sql("drop_invalid"), sample).to_pylist()}
     left = tuples(stored.where("stored_in = 'quarantine'"), "partition_id", "record_offset", "payload", "reason")
-    assert set(left) < rejects
-    assert stored.count() == run_sql(index.sql("read_topic"), sample).num_rows
+    assert left == [(*place, *rejects[place]) for place in sorted(rejects_in(mended))] and len(left) < len(rejects)
+    landed = stored.where("stored_in = 'facts'").select(*FACTS.names).toArrow()
+    assert_same_rows(landed, run_sql(index.sql("land_events"), mended))

@@ -80,6 +80,14 @@ def test_the_top_of_a_group_is_cut_before_the_shuffle(skewed):
     assert "Partial" in physical_plan(top).partition("Exchange")[2]
 
 
+def test_a_heap_of_copies_from_a_single_partition_is_spread(spark):
+    copies = spark.range(0, ROWS, numPartitions=1).selectExpr("id div 1000000 AS key", "id div 2000000 AS value")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        counted = running(copies, ["key"], ["value"], seen=(F.sum, F.lit(1)))
+        assert sorted(column(counted, "seen")) == list(range(1, ROWS + 1))
+        assert largest_task(counted) < ROWS / 3
+
+
 @pytest.mark.parametrize("hot_sides", [(True, False), (False, True), (True, True)])
 def test_a_grid_join_spreads_a_key_that_is_hot_on_either_side(spark, as_if_large, hot_sides):
     left, right = (
