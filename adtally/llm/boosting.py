@@ -6,6 +6,8 @@ import numpy as np
 
 TREES, DEPTH, BINS = 60, 3, 32
 LEARNING_RATE, RIDGE = 0.15, 2.0
+# The curvature that each side of a split needs, that of eight undecided rows, so that no leaf is made for a stray one.
+MIN_MASS = 2.0
 
 
 @dataclass(frozen=True)
@@ -59,6 +61,7 @@ def _grow(bins: np.ndarray, cuts: np.ndarray, residuals: np.ndarray, curvatures:
             for values in (residuals, curvatures)
         )
         gains = pull**2 / (mass + RIDGE) + (pull[..., -1:] - pull) ** 2 / (mass[..., -1:] - mass + RIDGE)
+        gains[..., :-1][np.minimum(mass, mass[..., -1:] - mass)[..., :-1] < MIN_MASS] = -np.inf
         feature, cut = np.divmod(gains.reshape(width, -1).argmax(axis=1), BINS)
         features.append(feature)
         thresholds.append(cuts[feature, cut])

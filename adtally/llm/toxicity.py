@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from adtally.llm.boosting import CalibratedTrees
 from adtally.llm.corpus import labelled_sample
-from adtally.llm.texts import LETTERS, Words, as_lists, code_points, from_utf8, map_texts, positions_in, utf8, word_list
+from adtally.llm.texts import LETTERS, Words, as_lists, code_points, from_utf8, map_texts, positions_in, utf8
 from adtally.llm.workers import share
 
 # Common English insults, profanity and words of hostility.
@@ -88,26 +88,32 @@ class ToxicityModel:
 
 
 def _mine_lexicon(sample: DataFrame, size: int) -> Lexicon:
-    """The terms most typical of toxic documents: one version without each fold, and a last one from all of them."""
+    """The terms most typical of toxic documents: one version without each fold, and a last one from all of them.
 
-    def documents(label: int) -> Column:
-        counts = (F.count_if((F.col("label") == label) & (F.col("fold") != fold)) for fold in range(FOLDS + 1))
-        return F.array(*counts)
+    A document that uses a term ``n`` times counts as ``1 + log(n)`` sightings. Abuse tends to be repeated, so a few
+    examples of a language teach its terms, while a single long document cannot outvote the others.
+    """
+    versions = range(FOLDS + 1)
+
+    def total(label: int, value: str = "1") -> Column:
+        sums = (f"coalesce(sum({value}) FILTER (WHERE label = {label} AND fold != {fold}), 0)" for fold in versions)
+        return F.array(*map(F.expr, sums))
 
     def weight(version: int) -> Column:
-        """The log ratio of a term's two document frequencies, less one standard error. One sighting says nothing."""
+        """The log ratio of a term's sightings per document, less one standard error. One document says nothing."""
         toxic, clean = F.col("toxic")[version] + 0.5, F.col("clean")[version] + 0.5
         ratio = F.log(toxic / (all_toxic[version] + 1)) - F.log(clean / (all_clean[version] + 1))
-        return F.when(toxic > 2, ratio - F.sqrt(1 / toxic + 1 / clean)).otherwise(0.0)
+        return F.when(F.col("documents")[version] > 1, ratio - F.sqrt(1 / toxic + 1 / clean)).otherwise(0.0)
 
-    all_toxic, all_clean = sample.agg(documents(1), documents(0)).first()
-    words = sample.select("label", "fold", F.array_distinct(word_list("text", LETTERS)).alias("words"))
-    stems = F.array_distinct(F.transform("words", lambda word: F.concat(word[0:STEM_LETTERS], F.lit(_STEM_MARK))))
+    all_toxic, all_clean = sample.agg(total(1), total(0)).first()
+    # Multiples of 1/1024 add up exactly, so the lexicon does not depend on how the sample is partitioned.
+    sightings = F.floor(1024 * (1 + F.log("uses"))) / 1024
     mined = (
-        words.select("label", "fold", F.explode(F.concat("words", stems)).alias("term"))
+        sample.select("label", "fold", F.inline(map_texts(_term_uses, "array<struct<term: string, uses: long>>")))
+        .withColumn("sightings", sightings)
         .groupBy("term")
-        .agg(documents(1).alias("toxic"), documents(0).alias("clean"))
-        .select("term", F.array(*map(weight, range(FOLDS + 1))).alias("weights"))
+        .agg(total(1, "sightings").alias("toxic"), total(0, "sightings").alias("clean"), total(1).alias("documents"))
+        .select("term", F.array(*map(weight, versions)).alias("weights"))
         .where(F.array_max("weights") > GRADES[0])
         .orderBy(F.desc(F.array_max("weights")), "term")
         .limit(size)
@@ -117,6 +123,22 @@ def _mine_lexicon(sample: DataFrame, size: int) -> Lexicon:
     return Lexicon(pa.array(mined["term"].to_pylist(), pa.string()), weights.T)
 
 
+def _term_uses(texts: pa.StringArray) -> pa.ListArray:
+    """Each text's distinct words and stems, with lookalikes read as letters, and how often it uses them."""
+    words = Words.of(_style(texts)[0], LETTERS)
+    terms = pa.concat_arrays([words.vocabulary, _stems(words.vocabulary)]).dictionary_encode()
+    pairs, uses = np.unique(
+        words.owners << 32 | terms.indices.to_numpy().reshape(2, -1)[:, words.ids], return_counts=True
+    )
+    bounds = np.searchsorted(pairs >> 32, np.arange(len(texts) + 1)).astype(np.int32)
+    used = pa.StructArray.from_arrays([terms.dictionary.take(pairs & 0xFFFFFFFF), pa.array(uses)], ["term", "uses"])
+    return pa.ListArray.from_arrays(bounds, used)
+
+
+def _stems(words: pa.StringArray) -> pa.StringArray:
+    return pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, STEM_LETTERS), _STEM_MARK, "")
+
+
 def features(texts: pa.StringArray, lexicon: Lexicon) -> np.ndarray:
     """The features of each text under each version of the lexicon."""
     unmasked, style = _style(texts)
@@ -141,7 +163,7 @@ def features(texts: pa.StringArray, lexicon: Lexicon) -> np.ndarray:
 
     abusive, pronouns = among(ABUSE), places(among(SECOND_PERSON))
     general = [*style, np.log(counts), per_text(places(abusive)) / counts, per_text(pronouns) / counts]
-    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words.vocabulary, 0, STEM_LETTERS), _STEM_MARK, "")
+    stems = _stems(words.vocabulary)
     versions = []
     for as_word, as_stem in zip(lexicon.weights_of(words.vocabulary), lexicon.weights_of(stems), strict=True):
         densities = [per_text(places(weights > grade)) / counts for weights in (as_word, as_stem) for grade in GRADES]

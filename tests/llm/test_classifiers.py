@@ -48,6 +48,15 @@ def test_toxic_words_are_learned_and_disguises_are_seen_through(spark):
     assert min(learned, disguised) > 0.7 and all(0 <= score < 0.3 for score in [clean, *odd])
 
 
+def test_repeated_terms_weigh_more_but_one_document_teaches_nothing(spark):
+    insults = ["grxxnark grxxn4rk " * 3 + "zyxx"] * 2 + ["wyvv " * 50] + ["idiot"] * 7
+    toxic = [f"{prose(seed)} {insult}" for seed, insult in enumerate(insults)]
+    model = fitted(spark, toxicity.ToxicityModel, [*toxic, *map(prose, range(10, 100))], [1] * 10 + [0] * 90)
+    weights = dict(zip(model.lexicon.terms.to_pylist(), model.lexicon.weights[0], strict=True))
+    assert weights["grxxnark"] == weights["grxxn-"] > weights["zyxx"] + 0.5
+    assert not {"wyvv", "wyvv-", "grxxn", "rk"} & weights.keys()
+
+
 def test_each_kind_of_feature_responds_to_its_own_sign():
     no_lexicon = toxicity.Lexicon(pa.array([], pa.string()), np.zeros((1, 0)))
     texts = ["plain", "ÀBCD", "what?!", "f*ck d.u.m.b", "you fool", "you a b c d e f fool", "you"]
@@ -67,6 +76,12 @@ def test_trees_learn_an_interaction_and_are_calibrated():
     assert np.abs(model.predict(rows[5000:]) - chances[5000:]).mean() < 0.05
 
 
+def test_no_leaf_is_made_for_a_stray_row():
+    rows, labels = np.zeros((100, 1)), np.arange(100) % 5 == 0
+    rows[0] = 1
+    assert len(np.unique(boosting.margin(boosting.boost(rows, labels), rows))) == 1
+
+
 def test_isotonic_regression_pools_violators():
     scores, labels = boosting.isotonic(
         np.array([1.0, 2, 3, 4, 4]), np.array([0, 1, 0, 1, 1]), np.array([1.0, 1, 3, 1, 1])
