@@ -25,7 +25,7 @@ Parser = Callable[[str, BinaryIO], Iterator[dict[str, Any]]]
 _GZIP_MAGIC = b"\x1f\x8b"
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _BATCH_BYTES, _BYTES_PER_ROW = 4 * 2**20, 512
-_READ_BYTES = 2**24
+_READ_BYTES, _BUFFER_BYTES = 2**24, 2**17
 
 
 def archive_files(spark: SparkSession, path: str) -> DataFrame:
@@ -36,16 +36,16 @@ def archive_files(spark: SparkSession, path: str) -> DataFrame:
 def parse_archives(archives: DataFrame, parser: Parser, columns: str) -> DataFrame:
     """The records of archives (path, content), with ``archive`` before the given columns and ``problem`` after.
 
-    Each file is unpacked as a stream, a few megabytes at a time. Damage never fails the job: it gives a row whose
+    Each file is unpacked as a stream, without being copied. Damage never fails the job: it gives a row whose
     ``problem`` says what is wrong. Null or empty content gives no rows, and an archive listed twice is read twice.
     """
     prepare_workers()
     schema = StructType.fromDDL(f"archive string, {columns}, problem string")
     arrow_schema = to_arrow_schema(schema)
 
-    def records(name: str, content: bytes) -> Iterator[dict[str, Any]]:
-        stream = io.BytesIO(content)
-        if content.startswith(_GZIP_MAGIC):
+    def records(name: str, content: pa.Buffer | bytes) -> Iterator[dict[str, Any]]:
+        stream = io.BufferedReader(pa.BufferReader(content), _BUFFER_BYTES)
+        if stream.peek().startswith(_GZIP_MAGIC):
             stream = gzip.GzipFile(fileobj=stream)
         try:
             yield from parser(name, stream)
@@ -56,7 +56,7 @@ def parse_archives(archives: DataFrame, parser: Parser, columns: str) -> DataFra
         rows, size = [], 0
         for batch in batches:
             for name, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-                for row in records(name, content.as_py() or b""):
+                for row in records(name, content.as_buffer() or b""):
                     rows.append(row | {"archive": name})
                     size += _BYTES_PER_ROW + len(row.get("payload", b""))
                     if size >= _BATCH_BYTES:

@@ -21,6 +21,8 @@ RECORD_COLUMNS = (
 # The content type of an HTTP response, and the profile of a revisit with the same payload, as the standard names them.
 HTTP_RESPONSE = "application/http;msgtype=response"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+# A file is read back whole by one task, so it ends after this many records: about 100 MB of compressed web pages.
+FILE_RECORDS = 5000
 
 _LENGTH = re.compile(rb"\n(?i:content-length):[ \t]*(\d{1,18})\s")
 _BLOCK_DIGEST = re.compile(rb"\n(?i:warc-block-digest):[ \t]*sha1:([A-Z2-7]{32})\s")
@@ -50,8 +52,8 @@ def mark_revisits(records: DataFrame, precedence: Column | None = None, min_byte
     return repeated.join(records.drop("first"), "left").withColumns(changes).drop("first")
 
 
-def write_warc(records: DataFrame, path: str, compression_level: int = 1) -> None:
-    """Write the records of :func:`mark_revisits` to a new folder, one file per task and one gzip member per record.
+def write_warc(records: DataFrame, path: str, compression_level: int = 1, file_records: int = FILE_RECORDS) -> None:
+    """Write the records of :func:`mark_revisits` to a new folder, ``file_records`` to a file and each a gzip member.
 
     Spark's text writer does the writing, so any of its file systems will do and a retried task leaves nothing behind.
     It insists on ending each row with a separator. A gzip member of under 16 MiB ends in a zero byte, so that byte is
@@ -70,7 +72,8 @@ def write_warc(records: DataFrame, path: str, compression_level: int = 1) -> Non
         return pa.array([row[:-1] for row in map(members, headers.to_pylist(), blocks.to_pylist())], pa.binary())
 
     block = F.concat(F.coalesce("http_head", F.lit(b"")), F.coalesce("payload", F.lit(b"")))
-    records.select(compressed(_header().cast("binary"), block).cast("string")).write.text(path, lineSep="\0")
+    rows = records.select(compressed(_header().cast("binary"), block).cast("string"))
+    rows.write.option("maxRecordsPerFile", file_records).text(path, lineSep="\0")
 
 
 def _header() -> Column:

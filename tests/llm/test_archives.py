@@ -76,6 +76,15 @@ def test_each_record_is_a_gzip_member_of_its_own(spark, tmp_path):
     assert len(gzip.decompress(member.unused_data)) == len(record)
 
 
+def test_a_large_task_writes_several_whole_files(spark, tmp_path):
+    payloads = [b"page %d" % number for number in range(7)]
+    legacy = archives(spark, b"".join(capture(1, "http://a.example/", HEAD + payload) for payload in payloads))
+    warc.write_warc(warc.mark_revisits(arc.read_arc(legacy)), str(tmp_path / "out"), file_records=3)
+    records = warc.read_warc(archive_files(spark, str(tmp_path / "out")))
+    assert tuples(records.groupBy("archive").count(), "count") == [(1,), (3,), (3,)]
+    assert tuples(records, "payload", "problem") == [(payload, None) for payload in payloads]
+
+
 def test_damage_is_reported_and_the_rest_is_read(spark):
     good = capture(1, "http://a.example/", HEAD)
     damaged = version_block(1) + b"no header\nnor this\n" + good + capture(1, "u", b"", "20011399000000") + good[:-9]
