@@ -4,6 +4,7 @@ Adaptive execution splits a skewed join only when both sides come straight from
 rules out the usual case here, where one side is an aggregate on the join key.
 """
 
+import copy
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -68,15 +69,13 @@ def salted_join(
 ) -> DataFrame:
     """Join with the hot keys of ``rows`` split over tasks, each with its own copy of the matching rows.
 
-    ``how`` is an inner or left-sided join. The salt mixes in the input partition, which parts even
-    identical rows and, unlike a random number, comes out the same when a lost task is rerun.
+    ``how`` is an inner or left-sided join.
     """
     hot = HotKeys.find(rows, keys) if hot is None else hot
     if not hot:
         return rows.join(other, list(keys), how)
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), hot.parts)
     copies = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.parts - 1)))
-    return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
+    return _dealt(rows, "_salt", hot.parts).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str], hot: Sequence[HotKeys]) -> DataFrame:
@@ -90,14 +89,26 @@ def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str], hot: Seque
     parts = [F.when(F.least(*sizes) > 1, F.ceil(F.sqrt(size))).otherwise(size).cast("int") for size in sizes]
 
     def in_cells(rows: DataFrame, side: int) -> DataFrame:
-        own = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), parts[side])
-        return rows.withColumn(f"_part{side}", own).withColumn(
-            f"_part{1 - side}", F.explode(F.sequence(F.lit(0), parts[1 - side] - 1))
-        )
+        dealt = _dealt(rows, f"_part{side}", parts[side]) if hot[side] else rows.withColumn(f"_part{side}", F.lit(0))
+        return dealt.withColumn(f"_part{1 - side}", F.explode(F.sequence(F.lit(0), parts[1 - side] - 1)))
 
     return in_cells(left, 0).join(in_cells(right, 1), [*keys, "_part0", "_part1"]).drop("_part0", "_part1")
 
 
+def _dealt(rows: DataFrame, name: str, parts: Column) -> DataFrame:
+    """Add a column that spreads each key's rows over its ``parts``, also if they are copies from one partition.
+
+    A task sorts its rows by their content and numbers them. Unlike a random number, that comes out the same when a
+    lost task is rerun and gets its rows in another order. Maps and variants have no order, so their text stands in.
+    """
+    content = [
+        F.col(f"`{column}`").cast("string") if "map<" in kind or "variant" in kind else F.col(f"`{column}`")
+        for column, kind in rows.dtypes
+    ]
+    ordered = rows.sortWithinPartitions(F.xxhash64(*content), *content)
+    return ordered.withColumn(name, F.pmod(F.hash(F.monotonically_increasing_id()), parts))
+
+
 class Lookup:
     """A table with few rows per key, computed once and measured, to be joined to larger ones.
 
@@ -112,6 +123,12 @@ class Lookup:
         bound = table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
         self.fits_broadcast = self.measures["bytes"] <= int(bound)
 
+    def revalued(self, table: DataFrame) -> "Lookup":
+        """The same keys with other values of the same width. Their size is known, so they are not stored again."""
+        changed = copy.copy(self)
+        changed.table, changed.measures = table, {"bytes": self.measures["bytes"]}
+        return changed
+
     def join(
         self, rows: DataFrame, how: str = "inner", hot: HotKeys | None = None, **renames: str
     ) -> DataFrame:

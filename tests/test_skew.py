@@ -13,6 +13,7 @@ from adtally.operators.fixed_point import fixed_point
 from adtally.operators.ordering import numbered_within, running, top_per_group
 from adtally.operators.pairs import shared_groups
 from adtally.operators.skew import BROADCAST_BYTES_SETTING, HotKeys, Lookup, grid_join, salted_join
+from adtally.session import materialize
 from tests.support import column, physical_plan, settings, tuples
 
 ROWS = 30_000
@@ -65,6 +66,24 @@ def test_a_salted_join_equals_a_plain_one_but_spreads_the_hot_key(spark, skewed,
     assert largest_task(result) < 2 * ROWS / 6
 
 
+def test_a_salted_join_spreads_copies_from_one_partition_alike_in_any_order(spark, as_if_large):
+    rows = spark.range(0, 3000, numPartitions=1).selectExpr("id div 10000 AS key", "id % 2 AS value")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        hot, placed = HotKeys.find(rows, ["key"]), []
+        for order in (F.asc("value"), F.desc("value")):
+            arriving = materialize(rows.sortWithinPartitions(order))
+            joined = salted_join(arriving, spark.range(2).toDF("key"), ["key"], hot=hot)
+            placed.append(tuples(joined.withColumn("task", F.spark_partition_id())))
+            assert largest_task(joined) < 1000
+    assert placed[0] == placed[1] and len(placed[0]) == 3000
+
+
+def test_a_salted_join_carries_maps_and_dotted_names(spark, as_if_large):
+    rows = spark.range(100).selectExpr("id div 1000 AS key", "id AS `a.b`", "struct(map('k', id) AS tags) AS nested")
+    joined = salted_join(rows, spark.range(1).toDF("key"), ["key"])
+    assert joined.where("`a.b` = nested.tags.k").count() == 100
+
+
 def test_a_lookup_is_broadcast_only_below_its_measured_bound(spark, skewed):
     names = spark.range(1000).select(F.col("id").alias("key"), F.repeat(F.lit("x"), 100).alias("name"))
     for bound, broadcast in (("200000", True), ("100000", False)):
