@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from adtally.operators.fixed_point import fixed_point
 from adtally.operators.skew import HotKeys, Lookup
-from adtally.session import measured
+from adtally.session import materialize, measured
 
 # Every factor is drawn toward 1 as if it had this many more clicks, all of them expected.
 PRIOR_CLICKS = 10
@@ -31,7 +31,10 @@ def publisher_lift(facts: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
         rate=F.coalesce(F.sum("clicks") / F.sum("impressions"), F.lit(0.0)),
     )
     hot = {side: HotKeys.find(cells, [side]) for side in (_CAMPAIGN, _PUBLISHER)}
-    sums = {"size": F.count("*"), "total": F.sum("factor")}
+    # A campaign's cells have shares that add up to 1, so a pass over the cells also totals the campaigns' factors.
+    campaigns = Lookup(cells.groupBy(_CAMPAIGN).agg((1 / F.count("*")).alias("share")), [_CAMPAIGN], size=F.count("*"))
+    cells = materialize(campaigns.join(cells, hot=hot[_CAMPAIGN]))
+    sums = {"size": F.count("*"), "total": F.sum("factor"), "campaign_total": F.sum("given")}
 
     def solve(side: str, given: Lookup) -> DataFrame:
         expected = overall["rate"] * F.sum(F.col("impressions") * F.col("factor"))
@@ -41,30 +44,31 @@ def publisher_lift(facts: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
             .agg(
                 F.sum("impressions").alias("impressions"),
                 F.sum("clicks").alias("clicks"),
+                F.sum(F.col("share") * F.col("factor")).alias("given"),
                 ((F.sum("clicks") + PRIOR_CLICKS) / (expected + PRIOR_CLICKS)).alias("factor"),
             )
         )
 
     def solve_publishers(logarithms: DataFrame) -> DataFrame:
-        return solve(_PUBLISHER, Lookup(logarithms.select(_CAMPAIGN, F.exp("value").alias("factor")), [_CAMPAIGN]))
+        return solve(_PUBLISHER, campaigns.revalued(logarithms.select(_CAMPAIGN, F.exp("value").alias("factor"))))
 
     def sweep(logarithms: DataFrame) -> DataFrame:
-        publishers = Lookup(solve_publishers(logarithms).select(_PUBLISHER, "factor"), [_PUBLISHER], **sums)
-        campaigns, campaign_sums = measured(solve(_CAMPAIGN, publishers), **sums)
-        scale = _balancing_scale(campaign_sums, publishers.measures)
-        return campaigns.select(_CAMPAIGN, F.log(F.col("factor") * scale).alias("value"))
+        publishers = Lookup(solve_publishers(logarithms).select(_PUBLISHER, "factor", "given"), [_PUBLISHER], **sums)
+        scale = _balancing_scale(campaigns.measures["size"], publishers.measures)
+        balanced = publishers.revalued(publishers.table.select(_PUBLISHER, (F.col("factor") / scale).alias("factor")))
+        return solve(_CAMPAIGN, balanced).select(_CAMPAIGN, F.log("factor").alias("value"))
 
-    logarithms = cells.select(_CAMPAIGN).distinct().withColumn("value", F.lit(0.0))
+    logarithms = campaigns.table.select(_CAMPAIGN, F.lit(0.0).alias("value"))
     if overall["rate"]:
         logarithms = fixed_point(logarithms, _CAMPAIGN, sweep, tolerance)
-    return solve_publishers(logarithms).withColumnRenamed("factor", "lift")
+    return solve_publishers(logarithms).drop("given").withColumnRenamed("factor", "lift")
 
 
-def _balancing_scale(campaigns: dict[str, float], publishers: dict[str, float]) -> float:
+def _balancing_scale(campaigns: int, publishers: dict[str, float]) -> float:
     """By how much to raise all campaign factors, and lower all publisher factors, to suit the prior best.
 
     Clicks cannot tell such a trade apart, so the sweeps alone would creep toward it very slowly.
     """
-    surplus = campaigns["size"] - publishers["size"]
-    root = math.sqrt(surplus**2 + 4 * campaigns["total"] * publishers["total"])
-    return (surplus + root) / (2 * campaigns["total"])
+    surplus = campaigns - publishers["size"]
+    root = math.sqrt(surplus**2 + 4 * publishers["campaign_total"] * publishers["total"])
+    return (surplus + root) / (2 * publishers["campaign_total"])
