@@ -37,6 +37,15 @@ def test_held_out_documents_are_classified_well(spark, large_sample, query, labe
         assert np.mean([row["predicted"] == value for row in tested]) > 0.93
 
 
+def test_toxic_documents_rank_first_after_a_few_dozen_examples(spark, sample):
+    labels = stored(sample, "labels.parquet")
+    rows = [row for row in rows_of(queries.toxicity_scores(spark, sample)) if row["held_out"]]
+    clean, toxic = (
+        [row["score"] for row in rows if labels.get(row["doc_id"], {}).get("toxic") == value] for value in (0, 1)
+    )
+    assert np.greater.outer(toxic, clean).mean() > 0.96
+
+
 def test_held_out_languages_are_right(spark, sample, docs):
     rows = rows_of(queries.document_languages(spark, sample))
     assert np.mean([row["lang_pred"] == docs[row["doc_id"]]["lang"] for row in rows if row["held_out"]]) > 0.99
