@@ -26,7 +26,7 @@ def cut_documents(
 ) -> DataFrame:
     """Encode each text, add ``end_id``, and cut it after every ``capacity`` ids.
 
-    Returns (doc_id, start, length, doc_tokens, ids) per piece, with ``ids`` as little-endian 32-bit integers.
+    Returns (doc_id, start, length, ids_crc32, doc_tokens, ids) per piece; ``ids`` are little-endian 32-bit integers.
     A document that fits a sequence is never cut. A null or empty text is its end id alone. Every row is encoded,
     whether its id is null or repeated, and other columns are ignored.
     """
@@ -47,6 +47,7 @@ def cut_documents(
         "doc_id",
         (F.col("number").cast("long") * capacity).alias("start"),
         (F.octet_length("ids") / ID_BYTES).cast("long").alias("length"),
+        F.crc32("ids").alias("ids_crc32"),
         "doc_tokens",
         "ids",
     )
@@ -97,14 +98,18 @@ def group_count(docs: DataFrame, docs_per_group: int = 4096) -> int:
 def place_pieces(pieces: DataFrame, groups: int, capacity: int = SEQUENCE_TOKENS, seed: int = 0) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces (doc_id, start, length), and carry their other columns along.
 
-    Pieces are dealt into groups by a seeded hash, whatever their source or text, and each group is packed on its
-    own. Spark sorts them by falling length, then by id; a task streams through them and holds only its tree. The
+    Pieces are dealt into groups by a seeded hash, whatever their source, and each group is packed on its own. The
+    hash takes in ``ids_crc32`` if that is there, so many texts under one id, or under none, are spread as well as
+    many copies of one text. Only rows that repeat both id and text are bound to share a group.
+
+    Spark sorts the pieces by falling length, then by id; a task streams through them and holds only its tree. The
     result depends on nothing but the rows and the seed. Sequence ids are unique, but not consecutive.
     """
     prepare_workers()
     pieces = pieces.drop("sequence_id", "offset")
     group = unused_name(pieces, "group")
-    dealt = pieces.withColumn(group, F.pmod(F.xxhash64(F.lit(seed), "doc_id", "start"), groups))
+    identity = ["doc_id", "start", *({"ids_crc32"} & set(pieces.columns))]
+    dealt = pieces.withColumn(group, F.pmod(F.xxhash64(F.lit(seed), *identity), groups))
 
     def first_fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, sequences = None, None
@@ -122,7 +127,7 @@ def place_pieces(pieces: DataFrame, groups: int, capacity: int = SEQUENCE_TOKENS
     # Groups are equally large, so they go to the tasks in turn. Hashing would give some tasks several times as many.
     tasks = min(groups, shuffle_width(pieces.sparkSession))
     spread = dealt.repartitionById(tasks, (F.col(group) % tasks).cast("int"))
-    longest_first = spread.sortWithinPartitions(group, F.desc("length"), "doc_id", "start")
+    longest_first = spread.sortWithinPartitions(group, F.desc("length"), *identity)
     return longest_first.mapInArrow(first_fit, placed).drop(group)
 
 

@@ -70,9 +70,7 @@ def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def packing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document goes in sequences of 2,048 tokens, with a checksum in place of its ids."""
     docs = read_table(spark, data_dir, "documents")
-    pieces = packing.cut_documents(docs)
-    checked = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return packing.place_pieces(checked, packing.group_count(docs))
+    return packing.place_pieces(packing.cut_documents(docs).drop("ids"), packing.group_count(docs))
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

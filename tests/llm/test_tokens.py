@@ -103,3 +103,14 @@ def test_repeated_rows_and_null_ids_are_all_packed(spark):
 def test_no_documents(spark):
     assert packing.pack_documents(documents(spark, [])).count() == 0
     assert token_counts.length_histogram(documents(spark, [])).count() == 0
+
+
+@pytest.mark.parametrize(
+    ("texts", "ids"),
+    [([f"text {number}" for number in range(400)], [None, 7] * 200), (["one text"] * 400, range(400))],
+    ids=["shared ids", "copies"],
+)
+def test_neither_shared_ids_nor_copies_crowd_a_packing_group(spark, texts, ids):
+    placed = packing.place_pieces(packing.cut_documents(documents(spark, texts, ids)), groups=8)
+    sizes = [size for _, size in tuples(placed.groupBy("sequence_id").count())]
+    assert len(sizes) == 8 and sum(sizes) == 400 and max(sizes) < 80
