@@ -1,16 +1,18 @@
 """Finding, for each campaign, the unreached users who most resemble those who responded to it.
 
-Users are never scored against every campaign. Those with the same traits form a cohort, and a campaign scores the
-cohorts of the markets (device and country) that its responders come from. While those have too few unreached users, it
-looks further: to the cohorts that share one trait with a responder, and then to any. Users are drawn from the best.
+Users are never scored against every campaign. Those with the same traits form a cohort, whose score is a sum of one
+weight per trait. A campaign looks up the cohorts that combine its best values of each trait, and takes in more values
+until no other cohort could reach the score of its last chosen user. The result is that of scoring every cohort.
 """
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.operators.facts import with_user
 from adtally.operators.ordering import running, top_per_group
-from adtally.operators.skew import Lookup, salted_join, with_group_totals
+from adtally.operators.skew import Lookup, salted_join
 from adtally.session import materialize, measured
 
 MARKET = ("device_type", "geo_country")
@@ -18,6 +20,11 @@ TRAITS = ("activity_band", *MARKET)
 
 # A campaign's responders are mixed with this many average users, so that a few prove little.
 _PRIOR_USERS = 10
+# The search starts with this many values of each trait, and widens by this factor. Results never depend on it.
+_WIDENING = 8
+# A pattern has a key for each trait, which names one value or stands for any.
+_PATTERN = ("band_key", "device_key", "country_key")
+_ANY = "*"
 
 
 def lookalikes(facts: DataFrame, size: int = 100) -> DataFrame:
@@ -63,56 +70,85 @@ def _profiles(facts: DataFrame) -> DataFrame:
 
 def _best_cohorts(users: DataFrame, contacts: DataFrame, size: int) -> DataFrame:
     """Each campaign's highest-scoring cohorts, as many as it takes to find ``size`` unreached users."""
-    cohorts = Lookup(users.groupBy(*TRAITS).agg(F.count("*").alias("members")), MARKET, users=F.sum("members"))
+    cohorts, total = measured(users.groupBy(*TRAITS).agg(F.count("*").alias("members")), users=F.sum("members"))
     met = materialize(
         contacts.groupBy("campaign_id", *TRAITS).agg(F.count("*").alias("reached"), F.sum("responded").alias("seeds"))
     )
-    seeded = met.where("seeds > 0")
+    listed = _by_pattern(cohorts, size)
+    markets = Lookup(listed.table.select("device_key", "country_key").distinct(), ["country_key"])
+    # Ties go by traits, and a cohort that the campaign has not met has an unreached user. So the first ``size + met``
+    # cohorts of a pattern fill the audience ahead of any later one that has only the pattern's score.
+    pages = Lookup(met.groupBy("campaign_id").agg(F.ceil((size + F.count("*")) / size).alias("pages")), ["campaign_id"])
     unreached = F.col("members") - F.col("reached")
 
-    def with_contacts(chosen: DataFrame) -> DataFrame:
-        distinct = chosen.select("campaign_id", *TRAITS, "members").distinct()
-        return distinct.join(met, ["campaign_id", *TRAITS], "left").fillna(0, ["reached", "seeds"])
-
-    def sharing(traits: list[str], short: DataFrame) -> DataFrame:
-        """The largest cohorts that share these traits with a seed. Each that the campaign has not met has a user."""
-        ordered = cohorts.table.withColumns({"everyone": F.lit(True), "smallness": -F.col("members")})
-        listed = running(ordered, ["everyone", *traits], ["smallness", *TRAITS], place=(F.sum, F.lit(1)))
-        wanted = seeded.select("campaign_id", *traits).distinct().join(short, "campaign_id")
-        places = wanted.withColumn("place", F.explode(F.sequence(F.lit(1), size + F.col("met"))))
-        return Lookup(listed, [*traits, "place"]).join(places)
-
-    # A market has one cohort per band, so never more than 63.
-    considered = materialize(with_contacts(cohorts.join(seeded.select("campaign_id", *MARKET).distinct())))
-    for wider in ([[trait] for trait in TRAITS], [[]]):
-        lacking = considered.groupBy("campaign_id").agg(F.sum(unreached).alias("found")).where(F.col("found") < size)
-        short, campaigns = measured(
-            lacking.join(met.groupBy("campaign_id").agg(F.count("*").alias("met")), "campaign_id"), count=F.count("*")
-        )
+    def best_with(values: DataFrame) -> DataFrame:
+        wanted = pages.join(_patterns(values, markets)).withColumn("page", F.explode(F.sequence(F.lit(1), "pages")))
+        # A cohort that is found at all is also found by the pattern that names all the values it shares with seeds.
+        scored = listed.join(wanted).groupBy("campaign_id", *TRAITS, "members").agg(F.max("score").alias("score"))
+        promising = scored.join(met, ["campaign_id", *TRAITS], "left").fillna(0, ["reached"]).where(unreached > 0)
+        ranked = top_per_group(promising, ["campaign_id"], [F.desc("score"), *TRAITS], size, "cohort_rank")
+        found_before = F.sum(unreached).over(Window.partitionBy("campaign_id").orderBy("cohort_rank")) - unreached
+        return ranked.withColumn("needed", found_before < size).where("needed")
+
+    values, depth, settled = materialize(_weighted(met.where("seeds > 0"), cohorts, total["users"])), _WIDENING, []
+    while True:
+        chosen = materialize(best_with(values.where(F.col("rank") <= depth)))
+        bars = chosen.groupBy("campaign_id").agg(F.when(F.sum(unreached) >= size, F.min("score")).alias("bar"))
+        hopeful = values.join(bars, "campaign_id", "left").where("bar IS NULL OR bound >= bar").drop("bar")
+        untried = hopeful.where(F.col("rank") > depth)
+        unsettled, campaigns = measured(untried.select("campaign_id").distinct(), count=F.count("*"))
+        settled.append(chosen.join(unsettled, "campaign_id", "left_anti"))
         if not campaigns["count"]:
-            break
-        for traits in wider:
-            considered = considered.unionByName(sharing(traits, short), allowMissingColumns=True)
-        considered = materialize(with_contacts(considered))
-
-    promising = _scored(considered, cohorts).where(unreached > 0)
-    ranked = top_per_group(promising, ["campaign_id"], [F.desc("score"), *TRAITS], size, "cohort_rank")
-    found_before = F.sum(unreached).over(Window.partitionBy("campaign_id").orderBy("cohort_rank")) - unreached
-    return ranked.withColumn("needed", found_before < size).where("needed")
-
-
-def _scored(considered: DataFrame, cohorts: Lookup) -> DataFrame:
-    """Add up, trait by trait, how much more common a cohort's value is among the campaign's seeds than usual."""
-    per_value = cohorts.table.unpivot("members", list(TRAITS), "trait", "value").groupBy("trait", "value")
-    usual_share = (F.sum("members") / cohorts.measures["users"]).alias("usual_share")
-    usual = Lookup(per_value.agg(usual_share), ["trait", "value"])
-    values = (
-        with_group_totals(considered, ["campaign_id"], campaign_seeds=F.sum("seeds"))
-        .withColumn("cohort", F.struct(*TRAITS, "members", "reached"))
-        .unpivot(["campaign_id", "cohort", "seeds", "campaign_seeds"], list(TRAITS), "trait", "value")
+            return reduce(DataFrame.union, settled).withColumn("score", F.col("score").cast("double"))
+        values, depth = materialize(hopeful.join(unsettled, "campaign_id", "left_semi")), depth * _WIDENING
+
+
+def _by_pattern(cohorts: DataFrame, size: int) -> Lookup:
+    """Each cohort under every pattern that it fits, in the order of traits and in pages of ``size``."""
+    for trait, key in zip(TRAITS, _PATTERN, strict=True):
+        cohorts = cohorts.withColumn(key, F.explode(F.array(_key_of(trait), F.lit(_ANY))))
+    listed = running(cohorts, _PATTERN, TRAITS, place=(F.sum, F.lit(1)))
+    return Lookup(listed.withColumn("page", F.ceil(F.col("place") / size)).drop("place"), [*_PATTERN, "page"])
+
+
+def _weighted(seeded: DataFrame, cohorts: DataFrame, users: int) -> DataFrame:
+    """Each campaign's values of each trait, with a ``weight`` for how much more common they are among its seeds.
+
+    Values that no seed has all weigh the same, and less than the others, so one row for any value stands for them.
+    ``rank`` counts from a trait's best value, and no cohort with a value scores more than its ``bound``.
+    """
+
+    def per_value(rows: DataFrame, count: str, *keys: str) -> DataFrame:
+        values = rows.unpivot([*keys, count], list(TRAITS), "trait", "value")
+        return values.groupBy(*keys, "trait", "value").agg(F.sum(count).alias(count))
+
+    of_trait = Window.partitionBy("campaign_id", "trait")
+    usual, usual_share = Lookup(per_value(cohorts, "members"), ["trait", "value"]), F.col("members") / users
+    seed_share = (F.col("seeds") + _PRIOR_USERS * usual_share) / (F.sum("seeds").over(of_trait) + _PRIOR_USERS)
+    seeds = per_value(seeded, "seeds", "campaign_id")
+    seen = usual.join(seeds).select(
+        "campaign_id", "trait", _key_of("value").alias("key"), (seed_share / usual_share).alias("ratio")
+    )
+    unseen = seeds.groupBy("campaign_id", "trait").agg(
+        F.lit(_ANY).alias("key"), (_PRIOR_USERS / (F.sum("seeds") + _PRIOR_USERS)).alias("ratio")
     )
-    values = usual.join(with_group_totals(values, ["campaign_id", "trait", "value"], value_seeds=F.sum("seeds")))
-    seed_share = (F.col("value_seeds") + _PRIOR_USERS * F.col("usual_share")) / (F.col("campaign_seeds") + _PRIOR_USERS)
-    # Summed as decimals, so that the order of addition cannot reorder cohorts that tie.
-    score = F.sum(F.log(seed_share / F.col("usual_share")).cast("decimal(18,9)")).cast("double")
-    return values.groupBy("campaign_id", "cohort").agg(score.alias("score")).select("campaign_id", "cohort.*", "score")
+    # Weights are decimals, so that the order of addition cannot reorder cohorts that tie.
+    weighted = seen.unionByName(unseen).withColumn("weight", F.log("ratio").cast("decimal(18,9)")).drop("ratio")
+    ranked = weighted.withColumn("rank", F.row_number().over(of_trait.orderBy(F.desc("weight"), "key")))
+    best_score = F.sum(F.when(F.col("rank") == 1, F.col("weight"))).over(Window.partitionBy("campaign_id"))
+    return ranked.withColumn("bound", best_score - F.max("weight").over(of_trait) + F.col("weight"))
+
+
+def _patterns(values: DataFrame, markets: Lookup) -> DataFrame:
+    """Each campaign's combinations of these values, with their scores, in the markets that have users."""
+    bands, devices, countries = (
+        values.where(F.col("trait") == trait).select("campaign_id", "key", "weight").toDF("campaign_id", key, weight)
+        for trait, key, weight in zip(TRAITS, _PATTERN, ("of_band", "of_device", "of_country"), strict=True)
+    )
+    combined = markets.join(countries).join(devices, ["campaign_id", "device_key"]).join(bands, "campaign_id")
+    return combined.select("campaign_id", *_PATTERN, F.expr("of_band + of_device + of_country").alias("score"))
+
+
+def _key_of(value: str) -> Column:
+    """The prefix keeps a value apart from the key that stands for any."""
+    return F.concat(F.lit("="), value)

@@ -1,6 +1,8 @@
 """The models: accuracy on held-out days, no look into the future, and odd input."""
 
+import math
 import random
+from collections import Counter
 from datetime import timedelta
 from decimal import Decimal
 
@@ -189,6 +191,32 @@ def test_lookalikes_are_the_unreached_users_with_the_responders_traits(spark, as
     assert found == [("c", rank, user) for rank, user in enumerate(expected[:size], 1)]
 
 
+@pytest.mark.parametrize("size", [2, 40])
+def test_lookalikes_equal_scoring_every_user(spark, size):
+    draw, rows, traits = random.Random(5), [], {}
+    for user in map(str, range(600)):
+        device, country = draw.choice(["", "*", *"abcdefghij"]), f"land {draw.randrange(30)}"
+        events = draw.choice([1, 2, 4])
+        traits[user] = f"{events}-{2 * events - 1} events", device, country
+        for campaign in draw.choices("abcdef", [1, 2, 4, 10, 30, 100], k=events):
+            kind = "click" if draw.random() < 0.15 else "impression"
+            rows.append(fact(kind, campaign_id=campaign, user_id=user, device_type=device, geo_country=country))
+
+    usual, expected = Counter(value for own in traits.values() for value in enumerate(own)), []
+    for campaign in sorted({row["campaign_id"] for row in rows if row["is_click"]}):
+        contacts = [row for row in rows if row["campaign_id"] == campaign]
+        seeds = {row["user_id"] for row in contacts if row["is_click"]}
+        seeded = Counter(value for user in seeds for value in enumerate(traits[user]))
+        ratios = {value: (seeded[value] * len(traits) / usual[value] + 10) / (len(seeds) + 10) for value in usual}
+        ranked = sorted(
+            (-sum(round(Decimal(math.log(ratios[value])), 9) for value in enumerate(traits[user])), traits[user], user)
+            for user in traits.keys() - {row["user_id"] for row in contacts}
+        )
+        expected += [(campaign, rank, user, float(-score)) for rank, (score, _, user) in enumerate(ranked[:size], 1)]
+    found = lookalikes.lookalikes(facts(spark, rows), size)
+    assert tuples(found, "campaign_id", "audience_rank", "user_id", "score") == expected
+
+
 def test_lookalikes_go_on_to_respond_far_more_often_than_other_unreached_users(spark, large_sample):
     earlier = Dataset(spark, large_sample).facts().where("event_date < '2026-03-20'")
     chosen = table_of(lookalikes.lookalikes(earlier))
