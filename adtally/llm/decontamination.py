@@ -1,14 +1,16 @@
 """Finding the items of a benchmark in training documents.
 
-The items go into a BM25 index. Every passage of every document is a query against it, and each item that scores above
-a threshold is verified by aligning its question and its answer with that part of the document. Words are compared in
-lower case and without punctuation, so a reformatted or lightly edited copy is found too.
+The items go into a BM25 index, and so do their questions alone. Every passage of every document is a query against it,
+and each item that scores above a threshold is verified by aligning its question, its answer and, if it is long, each of
+its parts with that region of the document. Words are compared in lower case and without punctuation, so a reformatted
+or lightly edited copy is found too.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -41,17 +43,18 @@ _MEASURES = {
 
 @dataclass(frozen=True)
 class Thresholds:
-    """An item is retrieved if a passage gives it ``bm25`` of its greatest possible score.
+    """An item is retrieved if a passage gives it, a part of it or its question ``bm25`` of the greatest possible score.
 
-    It has leaked if the document has ``overlap`` of the whole item in order, or ``question_overlap`` of its question,
-    with words weighted by their rarity. Under ``min_words`` words, an item or a question could stand in any text
-    by chance, and proves nothing.
+    It has leaked if the document has, in order, ``overlap`` of the whole item, ``question_overlap`` of its question or
+    ``part_overlap`` of one part of a long item, with words weighted by their rarity. Under ``min_words`` words, any of
+    these could stand in a text by chance, and proves nothing.
     """
 
     bm25: float = 0.4
     overlap: float = 0.5
     question_overlap: float = 0.8
     min_words: int = 6
+    part_overlap: float = 0.8
 
 
 def find_leaks(
@@ -59,8 +62,8 @@ def find_leaks(
 ) -> DataFrame:
     """One row for each row of ``docs`` and each item that has leaked into it. Clean documents have no row.
 
-    ``items`` has item_id, and either question and answer or a single text. The result has doc_id, item_id, the scores
-    named in :class:`Thresholds` with answer_overlap (null without an answer), and the range of the document's words
+    ``items`` has item_id, and either question and answer or a single text. The result has doc_id, item_id, bm25,
+    question_overlap, answer_overlap (null without an answer), overlap, and the range of the document's words
     that was searched. Null and empty texts match nothing, repeated items count once, and other columns are ignored.
     """
     texts = items.select("item_id", *question_and_answer(items)).distinct()
@@ -119,6 +122,12 @@ def aligned_share(words: np.ndarray, weights: np.ndarray, region: np.ndarray) ->
     return min(1.0, round(best.max() / weights.sum(), 9))
 
 
+def _parts_of(words: np.ndarray) -> list[np.ndarray]:
+    """Even parts, and one more across each cut, so that any excerpt of one and a half strides holds a whole part."""
+    parts = np.array_split(words, -(-len(words) // STRIDE_WORDS))
+    return parts + [np.concatenate([one[len(one) // 2 :], other[: len(other) // 2]]) for one, other in pairwise(parts)]
+
+
 class _Finder:
     """Retrieval and verification for one shard of the items."""
 
@@ -128,10 +137,9 @@ class _Finder:
         self.terms, self.idf = terms["term"].combine_chunks(), terms["idf"].to_numpy()
         self.item_ids, self.asked = items["item_id"].combine_chunks(), items["asked"].to_pylist()
         self.words, self.bounds = positions_in(words.flatten(), self.terms), words.offsets.to_numpy()
-        parts = -(-np.diff(self.bounds) // STRIDE_WORDS)
-        entries = [entry for item, count in enumerate(parts) for entry in np.array_split(self._words_of(item), count)]
-        self.item_of_entry = np.repeat(np.arange(len(items)), parts)
-        self.index = InvertedIndex(entries, self.idf, mean_length, thresholds.bm25)
+        entries = [self._entries_of(item) for item in range(len(items))]
+        self.item_of_entry = np.repeat(np.arange(len(items)), list(map(len, entries)))
+        self.index = InvertedIndex([entry for own in entries for entry in own], self.idf, mean_length, thresholds.bm25)
 
     def leaks(self, texts: pa.StringArray) -> pa.ListArray:
         words = Words.of(texts)
@@ -150,6 +158,12 @@ class _Finder:
     def _words_of(self, item: int) -> np.ndarray:
         return self.words[self.bounds[item] : self.bounds[item + 1]]
 
+    def _entries_of(self, item: int) -> list[np.ndarray]:
+        """A question is also indexed alone, because beside a long answer it carries too little of the score."""
+        words, asked = self._words_of(item), self.asked[item]
+        stands_alone = max(1, self.thresholds.min_words) <= asked < len(words)
+        return _parts_of(words) + (_parts_of(words[:asked]) if stands_alone else [])
+
     def _retrieve(self, words: Words, terms: np.ndarray) -> list[list]:
         """Query every passage. Returns [text, item, first word, end, score] for each run of passages with an item."""
         passages = np.maximum(-(-words.counts // STRIDE_WORDS) - 1, 1)
@@ -179,6 +193,15 @@ class _Finder:
         weights = [self.idf[question].sum(), self.idf[answer].sum()]
         overlap = round(np.average([own or 0 for own in shares], weights=weights), 9)
         is_asked = len(question) >= max(1, self.thresholds.min_words) and shares[0] >= self.thresholds.question_overlap
-        if overlap < self.thresholds.overlap and not is_asked:
+        if overlap < self.thresholds.overlap and not is_asked and not self._has_part(item, region):
             return None
         return {"question_overlap": shares[0], "answer_overlap": shares[1], "overlap": overlap}
+
+    def _has_part(self, item: int, region: np.ndarray) -> bool:
+        """Whether the item is long and the region holds one of its parts."""
+        words = self._words_of(item)
+        return len(words) > STRIDE_WORDS and any(
+            aligned_share(part, self.idf[part], region) >= self.thresholds.part_overlap
+            for part in _parts_of(words)
+            if len(part) >= self.thresholds.min_words
+        )

@@ -59,6 +59,25 @@ def test_planted_items_are_found_and_clean_documents_are_not(spark, shard_words)
     assert question_only["question_overlap"] == 1 and question_only["answer_overlap"] < 0.4
 
 
+def test_a_short_question_is_found_without_its_long_answer(spark):
+    question, answer = prose(110, 7), prose(111, 55)
+    items = table(spark, "item_id long, text string", [*ITEMS, (6, f"{question}? {answer}.")])
+    docs = documents(spark, [question, f"{'filler ' * 125}{question}", " ".join(reversed(question.split()))])
+    found = decontamination.find_leaks(docs, items)
+    assert tuples(found, "doc_id", "item_id", "question_overlap") == [(0, 6, 1.0), (1, 6, 1.0)]
+
+
+@pytest.mark.parametrize("length", [300, 320])
+def test_an_excerpt_of_a_long_item_is_found_wherever_it_begins(spark, length):
+    words = prose(112, length).split()
+    excerpts = [words[first : first + 100] for first in range(length - 99)]
+    leaks = [f"{prose(at, at)} {' '.join(excerpt)} {prose(1, 20)}" for at, excerpt in enumerate(excerpts, 400)]
+    clean = [" ".join(reversed(excerpts[0])), " ".join(words[:10])]
+    items = table(spark, "item_id long, text string", [*ITEMS, (6, " ".join(words))])
+    found = decontamination.find_leaks(documents(spark, leaks + clean), items)
+    assert tuples(found, "doc_id", "item_id") == [(at, 6) for at in range(len(leaks))]
+
+
 def test_contaminated_documents_are_dropped(spark):
     docs = documents(spark, [f"{QUESTION} {ANSWER}"] * 3 + [prose(1), prose(1), None], [1, 1, None, 2, 2, 3])
     items = table(spark, "item_id string, question string, answer string", [("q1", QUESTION, ANSWER)])
