@@ -3,18 +3,22 @@
 from collections.abc import Mapping, Sequence
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from adtally.operators.ordering import numbered_within
-from adtally.schemas import DEFAULT_TOPIC, RECORD_HEADERS, TOPIC_RECORDS, struct
+from adtally.schemas import DEFAULT_TOPIC, RECORD_HEADERS, TEXT, TOPIC_RECORDS, struct
 from adtally.session import cached
-from adtally.sources.commits import Commits, Load
+from adtally.sources.commits import Load, WriteConflict
 from adtally.sources.location import Location
 
 RECORDS = struct(TOPIC_RECORDS, RECORD_HEADERS)
 DEFAULT_PARTITIONS = 12
 
+# A published record also says how many partitions its topic has and which load it came with.
+_PUBLISHED = struct(RECORDS, partitions=LongType(), load_name=TEXT, batch_no=LongType())
+
 
 class Source(Protocol):
     """What a worker reads from."""
@@ -57,42 +61,62 @@ class RecordFiles:
 class FolderTopic(RecordFiles):
     """Record files that can be published to, for where there is no broker.
 
-    Each publish adds one folder by a rename, so it is all or nothing, and a repeated load is skipped.
-    It expects one publisher at a time.
+    The files are all the state there is. Each publish adds one folder by a rename, so it is all or nothing, and a
+    repeated load is skipped. It expects one publisher at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, name: str = DEFAULT_TOPIC, partitions: int = DEFAULT_PARTITIONS):
         super().__init__(spark, f"{path}/{name}", name)
         self.partitions = partitions
-        self._published = Commits(Location(spark, self.path))
-        self._published.folder.make_folder()
+        self._folder = Location(spark, self.path)
+        self._folder.make_folder()
 
     def end_offsets(self) -> dict[int, int]:
         """For each partition that has records, the offset after its last."""
-        return dict(self._published.latest()[1].get("end_offsets", []))
+        return {row.partition_id: row.end for row in self._summary()}
 
     def publish(self, records: DataFrame, order: Sequence[str], load: Load | None = None) -> int:
         """Append records. Those of one key share a partition, in which offsets rise with ``order``.
 
         A partition is only a column here, so many tasks sort and write a hot campaign side by side.
         """
-        version, state = self._published.latest()
-        state = {"partitions": self.partitions, "end_offsets": [], "loads": {}} | state
-        if load and load.is_among(state["loads"]):
+        stored = self._summary(load)
+        if any(row.has_load for row in stored):
             return 0
-        partition, starts = F.pmod(F.xxhash64("record_key"), state["partitions"]), dict(state["end_offsets"])
+        partitions = next((row.partitions for row in stored if row.partitions), self.partitions)
+        partition, starts = F.pmod(F.xxhash64("record_key"), partitions), {row.partition_id: row.end for row in stored}
         needed = [name for name in records.columns if name in (*RECORDS.names, *order)]
         keyed = records.select(*needed).withColumns({"topic": F.lit(self.name), "partition_id": partition})
         # Sorting reads its input twice, first for a sample, and payloads are costly to make.
         with cached(keyed):
             placed, ends = numbered_within(keyed, "partition_id", order, "record_offset", starts)
         if count := sum(ends.values()) - sum(starts.values()):
-            staged = self._published.stage()
-            placed.to(RECORDS).write.parquet(staged.path)
-            progress = {"end_offsets": sorted(ends.items()), "loads": state["loads"] | dict([load] if load else [])}
-            self._published.advance(version + 1, state | progress, staged)
+            name, batch_no = load or (None, None)
+            origin = {"partitions": F.lit(partitions), "load_name": F.lit(name), "batch_no": F.lit(batch_no)}
+            staged = self._folder.new_child("_staged-")
+            placed.withColumns(origin).to(_PUBLISHED).write.parquet(staged.path)
+            # Publishers that began at the same offsets want the same name, so only one of them gets to use these.
+            if not staged.claim(self._folder / f"from-{sum(starts.values()):020d}"):
+                staged.delete()
+                raise WriteConflict(f"another job has written to {self.path} meanwhile")
         return count
 
+    def _summary(self, load: Load | None = None) -> list[Row]:
+        """Per partition: its ``end``, the topic's number of ``partitions``, and whether it has records of the load."""
+        has_load = (F.col("load_name") == load.name) & (F.col("batch_no") >= load.batch_no) if load else F.lit(False)
+        return (
+            self.spark.read.schema(_PUBLISHED)
+            .parquet(self.path, recursiveFileLookup=True)
+            .where(F.col("topic") == self.name)
+            .groupBy("partition_id")
+            .agg(
+                (F.max("record_offset") + 1).alias("end"),
+                F.max("partitions").alias("partitions"),
+                F.bool_or(has_load).alias("has_load"),
+            )
+            .collect()
+        )
+
 
 def from_offsets(start: Mapping[int, int]) -> Column:
     """Whether a record lies at or after its partition's start, in plain comparisons that a scan can skip files by."""

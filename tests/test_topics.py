@@ -5,7 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from adtally.sources.commits import Load
+from adtally.sources.commits import Load, WriteConflict
 from adtally.sources.dataset import Dataset
 from adtally.sources.kafka import KafkaTopic, from_kafka_messages, to_kafka_messages
 from adtally.sources.topic import RECORDS, FolderTopic, from_offsets
@@ -37,6 +37,26 @@ def test_a_repeated_or_empty_load_publishes_nothing(spark, topic):
     assert topic.read().count() == 3
 
 
+def test_offsets_partitions_and_loads_follow_from_the_records_alone(spark, tmp_path):
+    first = FolderTopic(spark, f"{tmp_path}/first", partitions=3)
+    first.publish(messages(spark, 20), ["payload"], Load("a", 1))
+    copy = FolderTopic(spark, f"{tmp_path}/copy", partitions=5)
+    spark.read.parquet(first.path, recursiveFileLookup=True).write.parquet(copy.path, mode="append")
+    assert copy.end_offsets() == first.end_offsets()
+    assert [copy.publish(messages(spark, 20, 50), ["payload"], Load("a", batch)) for batch in range(3)] == [0, 0, 30]
+    log = copy.read().toArrow().to_pandas().sort_values("payload")
+    assert (log.groupby("record_key")["partition_id"].nunique() == 1).all()
+    assert (log["record_offset"] == log.groupby("partition_id").cumcount()).all()
+
+
+def test_the_later_of_two_publishers_from_the_same_offsets_fails(spark, topic, monkeypatch):
+    topic.publish(messages(spark, 3), ["payload"])
+    monkeypatch.setattr(topic, "_summary", lambda load: [])
+    with pytest.raises(WriteConflict):
+        topic.publish(messages(spark, 5), ["payload"])
+    assert topic.read().count() == 3
+
+
 def test_a_takeover_skips_read_records_in_the_scan(spark, sample):
     unread = Dataset(spark, sample).topic("ad-events").read().where(from_offsets({0: 40, 3: 5_000_000_000}))
     pushed = physical_plan(unread).partition("PushedFilters")[2]
