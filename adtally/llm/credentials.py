@@ -67,16 +67,18 @@ RULES = (
 SCOPE_BREAK = Rule("break", None, r"\n[\t\x20\r]*+(?=\n|\[[^\]\n]{1,80}\]|---)")
 
 _TEXT = ["doc", "text_hash"]
-_SPANS = "array<struct<kind: string, start: long, end: long, role: string, sure: boolean, partner_start: long>>"
+_SPANS = "array<struct<kind:string, start:long, end:long, role:string, sure:boolean, partner_start:long, lead:long>>"
 
 
 def with_secrets(docs: DataFrame, name: str = "secrets", reach: int = REACH) -> DataFrame:
-    """Add a column that lists each text's findings by start: (kind, start, end, role, sure, partner_start).
+    """Add a column that lists each text's findings by start: (kind, start, end, role, sure, partner_start, lead).
 
     Positions count code points from 0, and the end is exclusive. ``sure`` parts stand alone; ``partner_start`` is
     where the nearest complementary part begins, if there is one. A short match of a rule that could stand alone has
     "weak_" before its kind. Null and empty texts get an empty list. Every row is kept and gets the findings of its own
     text, also if its id is null or repeated; an existing column of that name is replaced.
+
+    A span is the value alone. ``lead`` counts the characters of its match that come before it, as in ``token = "``.
     """
     found = _joined(docs, reach)
     return found.select(F.col("row").withField(f"`{name}`", F.col("spans")).alias("row")).select("row.*")
@@ -110,7 +112,7 @@ def _joined(docs: DataFrame, reach: int) -> DataFrame:
     parts = materialize(_parts(docs.select(*keys, whole_text().alias("text"))))
     earlier = Window.partitionBy(*_TEXT).orderBy("start", "rule").rowsBetween(Window.unboundedPreceding, -1)
     findings = _linked(parts, reach).withColumn("covered", F.coalesce(F.max("end").over(earlier), F.lit(0)))
-    span = F.struct("kind", "start", "end", "role", "sure", "partner_start").alias("span")
+    span = F.struct("kind", "start", "end", "role", "sure", "partner_start", "lead").alias("span")
     gap = F.struct(F.col("covered").alias("start"), F.col("start").alias("end"))
     per_text = findings.groupBy(*_TEXT).agg(
         F.sort_array(F.collect_list(F.struct("start", "rule", span)))["span"].alias("spans"),
@@ -143,8 +145,8 @@ def _parts(texts: DataFrame) -> DataFrame:
     is_candidate = F.isnotnull("role") & (F.col("length") >= of_rule("weak_from"))
     candidates = located.withColumn("scope", scope).where(is_candidate)
     kind = F.concat(F.when(falls_short, "weak_").otherwise(""), of_rule("kind"))
-    start = F.col("end") - F.col("length")
-    return candidates.select(*_TEXT, "scope", "rule", kind.alias("kind"), "role", "sure", start.alias("start"), "end")
+    start = (F.col("end") - F.col("length")).alias("start")
+    return candidates.select(*_TEXT, "scope", "rule", kind.alias("kind"), "role", "sure", start, "end", "lead")
 
 
 def _matches(rule: Rule) -> Column:
@@ -170,6 +172,7 @@ def _steps(rule_number: int, rule: Rule) -> Column:
             number.alias("number"),
             (F.length(piece["before"]) + F.length(piece["match"])).alias("advance"),
             F.length(piece["span"]).alias("length"),
+            (F.length(piece["match"]) - F.length(piece["span"])).cast("long").alias("lead"),
         )
 
     return F.when(F.size(matches) > 0, F.transform(pieces, step)).otherwise(F.array())

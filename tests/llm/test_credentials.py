@@ -21,9 +21,9 @@ SURE = {
 }
 
 
-def plain_spans(text):
+def plain_spans(text, whole_matches=False):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, (pattern, group, least) in SURE.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least

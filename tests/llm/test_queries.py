@@ -11,7 +11,7 @@ import pytest
 import corpus_pipeline
 from adtally.llm import queries
 from adtally.llm.__main__ import main
-from tests.llm.support import ODD_TEXTS, plain_ids, prose, table
+from tests.llm.support import ODD_TEXTS, documents, plain_ids, prose, table
 from tests.llm.test_credentials import plain_spans
 from tests.llm.test_simhash import plain_components, plain_fingerprint
 from tests.support import rows_of, tuples
@@ -64,7 +64,22 @@ def test_secret_findings(spark, sample, docs):
         return *counts, hashlib.sha256(listed.encode()).hexdigest()
 
     found = tuples(queries.secret_findings(spark, sample).drop("spans"))
-    assert found == [(doc_id, *summary(plain_spans(doc["text"]))) for doc_id, doc in docs.items()]
+    assert found == [(doc_id, *summary(plain_spans(doc["text"], whole_matches=True))) for doc_id, doc in docs.items()]
+
+
+def test_an_assignment_is_listed_from_its_key_on(spark, tmp_path):
+    # These credentials are made up for the test.
+    cases = {
+        '😀 Token = "0123456789abcdef"': ("assign:2:27,hex:11:27",) * 2,
+        "0123456789abcdeapi_key:AKIAMADEUP01MADEUP": ("hex:0:16,assign:15:41,access:23:41",) * 2,
+        "user=secret=madeUpmadeUp": ("assign:5:24", "assign:5:24,user:5:11"),
+        "user=ann token=madeUp": ("", "user:5:8,weak_assign:15:21"),
+        None: ("", ""),
+    }
+    documents(spark, list(cases)).write.parquet(f"{tmp_path}/documents.parquet")
+    found = tuples(queries.secret_findings(spark, str(tmp_path)), "doc_id", "base_sha256", "spans")
+    expected = [(hashlib.sha256(base.encode()).hexdigest(), spans) for base, spans in cases.values()]
+    assert [row[1:] for row in found] == expected
 
 
 def test_packing_plan(spark, sample, docs):
