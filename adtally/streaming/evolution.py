@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StructField
 
 from adtally.functions.json_values import json_literal, json_type
-from adtally.jobs.landing import land_judged
+from adtally.jobs.landing import land_judged, without_accepted_payloads
 from adtally.operators.facts import accepted
 from adtally.operators.rollup import collapse
 from adtally.operators.wire import judge_records, with_json_fields
@@ -50,7 +50,7 @@ class EvolvingLanding:
     def job(self, records: DataFrame, progress_dir: str) -> StreamJob:
         with_extras = with_json_fields(records, "extras").withColumn("extras", _departures("extras"))
         tables = dict.fromkeys(self.warehouse.tables().values()) | {self.warehouse.rollup: collapse}
-        return StreamJob(judge_records(with_extras), self._land, progress_dir, tables)
+        return StreamJob(without_accepted_payloads(judge_records(with_extras)), self._land, progress_dir, tables)
 
     def read(self) -> DataFrame:
         return self.warehouse.facts.read()

@@ -59,6 +59,22 @@ def test_the_rehearsed_crash_happens_however_few_rows_there_are(spark, tmp_path,
     assert seen == batches
 
 
+def test_a_wave_that_one_task_wrote_is_read_by_many(spark, tmp_path):
+    per_task = []
+
+    def note(batch, load):
+        per_task.extend(column(batch.groupBy(F.spark_partition_id()).count(), "count"))
+        return 0
+
+    size, cores = 40_000, spark.sparkContext.defaultParallelism
+    filler = F.concat(*(F.sha2(F.concat_ws("/", "id", F.lit(part)), 512) for part in range(5)))
+    replay = Replay(spark.range(0, size * cores, 1, cores).where(F.col("id") < size).withColumn("filler", filler), 1)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        replay.through(StreamJob(replay.stream, note, str(tmp_path)))
+    assert sum(per_task) == size
+    assert max(per_task) < size / 2
+
+
 def test_the_rollup_counts_a_late_row_on_its_own_day(spark, warehouse, tmp_path):
     rollup = live_tables.daily_totals(warehouse.rollup)
     run_with_crash(facts(spark, [fact(), fact(), fact(seconds=-900 * DAY)]), rollup.job, tmp_path)
@@ -171,6 +187,13 @@ def test_compatible_fields_become_columns_and_nothing_else_is_lost(spark, tmp_pa
     ]
 
 
+def test_an_evolving_batch_carries_only_the_payloads_for_the_quarantine(spark, tmp_path):
+    # The broken payload is made up for the test.
+    rows = records(spark, [event(score=1), "{broken"])
+    batch = EvolvingLanding(spark, str(tmp_path)).job(rows, f"{tmp_path}/progress").stream
+    assert tuples(batch, "record_offset", "payload") == [(0, None), (1, "{broken")]
+
+
 @pytest.mark.parametrize(("max_columns", "added"), [(None, ["ext_deal_id", "int_bid"]), (1, ["ext_deal_id"])])
 def test_the_schema_is_the_same_for_any_split_into_batches(spark, tmp_path, max_columns, added):
     rows = records(spark, [event(deal_id="rare"), *[event()] * 298, event(bid=1)])
