@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from adtally.jobs.landing import valid_facts
 from adtally.operators.rollup import DAILY_KEY, collapse, daily_rollup, difference, has_totals
 from adtally.operators.skew import Lookup
-from adtally.operators.versions import has_id, latest_versions, repeated_ids
+from adtally.operators.versions import has_id, latest_versions, possibly_stored, repeated_ids
 from adtally.session import materialize
 from adtally.sources.commits import Load
 from adtally.sources.table import Change, Staged, Table, append_in_order
@@ -104,10 +104,16 @@ def erase_users(requests: DataFrame, facts: Table) -> Erasure:
 
 def _stage_upsert(incoming: DataFrame, facts: Table) -> Staged:
     """Prepare to leave one row in ``facts`` for each incoming id, whichever day its old versions are in."""
-    ids = Lookup(incoming.where(has_id()).select("event_id").distinct(), ["event_id"])
-    old = facts.pieces_with(ids)
+    pieces = facts.pieces()
+    sent = Lookup(incoming.where(has_id()).select("event_id").distinct(), ["event_id"])
+    ids = sent if sent.fits_broadcast else possibly_stored(sent, facts.read(pieces))
+    old = facts.pieces_with(ids, among=pieces)
     kept, winners = ids.join(facts.read(old), "left_anti"), latest_versions(incoming, "received_at")
-    return facts.stage(kept.unionByName(winners, allowMissingColumns=True), replacing=old)
+    if sent.fits_broadcast or not ids.fits_broadcast:
+        return facts.stage(kept.unionByName(winners, allowMissingColumns=True), replacing=old)
+    # A large load fills files of its own, and the broadcast leaves the kept rows arranged by day as they were stored.
+    rows = kept.unionByName(facts.rebalanced(winners), allowMissingColumns=True)
+    return facts.stage(rows, replacing=old, rebalance=False)
 
 
 def _restate_rollup(staged: Staged, warehouse: Warehouse, load: Load) -> None:

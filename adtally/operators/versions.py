@@ -19,6 +19,16 @@ def repeated_ids(facts: DataFrame) -> Lookup:
     return Lookup(repeated, ["event_id"], surplus=F.expr("coalesce(sum(count - 1), 0)"))
 
 
+def possibly_stored(ids: Lookup, stored: DataFrame) -> Lookup:
+    """The event ids without those that are surely new.
+
+    Only hashes of the stored ids are shuffled, and a collision merely keeps an id that will match nothing.
+    """
+    digest = F.xxhash64("event_id").alias("digest")
+    known = stored.where(has_id()).select(digest).distinct()
+    return Lookup(ids.table.select("event_id", digest).join(known, "digest", "left_semi").drop("digest"), ids.keys)
+
+
 def latest_versions(facts: DataFrame, version: str, contested: Lookup | None = None) -> DataFrame:
     """One row per event id, that with the greatest ``version``, and every row that has no id.
 

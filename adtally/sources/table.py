@@ -156,17 +156,18 @@ class Table:
             if piece.write in self._own_writes:
                 self._own_writes[piece.write].delete(f"{self.partition_by}={piece.partition}")
 
-    def stage(self, rows: DataFrame, replacing: Sequence[Piece] = (), rebalance: bool = True) -> Staged:
-        """Write rows where no reader sees them yet.
+    def rebalanced(self, rows: DataFrame) -> DataFrame:
+        """Rows arranged for writing: a small partition gathered for one file, a large one split over many tasks."""
+        return rows.hint("rebalance", _REBALANCE_SLOTS, self.partition_by)
 
-        Rebalancing gathers a small partition into one file and splits a large one over many tasks.
-        """
+    def stage(self, rows: DataFrame, replacing: Sequence[Piece] = (), rebalance: bool = True) -> Staged:
+        """Write rows where no reader sees them yet. Without ``rebalance``, each task writes the rows that it has."""
         missing = set(self._declared.names) - set(rows.columns)
         if missing:
             raise ValueError(f"rows for {self._data.path} lack the columns {sorted(missing)}")
         rows = rows.to(self.schema)
         if rebalance:
-            rows = rows.hint("rebalance", _REBALANCE_SLOTS, self.partition_by)
+            rows = self.rebalanced(rows)
         old, (new, added) = side_by_side(self.spark, lambda: self._count(replacing), lambda: self._write(rows))
         return Staged(old, new, added)
 

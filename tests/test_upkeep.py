@@ -9,10 +9,24 @@ from pyspark.sql import functions as F
 from adtally import schemas
 from adtally.jobs import compaction, fact_upkeep, rollup_upkeep
 from adtally.operators.rollup import collapse, daily_rollup, difference
+from adtally.operators.skew import BROADCAST_BYTES_SETTING
 from adtally.plans import upkeep
 from adtally.sources.commits import Load
 from adtally.sources.warehouse import Warehouse
-from tests.support import DAY, NOON, assert_same_rows, event, fact, facts, frame, run_sql, tuples, typed_events
+from tests.support import (
+    DAY,
+    NOON,
+    assert_same_rows,
+    column,
+    event,
+    fact,
+    facts,
+    frame,
+    run_sql,
+    settings,
+    tuples,
+    typed_events,
+)
 
 TODAY = NOON.date()
 YESTERDAY, TOMORROW = TODAY - timedelta(1), TODAY + timedelta(1)
@@ -24,6 +38,19 @@ def store(spark, warehouse):
     return lambda *rows: fact_upkeep.insert(facts(spark, rows), warehouse)
 
 
+@pytest.fixture
+def unshuffled(warehouse, monkeypatch):
+    """The ids of the facts that are written by the very task that read them from their file."""
+    ids, write = [], warehouse.facts._write
+
+    def noting(rows):
+        ids.extend(column(rows.where(F.input_file_name().contains("/ad_events/")), "event_id"))
+        return write(rows)
+
+    monkeypatch.setattr(warehouse.facts, "_write", noting)
+    return ids
+
+
 def rollup_matches_facts(warehouse):
     return difference(daily_rollup(warehouse.facts.read()), warehouse.rollup.read()).isEmpty()
 
@@ -69,6 +96,17 @@ def test_an_upsert_moves_an_event_to_its_new_day_even_if_interrupted(spark, ware
     assert tuples(warehouse.rejected_events.read(), "event_id", "reason") == [("k", "unknown_event_type")]
 
 
+def test_an_upsert_does_not_shuffle_the_facts_that_it_keeps(spark, warehouse, store, unshuffled):
+    store(fact(event_id="kept"), fact(event_id="kept"), fact(), fact(event_id="corrected"))
+    sent = ["corrected", *(f"new{number}" for number in range(50))]
+    load = typed_events(spark, [event("click", event_id=key) for key in sent])
+    with settings(spark, {BROADCAST_BYTES_SETTING: "100"}):
+        fact_upkeep.upsert_events(load, warehouse, LOAD, restate_rollup=False)
+    assert sorted(unshuffled) == ["", "kept", "kept"]
+    expected = [(key, "impression") for key in unshuffled] + [(key, "click") for key in sent]
+    assert tuples(warehouse.facts.read(), "event_id", "event_type") == sorted(expected)
+
+
 def test_an_upsert_takes_the_keys_that_it_empties_out_of_the_rollup(spark, warehouse, store):
     store(fact(campaign_id="expired"))
     fact_upkeep.expire(warehouse.facts, TOMORROW)
