@@ -107,6 +107,15 @@ def test_an_upsert_does_not_shuffle_the_facts_that_it_keeps(spark, warehouse, st
     assert tuples(warehouse.facts.read(), "event_id", "event_type") == sorted(expected)
 
 
+def test_a_large_load_restates_the_rollup_without_shuffling_kept_facts(spark, warehouse, store, unshuffled):
+    store(fact(seconds=-DAY, event_id="kept"), fact(seconds=-DAY, event_id="moved"))
+    load = typed_events(spark, [event(event_id=key) for key in ("moved", *map(str, range(50)))])
+    with settings(spark, {BROADCAST_BYTES_SETTING: "100"}):
+        fact_upkeep.upsert_events(load, warehouse, LOAD)
+    assert unshuffled == ["kept"]
+    assert tuples(collapse(warehouse.rollup.read()), "event_date", "impressions") == [(YESTERDAY, 1), (TODAY, 51)]
+
+
 def test_an_upsert_takes_the_keys_that_it_empties_out_of_the_rollup(spark, warehouse, store):
     store(fact(campaign_id="expired"))
     fact_upkeep.expire(warehouse.facts, TOMORROW)
