@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from adtally.jobs.landing import valid_facts
 from adtally.operators.rollup import DAILY_KEY, collapse, daily_rollup, difference, has_totals
 from adtally.operators.skew import Lookup
-from adtally.operators.versions import has_id, latest_versions, possibly_stored, repeated_ids
+from adtally.operators.versions import has_id, latest_versions, possibly_stored, repeated_ids, split_off_suspects
 from adtally.session import materialize
 from adtally.sources.commits import Load
 from adtally.sources.table import Change, Staged, Table, append_in_order
@@ -108,11 +108,19 @@ def _stage_upsert(incoming: DataFrame, facts: Table) -> Staged:
     sent = Lookup(incoming.where(has_id()).select("event_id").distinct(), ["event_id"])
     ids = sent if sent.fits_broadcast else possibly_stored(sent, facts.read(pieces))
     old = facts.pieces_with(ids, among=pieces)
-    kept, winners = ids.join(facts.read(old), "left_anti"), latest_versions(incoming, "received_at")
-    if sent.fits_broadcast or not ids.fits_broadcast:
+    stored = facts.read(old)
+    if sent.fits_broadcast:
+        kept, winners = ids.join(stored, "left_anti"), latest_versions(incoming, "received_at")
         return facts.stage(kept.unionByName(winners, allowMissingColumns=True), replacing=old)
-    # A large load fills files of its own, and the broadcast leaves the kept rows arranged by day as they were stored.
-    rows = kept.unionByName(facts.rebalanced(winners), allowMissingColumns=True)
+
+    # A large load fills files of its own, and a broadcast leaves the kept rows arranged by day as they were stored.
+    scattered = latest_versions(incoming, "received_at", repeated_ids(incoming))
+    if ids.fits_broadcast:
+        arranged = ids.join(stored, "left_anti")
+    else:
+        suspects, arranged = split_off_suspects(ids, stored)
+        scattered = scattered.unionByName(ids.join(suspects, "left_anti"), allowMissingColumns=True)
+    rows = arranged.unionByName(facts.rebalanced(scattered), allowMissingColumns=True)
     return facts.stage(rows, replacing=old, rebalance=False)
 
 

@@ -9,7 +9,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
@@ -109,6 +109,11 @@ def _dealt(rows: DataFrame, name: str, parts: Column) -> DataFrame:
     return ordered.withColumn(name, F.pmod(F.hash(F.monotonically_increasing_id()), parts))
 
 
+def broadcast_bytes(spark: SparkSession) -> int:
+    """How large a table may be to be sent to every executor."""
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 class Lookup:
     """A table with few rows per key, computed once and measured, to be joined to larger ones.
 
@@ -120,8 +125,7 @@ class Lookup:
         self.keys = list(keys)
         size = F.expr(f"coalesce(sum({' + '.join(map(_size_of, table.schema))}), 0)")
         self.table, self.measures = measured(table, bytes=size, **measures)
-        bound = table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
-        self.fits_broadcast = self.measures["bytes"] <= int(bound)
+        self.fits_broadcast = self.measures["bytes"] <= broadcast_bytes(table.sparkSession)
 
     def revalued(self, table: DataFrame) -> "Lookup":
         """The same keys with other values of the same width. Their size is known, so they are not stored again."""

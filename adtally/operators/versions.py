@@ -4,9 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.operators.ordering import top_per_group
-from adtally.operators.skew import Lookup
+from adtally.operators.skew import Lookup, broadcast_bytes
 from adtally.schemas import FACTS
 
+# A row of the Bloom filter is a word's number and its 64 bits, of which each id sets a few.
+_FILTER_ROW_BYTES, _BITS_PER_ID = 16, 4
+
 
 def has_id() -> Column:
     """Whether a fact can be recognised again. Those without an id are never taken for copies."""
@@ -29,6 +32,19 @@ def possibly_stored(ids: Lookup, stored: DataFrame) -> Lookup:
     return Lookup(ids.table.select("event_id", digest).join(known, "digest", "left_semi").drop("digest"), ids.keys)
 
 
+def split_off_suspects(ids: Lookup, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that may have one of the event ids, and those that surely do not. Neither are shuffled.
+
+    Any number of ids is folded into a Bloom filter that fits a broadcast. The fuller it is, the more rows it suspects.
+    """
+    words = max(1, broadcast_bytes(stored.sparkSession) // _FILTER_ROW_BYTES)
+    word = F.pmod(F.xxhash64("event_id"), words)
+    bits = F.expr(" | ".join(f"shiftleft(1L, hash({seed}, event_id) & 63)" for seed in range(_BITS_PER_ID)))
+    marks = F.broadcast(ids.table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_marks")))
+    marked = has_id() & (word == F.col("_word")) & (bits.bitwiseAND(F.col("_marks")) == bits)
+    return stored.join(marks, marked, "left_semi"), stored.join(marks, marked, "left_anti")
+
+
 def latest_versions(facts: DataFrame, version: str, contested: Lookup | None = None) -> DataFrame:
     """One row per event id, that with the greatest ``version``, and every row that has no id.
 

@@ -108,6 +108,21 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def reads_spread_over(spark: SparkSession, tasks: int) -> Iterator[None]:
+    """Have the session split what it reads from files over about ``tasks`` tasks or more, for the length of a block."""
+    setting = "spark.sql.files.minPartitionNum"
+    own = spark.conf.get(setting, None)
+    spark.conf.set(setting, max(tasks, int(own or spark.sparkContext.defaultParallelism)))
+    try:
+        yield
+    finally:
+        if own is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, own)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time, so that small ones fill the gaps of a large one.
 

@@ -8,6 +8,7 @@ a commit lists it. A commit has one entry per write, with the partitions that ha
     _commits/000000000007/_state.json
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from copy import deepcopy
 from datetime import date
@@ -20,10 +21,13 @@ from pyspark.sql.types import StructField, StructType
 
 from adtally.operators.skew import Lookup
 from adtally.schemas import TEXT, struct
-from adtally.session import side_by_side
+from adtally.session import reads_spread_over, side_by_side
 from adtally.sources.commits import Commits, Load, WriteConflict
 from adtally.sources.location import Location, OwnFolder
 
+# About how many stored rows a task sorts when it rewrites them without a shuffle.
+REWRITE_ROWS_SETTING, DEFAULT_REWRITE_ROWS = "spark.adtally.rewriteRows", 500_000
+
 _EMPTY_STATE = {"writes": {}, "loads": {}, "added_columns": []}
 # Enough that two days rarely hash to the same task. Spark merges and splits them by size afterwards.
 _REBALANCE_SLOTS = 200
@@ -166,8 +170,9 @@ class Table:
         if missing:
             raise ValueError(f"rows for {self._data.path} lack the columns {sorted(missing)}")
         rows = rows.to(self.schema)
-        if rebalance:
-            rows = self.rebalanced(rows)
+        if not rebalance:
+            return self._stage_as_read(rows, replacing)
+        rows = self.rebalanced(rows)
         old, (new, added) = side_by_side(self.spark, lambda: self._count(replacing), lambda: self._write(rows))
         return Staged(old, new, added)
 
@@ -230,6 +235,13 @@ class Table:
             rows = wanted.join(rows.select(*{*place, *wanted.keys}), "left_semi")
         return {Piece(write, str(part)): count for write, part, count in rows.groupBy(*place).count().collect()}
 
+    def _stage_as_read(self, rows: DataFrame, replacing: Sequence[Piece]) -> Staged:
+        """Size the tasks by their rows. Spark goes by bytes on disk, which grow tenfold in a sort and then spill."""
+        old = self._count(replacing)
+        per_task = int(self.spark.conf.get(REWRITE_ROWS_SETTING, str(DEFAULT_REWRITE_ROWS)))
+        with reads_spread_over(self.spark, math.ceil(sum(old.values()) / per_task)):
+            return Staged(old, *self._write(rows))
+
     def _write(self, rows: DataFrame) -> tuple[list[Piece], int]:
         folder, written = self._data.new_child("write=w"), Observation()
         (

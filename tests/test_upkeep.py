@@ -12,6 +12,7 @@ from adtally.operators.rollup import collapse, daily_rollup, difference
 from adtally.operators.skew import BROADCAST_BYTES_SETTING
 from adtally.plans import upkeep
 from adtally.sources.commits import Load
+from adtally.sources.table import REWRITE_ROWS_SETTING
 from adtally.sources.warehouse import Warehouse
 from tests.support import (
     DAY,
@@ -116,6 +117,34 @@ def test_a_large_load_restates_the_rollup_without_shuffling_kept_facts(spark, wa
     assert tuples(collapse(warehouse.rollup.read()), "event_date", "impressions") == [(YESTERDAY, 1), (TODAY, 51)]
 
 
+def test_corrections_too_many_to_broadcast_leave_most_kept_facts_unshuffled(spark, warehouse, store, unshuffled):
+    kept, corrected = ["", "", *(f"kept{number // 2}" for number in range(400))], list(map(str, range(80)))
+    store(*(fact(seconds=-DAY, event_id=key) for key in kept + corrected * 2))
+    superseded = event("win", event_id="0", received_at=NOON - timedelta(hours=1))
+    load = typed_events(spark, [superseded, *(event("click", event_id=key) for key in ("", "", "1", *corrected))])
+    with settings(spark, {BROADCAST_BYTES_SETTING: "100"}):
+        fact_upkeep.upsert_events(load, warehouse, LOAD)
+    # So small a filter suspects some kept facts in vain, and these have to survive too.
+    assert 0.75 * len(kept) < len(unshuffled) < len(kept)
+    expected = [(key, "impression") for key in kept] + [(key, "click") for key in ("", "", *corrected)]
+    assert tuples(warehouse.facts.read(), "event_id", "event_type") == sorted(expected)
+    totals = tuples(collapse(warehouse.rollup.read()), "event_date", "impressions", "clicks")
+    assert totals == [(YESTERDAY, 402, 0), (TODAY, 0, 82)]
+
+
+def test_a_large_load_gives_each_task_a_bounded_share_of_the_kept_facts(spark, warehouse, store):
+    for number in range(3):
+        store(fact(seconds=-DAY), fact(seconds=-DAY), fact(seconds=-DAY, event_id=str(number)))
+    load = typed_events(spark, [event(event_id=str(number)) for number in range(50)])
+    least_tasks = "spark.sql.files.minPartitionNum"
+    with settings(spark, {BROADCAST_BYTES_SETTING: "100", REWRITE_ROWS_SETTING: "3", least_tasks: "1"}):
+        fact_upkeep.upsert_events(load, warehouse, LOAD)
+        assert spark.conf.get(least_tasks) == "1"
+    kept = warehouse.facts.read_between(YESTERDAY, YESTERDAY)
+    assert column(kept.select(F.input_file_name().alias("file")).groupBy("file").count(), "count") == [2, 2, 2]
+    assert rollup_matches_facts(warehouse)
+
+
 def test_an_upsert_takes_the_keys_that_it_empties_out_of_the_rollup(spark, warehouse, store):
     store(fact(campaign_id="expired"))
     fact_upkeep.expire(warehouse.facts, TOMORROW)
