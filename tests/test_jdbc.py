@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from adtally.jobs.importing import import_days
 from adtally.operators.rollup import daily_rollup
-from adtally.sources import jdbc
+from adtally.plans import index
+from adtally.sources import jdbc, location
 from adtally.sources.commits import Load
 from adtally.sources.jdbc import EXPORT_SETTINGS, ExternalDatabase, JdbcTable
-from tests.support import DAY, NOON, column, fact, facts, physical_plan, settings, tuples
+from tests.support import DAY, NOON, assert_same_rows, column, fact, facts, physical_plan, run_sql, settings, tuples
 
 TODAY = NOON.date()
 
@@ -104,3 +105,9 @@ def test_the_target_can_come_from_the_sessions_settings(spark):
         target = JdbcTable.from_settings(spark)
     assert target == JdbcTable(values["url"], "facts", {"password": "made-up"}, connections=40)
     assert "made-up" not in repr(target)
+
+
+@pytest.mark.parametrize("name", ["export_events", "import_events", "report_from_database", "stream_to_database"])
+def test_the_embedded_database_opens_in_a_shared_folder_named_by_a_uri(spark, awkward, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(location, "shared_dir", lambda _: f"file://{tmp_path}")
+    assert_same_rows(index.queries()[name](spark, awkward).toArrow(), run_sql(index.sql(name), awkward))
